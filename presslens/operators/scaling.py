@@ -1,0 +1,145 @@
+"""Building blocks that keep plans sound on large and skewed data."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from presslens.sources.folders import fresh_folder, shared_folder
+
+BROADCAST_LIMIT_SETTING = "spark.presslens.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+
+# What a row costs in a broadcast hash table besides its columns.
+ROW_OVERHEAD_BYTES = 32
+
+# How many rows of each side one key of a many-to-many join may bring together.
+TILE_ROWS = 512
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if it names no number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if re.fullmatch("[0-9]+", setting) else spark.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by the keys ahead of a step that multiplies rows.
+
+    The count is fixed because Spark would otherwise merge partitions by their size before that step.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle. A large one is never shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed here and only here.
+
+    Spark would copy a plain column's expression into every filter on it, and move those filters
+    below aggregations, where there are more rows. It doesn't do that to a generator's output.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they survive lost executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Keep rows as Parquet in the shared folder, and count them on the way.
+
+    This is for loops that join a result with itself. A checkpoint inherits its plan's size
+    estimate, which such a loop raises to a power on every pass, until planning stalls.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    path = fresh_folder(spark, "step")
+    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), seen.get["rows"]
+
+
+def join_side(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Prepare rows of a known size to be joined to a larger, possibly skewed table.
+
+    Within the limit they are broadcast. Beyond it they get a shuffle of their own, since Spark
+    splits a hot key's partition only if both sides of the join come straight from a shuffle.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else spread(rows)
+
+
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
+    """`join_side` for a word list, judged by measuring the rows that it is condensed from."""
+    return join_side(rows, no_larger_than.agg(_total_bytes(no_larger_than)).first()[0])
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize a summary of large data for joins, and broadcast it if it turns out small."""
+    return counted_lookup_table(rows)[0]
+
+
+def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`lookup_table` together with its number of rows."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes")))
+    size = seen.get
+    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size["bytes"]) else stored, size["rows"]
+
+
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of each group, with their `rank` from 1.
+
+    For `k` up to 1000 Spark trims every group before the shuffle, so a hot group stays small.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """A many-to-many inner join in which no task gets the whole of a crowded key.
+
+    Such a key's rows are dealt into bands on each side, and each pair of bands becomes a key of its
+    own. The result is that of the plain join. Both sides are evaluated twice.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    bands = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("left_bands"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
+    )
+    crowded = lookup_table(bands.where("left_bands > 1 or right_bands > 1"))
+    tile = [key, "left_band", "right_band"]
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
+        dealt = rows.join(crowded, key, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"{own}_band"),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
+        )
+        return spread(dealt, *tile)
+
+    tiles = deal(left, "left", "right").join(deal(right, "right", "left").hint("merge"), tile)
+    return tiles.drop("left_band", "right_band")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows take up as a hash table."""
+    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
+    for column in rows.schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+        elif not isinstance(column.dataType, AtomicType):
+            size += 3 * F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))

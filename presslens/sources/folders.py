@@ -1,0 +1,87 @@
+"""Folders on the cluster's file system, and the shared one for intermediate results."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them.
+
+    It is the one in `spark.checkpoint.dir`. Only a local session may leave that unset, and then
+    gets a temporary folder. After this call `DataFrame.checkpoint` is ready for use.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="presslens-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Stop a job before it does any work if its output is already there."""
+    if exists(spark, path):
+        raise FileExistsError(f"output already exists: {path}")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    return len(_glob(spark, pattern))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. It never replaces another."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has created {path}")
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location) or []
