@@ -7,19 +7,17 @@ from presslens.functions import text
 from presslens.functions.hashing import title_hash
 from presslens.functions.times import published_time
 from presslens.operators.archive import entity_reach, memberships
-from presslens.operators.chunking import mark_kept
 from presslens.operators.countries import (
     COUNTRY_SUFFIXES,
     alias_claims,
     country_mentions,
     inflected_aliases,
     last_claimant,
-    resolve_countries,
 )
 from presslens.operators.postings import ORIGINS, Indexer
 from presslens.operators.scaling import materialize
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import sentences, tokenize
+from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, sentences
 from presslens.sources.news import NEWS_FIELDS
 
 # German endings that indexing doesn't try.
@@ -131,25 +129,15 @@ def alias_usage(articles: DataFrame, tagger: Tagger, gazetteer: DataFrame) -> Da
 def missed_demonyms(articles: DataFrame, tagger: Tagger, gazetteer: DataFrame) -> DataFrame:
     """Country words in bodies that gave no posting, because they weren't kept or have another ending."""
     lenient = inflected_aliases(gazetteer, COUNTRY_SUFFIXES + UNTRIED_SUFFIXES)
+    found = country_mentions(articles, tagger, inflected_aliases(gazetteer))
     reading = F.col("hits")[0]
-    candidates = materialize(
-        mark_kept(tagger(tokenize(sentences(articles))))
-        .join(lenient, F.lower("token") == F.col("form"))
-        .select(
-            "article_id",
-            "token",
-            "kept",
-            reading["suffix"].alias("ending"),
-            reading["country"].alias("country"),
-        )
-    )
-    kept_words = candidates.where("kept").select("token", "kept").distinct()
-    found = resolve_countries(kept_words.withColumn("word", F.col("token")), inflected_aliases(gazetteer))
-    by_article = candidates.groupBy(*candidates.columns).count()
     return (
-        by_article.join(found.select(F.col("word").alias("token"), "kept"), ["token", "kept"], "left_anti")
+        explode_tokens(sentences(articles))
+        .join(lenient, F.lower("token") == F.col("form"))
+        .select(*TOKEN_POSITION, "token", reading["suffix"].alias("ending"), reading["country"].alias("country"))
+        .join(found, list(TOKEN_POSITION), "left_anti")
         .groupBy("token", "ending", "country")
-        .agg(F.sum("count").alias("occurrences"), F.count_distinct("article_id").alias("articles"))
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("article_id").alias("articles"))
     )
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from presslens.functions.labels import OUTSIDE, PERSON
 from presslens.functions.times import published_month
+from presslens.operators.archive import with_month
 from presslens.operators.chunking import chunk_tokens, names, whole_chunks, with_genitive_stems
 from presslens.operators.countries import with_country_hits
 from presslens.operators.postings import Indexer
 from presslens.operators.scaling import materialize, tiled_join, top_k
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, sentences, tokenize
+from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, explode_tokens, sentences
 from presslens.operators.words import NEUTRAL, lemmatize, sentiment_of, tag_word_classes, with_polarity
 
 # The word classes that say something about a name.
@@ -31,7 +32,7 @@ def country_coverage(articles: DataFrame, indexer: Indexer) -> DataFrame:
 
 def person_country_links(articles: DataFrame, indexer: Indexer) -> DataFrame:
     """For each person, the countries named in the same sentences, ranked by how many these are."""
-    chunks = whole_chunks(chunk_tokens(indexer.tagger(tokenize(sentences(articles)))))
+    chunks = whole_chunks(chunk_tokens(indexer.tagger.tag_for_chunking(sentences(articles))))
     person = F.when((F.col("label") == PERSON) & (F.col("place") == 0), F.col("text"))
     words = chunks.select("*", F.posexplode_outer("words").alias("place", "word")).select(
         *SENTENCE, person.alias("person"), F.col("word").alias("text")
@@ -55,13 +56,15 @@ def person_country_links(articles: DataFrame, indexer: Indexer) -> DataFrame:
 
 def entity_sentiment(articles: DataFrame, tagger: Tagger, polarity_words: DataFrame) -> DataFrame:
     """Per name, label and month: how many sentences hold it, and how negative or positive they are."""
-    filed = articles.withColumn("month", published_month(F.col("published")))
-    tokens = with_polarity(tagger(tokenize(sentences(filed))), polarity_words)
-    tone = sentiment_of(F.sum("polarity").over(Window.partitionBy(*SENTENCE)))
-    found = names(tokens.withColumn("tone", tone), F.first("tone").alias("tone"), F.first("month").alias("month"))
+    texts = sentences(with_month(articles))
+    polar_words = with_polarity(explode_tokens(texts), polarity_words).where("polarity is not null")
+    leanings = polar_words.groupBy(*SENTENCE).agg(F.sum("polarity").alias("leaning"))
     return (
-        found.select(*SENTENCE, F.col("text").alias("entity"), "label", "month", "tone")
+        names(tagger.tag_for_chunking(texts), F.first("month").alias("month"))
+        .select(*SENTENCE, F.col("text").alias("entity"), "label", "month")
         .distinct()
+        .join(leanings, list(SENTENCE), "left")
+        .withColumn("tone", sentiment_of(F.col("leaning")))
         .groupBy("entity", "label", "month")
         .agg(
             F.count("*").alias("sentences"),
@@ -76,15 +79,15 @@ def context_lemmas(
     articles: DataFrame, tagger: Tagger, word_classes: DataFrame, lemma_forms: DataFrame, k: int = 5
 ) -> DataFrame:
     """For each name, the `k` verbs and adjectives that share the most sentences with it."""
-    tokens = tagger(tokenize(sentences(articles.select("article_id", "body"))))
-    describing = tag_word_classes(tokens.where(F.col("label") == OUTSIDE), word_classes)
-    describing = describing.where(F.col("tag").isin(*DESCRIBING_TAGS))
+    texts = sentences(articles.select("article_id", "body"))
+    plain_words = tagger.tag(explode_tokens(texts)).where(F.col("label") == OUTSIDE)
+    describing = tag_word_classes(plain_words, word_classes).where(F.col("tag").isin(*DESCRIBING_TAGS))
 
     def once_per_sentence(rows: DataFrame, column: str) -> DataFrame:
         distinct = rows.select(*SENTENCE, column).distinct()
         return materialize(distinct.select(F.struct(*SENTENCE).alias("sentence"), column))
 
-    entities = once_per_sentence(names(tokens).withColumnRenamed("text", "entity"), "entity")
+    entities = once_per_sentence(names(tagger.tag_for_chunking(texts)).withColumnRenamed("text", "entity"), "entity")
     lemmas = once_per_sentence(lemmatize(describing, lemma_forms), "lemma")
     counts = tiled_join(entities, lemmas, "sentence").groupBy("entity", "lemma").count()
     ranked = top_k(counts, ["entity"], [F.desc("count"), "lemma"], k)

@@ -9,8 +9,8 @@ from presslens.functions import text
 from presslens.functions.labels import OUTSIDE, PERSON, is_recognized
 from presslens.operators.chunking import chunk_tokens, names
 from presslens.operators.scaling import counted_lookup_table, lookup_table, materialize
-from presslens.operators.tagging import Tagger, given_labels, lexicon_labels
-from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences, tokenize
+from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
+from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences
 
 MIN_VOTES = 2
 MIN_CANDIDATE_ARTICLES = 2
@@ -37,7 +37,7 @@ def lexicon_from_tags(annotated: DataFrame, min_votes: int = MIN_VOTES) -> DataF
 
 def new_entries(proposed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """`token` and `label` of the proposed entries for which the lexicon has no entity label yet."""
-    return proposed.join(lexicon_labels(lexicon), "token", "left_anti").select("token", "label")
+    return proposed.join(LexiconTagger(lexicon).labels, "token", "left_anti").select("token", "label")
 
 
 def follower_candidates(
@@ -46,7 +46,7 @@ def follower_candidates(
     """Unlabelled capitalised words that follow entities in several articles, and how regularly."""
     texts = titles_and_sentences(articles)
     followers = (
-        chunk_tokens(tagger(tokenize(texts)))
+        chunk_tokens(tagger.tag_for_chunking(texts))
         .where(F.col("label") == OUTSIDE)
         .groupBy("token")
         .agg(
@@ -65,7 +65,7 @@ def evaluate_tagger(annotated: DataFrame, tagger: Tagger) -> DataFrame:
     """Precision, recall and F1 per label. Only a name with the true span and label is correct."""
     span = [*TOKEN_POSITION, "last_idx", "label"]
     true = names(given_labels(annotated)).select(*span, F.lit(True).alias("is_true"))
-    found = names(tagger(annotated.drop("label"))).select(*span, F.lit(True).alias("is_found"))
+    found = names(tagger.tag(annotated.drop("label"))).select(*span, F.lit(True).alias("is_found"))
     counts = (
         true.join(found, span, "full")
         .groupBy("label")
@@ -107,7 +107,7 @@ def bootstrap_lexicon(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     A word takes a label once at least half of its `neighbours` hold it; the smaller of two such
     labels wins. `found_in` is the number of the pass. Labels never change once given.
     """
-    seeds = lexicon_labels(lexicon)
+    seeds = LexiconTagger(lexicon).labels
     links = materialize(listed_together(articles).join(seeds, "token", "left_anti"))
     degrees = lookup_table(links.groupBy("token").agg(F.count("*").alias("neighbours")))
 

@@ -16,7 +16,7 @@ from presslens.operators.archive import ARTICLE, count_copies, dated, entity_rea
 from presslens.operators.chunking import names
 from presslens.operators.scaling import lookup_table, materialize, tiled_join, top_k
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, sentences, tokenize
+from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, sentences
 
 # Day numbers beyond any date, for the open ends of a range.
 _OPEN_START, _OPEN_END = -(2**40), 2**40
@@ -121,7 +121,7 @@ def entity_snippets(articles: DataFrame, tagger: Tagger, requests: DataFrame, wi
     texts = sentences(articles.select("article_id", "body"))
     wanted = lookup_table(requests.select(F.col("term").alias("text")).distinct())
     spans = (
-        names(tagger(tokenize(texts)))
+        names(tagger.tag_for_chunking(texts))
         .join(wanted, "text", "left_semi")
         .groupBy(*SENTENCE)
         .agg(F.collect_list(F.struct("tok_idx", "last_idx", F.col("text").alias("entity"))).alias("spans"))

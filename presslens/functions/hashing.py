@@ -8,12 +8,14 @@ _LOW_32_BITS = 2**32 - 1
 
 def title_hash(title: Column) -> Column:
     """Java's string hash of the title, by which postings name an article. Null counts as empty."""
-    units = F.regexp_extract_all(F.hex(F.encode(title, "UTF-16BE")), F.lit("...."), 0)
-    unsigned = F.aggregate(
-        units,
-        F.lit(0).cast("long"),
-        lambda value, unit: (value * 31 + F.conv(unit, 16, 10).cast("long")).bitwiseAND(_LOW_32_BITS),
-    )
+
+    def add_character(value: Column, code: Column) -> Column:
+        # The hash runs over UTF-16 units, of which a character beyond U+FFFF has two.
+        high, low = 0xD800 + F.shiftright(code - 0x10000, 10), 0xDC00 + code.bitwiseAND(0x3FF)
+        grown = F.when(code < 0x10000, 31 * value + code).otherwise(31 * (31 * value + high) + low)
+        return grown.bitwiseAND(_LOW_32_BITS)
+
+    unsigned = F.aggregate(F.transform(F.split(title, ""), F.ascii), F.lit(0).cast("long"), add_character)
     signed = F.shiftright(F.shiftleft(unsigned, 32), 32).cast("int")
     return F.coalesce(signed, F.lit(0))
 

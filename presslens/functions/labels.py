@@ -4,6 +4,7 @@ from pyspark.sql import Column
 
 OUTSIDE = "O"
 PERSON = "PERSON"
+LOCATION = "LOCATION"
 ORGANIZATION = "ORGANIZATION"
 
 

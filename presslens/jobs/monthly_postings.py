@@ -10,7 +10,7 @@ from presslens.functions.times import UNKNOWN_PERIOD
 from presslens.operators.archive import changed_counts, with_month
 from presslens.operators.postings import Indexer
 from presslens.operators.scaling import lookup_table
-from presslens.operators.tagging import lexicon_tagger
+from presslens.operators.tagging import LexiconTagger
 from presslens.operators.tokens import explode_tokens, titles_and_sentences
 from presslens.sources.snapshot_table import SnapshotTable
 
@@ -57,7 +57,7 @@ def add_lexicon_words(
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "article_id", "left_semi")
 
-    indexer = Indexer.of(lexicon_tagger(lexicon.select("token", "label").union(added)), gazetteer)
+    indexer = Indexer.of(LexiconTagger(lexicon.select("token", "label").union(added)), gazetteer)
     fresh = with_month(indexer.postings(of_affected(articles)))
     before, months = table.snapshot(), table.partitions_of(affected)
     stored = table.read(months, before)

@@ -1,0 +1,9 @@
+"""The size of hashed feature spaces."""
+
+# Every training pass sends all weights to every executor, so their number has a ceiling.
+MIN_HASH_BITS, MAX_HASH_BITS = 14, 20
+
+
+def hash_space(expected_features: int) -> int:
+    """The power of two, within the bounds, that has room for so many features."""
+    return 2 ** min(max(expected_features.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)

@@ -10,7 +10,7 @@ from presslens.functions.markup import strip_markup, visible_tokens
 from presslens.functions.records import format_mention
 from presslens.operators.chunking import extract_mentions, names
 from presslens.operators.grouping import SEGMENT_ENTRIES, joined, number_segments
-from presslens.operators.scaling import lookup_table, materialize
+from presslens.operators.scaling import lookup_table, materialize, with_share
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import (
     SENTENCE,
@@ -126,15 +126,7 @@ def relation_triples(tokens: DataFrame, max_tokens: int = MAX_RELATION_TOKENS) -
         }
     )
     relation = F.array_join(F.slice("ahead", 1, F.col("gap")), " ")
-    triples = materialize(
-        paired.where(F.col("gap").between(1, max_tokens)).select(
-            *TOKEN_POSITION, F.col("text").alias("subject"), relation.alias("relation"), "target"
-        )
-    )
-
-    triple, pair = ["subject", "relation", "target"], ["subject", "target"]
-    return (
-        triples.join(lookup_table(triples.groupBy(triple).agg(F.count("*").alias("alike"))), triple)
-        .join(lookup_table(triples.groupBy(pair).agg(F.count("*").alias("of_pair"))), pair)
-        .select(*TOKEN_POSITION, *triple, (F.col("alike") / F.col("of_pair")).alias("confidence"))
+    triples = paired.where(F.col("gap").between(1, max_tokens)).select(
+        *TOKEN_POSITION, F.col("text").alias("subject"), relation.alias("relation"), "target"
     )
+    return with_share(triples, "confidence", "relation", among=["subject", "target"])

@@ -13,24 +13,19 @@ from presslens.functions.labels import OUTSIDE, PERSON, is_recognized
 from presslens.functions.lists import collect_in_order
 from presslens.functions.text import genitive_stem, is_capitalised, may_be_genitive
 from presslens.operators.tagging import Tagger, recognized
-from presslens.operators.tokens import SENTENCE, in_sentence, sentence_so_far, tokenize
+from presslens.operators.tokens import SENTENCE, in_sentence, sentence_so_far
 
 CHUNK = (*SENTENCE, "chunk_idx")
 
 
-def mark_kept(tokens: DataFrame) -> DataFrame:
-    """Add `kept`: true for entities, and for any number of capitalised words right behind one.
+def keep_followers(tokens: DataFrame) -> DataFrame:
+    """The entities among labelled tokens, and any number of capitalised words right behind one.
 
     An unlabelled capitalised word shares the fate of the nearest other token before it.
     """
     verdict = F.when(is_recognized(F.col("label")), True).when(~is_capitalised(F.col("token")), False)
-    latest = F.last(verdict, ignorenulls=True).over(sentence_so_far())
-    return tokens.withColumn("kept", F.coalesce(latest, F.lit(False)))
-
-
-def keep_followers(tokens: DataFrame) -> DataFrame:
-    """Only the tokens that `mark_kept` keeps."""
-    return mark_kept(tokens).where("kept").drop("kept")
+    kept = F.last(verdict, ignorenulls=True).over(sentence_so_far())
+    return tokens.withColumn("kept", kept).where("kept").drop("kept")
 
 
 def chunk_tokens(tokens: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def names(tokens: DataFrame, *aggregates: Column) -> DataFrame:
 
 def extract_mentions(texts: DataFrame, tagger: Tagger) -> DataFrame:
     """All mentions in a table of titles or sentences."""
-    return chunk_prefixes(chunk_tokens(tagger(tokenize(texts))))
+    return chunk_prefixes(chunk_tokens(tagger.tag_for_chunking(texts)))
 
 
 def with_genitive_stems(mentions: DataFrame) -> DataFrame:

@@ -1,0 +1,90 @@
+"""Who is meant by the names, job titles and pronouns in an article's body.
+
+Names with the same key form a chain. A job title on its own joins the person last introduced with
+it, and a pronoun joins the nearest earlier name whose gender allows it. Job titles are learned from
+the news itself, and a person's gender is that of their title. These are rules of thumb: they know
+nothing of meaning, and take every "sie" for a singular.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from presslens.functions.labels import LOCATION, PERSON
+from presslens.operators.annotation import keyed_names
+from presslens.operators.scaling import lookup_table, materialize
+from presslens.operators.tagging import Tagger
+from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, explode_tokens, sentences
+from presslens.operators.words import tag_word_classes
+
+# German third-person pronouns by gender. Names of places are neuter.
+PRONOUNS = {"masculine": ("er", "ihn", "ihm"), "feminine": ("sie", "ihr"), "neuter": ("es",)}
+FEMININE_TITLE_ENDING = "in"
+
+# How many fragments back a pronoun may reach.
+PRONOUN_REACH = 3
+
+
+def coreference_chains(articles: DataFrame, tagger: Tagger, word_classes: DataFrame) -> DataFrame:
+    """One row per resolved `mention`, of `kind` "name", "description" or "pronoun".
+
+    Mentions of one referent share `article_id`, `label` and `chain_key`, and have the chain's longest
+    name as their `representative`.
+    """
+    mentions = _mentions(sentences(articles.select("article_id", "body")), tagger, word_classes)
+    is_name, title = F.col("kind") == "name", F.col("title")
+    referent = F.struct("label", "chain_key", "sent_idx")
+
+    def last_name(wanted: Column, *within: str) -> Column:
+        so_far = Window.partitionBy("article_id", *within).orderBy("sent_idx", "tok_idx")
+        return F.last(F.when(is_name & wanted, referent), ignorenulls=True).over(so_far)
+
+    chain = Window.partitionBy("article_id", "label", "chain_key")
+    gendered = mentions.withColumn("feminine", F.max(title.endswith(FEMININE_TITLE_ENDING)).over(chain))
+    is_person, feminine, word = F.col("label") == PERSON, F.col("feminine"), F.lower("mention")
+    by_pronoun = (
+        F.when(word.isin(*PRONOUNS["masculine"]), last_name(is_person & ~feminine.eqNullSafe(True)))
+        .when(word.isin(*PRONOUNS["feminine"]), last_name(is_person & ~feminine.eqNullSafe(False)))
+        .otherwise(last_name(F.col("label") == LOCATION))
+    )
+    candidates = gendered.withColumns({"by_pronoun": by_pronoun, "by_title": last_name(is_person, "title")})
+
+    in_reach = F.col("sent_idx") - F.col("by_pronoun.sent_idx") <= PRONOUN_REACH
+    meant = (
+        F.when(is_name, referent)
+        .when(F.col("kind") == "description", F.col("by_title"))
+        .when(in_reach, F.col("by_pronoun"))
+    )
+    resolved = (
+        candidates.withColumn("meant", meant)
+        .where("meant is not null")
+        .select(*TOKEN_POSITION, "kind", "mention", "meant.label", "meant.chain_key")
+    )
+    fullest = F.min_by("mention", F.struct(~is_name, -F.length("mention"), "sent_idx", "tok_idx"))
+    return resolved.withColumn("representative", fullest.over(chain))
+
+
+def _mentions(texts: DataFrame, tagger: Tagger, word_classes: DataFrame) -> DataFrame:
+    """Names with the job `title` before them, job titles on their own, and pronouns."""
+    is_pronoun = F.lower("token").isin(*[pronoun for forms in PRONOUNS.values() for pronoun in forms])
+    words = tag_word_classes(explode_tokens(texts), word_classes).where((F.col("tag") == "NOUN") | is_pronoun)
+    names = materialize(keyed_names(tagger.tag_for_chunking(texts)).select(*TOKEN_POSITION, "text", "label", "chain_key"))
+    before_persons = names.where(F.col("label") == PERSON).select(
+        *SENTENCE, (F.col("tok_idx") - 1).alias("tok_idx"), F.lit(True).alias("introduces")
+    )
+    words = materialize(words.join(before_persons, list(TOKEN_POSITION), "left").fillna(False, ["introduces"]))
+
+    # A job title is a noun that stands right before a person's name repeatedly, and more often than not.
+    usage = words.where(~is_pronoun).groupBy("token").agg(F.count_if("introduces").alias("introductions"), F.count("*").alias("uses"))
+    job_titles = lookup_table(usage.where("introductions >= 2 and 2 * introductions > uses").select("token"))
+    titles = words.join(job_titles, "token", "left_semi").withColumn("title", F.col("token"))
+
+    introductions = titles.where("introduces").select(*SENTENCE, (F.col("tok_idx") + 1).alias("tok_idx"), "title")
+    titled_names = names.join(introductions, list(TOKEN_POSITION), "left").withColumnRenamed("text", "token")
+    descriptions = titles.where("not introduces").select(*TOKEN_POSITION, "token", "title")
+    pronouns = words.where(is_pronoun).select(*TOKEN_POSITION, "token")
+    return (
+        titled_names.withColumn("kind", F.lit("name"))
+        .unionByName(descriptions.withColumn("kind", F.lit("description")), allowMissingColumns=True)
+        .unionByName(pronouns.withColumn("kind", F.lit("pronoun")), allowMissingColumns=True)
+        .withColumnRenamed("token", "mention")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presslens.operators.chunking import keep_followers, with_genitive_stems
 from presslens.operators.scaling import broadcast_if_small
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import sentences, tokenize
+from presslens.operators.tokens import sentences
 
 # The German endings that a country word may carry.
 COUNTRY_SUFFIXES = ("e", "er", "en", "es", "s", "ern", "nen")
@@ -82,7 +82,7 @@ def resolve_countries(kept_tokens: DataFrame, countries: DataFrame) -> DataFrame
 
 def country_mentions(articles: DataFrame, tagger: Tagger, countries: DataFrame) -> DataFrame:
     """All readings of body mentions as countries. Titles are not looked up."""
-    return resolve_countries(keep_followers(tagger(tokenize(sentences(articles)))), countries)
+    return resolve_countries(keep_followers(tagger.tag_for_chunking(sentences(articles))), countries)
 
 
 def look_up_countries(keys: DataFrame, gazetteer: DataFrame, key: str = "term") -> DataFrame:

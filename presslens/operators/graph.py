@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.operators.scaling import (
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the links left between the merged nodes. The graph shrinks by a constant share each time,
     so even a long chain needs only a logarithmic number of passes. A hub is merely aggregated over.
     """
-    remaining, _ = materialize_as_table(links.select("a", "b"))
+    remaining = materialize_as_table(links.select("a", "b"))
     merges = []
     for draw in count():
         edges = both_ways(remaining)
@@ -46,8 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         ends = remaining.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
         between = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        remaining, left = materialize_as_table(between)
-        if left == 0:
+        remaining = materialize_as_table(between)
+        if remaining.isEmpty():
             break
 
     components = merges.pop()
@@ -96,11 +96,10 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
     return _iterate(votes, start, size, update, iterations).withColumnRenamed("value", "community")
 
 
-def _nodes(edges: DataFrame, *aggregates) -> tuple[DataFrame, int]:
+def _nodes(edges: DataFrame, *aggregates: Column) -> tuple[DataFrame, int]:
     """The nodes with aggregates over their edges, and how many they are."""
-    seen = Observation()
-    nodes = materialize(edges.groupBy("node").agg(*aggregates).observe(seen, F.count("*").alias("nodes")))
-    return nodes, seen.get["nodes"]
+    nodes = materialize(edges.groupBy("node").agg(*aggregates))
+    return nodes, nodes.count()
 
 
 def _iterate(

@@ -15,7 +15,7 @@ from presslens.operators.chunking import chunk_prefixes, chunk_tokens, with_geni
 from presslens.operators.countries import country_mentions, inflected_aliases, with_country_hits
 from presslens.operators.scaling import lookup_table
 from presslens.operators.tagging import Tagger, given_labels
-from presslens.operators.tokens import TITLE_IDX, titles_and_sentences, tokenize
+from presslens.operators.tokens import TITLE_IDX, titles_and_sentences
 
 TITLE, BODY, COUNTRY = ORIGINS = ("title", "body", "country")
 
@@ -52,7 +52,7 @@ class Indexer:
         keyed = articles.select(
             "article_id", "title", "body", "published", title_hash(F.col("title")).alias("title_hash")
         )
-        entities = token_entities(self.tagger(tokenize(titles_and_sentences(keyed))), self.countries)
+        entities = token_entities(self.tagger.tag_for_chunking(titles_and_sentences(keyed)), self.countries)
         copies = F.when(F.col("origin") == TITLE, F.col("fragments")).otherwise(1)
         return entities.select(*ARTICLE_POSTING, copies.alias("copies")).where("copies > 0")
 

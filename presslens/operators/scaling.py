@@ -3,11 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from presslens.sources.folders import fresh_folder, shared_folder
+from presslens.sources.folders import file_size, fresh_folder, shared_folder
+from presslens.sources.tables import write_table
 
 BROADCAST_LIMIT_SETTING = "spark.presslens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -17,6 +18,10 @@ ROW_OVERHEAD_BYTES = 32
 
 # How many rows of each side one key of a many-to-many join may bring together.
 TILE_ROWS = 512
+TILE = ("left_band", "right_band")
+
+# The least that Spark, by default, gives one task of a file.
+_SPLIT_BYTES = 4 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,9 +39,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle. A large one is never shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Deal out the rows of files too small to keep all cores busy. A large scan is never shuffled."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _SPLIT_BYTES
+    return scan.repartition(cores) if is_small else scan
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -54,16 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Keep rows as Parquet in the shared folder, and count them on the way.
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Keep rows as Parquet in the shared folder.
 
     This is for loops that join a result with itself. A checkpoint inherits its plan's size
     estimate, which such a loop raises to a power on every pass, until planning stalls.
     """
-    spark, seen = rows.sparkSession, Observation()
-    path = fresh_folder(spark, "step")
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), seen.get["rows"]
+    return write_table(rows, fresh_folder(rows.sparkSession, "step"))
 
 
 def join_side(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -92,10 +96,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """`lookup_table` together with its number of rows."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes")))
-    size = seen.get
-    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size["bytes"]) else stored, size["rows"]
+    stored = materialize(rows)
+    count, size_bytes = stored.agg(F.count("*"), _total_bytes(stored)).collect()[0]
+    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size_bytes) else stored, count
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -107,11 +110,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """A many-to-many inner join in which no task gets the whole of a crowded key.
+def with_share(rows: DataFrame, name: str, value: str, among: Sequence[str]) -> DataFrame:
+    """Add the share that rows with this row's `value` have of its group. None of these may be null.
 
-    Such a key's rows are dealt into bands on each side, and each pair of bands becomes a key of its
-    own. The result is that of the plain join. Both sides are evaluated twice.
+    The counts are joined back, because a window would send a hot group to one task.
+    """
+    rows = materialize(rows)
+    alike = lookup_table(rows.groupBy(*among, value).agg(F.count("*").alias("alike")))
+    totals = lookup_table(alike.groupBy(*among).agg(F.sum("alike").alias("in_group")))
+    counted = rows.join(alike, [*among, value]).join(totals, list(among))
+    return counted.select(*rows.columns, (F.col("alike") / F.col("in_group")).alias(name))
+
+
+def into_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add the `TILE` columns to both sides of a many-to-many match, so that no task gets a crowded key whole.
+
+    Such a key's rows are dealt into bands on each side, and every pair of bands is a tile. Any two
+    rows with equal keys then meet in exactly one tile. Both sides are evaluated twice.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     bands = sides.groupBy(key).agg(
@@ -119,7 +134,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
     )
     crowded = lookup_table(bands.where("left_bands > 1 or right_bands > 1"))
-    tile = [key, "left_band", "right_band"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
@@ -128,10 +142,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
             F.pmod(F.xxhash64(*rows.columns), own_bands).alias(f"{own}_band"),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
         )
-        return spread(dealt, *tile)
+        return spread(dealt, key, *TILE)
+
+    return deal(left, "left", "right"), deal(right, "right", "left")
 
-    tiles = deal(left, "left", "right").join(deal(right, "right", "left").hint("merge"), tile)
-    return tiles.drop("left_band", "right_band")
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join on a many-to-many key, computed tile by tile."""
+    left, right = into_tiles(left, right, key, tile_rows)
+    return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)
 
 
 def _total_bytes(rows: DataFrame) -> Column:

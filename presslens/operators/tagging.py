@@ -1,36 +1,55 @@
 """Entity labels for tokens."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.labels import OUTSIDE, is_recognized
+from presslens.functions.text import is_capitalised
 from presslens.operators.scaling import broadcast_if_small
+from presslens.operators.tokens import by_sentence, tokenize
 
-# A tagger adds a non-null `label` to a table of tokens and keeps all its rows and other columns.
-Tagger = Callable[[DataFrame], DataFrame]
 
+class Tagger(ABC):
+    """Whatever gives tokens their entity labels. Implement `tag` to plug in another."""
 
-def lexicon_labels(lexicon: DataFrame) -> DataFrame:
-    """One entity `label` per `token`, ready to be joined. Of conflicting labels the smallest wins."""
-    entries = lexicon.where(F.col("token").isNotNull() & is_recognized(F.col("label")))
-    entries = entries.select("token", "label")
-    return broadcast_if_small(entries.groupBy("token").agg(F.min("label").alias("label")), entries)
+    @abstractmethod
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        """Give every token a non-null `label`, keeping all rows and all other columns."""
 
+    def tag_for_chunking(self, texts: DataFrame) -> DataFrame:
+        """The labelled tokens of sentences. Those that can't affect any mention may be left out."""
+        return self.tag(tokenize(by_sentence(texts)))
 
-def lexicon_tagger(lexicon: DataFrame) -> Tagger:
-    """The tagger that looks each token up, exactly as written, and labels the rest "O"."""
-    labels = lexicon_labels(lexicon)
 
-    def tag(tokens: DataFrame) -> DataFrame:
-        return given_labels(tokens.drop("label").join(labels, "token", "left"))
+class LexiconTagger(Tagger):
+    """Looks each token up, exactly as written. Of conflicting labels the smallest wins."""
 
-    return tag
+    def __init__(self, lexicon: DataFrame):
+        entries = lexicon.select("token", "label").where(F.col("token").isNotNull() & is_recognized(F.col("label")))
+        self.labels = broadcast_if_small(entries.groupBy("token").agg(F.min("label").alias("label")), entries)
+
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        return given_labels(tokens.drop("label").join(self.labels, "token", "left"))
+
+    def tag_for_chunking(self, texts: DataFrame) -> DataFrame:
+        """Label the text where it is read, and pass on only about one token in six.
+
+        Besides entities, these are the capitalised words that may follow one, and the word before
+        each run of capitalised words, which shows that the run follows none.
+        """
+        neighbours = {"before": -1, "after": 1, "two_after": 2}
+        capital, before, after, two_after = (is_capitalised(F.col(name)) for name in ("token", *neighbours))
+        entities = self.labels.toDF("entity_before", "label_before")
+        tokens = self.tag(tokenize(texts, neighbours))
+        in_context = tokens.join(entities, F.when(capital, F.col("before")) == F.col("entity_before"), "left")
+        matters = F.when(capital, F.col("label_before").isNotNull() | before).otherwise(after & two_after)
+        return in_context.where((F.col("label") != OUTSIDE) | matters).drop(*neighbours, *entities.columns)
 
 
 def given_labels(tokens: DataFrame) -> DataFrame:
-    """The tagger for tokens that arrive labelled: a missing label becomes "O"."""
+    """Tokens that arrive labelled, with "O" for a missing label."""
     return tokens.withColumn("label", F.coalesce("label", F.lit(OUTSIDE)))
 
 

@@ -4,7 +4,9 @@ Every step keeps the columns that it doesn't consume, so an article's time or se
 mentions without a join.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from presslens.functions import text
@@ -16,6 +18,8 @@ TOKEN_POSITION = (*SENTENCE, "tok_idx")
 # The sentence number under which a title's tokens are filed.
 TITLE_IDX = -1
 
+_MIN_BLOCK_TOKENS = 32
+
 
 def in_sentence() -> WindowSpec:
     """A sentence's tokens in order. All steps share this window, and therefore one sort."""
@@ -60,24 +64,45 @@ def titles_and_sentences(articles: DataFrame) -> DataFrame:
     )
 
 
+def by_sentence(texts: DataFrame) -> DataFrame:
+    """Lay texts out for steps that need a window over all their tokens.
+
+    Shuffling sentences moves a tenth of the bytes that shuffling their token rows would.
+    """
+    return spread(texts, *SENTENCE)
+
+
 def explode_tokens(texts: DataFrame) -> DataFrame:
     """Replace `sentence` by one row per token, with `tok_idx` and `token`. Nothing is shuffled."""
     tokens = F.posexplode(text.tokens(F.col("sentence"))).alias("tok_idx", "token")
     return texts.select("*", tokens).drop("sentence")
 
 
-def tokenize(texts: DataFrame) -> DataFrame:
-    """`explode_tokens` with the offsets `begin_pos` and `end_pos`, laid out for sentence windows.
+def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> DataFrame:
+    """`explode_tokens` with the offsets `begin_pos` and `end_pos`, likewise without a shuffle.
 
-    The one shuffle moves sentences, which are a tenth of the size of their token rows. Every later
-    window, grouping or join by sentence then runs in place, and a huge article is shared out.
+    `neighbours` names further columns, each for the token that stands so many places away.
+
+    An offset is the length of all that precedes it. So that a very long sentence doesn't make this
+    quadratic, it is measured once per block of tokens, and from there on within the block.
     """
-    padded = F.posexplode(text.padded_tokens(F.col("sentence"))).alias("tok_idx", "padded")
-    return (
-        spread(texts, *SENTENCE)
-        .select("*", padded)
-        .withColumns({"token": F.ltrim("padded"), "width": F.length("padded")})
-        .withColumn("end_pos", F.sum("width").over(sentence_so_far()).cast("int"))
-        .withColumn("begin_pos", F.col("end_pos") - F.length("token"))
-        .drop("sentence", "padded", "width")
+    count, first, place = F.size("padded"), F.col("first_idx"), F.col("place")
+    block_size = F.greatest(F.sqrt(count).cast("int"), F.lit(_MIN_BLOCK_TOKENS))
+
+    def width(padded: str, tokens: Column) -> Column:
+        return F.length(F.concat_ws("", F.slice(padded, 1, tokens)))
+
+    blocks = (
+        texts.withColumn("padded", text.padded_tokens(F.col("sentence")))
+        .withColumn("first_idx", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, block_size))))
+        .withColumns({"block": F.slice("padded", first + 1, block_size), "block_pos": width("padded", first)})
+    )
+    token = F.ltrim("piece")
+    return blocks.select("*", F.posexplode_outer("block").alias("place", "piece")).select(
+        *[column for column in texts.columns if column != "sentence"],
+        (first + place).alias("tok_idx"),
+        token.alias("token"),
+        (F.col("block_pos") + width("block", place) + F.length("piece") - F.length(token)).alias("begin_pos"),
+        (F.col("block_pos") + width("block", place + 1)).alias("end_pos"),
+        *[F.ltrim(F.get("padded", first + place + step)).alias(name) for name, step in (neighbours or {}).items()],
     )

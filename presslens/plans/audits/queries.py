@@ -15,7 +15,7 @@ def empty_body_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per section, the articles with each fault that would lose or inflate postings."""
-    return audits.quality_report(Collection(spark, folder).dealt_out("articles"))
+    return audits.quality_report(Collection(spark, folder).news())
 
 
 def title_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def title_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def posting_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """How far repeating titles inflates each entity's postings."""
     tables = Collection(spark, folder)
-    return audits.posting_inflation(tables["articles"], tables.indexer())
+    return audits.posting_inflation(tables.news(), tables.indexer())
 
 
 def false_genitive_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +37,13 @@ def false_genitive_audit(spark: SparkSession, folder: str) -> DataFrame:
 def alias_usage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which country aliases are contested, and how much each is used."""
     tables = Collection(spark, folder)
-    return audits.alias_usage(tables["articles"], tables.tagger(), tables["gazetteer"])
+    return audits.alias_usage(tables.news(), tables.tagger(), tables["gazetteer"])
 
 
 def missed_demonyms(spark: SparkSession, folder: str) -> DataFrame:
     """The country words that give no posting."""
     tables = Collection(spark, folder)
-    return audits.missed_demonyms(tables["articles"], tables.tagger(), tables["gazetteer"])
+    return audits.missed_demonyms(tables.news(), tables.tagger(), tables["gazetteer"])
 
 
 def lexicon_from_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,13 +55,13 @@ def lexicon_from_tags(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown capitalised words that keep following entities."""
     tables = Collection(spark, folder)
-    return lexicon.follower_candidates(tables.dealt_out("articles"), tables.tagger())
+    return lexicon.follower_candidates(tables.news(), tables.tagger())
 
 
 def lexicon_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown words that take a label from the words they are listed with."""
     tables = Collection(spark, folder)
-    return lexicon.bootstrap_lexicon(tables.dealt_out("articles"), tables["entity_lexicon"])
+    return lexicon.bootstrap_lexicon(tables.news(), tables["entity_lexicon"])
 
 
 def tagger_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from presslens.sources.tables import write_table
 def postings_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the articles' postings as CSV, and count the records that are read back."""
     tables, output = Collection(spark, folder), fresh_folder(spark, "postings-csv")
-    indexing.export_postings_csv(tables["articles"], tables.indexer(), output)
+    indexing.export_postings_csv(tables.news(), tables.indexer(), output)
     return archive.count_copies(posting_files.read_postings_csv(spark, output))
 
 
@@ -99,7 +99,7 @@ def approx_posting_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_update_reindex(spark: SparkSession, folder: str) -> DataFrame:
     """Store the articles' postings, add the annotated corpus's words to the lexicon, and list the changes."""
     tables, path = Collection(spark, folder), fresh_folder(spark, "postings")
-    articles = tables["articles"]
+    articles = tables.news()
     monthly_postings.backfill(articles, tables.indexer(), path)
     proposed = lexicon_from_tags(tables["tagged_tokens"])
     return monthly_postings.add_lexicon_words(articles, tables["entity_lexicon"], proposed, tables["gazetteer"], path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslens.operators.postings import Indexer
 from presslens.operators.scaling import use_all_cores
-from presslens.operators.tagging import Tagger, given_labels, lexicon_tagger
+from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
 from presslens.sources.tables import read_table
 
 
@@ -24,9 +24,13 @@ class Collection:
         """A table for work that is heavy per row and has no shuffle of its own to share it out."""
         return use_all_cores(self[name])
 
+    def news(self) -> DataFrame:
+        """The articles, for work on their text."""
+        return self.dealt_out("articles")
+
     def tagger(self) -> Tagger:
         """The tagger made from the collection's lexicon."""
-        return lexicon_tagger(self["entity_lexicon"])
+        return LexiconTagger(self["entity_lexicon"])
 
     def indexer(self) -> Indexer:
         """The indexer made from the collection's lexicon and gazetteer."""

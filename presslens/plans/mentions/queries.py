@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from presslens.analytics import coverage
 from presslens.functions.labels import is_recognized
 from presslens.operators import annotation, chunking, countries, postings, tagging, words
-from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences, tokenize
+from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences
 from presslens.plans.inputs import Collection, by_text
 
 
 def entity_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The index: one row for each occurrence of an entity in an article."""
     tables = Collection(spark, folder)
-    return tables.indexer().postings(tables["articles"])
+    return tables.indexer().postings(tables.news())
 
 
 def tag_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of the news with its label from the lexicon."""
     tables = Collection(spark, folder)
-    tagged = tables.tagger()(explode_tokens(titles_and_sentences(tables.dealt_out("articles"))))
+    tagged = tables.tagger().tag(explode_tokens(titles_and_sentences(tables.news())))
     return tagged.select(*TOKEN_POSITION, "token", "label", is_recognized(F.col("label")).alias("recognized"))
 
 
@@ -38,7 +38,7 @@ def chunk_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def extract_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The single words and phrases that mention an entity, in every title and fragment."""
     tables = Collection(spark, folder)
-    mentions = chunking.extract_mentions(titles_and_sentences(tables["articles"]), tables.tagger())
+    mentions = chunking.extract_mentions(titles_and_sentences(tables.news()), tables.tagger())
     return mentions.select(*TOKEN_POSITION, "kind", "text", "label")
 
 
@@ -51,7 +51,7 @@ def genitive_variants(spark: SparkSession, folder: str) -> DataFrame:
 def country_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of a body mention as a country, exact or by an ending."""
     tables = Collection(spark, folder)
-    hits = tables.indexer().country_mentions(tables["articles"])
+    hits = tables.indexer().country_mentions(tables.news())
     return hits.select(*TOKEN_POSITION, "variant", "suffix", "text", "country")
 
 
@@ -64,7 +64,7 @@ def country_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_annotation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every fragment of the bodies without markup, with its words, its mentions and its title's."""
     tables = Collection(spark, folder)
-    return annotation.annotate_sentences(tables.dealt_out("articles"), tables.tagger())
+    return annotation.annotate_sentences(tables.news(), tables.tagger())
 
 
 def chunk_maximal(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,27 +94,27 @@ def relation_triples(spark: SparkSession, folder: str) -> DataFrame:
 def country_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much each section writes about each country, month by month."""
     tables = Collection(spark, folder)
-    return coverage.country_coverage(tables["articles"], tables.indexer())
+    return coverage.country_coverage(tables.news(), tables.indexer())
 
 
 def person_country_links(spark: SparkSession, folder: str) -> DataFrame:
     """The countries that share sentences with each person."""
     tables = Collection(spark, folder)
-    return coverage.person_country_links(tables["articles"], tables.indexer())
+    return coverage.person_country_links(tables.news(), tables.indexer())
 
 
 def entity_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The tone of the sentences around each name, month by month."""
     tables = Collection(spark, folder)
-    return coverage.entity_sentiment(tables["articles"], tables.tagger(), tables["polarity_words"])
+    return coverage.entity_sentiment(tables.news(), tables.tagger(), tables["polarity_words"])
 
 
 def entity_context_lemmas(spark: SparkSession, folder: str) -> DataFrame:
     """The five verbs and adjectives most often used in each name's sentences."""
     tables = Collection(spark, folder)
     word_classes = words.learn_word_classes(tables["tagged_tokens"])
-    return coverage.context_lemmas(tables["articles"], tables.tagger(), word_classes, tables["lemma_forms"])
+    return coverage.context_lemmas(tables.news(), tables.tagger(), word_classes, tables["lemma_forms"])
 
 
 def _tagged_tokens(tables: Collection) -> DataFrame:
-    return tables.tagger()(tokenize(titles_and_sentences(tables["articles"])))
+    return tables.tagger().tag_for_chunking(titles_and_sentences(tables.news()))

@@ -27,7 +27,7 @@ def prefix_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 def entity_snippets(spark: SparkSession, folder: str) -> DataFrame:
     """Every mention of a searched name, with the words around it."""
     tables = Collection(spark, folder)
-    return search.entity_snippets(tables["articles"], tables.tagger(), tables["search_requests"])
+    return search.entity_snippets(tables.news(), tables.tagger(), tables["search_requests"])
 
 
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ def sentence_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of all titles and fragments, with their offsets."""
-    texts = tokens.titles_and_sentences(Collection(spark, folder)["articles"])
+    texts = tokens.titles_and_sentences(Collection(spark, folder).news())
     return tokens.tokenize(texts).select(*TOKEN_POSITION, "token", "begin_pos", "end_pos")
 
 
@@ -75,5 +75,5 @@ def list_concat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _news_tokens(tables: Collection) -> DataFrame:
-    texts = tokens.titles_and_sentences(tables.dealt_out("articles"))
+    texts = tokens.titles_and_sentences(tables.news())
     return tokens.explode_tokens(texts).select(*TOKEN_POSITION, "token")

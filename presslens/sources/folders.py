@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Stop a job before it does any work if its output is already there."""
     if exists(spark, path):

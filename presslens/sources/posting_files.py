@@ -34,8 +34,10 @@ def write_posting_lines(postings: DataFrame, folder: str) -> None:
 
 def write_postings_csv(postings: DataFrame, folder: str) -> None:
     """Write entity, title hash and time as headerless CSV into a new folder."""
-    writer = postings.select(*POSTING).write
-    writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE).csv(folder)
+    writer = postings.select(*POSTING).write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
+    # Readers drop a byte order mark at the start of a file. A line that starts with the comment
+    # character gets quotes, which protect an entity that starts with such a mark.
+    writer.option("comment", "\ufeff").csv(folder)
 
 
 def read_postings_csv(spark: SparkSession, folder: str) -> DataFrame:
