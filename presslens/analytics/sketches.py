@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.times import UNKNOWN_PERIOD, published_day, published_month
+from presslens.functions.times import PERIOD_DIGITS, UNKNOWN_PERIOD, published_day, published_month
 from presslens.operators.archive import ARTICLE, occurrences
 from presslens.operators.scaling import with_column_once
 
@@ -39,43 +39,29 @@ def daily_vocabulary_sketches(postings: DataFrame) -> DataFrame:
 
 def vocabulary_rollup(daily_sketches: DataFrame) -> DataFrame:
     """`postings` and estimated distinct `entities` per day, per month and overall, from sketches alone."""
-    periods = F.create_map(
-        *(F.lit("day"), F.col("day")),
-        *(F.lit("month"), F.substring("day", 1, 6)),
-        *(F.lit("all"), F.lit("all")),
-    )
-    return (
-        daily_sketches.select(F.explode(periods).alias("level", "period"), "postings", "sketch")
-        .groupBy("level", "period")
-        .agg(
-            F.sum("postings").alias("postings"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("entities"),
-        )
+    figures = (
+        F.coalesce(F.sum("postings"), F.lit(0)).alias("postings"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("entities"),
     )
+    periods = F.stack(F.lit(2), F.lit("day"), "day", F.lit("month"), F.substring("day", 1, PERIOD_DIGITS["month"]))
+    by_period = daily_sketches.select(periods.alias("level", "period"), "postings", "sketch")
+    overall = daily_sketches.agg(F.lit("all").alias("level"), F.lit("all").alias("period"), *figures)
+    return by_period.groupBy("level", "period").agg(*figures).unionByName(overall)
 
 
 def heavy_entities(postings: DataFrame, one_in: int = 500) -> DataFrame:
     """The entities that hold one in `one_in` of all postings, with estimated counts and the `total`.
 
-    None of them is missed, and none with less than half that share is reported. The summary tracks
-    enough entities to keep its error below a quarter of the share, and the cut lies at three quarters.
+    None of them is missed, and none with less than half that share is reported: the estimates are off
+    by less than a quarter of the share, and the cut lies at three quarters.
     """
-    tracked, reported = 16 * one_in, 2 * one_in
     if "copies" in postings.columns:
-        postings = postings.select(F.explode(F.array_repeat("entity", F.col("copies").cast("int"))).alias("entity"))
-    partial = (
-        postings.select("entity", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(entity, {tracked})").alias("summary"), F.count("*").alias("rows"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("rows").alias("total")
-    )
-    return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {reported})")), "total")
-        .toDF("entity", "postings", "total")
-        .where(F.col("postings") >= 0.75 * F.col("total") / one_in)
-    )
+        # The summary takes no weights, so a compacted index is added up exactly.
+        counts = postings.groupBy("entity").agg(F.sum("copies").alias("postings"))
+        counts = counts.withColumn("total", postings.agg(F.sum("copies")).scalar())
+    else:
+        counts = _frequent_entities(postings, tracked=16 * one_in, reported=2 * one_in)
+    return counts.where(F.col("postings") >= 0.75 * F.col("total") / one_in)
 
 
 def article_size_quantiles(
@@ -90,3 +76,20 @@ def article_size_quantiles(
         .select("month", "articles", F.explode("sizes").alias("percent", "postings"))
         .select("month", "percent", "articles", "postings")
     )
+
+
+def _frequent_entities(postings: DataFrame, tracked: int, reported: int) -> DataFrame:
+    """The leaders of a frequent-items summary. It is merged in two steps, so that no task gets all parts."""
+    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+    summary = F.expr(f"approx_top_k_accumulate(entity, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {reported})")
+    return (
+        postings.withColumn("merge_group", merge_group)
+        .groupBy("merge_group")
+        .agg(summary.alias("summary"), F.count("*").alias("rows"))
+        # Spark can't combine zero summaries. With a grouping key it isn't asked to.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total"))
+        .select(F.inline("leaders"), "total")
+        .toDF("entity", "postings", "total")
+    )

@@ -1,33 +1,20 @@
-"""Articles about the same entities: running stories, and near-duplicates across the archive.
+"""Running stories: articles that are close in time and about the same entities.
 
-Both compare articles by the Jaccard similarity of their entities. Neither tries all pairs. Cheap
-signatures propose candidates, and every candidate is then checked against the whole entity sets.
+Articles are never compared all with all. Their rarer entities propose candidates, a few numbers rule
+most of those out, and the rest are checked against the whole entity sets. No link is missed.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.hashing import set_fingerprint
 from presslens.functions.times import epoch_minute, published_time
-from presslens.operators.archive import ARTICLE, POSTING, dated, entity_reach, memberships
+from presslens.operators.archive import ARTICLE, POSTING, dated
+from presslens.operators.entity_sets import SKETCH_WORDS, SLICE_ENTITIES, entity_sets, overlaps
 from presslens.operators.graph import connected_components
-from presslens.operators.scaling import (
-    TILE_ROWS,
-    counted_lookup_table,
-    lookup_table,
-    materialize,
-    tiled_join,
-)
-
-# An article's entities are kept in slices of about this many at most.
-SLICE_ENTITIES = 4096
-
-# The 64-bit words of an article's parity sketch.
-_SKETCH_WORDS = 3
+from presslens.operators.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize
 
 
 @dataclass(frozen=True)
@@ -62,7 +49,7 @@ def story_threads(
     """
     distinct = dated(postings.select(*POSTING).distinct())
     members = materialize(distinct.select("entity", F.struct(*ARTICLE).alias("article")))
-    sets = _entity_sets(members, slice_entities)
+    sets = entity_sets(members, slice_entities)
     threads = connected_components(_story_links(sets, rule, crowd)).toDF("article", "thread")
 
     earliest = F.min(F.struct("article.published", "article.title_hash"))
@@ -81,109 +68,6 @@ def story_threads(
     )
 
 
-def related_articles(
-    postings: DataFrame,
-    similarity: Fraction = Fraction(3, 5),
-    min_entities: int = 10,
-    recall: float = 0.99,
-    band_width: int = 3,
-    slice_entities: int = SLICE_ENTITIES,
-) -> DataFrame:
-    """Pairs of articles whose entities are at least so similar, whenever they appeared.
-
-    MinHash bands propose the pairs: one at the threshold is found with probability `recall`, and a
-    closer one more surely. Each reported `similarity` is exact. Articles with the very same entities
-    are searched for as one, and only spelled out in the result. Wider bands give fewer false
-    candidates for more hashing, which pays on larger archives.
-    """
-    members = materialize(memberships(postings))
-    articles = members.groupBy("article").agg(set_fingerprint(F.col("entity")).alias("content"))
-    articles = materialize(articles.where(F.col("content.size") >= min_entities))
-    delegates = lookup_table(
-        articles.groupBy("content").agg(F.min("article").alias("delegate"), F.count("*").alias("copies"))
-    )
-    searched = members.join(delegates.select(F.col("delegate").alias("article")), "article", "left_semi")
-
-    buckets = materialize(_minhash_buckets(searched, float(similarity), recall, band_width))
-    meetings = tiled_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket")
-    overlaps = _overlaps(meetings.where("a < b"), _entity_sets(searched, slice_entities))
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    similar = overlaps.where(F.col("shared") * similarity.denominator >= either * similarity.numerator)
-    with_own_copies = delegates.where("copies > 1").select("delegate", "delegate", F.lit(1.0))
-    related = materialize(similar.select("a", "b", (F.col("shared") / either).alias("similarity")).union(with_own_copies))
-
-    copies = articles.join(delegates, "content").select("delegate", "article")
-    with_first = materialize(tiled_join(related, copies.toDF("a", "first"), "a"))
-    pairs = tiled_join(with_first, copies.toDF("b", "second"), "b").where("a != b or first < second")
-    smaller, greater = F.least("first", "second"), F.greatest("first", "second")
-    return pairs.select(
-        *[smaller[field].alias(f"{field}_a") for field in ARTICLE],
-        *[greater[field].alias(f"{field}_b") for field in ARTICLE],
-        "similarity",
-    )
-
-
-def _entity_sets(members: DataFrame, slice_entities: int) -> DataFrame:
-    """Each article's `entities`, most frequent first, with its `size` and a parity `sketch`.
-
-    Nearly every article is one row. A huge one is cut by entity hash into a power of two of
-    `slices`. Entities that no other article holds count towards the size but aren't listed.
-    """
-    sizes = members.groupBy("article").agg(F.count("*").alias("full_size"))
-    huge = sizes.where(F.col("full_size") > slice_entities).withColumn(
-        "slices", F.pow(2, F.ceil(F.log2(F.col("full_size") / slice_entities))).cast("long")
-    )
-    code = F.xxhash64("entity")
-    bit = F.pmod(F.hash("entity"), F.lit(64 * _SKETCH_WORDS))
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    sketch = [F.bit_xor(F.when(F.shiftright(bit, 6) == word, flag).otherwise(0)) for word in range(_SKETCH_WORDS)]
-    shareable = F.when(F.col("articles") > 1, F.struct("articles", "entity"))
-    return materialize(
-        members.join(lookup_table(entity_reach(members)), "entity")
-        .join(lookup_table(huge), "article", "left")
-        .fillna(1, ["slices"])
-        .groupBy("article", "slices", F.pmod(code, "slices").alias("slice"))
-        .agg(
-            F.coalesce(F.first("full_size"), F.count("*")).alias("size"),
-            F.sort_array(F.collect_list(shareable), asc=False)["entity"].alias("entities"),
-            F.array(*sketch).alias("sketch"),
-        )
-    )
-
-
-def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each pair of articles `a` and `b` once, with both sizes and the exact number of `shared` entities."""
-
-    def side(end: str) -> DataFrame:
-        fields = [F.col(name).alias(f"{name}_{end}") for name in ("size", "slices", "slice", "entities")]
-        return sets.select(F.col("article").alias(end), *fields)
-
-    common = F.size(F.array_intersect("entities_a", "entities_b"))
-    return (
-        candidates.select("a", "b")
-        .distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(F.pmod(F.col("slice_a") - F.col("slice_b"), F.least("slices_a", "slices_b")) == 0)
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum(common).alias("shared"))
-    )
-
-
-def _minhash_buckets(members: DataFrame, similarity: float, recall: float, band_width: int) -> DataFrame:
-    """One `bucket` per article and band, with as many bands as the recall takes."""
-    agreement = similarity**band_width
-    bands = 1 if agreement >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agreement))
-    minima = [F.min(F.xxhash64("code", F.lit(seed))) for seed in range(bands * band_width)]
-    keys = [F.xxhash64(*minima[band * band_width : (band + 1) * band_width]) for band in range(bands)]
-    return (
-        members.select("article", F.xxhash64("entity").alias("code"))
-        .groupBy("article")
-        .agg(F.array(*keys).alias("buckets"))
-        .select("article", F.explode_outer("buckets").alias("bucket"))
-    )
-
-
 def _story_links(sets: DataFrame, rule: StoryRule, crowd: int) -> DataFrame:
     """Enough links between articles `a` and `b` to connect every thread.
 
@@ -224,7 +108,7 @@ def _bucket_entries(sets: DataFrame, rule: StoryRule) -> tuple[DataFrame, DataFr
             "minute",
             "entity",
             F.when(is_whole, F.col("place") + 1).otherwise(size).alias("reach"),
-            *[F.when(is_whole, F.col("sketch")[word]).alias(f"sketch{word}") for word in range(_SKETCH_WORDS)],
+            *[F.when(is_whole, F.col("sketch")[word]).alias(f"sketch{word}") for word in range(SKETCH_WORDS)],
         )
     )
     period = F.floor(F.col("minute") / max(rule.max_minutes, 1))
@@ -286,15 +170,15 @@ def _checked_links(meetings: DataFrame, sets: DataFrame, rule: StoryRule) -> Dat
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = rule.needed_overlap(size_a, size_b)
     differing_bits = sum(
-        F.bit_count(F.col(f"sketch{word}_a").bitwiseXOR(F.col(f"sketch{word}_b"))) for word in range(_SKETCH_WORDS)
+        F.bit_count(F.col(f"sketch{word}_a").bitwiseXOR(F.col(f"sketch{word}_b"))) for word in range(SKETCH_WORDS)
     )
     candidates = meetings.where(
         (F.abs(F.col("minute_a") - F.col("minute_b")) <= rule.max_minutes)
         & (F.coalesce(differing_bits, F.lit(0)) <= size_a + size_b - 2 * needed)
         & (F.least("reach_a", "reach_b") >= needed)
     )
-    overlaps = _overlaps(candidates.withColumnsRenamed({"article_a": "a", "article_b": "b"}), sets)
-    return overlaps.where(F.col("shared") >= needed).select("a", "b")
+    checked = overlaps(candidates.withColumnsRenamed({"article_a": "a", "article_b": "b"}), sets)
+    return checked.where(F.col("shared") >= needed).select("a", "b")
 
 
 def _suffixed(rows: DataFrame, end: str, keys: list[str]) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN_PERIOD = "unknown"
 
+# How many leading digits of a time name each period.
+PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10}
+
 # Start and width of year, month, day, hour and minute.
 _FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
 
@@ -17,12 +20,12 @@ def published_time(published: Column) -> Column:
 
 def published_month(published: Column) -> Column:
     """`yyyyMM`, or "unknown" if the text is no real minute."""
-    return _period(published, 6)
+    return _period(published, "month")
 
 
 def published_day(published: Column) -> Column:
     """`yyyyMMdd`, or "unknown" if the text is no real minute."""
-    return _period(published, 8)
+    return _period(published, "day")
 
 
 def epoch_minute(time: Column) -> Column:
@@ -35,6 +38,6 @@ def format_published(time: Column) -> Column:
     return F.translate(F.substring_index(time.cast("string"), ":", 2), "- :", "")
 
 
-def _period(published: Column, digits: int) -> Column:
+def _period(published: Column, period: str) -> Column:
     is_real = published_time(published).isNotNull()
-    return F.when(is_real, F.substring(published, 1, digits)).otherwise(UNKNOWN_PERIOD)
+    return F.when(is_real, F.substring(published, 1, PERIOD_DIGITS[period])).otherwise(UNKNOWN_PERIOD)

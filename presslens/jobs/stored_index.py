@@ -16,7 +16,7 @@ SCHEMA = "entity string, title_hash int, published string, month string, copies
 
 def index_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored index: each distinct posting once, with its number of copies."""
-    return SnapshotTable(spark, path, SCHEMA, "month")
+    return SnapshotTable(spark, path, SCHEMA, "month", sort_by=["entity"])
 
 
 def compact(postings: DataFrame, path: str) -> SnapshotTable:
@@ -26,7 +26,7 @@ def compact(postings: DataFrame, path: str) -> SnapshotTable:
     if empty.version:
         raise FileExistsError(f"an index is already stored at {path}")
 
-    staged = table.stage(with_month(count_copies(postings)).sortWithinPartitions("month", "entity"), empty)
+    staged = table.stage(with_month(count_copies(postings)), empty)
     given, written = _total(postings), _total(table.read(snapshot=staged))
     if written != given:
         raise RuntimeError(f"compaction wrote {written} postings of {given}, and was not committed")

@@ -21,13 +21,21 @@ def article_topics(
     Two articles of one topic seldom share a name, so names are first placed by their company and
     the articles are clustered in that space. Articles with the same features get the same topic.
     """
-    mentions = extract_mentions(titles_and_sentences(articles), tagger).where(F.col("label").isin(PERSON, ORGANIZATION))
-    members = materialize(mentions.select(F.col("article_id").alias("article"), F.col("text").alias("entity")).distinct())
+    mentions = extract_mentions(titles_and_sentences(articles), tagger)
+    members = materialize(
+        mentions.where(F.col("label").isin(PERSON, ORGANIZATION))
+        .select(F.col("article_id").alias("article"), F.col("text").alias("entity"))
+        .distinct()
+    )
     sizes = members.groupBy("article").agg(F.count("*").cast("int").alias("features"))
-    if members.isEmpty():
-        return sizes.select(F.col("article").alias("article_id"), "features", F.lit(0).alias("topic"))
+    placed = materialize(article_vectors(members, entity_vectors(members, dimensions, smoothing), dimensions))
+    return sizes.join(_cluster(placed, topics), "article").withColumnRenamed("article", "article_id")
 
-    placed = article_vectors(members, entity_vectors(members, dimensions, smoothing), dimensions)
-    points = materialize(placed).select("article", array_to_vector("vector").alias("point"))
+
+def _cluster(placed: DataFrame, topics: int) -> DataFrame:
+    """The `topic` of each `article`, by k-means on its `vector`."""
+    if placed.isEmpty():
+        return placed.select("article", F.lit(0).alias("topic"))
+    points = placed.withColumn("point", array_to_vector("vector"))
     model = KMeans(featuresCol="point", predictionCol="topic", k=topics, maxIter=10, seed=0).fit(points)
-    return model.transform(points).join(sizes, "article").select(F.col("article").alias("article_id"), "features", "topic")
+    return model.transform(points).select("article", "topic")

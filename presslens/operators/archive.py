@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.times import published_month, published_time
-from presslens.operators.scaling import lookup_table, with_column_once
+from presslens.operators.scaling import lookup_table, materialize, with_column_once
 
 ARTICLE = ("title_hash", "published")
 POSTING = ("entity", *ARTICLE)
@@ -67,6 +67,7 @@ def changed_counts(old: DataFrame, new: DataFrame, keys: Sequence[str], name: st
 
 def diff_postings(old: DataFrame, new: DataFrame) -> DataFrame:
     """For the articles in both tables, the entities that were "added", "removed" or "recounted"."""
+    new = materialize(count_copies(new))
     old_articles, new_articles = (side.select(*ARTICLE).distinct() for side in (old, new))
     in_both = lookup_table(new_articles.join(old_articles, list(ARTICLE), "left_semi"))
     old, new = (side.join(in_both, list(ARTICLE), "left_semi") for side in (old, new))

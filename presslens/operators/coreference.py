@@ -67,14 +67,16 @@ def _mentions(texts: DataFrame, tagger: Tagger, word_classes: DataFrame) -> Data
     """Names with the job `title` before them, job titles on their own, and pronouns."""
     is_pronoun = F.lower("token").isin(*[pronoun for forms in PRONOUNS.values() for pronoun in forms])
     words = tag_word_classes(explode_tokens(texts), word_classes).where((F.col("tag") == "NOUN") | is_pronoun)
-    names = materialize(keyed_names(tagger.tag_for_chunking(texts)).select(*TOKEN_POSITION, "text", "label", "chain_key"))
+    names = keyed_names(tagger.tag_for_chunking(texts))
+    names = materialize(names.select(*TOKEN_POSITION, "text", "label", "chain_key"))
     before_persons = names.where(F.col("label") == PERSON).select(
         *SENTENCE, (F.col("tok_idx") - 1).alias("tok_idx"), F.lit(True).alias("introduces")
     )
     words = materialize(words.join(before_persons, list(TOKEN_POSITION), "left").fillna(False, ["introduces"]))
 
     # A job title is a noun that stands right before a person's name repeatedly, and more often than not.
-    usage = words.where(~is_pronoun).groupBy("token").agg(F.count_if("introduces").alias("introductions"), F.count("*").alias("uses"))
+    nouns = words.where(~is_pronoun)
+    usage = nouns.groupBy("token").agg(F.count_if("introduces").alias("introductions"), F.count("*").alias("uses"))
     job_titles = lookup_table(usage.where("introductions >= 2 and 2 * introductions > uses").select("token"))
     titles = words.join(job_titles, "token", "left_semi").withColumn("title", F.col("token"))
 

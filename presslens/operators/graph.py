@@ -1,6 +1,7 @@
 """Iterative algorithms on undirected graphs, given as `links` between nodes `a` and `b`."""
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from presslens.operators.scaling import (
 # How many iterations share one plan before the lineage is cut.
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# How many pointers a node follows in one pass of `connected_components`.
+_POINTER_STEPS = 4
+
 # A numbered node with one number attached.
 _NODE_VALUE_BYTES = ROW_OVERHEAD_BYTES + 16
 
@@ -31,32 +35,24 @@ def both_ways(links: DataFrame, *columns: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, which is named after one of its nodes.
 
-    Every pass merges each node into the neighbour, or itself, that draws the lowest lot, and goes on
-    with the links left between the merged nodes. The graph shrinks by a constant share each time,
-    so even a long chain needs only a logarithmic number of passes. A hub is merely aggregated over.
+    In every pass each node points to the neighbour, or itself, that draws the lowest lot. Nodes whose
+    pointers lead to the same place merge, and the next pass takes the links left between them. The
+    graph shrinks by a constant share each time, so even a long chain needs only a logarithmic number
+    of passes. A hub's links are aggregated and never gathered.
     """
-    remaining = materialize_as_table(links.select("a", "b"))
-    merges = []
+    remaining, merges = materialize(links.select("a", "b")), []
     for draw in count():
-        edges = both_ways(remaining)
-        nearby = edges.select("node", F.explode(F.array("node", "source")).alias("candidate"))
-        lot = F.xxhash64(F.lit(draw), "candidate")
-        merge = lookup_table(nearby.groupBy("node").agg(F.min_by("candidate", lot).alias("component")))
+        nearby = both_ways(remaining).select("node", F.explode(F.array("node", "source")).alias("candidate"))
+        lowest = F.min_by("candidate", F.xxhash64(F.lit(draw), "candidate"))
+        pointers = lookup_table(nearby.groupBy("node").agg(lowest.alias("component")))
+        merge = lookup_table(reduce(_follow, [pointers] * _POINTER_STEPS))
         merges.append(merge)
 
         ends = remaining.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
-        between = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        remaining = materialize_as_table(between)
-        if remaining.isEmpty():
-            break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = lookup_table(components).toDF("component", "merged_into")
-        components = merge.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return components
+        between = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        if between.isEmpty():
+            return reduce(_follow, merges)
+        remaining = materialize_as_table(between.distinct())
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -96,6 +92,12 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
     return _iterate(votes, start, size, update, iterations).withColumnRenamed("value", "community")
 
 
+def _follow(nodes: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each node's `component` by the one that `onward` has for it, if any."""
+    joined = nodes.join(onward.toDF("component", "next"), "component", "left")
+    return joined.select("node", F.coalesce("next", "component").alias("component"))
+
+
 def _nodes(edges: DataFrame, *aggregates: Column) -> tuple[DataFrame, int]:
     """The nodes with aggregates over their edges, and how many they are."""
     nodes = materialize(edges.groupBy("node").agg(*aggregates))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from presslens.sources.folders import file_size, fresh_folder, shared_folder
 from presslens.sources.tables import write_table
@@ -97,7 +97,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """`lookup_table` together with its number of rows."""
     stored = materialize(rows)
-    count, size_bytes = stored.agg(F.count("*"), _total_bytes(stored)).collect()[0]
+    count, size_bytes = stored.agg(F.count("*"), _total_bytes(stored)).first()
     return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size_bytes) else stored, count
 
 
@@ -155,10 +155,20 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
 
 def _total_bytes(rows: DataFrame) -> Column:
     """Aggregate: about how much memory the rows take up as a hash table."""
-    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
-    for column in rows.schema:
-        if isinstance(column.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
-            size += 3 * F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+    row_bytes = sum((_bytes(F.col(column.name), column.dataType) for column in rows.schema), ROW_OVERHEAD_BYTES)
+    return F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0))
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """A value's slot of eight bytes, plus its content if that doesn't fit there."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, StructType):
+        return 8 + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, AtomicType):
+        return 8
+    else:
+        raise TypeError(f"can't measure a column of type {kind.simpleString()}")
+    return 8 + F.coalesce(content, F.lit(0))

@@ -34,7 +34,7 @@ class LexiconTagger(Tagger):
         return given_labels(tokens.drop("label").join(self.labels, "token", "left"))
 
     def tag_for_chunking(self, texts: DataFrame) -> DataFrame:
-        """Label the text where it is read, and pass on only about one token in six.
+        """Label the text where it is read, and pass on only about one token in five.
 
         Besides entities, these are the capitalised words that may follow one, and the word before
         each run of capitalised words, which shows that the run follows none.

@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +14,12 @@ from presslens.plans.network import queries as network
 from presslens.plans.search import queries as search
 from presslens.plans.text import queries as text
 
-Query = Callable[[SparkSession, str], DataFrame]
 
-
-def named_queries() -> dict[str, Query]:
-    """Every named query of the library."""
-    modules = (text, mentions, grammar, index, audits, search, network, models)
-    return {name: query for module in modules for name, query in queries_of(module).items()}
-
-
-def queries_of(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module defines, by name."""
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, by name."""
     return {
         name: function
+        for module in (text, mentions, grammar, index, audits, search, network, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

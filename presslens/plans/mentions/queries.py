@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslens.analytics import coverage
 from presslens.functions.labels import is_recognized
-from presslens.operators import annotation, chunking, countries, postings, tagging, words
+from presslens.operators import annotation, chunking, countries, postings, words
 from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences
 from presslens.plans.inputs import Collection, by_text
 

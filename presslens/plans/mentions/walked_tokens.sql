@@ -8,7 +8,8 @@ WITH RECURSIVE placed AS MATERIALIZED (
 ), kept AS (
     SELECT * FROM placed WHERE label NOT IN ('', 'O')
     UNION ALL
-    SELECT f.* FROM kept k JOIN followers f ON f.text_id = k.text_id AND f.sent_idx = k.sent_idx AND f.place = k.place + 1
+    SELECT f.*
+    FROM kept k JOIN followers f ON f.text_id = k.text_id AND f.sent_idx = k.sent_idx AND f.place = k.place + 1
 ), queued AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY text_id, sent_idx ORDER BY tok_idx) AS turn FROM kept
 ), walk AS (

@@ -22,7 +22,8 @@ def tag_model(spark: SparkSession, folder: str) -> DataFrame:
     tokens = Collection(spark, folder).annotated().withColumn("held_out", _held_out("article_id"))
     tagger = TrainedTagger.train(tokens.where("not held_out"))
     tagger.save(fresh_folder(spark, "tagger"))
-    return by_text(tagger.tag(tokens.select(*TOKEN_POSITION, "token", "held_out")).withColumnRenamed("label", "predicted"))
+    labelled = tagger.tag(tokens.select(*TOKEN_POSITION, "token", "held_out"))
+    return by_text(labelled.withColumnRenamed("label", "predicted"))
 
 
 def model_entity_postings(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslens.analytics import network, stories
+from presslens.analytics import near_duplicates, network, stories
 from presslens.plans.inputs import Collection
 
 
@@ -38,7 +38,7 @@ def story_threads(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_related_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of articles about nearly the same entities."""
-    return stories.related_articles(Collection(spark, folder)["posting_archive"])
+    return near_duplicates.related_articles(Collection(spark, folder)["posting_archive"])
 
 
 def _network(spark: SparkSession, folder: str) -> network.EntityNetwork:

@@ -12,7 +12,7 @@ what housekeeping may remove. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,17 @@ class Snapshot:
 
 
 class SnapshotTable:
-    """A table at `path`, divided by a column of few and plain values, such as months or buckets."""
+    """A table at `path`, divided by a column of few and plain values, such as months or buckets.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
+    Each file is sorted by the columns `sort_by`, so that filters on them can skip most of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_column = partition_column
+        self.sort_by = sort_by
 
     def snapshot(self) -> Snapshot:
         """The latest committed state."""
@@ -68,7 +72,8 @@ class SnapshotTable:
         """
         write_id = uuid.uuid4().hex
         stamped = rows.select(*self.schema.names).withColumn("write", F.lit(write_id))
-        stamped.write.mode("append").partitionBy(self.partition_column, "write").parquet(self.path)
+        levels = [self.partition_column, "write"]
+        stamped.sortWithinPartitions(*levels, *self.sort_by).write.mode("append").partitionBy(levels).parquet(self.path)
         written = dict(map(self._parse_folder, self._folders(write_id)))
         return Snapshot(base.version + 1, base.writes | dict.fromkeys(partitions) | written, base.batch_id)
 
@@ -98,16 +103,12 @@ class SnapshotTable:
         if batch_id is None or batch_id > base.batch_id:
             touched = self.partitions_of(changes)
             merged = combine(self.read(touched, base), changes)
-            self.commit(self.stage(self.clustered(merged), base, touched), batch_id)
+            self.commit(self.stage(merged, base, touched), batch_id)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong, sorted."""
         return sorted(str(value) for (value,) in rows.select(self.partition_column).distinct().collect())
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few and even files. Spark splits a large partition over many tasks."""
-        return rows.hint("rebalance", self.partition_column)
-
     def superseded_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes. Ask only while no writer is running."""
         current = self.snapshot().writes.items()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslens.functions.times import epoch_minute, published_time
+from presslens.functions.times import PERIOD_DIGITS, epoch_minute, published_time
 from presslens.operators.archive import POSTING, count_copies, dated
 from presslens.sources.snapshot_table import SnapshotTable
 from presslens.streaming.running import first_occurrences, merge_into, start, table_path, upsert_on
@@ -18,23 +18,27 @@ ENTITY_BUCKETS = 8
 
 def hourly_table(spark: SparkSession, folder: str) -> SnapshotTable:
     """The counts that `start_hourly_counts` keeps."""
-    schema = "entity string, hour string, postings bigint, articles bigint, month string"
-    return SnapshotTable(spark, table_path(folder), schema, "month")
+    schema = "entity string, hour string, postings bigint, articles bigint, period string"
+    return SnapshotTable(spark, table_path(folder), schema, "period")
 
 
-def start_hourly_counts(postings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_hourly_counts(
+    postings: DataFrame, folder: str, every: str | None = None, period: str = "day"
+) -> StreamingQuery:
     """Count each entity's postings and distinct articles per hour. Late rows correct their hour.
 
     An article counts when its first posting arrives, so no hour has to hold a set of its articles.
+    A batch rewrites each `period` that it touches: "day" suits live news, and "month" a backlog whose
+    batches span many days. A folder has to keep the period that it started with.
     """
     timed = dated(postings).select(*POSTING)
     events = timed.withColumn("is_article", F.lit(False)).unionByName(
         first_occurrences(timed).withColumn("is_article", F.lit(True))
     )
     counts = (
-        events.groupBy("entity", F.substring("published", 1, 10).alias("hour"))
+        events.groupBy("entity", F.substring("published", 1, PERIOD_DIGITS["hour"]).alias("hour"))
         .agg(F.count_if(~F.col("is_article")).alias("postings"), F.count_if("is_article").alias("articles"))
-        .withColumn("month", F.substring("hour", 1, 6))
+        .withColumn("period", F.substring("hour", 1, PERIOD_DIGITS[period]))
     )
     upsert = merge_into(hourly_table(postings.sparkSession, folder), upsert_on("entity", "hour"))
     return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, every)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslens.functions.times import format_published
-from presslens.operators.archive import POSTING, dated
+from presslens.functions.times import PERIOD_DIGITS, format_published
+from presslens.operators.archive import dated
 from presslens.operators.postings import Indexer
 from presslens.sources.lines import number_lines
 from presslens.sources.news import accepted_articles, parse_news, rejected_lines
@@ -62,7 +62,7 @@ def start_country_windows(
             per_article.groupBy(F.window("published_at", WINDOW_LENGTH, WINDOW_SLIDE), "country")
             .agg(F.sum("count").alias("hits"), F.count("*").alias("articles"))
             .select(format_published(F.col("window.start")).alias("window_start"), "country", "hits", "articles")
-            .withColumn("month", F.substring("window_start", 1, 6))
+            .withColumn("month", F.substring("window_start", 1, PERIOD_DIGITS["month"]))
         )
 
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:

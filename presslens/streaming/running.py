@@ -41,8 +41,11 @@ def merge_into(
     The table remembers the batch's number, and ignores a batch that is replayed after a crash.
     """
 
+    def combine_into_few_files(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return combine(stored, changes).hint("rebalance", table.partition_column)
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(summarize(batch)), combine, batch_id)
+        table.merge(materialize(summarize(batch)), combine_into_few_files, batch_id)
 
     return merge_batch
 

@@ -79,9 +79,8 @@ def test_every_fragment_forms_one_tree(spark, odd_sample):
 
 
 def test_triples_take_verbs_negation_and_prepositions_and_share_a_subject(tagged):
-    triples = grammar.clause_triples(
-        tagged("Mira Weiß lobt den Plan nicht und baut die Werft in Velmar", "Mira Weiß hat den Plan gelobt", "Der Plan")
-    )
+    fragments = ["Mira Weiß lobt den Plan nicht und baut die Werft in Velmar", "Mira Weiß hat den Plan gelobt"]
+    triples = grammar.clause_triples(tagged(*fragments, "Der Plan"))
     assert bag(triples, "subject", "relation", "target", "confidence") == Counter(
         [
             ("Mira Weiß", "lobt nicht", "den Plan", 0.5),

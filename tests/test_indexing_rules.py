@@ -29,7 +29,8 @@ CHUNKS = {
 
 
 def sentences(spark, texts):
-    return examples.frame(spark, "article_id int, sent_idx int, sentence string", [(i, 0, t) for i, t in enumerate(texts)])
+    rows = [(number, 0, text) for number, text in enumerate(texts)]
+    return examples.frame(spark, "article_id int, sent_idx int, sentence string", rows)
 
 
 def test_mentions_are_kept_tokens_and_the_beginnings_of_chunks(spark, indexer):
@@ -102,7 +103,9 @@ def test_a_title_is_posted_only_if_the_body_has_a_fragment(spark, indexer):
 def test_another_tagger_can_be_plugged_in(spark, gazetteer):
     class Acronyms(Tagger):
         def tag(self, tokens):
-            return tokens.withColumn("label", F.when(F.col("token").rlike("^[A-Z]{2,}$"), "ORGANIZATION").otherwise("O"))
+            is_acronym = F.col("token").rlike("^[A-Z]{2,}$")
+            return tokens.withColumn("label", F.when(is_acronym, "ORGANIZATION").otherwise("O"))
 
-    postings = Indexer.of(Acronyms(), gazetteer).postings(examples.articles(spark, (None, None, "Die XYZ AG lobt Mira")))
+    articles = examples.articles(spark, (None, None, "Die XYZ AG lobt Mira"))
+    postings = Indexer.of(Acronyms(), gazetteer).postings(articles)
     assert bag(postings, "entity") == Counter([("XYZ",), ("AG",), ("XYZ AG",)])

@@ -40,7 +40,8 @@ def test_the_index_command_turns_news_files_into_posting_lines(spark, lexicon, t
     examples.write_lines(tmp_path / "news-1.csv", article, 'kaputt,"offen')
     examples.write_lines(tmp_path / "news-2.csv", article, "", ",,,,Weiß")
     lexicon.write.parquet(str(tmp_path / "lexicon"))
-    paths = {"news": "news-*.csv", "gazetteer": examples.write_gazetteer(tmp_path), "lexicon": "lexicon", "output": "out"}
+    gazetteer = examples.write_gazetteer(tmp_path)
+    paths = {"news": "news-*.csv", "gazetteer": gazetteer, "lexicon": "lexicon", "output": "out"}
     command = ["index", *[f"--{option}={tmp_path / path}" for option, path in paths.items()]]
     cli.main(command)
 
@@ -48,7 +49,8 @@ def test_the_index_command_turns_news_files_into_posting_lines(spark, lexicon, t
     postings = [f"{entity}&&{string_hash('Mira')}&&201601010000" for entity in ("Mira", "Velmar", "Velmar")]
     assert Counter(written) == Counter([*postings, *postings, "Weiß&&0&&null"])
     rejected = spark.read.parquet(str(tmp_path / "out_rejected"))
-    assert bag(rejected, "file_name", "reason") == Counter([("news-1.csv", "bad_quotes"), ("news-2.csv", "too_few_fields")])
+    reasons = [("news-1.csv", "bad_quotes"), ("news-2.csv", "too_few_fields")]
+    assert bag(rejected, "file_name", "reason") == Counter(reasons)
     with pytest.raises(FileExistsError):
         cli.main(command)
 

@@ -32,7 +32,8 @@ def test_the_tagger_labels_held_out_texts_and_unseen_words(spark, sample):
             / (count(*) FILTER (label NOT IN ('', 'O')) + count(*) FILTER (predicted <> 'O'))
         FROM result JOIN tagged_tokens USING (text_id, sent_idx, tok_idx, token) WHERE held_out
     """
-    assert ask("SELECT count(*) FROM result WHERE held_out = (text_id % 5 = 0)") == ask("SELECT count(*) FROM tagged_tokens")
+    all_tokens = ask("SELECT count(*) FROM tagged_tokens")
+    assert ask("SELECT count(*) FROM result WHERE held_out = (text_id % 5 = 0)") == all_tokens
     assert ask(f1)[0] >= 0.85
     assert ask(f"{f1} AND token NOT IN (SELECT token FROM result WHERE NOT held_out)")[0] >= 0.7
 

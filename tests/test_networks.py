@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from presslens.analytics import lexicon as lexicons
-from presslens.analytics import network, stories
+from presslens.analytics import near_duplicates, network, stories
 from presslens.operators.graph import connected_components
 from presslens.plans.sql import load_sql
 from presslens.sources.tables import read_table
@@ -91,7 +91,8 @@ def test_story_threads(postings, rows, limits):
 
 
 def test_related_articles_are_exact_and_nearly_complete(postings, rows):
-    found, expected = bag(stories.related_articles(postings, slice_entities=16)), brute_force.related_articles(rows)
+    found = bag(near_duplicates.related_articles(postings, slice_entities=16))
+    expected = brute_force.related_articles(rows)
     assert set(found.values()) == {1}
     assert found.keys() <= expected
     assert len(found) >= 0.95 * len(expected) > 100

@@ -93,7 +93,8 @@ def test_an_alert_is_raised_once_and_counts_the_requests_that_cover_its_day(spar
         ["A&&1&&201601022359", "B&&1&&201601020000", "A&&1&&201613010000"],
         ["A&&1&&201601022359", "A&&2&&201601012359", "A&&3&&201601030000"],
     )
-    assert bag(posting_lines.read_alerts(spark, feed.folder), "title_hash", "watchers") == Counter([(1, 3), (2, 1), (3, 2)])
+    alerts = posting_lines.read_alerts(spark, feed.folder)
+    assert bag(alerts, "title_hash", "watchers") == Counter([(1, 3), (2, 1), (3, 2)])
 
 
 def test_an_article_split_over_batches_counts_once_in_its_hour(spark, feed):
@@ -104,7 +105,7 @@ def test_an_article_split_over_batches_counts_once_in_its_hour(spark, feed):
         [("A", 1, "201601010005"), ("A", 2, "201601010059"), ("A", 1, "201512312359")],
     )
     expected = [("A", "2016010100", 4, 2), ("A", "2015123123", 1, 1), ("B", "2016010101", 1, 1)]
-    assert bag(entities.hourly_table(spark, feed.folder).read().drop("month")) == Counter(expected)
+    assert bag(entities.hourly_table(spark, feed.folder).read().drop("period")) == Counter(expected)
 
 
 def test_a_late_row_moves_an_entitys_first_article_back(spark, feed):
