@@ -3,24 +3,14 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.hashing import set_fingerprint
 from presslens.operators import graph
 from presslens.operators.archive import entity_reach, memberships
-from presslens.operators.scaling import (
-    TILE_ROWS,
-    counted_lookup_table,
-    lookup_table,
-    materialize,
-    spread,
-    tiled_join,
-    top_k,
-)
-
-# One shared article is chance; a link takes two.
-MIN_SHARED = 2
+from presslens.operators.cooccurrence import MIN_SHARED, articles_of_either, shared_articles
+from presslens.operators.scaling import TILE_ROWS, lookup_table, materialize, top_k
 
 
 @dataclass(frozen=True)
@@ -47,50 +37,6 @@ class EntityNetwork:
         return rows.join(self.nodes.select(F.col("node").alias(node), F.col("entity").alias(name)), node)
 
 
-def shared_articles(
-    members: DataFrame, wanted: Column | None = None, long_article: int = TILE_ROWS
-) -> DataFrame:
-    """The nodes `a` < `b` that have two or more `shared` articles, with `articles_a` and `articles_b`.
-
-    `members` has one row per `node` and `article`, with the node's number of `articles`. `wanted`
-    may rule pairs out by their article counts before they are counted.
-
-    Pairing up the entities of one huge article would be quadratic, and nearly all in vain, since
-    one article makes no link. So every node sits out the longest of its long articles. Two nodes
-    with two articles in common still meet in one of them, and only for pairs that did meet is the
-    article they sat out looked up. What remains of long articles is paired in tiles.
-    """
-    sizes = members.groupBy("article").agg(F.count("*").alias("size"))
-    long_articles, any_long = counted_lookup_table(sizes.where(F.col("size") > long_article))
-    members = members.select("article", "node", "articles")
-    if not any_long:
-        arranged = spread(members, "article")
-        meetings = _as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article")
-        return _count_meetings(meetings, wanted).where(F.col("shared") >= MIN_SHARED)
-
-    in_long = lookup_table(members.join(long_articles, "article").select("node", "article", "size"))
-    longest = F.max(F.struct("size", "article")).alias("longest")
-    sat_out = lookup_table(in_long.groupBy("node").agg(longest))
-    taking_part = materialize(members.join(sat_out.select("node", "longest.article"), ["node", "article"], "left_anti"))
-    meetings = tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article)
-
-    # Of the two articles sat out, only the shorter can also hold the other node.
-    a_is_shorter = F.col("longest_a") <= F.col("longest_b")
-    probes = (
-        _count_meetings(meetings, wanted)
-        .join(sat_out.toDF("a", "longest_a"), "a", "left")
-        .join(sat_out.toDF("b", "longest_b"), "b", "left")
-        .withColumn("node", F.when(a_is_shorter, F.col("b")).otherwise(F.col("a")))
-        .withColumn("article", F.when(a_is_shorter, F.col("longest_a")).otherwise(F.col("longest_b"))["article"])
-    )
-    shared = F.col("shared") + F.col("size").isNotNull().cast("long")
-    return (
-        probes.join(in_long, ["node", "article"], "left")
-        .select("a", "b", "articles_a", "articles_b", shared.alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
-    )
-
-
 def cooccurrence(network: EntityNetwork) -> DataFrame:
     """Every link with its `lift`: how many times more articles the two share than chance would give."""
     expected = F.col("articles_a").cast("double") * F.col("articles_b")
@@ -101,7 +47,8 @@ def cooccurrence(network: EntityNetwork) -> DataFrame:
 
 def related_entities(network: EntityNetwork, k: int = 10) -> DataFrame:
     """Each entity's `k` closest companions by Jaccard similarity, other than pieces of its own name."""
-    edges = graph.both_ways(network.links.withColumn("similarity", F.col("shared") / _either()), "shared", "similarity")
+    scored = network.links.withColumn("similarity", F.col("shared") / articles_of_either())
+    edges = graph.both_ways(scored, "shared", "similarity")
     named = network.named(network.named(edges, "source", "entity"), "node", "related")
     entity, related = F.col("entity"), F.col("related")
     companions = named.where(~entity.contains(related) & ~related.contains(entity))
@@ -141,13 +88,9 @@ def name_variant_groups(
     delegates = entities.groupBy("coverage").agg(F.min("entity").alias("entity"))
     nodes = _numbered(delegates.withColumn("articles", F.col("coverage.size")))
 
-    def at_least_threshold(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    alike_in_size = at_least_threshold(F.least("articles_a", "articles_b"), F.greatest("articles_a", "articles_b"))
-    pairs = shared_articles(members.join(nodes, "entity"), alike_in_size, long_article)
-    components = graph.connected_components(pairs.where(at_least_threshold(F.col("shared"), _either())))
-    groups = nodes.join(components, "node", "left").select("coverage", F.coalesce("component", "node").alias("group"))
+    links = shared_articles(members.join(nodes, "entity"), threshold, long_article)
+    placed = nodes.join(graph.connected_components(links), "node", "left")
+    groups = placed.select("coverage", F.coalesce("component", "node").alias("group"))
 
     can_link = F.col("coverage.size") >= MIN_SHARED
     grouped = entities.where(can_link).join(lookup_table(groups), "coverage")
@@ -165,20 +108,5 @@ def _numbered(entities: DataFrame) -> DataFrame:
     return lookup_table(linkable.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _as_end(members: DataFrame, end: str) -> DataFrame:
-    return members.select("article", F.col("node").alias(end), F.col("articles").alias(f"articles_{end}"))
-
-
-def _count_meetings(meetings: DataFrame, wanted: Column | None) -> DataFrame:
-    once = meetings.where("a < b")
-    pairs = once if wanted is None else once.where(wanted)
-    return pairs.groupBy("a", "b", "articles_a", "articles_b").agg(F.count("*").alias("shared"))
-
-
-def _either() -> Column:
-    """The number of articles that hold either end of a link."""
-    return F.col("articles_a") + F.col("articles_b") - F.col("shared")
-
-
 def _weighted(links: DataFrame) -> DataFrame:
     return links.select("a", "b", F.col("shared").alias("weight"))

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from presslens.functions.text import tokens
 
+# What follows the "<" of a comment, script or style, and what closes it. Their content is dropped.
+_HIDDEN = {"!--": "-->", r"script(?=[\s/>])": r"</script\s*+>", r"style(?=[\s/>])": r"</style\s*+>"}
+
 _COMMENT = r"<!--.*?-->"
-_SCRIPT = r"<script(?=[\s/>])[^>]*+>.*?</script\s*+>"
-_STYLE = r"<style(?=[\s/>])[^>]*+>.*?</style\s*+>"
+_SCRIPT_OR_STYLE = r"<(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>"
 _TAG = r"<[a-z/!?][^>]*+>"
 # Once no ">" is left, the rest is text. Taking it whole spares a scan to the end for every later "<".
 _TAGLESS_REST = r"(<[a-z/!?][^>]*+\z)"
-_MARKUP = "(?is)" + "|".join([_COMMENT, _SCRIPT, _STYLE, _TAG, _TAGLESS_REST])
+_MARKUP = "(?is)" + "|".join([_COMMENT, _SCRIPT_OR_STYLE, _TAG, _TAGLESS_REST])
+
+# Up to this size, even the worst page is scanned in no time.
+_SHORT_PAGE_BYTES = 8192
 
 # The five XML entities. The ampersand comes last, so that nothing is decoded twice.
 XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
@@ -19,7 +24,8 @@ XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;":
 
 def visible_tokens(html: Column) -> Column:
     """The tokens left once comments, scripts, styles and tags are gone and entities are decoded."""
-    text = F.regexp_replace(html, _MARKUP, " $1")
+    html = F.when(F.octet_length(html) > _SHORT_PAGE_BYTES, _demote_unclosed(html)).otherwise(html)
+    text = F.regexp_replace(html, _MARKUP, " $2")
     for entity, character in XML_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return tokens(text)
@@ -28,3 +34,14 @@ def visible_tokens(html: Column) -> Column:
 def strip_markup(html: Column) -> Column:
     """The visible tokens joined by single spaces."""
     return F.array_join(visible_tokens(html), " ")
+
+
+def _demote_unclosed(html: Column) -> Column:
+    """Rename the comments, scripts and styles that open behind their last closer to ordinary tags.
+
+    That is what they count as anyway, but each would first search the rest of the page in vain.
+    """
+    for opener, closer in _HIDDEN.items():
+        up_to_opener = rf"(?>(?:\A.*{closer})?+.*?<(?={opener}))"
+        html = F.regexp_replace(html, rf"(?is)\G({up_to_opener})([^>]*+>)", "$1x$2")
+    return html

@@ -1,6 +1,5 @@
 """Building blocks that keep plans sound on large and skewed data."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,9 +24,9 @@ _SPLIT_BYTES = 4 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, or its number of cores if it names no number."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if re.fullmatch("[0-9]+", setting) else spark.sparkContext.defaultParallelism
+    """The number of shuffle partitions that the session was given, or else its number of cores."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

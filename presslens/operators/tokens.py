@@ -18,7 +18,7 @@ TOKEN_POSITION = (*SENTENCE, "tok_idx")
 # The sentence number under which a title's tokens are filed.
 TITLE_IDX = -1
 
-_MIN_BLOCK_TOKENS = 32
+_BLOCK_TOKENS = (32**3, 32**2, 32)
 
 
 def in_sentence() -> WindowSpec:
@@ -83,26 +83,35 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
 
     `neighbours` names further columns, each for the token that stands so many places away.
 
-    An offset is the length of all that precedes it. So that a very long sentence doesn't make this
-    quadratic, it is measured once per block of tokens, and from there on within the block.
+    An offset is the length of all that precedes it. Measuring that afresh for each token would be
+    quadratic in a very long sentence, so it is measured from the start of ever smaller blocks.
     """
-    count, first, place = F.size("padded"), F.col("first_idx"), F.col("place")
-    block_size = F.greatest(F.sqrt(count).cast("int"), F.lit(_MIN_BLOCK_TOKENS))
+    block_idx, block_pos, place = F.col("block_idx"), F.col("block_pos"), F.col("place")
 
-    def width(padded: str, tokens: Column) -> Column:
-        return F.length(F.concat_ws("", F.slice(padded, 1, tokens)))
+    def position(tokens_before: Column) -> Column:
+        return block_pos + F.length(F.concat_ws("", F.slice("block", 1, tokens_before)))
 
-    blocks = (
-        texts.withColumn("padded", text.padded_tokens(F.col("sentence")))
-        .withColumn("first_idx", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1, block_size))))
-        .withColumns({"block": F.slice("padded", first + 1, block_size), "block_pos": width("padded", first)})
+    blocks = texts.withColumn("padded", text.padded_tokens(F.col("sentence"))).withColumns(
+        {"block": F.col("padded"), "block_idx": F.lit(0), "block_pos": F.lit(0)}
     )
+    for size in _BLOCK_TOKENS:
+        count = F.size("block")
+        starts = F.when(count > size, F.sequence(F.lit(0), count - 1, F.lit(size))).otherwise(F.lit([0]))
+        blocks = blocks.withColumn("place", F.explode(starts)).withColumns(
+            {
+                "block": F.when(count > size, F.slice("block", place + 1, size)).otherwise(F.col("block")),
+                "block_idx": block_idx + place,
+                "block_pos": F.when(place > 0, position(place)).otherwise(block_pos),
+            }
+        )
+
     token = F.ltrim("piece")
-    return blocks.select("*", F.posexplode_outer("block").alias("place", "piece")).select(
+    pieces = blocks.drop("place").select("*", F.posexplode_outer("block").alias("place", "piece"))
+    return pieces.where(place.isNotNull()).select(
         *[column for column in texts.columns if column != "sentence"],
-        (first + place).alias("tok_idx"),
+        (block_idx + place).alias("tok_idx"),
         token.alias("token"),
-        (F.col("block_pos") + width("block", place) + F.length("piece") - F.length(token)).alias("begin_pos"),
-        (F.col("block_pos") + width("block", place + 1)).alias("end_pos"),
-        *[F.ltrim(F.get("padded", first + place + step)).alias(name) for name, step in (neighbours or {}).items()],
+        (position(place) + F.length("piece") - F.length(token)).alias("begin_pos"),
+        position(place + 1).alias("end_pos"),
+        *[F.ltrim(F.get("padded", block_idx + place + step)).alias(name) for name, step in (neighbours or {}).items()],
     )

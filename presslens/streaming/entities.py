@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from presslens.functions.times import PERIOD_DIGITS, epoch_minute, published_time
 from presslens.operators.archive import POSTING, count_copies, dated
 from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import first_occurrences, merge_into, start, table_path, upsert_on
+from presslens.streaming.running import first_occurrences, for_each_batch, merge_into, table_path, upsert_on
 
 # The longest silence within one episode.
 EPISODE_GAP_MINUTES = 1440
@@ -41,7 +41,7 @@ def start_hourly_counts(
         .withColumn("period", F.substring("hour", 1, PERIOD_DIGITS[period]))
     )
     upsert = merge_into(hourly_table(postings.sparkSession, folder), upsert_on("entity", "hour"))
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
+    return for_each_batch(counts, upsert, folder, every)
 
 
 def register_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -68,7 +68,7 @@ def start_register(postings: DataFrame, folder: str, every: str | None = None) -
         .withColumn("bucket", _bucket())
     )
     upsert = merge_into(register_table(postings.sparkSession, folder), upsert_on("entity"))
-    return start(entries.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
+    return for_each_batch(entries, upsert, folder, every)
 
 
 def episodes_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -88,7 +88,7 @@ def start_episodes(postings: DataFrame, folder: str, every: str | None = None) -
         lambda stored, arrived: merge_spans(stored.unionByName(arrived)),
         daily_spans,
     )
-    return start(postings.writeStream.foreachBatch(merge), folder, every)
+    return for_each_batch(postings, merge, folder, every)
 
 
 def daily_spans(postings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from presslens.operators.postings import Indexer
 from presslens.sources.lines import number_lines
 from presslens.sources.news import accepted_articles, parse_news, rejected_lines
 from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import merge_into, start, table_path
+from presslens.streaming.running import for_each_batch, merge_into, table_path
 
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 
@@ -37,7 +37,7 @@ def start_indexing(lines: DataFrame, indexer: Indexer, folder: str, every: str |
         for table, rows in results:
             table.replace(rows.withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
 
-    return start(lines.writeStream.foreachBatch(index_batch), folder, every)
+    return for_each_batch(lines, index_batch, folder, every)
 
 
 def country_windows_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -70,4 +70,4 @@ def start_country_windows(
         return both.groupBy(keys).agg(F.sum("hits").alias("hits"), F.sum("articles").alias("articles"))
 
     merge = merge_into(country_windows_table(articles.sparkSession, folder), add_up, count_windows)
-    return start(articles.writeStream.foreachBatch(merge), folder, every)
+    return for_each_batch(articles, merge, folder, every)

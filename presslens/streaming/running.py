@@ -6,24 +6,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presslens.operators.scaling import materialize
+from presslens.operators.scaling import materialize, shuffle_partitions
 from presslens.sources.snapshot_table import SnapshotTable
 
+# No row is too late for these streams, so their state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def table_path(folder: str) -> str:
     """Where the stream in a folder keeps its result."""
     return f"{folder}/table"
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start a batch `every` interval, such as "1 minute". With None, take what is there and stop."""
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{folder}/progress").start()
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
+) -> StreamingQuery:
+    """Hand the new or changed rows of each batch to a function.
+
+    A batch starts `every` interval, such as "1 minute". With None, the stream takes what is there and stops.
+    """
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), folder, every)
 
 
 def append_to_files(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's file sink adds each row exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", table_path(folder)), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", table_path(folder))
+    return _start(rows.sparkSession, writer, folder, every)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -69,3 +83,17 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
             yield from distinct.to_batches()
 
     return rows.mapInArrow(fold_repeats, rows.schema).dropDuplicates()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Start a stream with our defaults for what the session leaves unset. It keeps its own copy of them."""
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        return timed.option("checkpointLocation", f"{folder}/progress").start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -74,11 +74,12 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
     bodies = [None, "", "/", "...", "/./", " ", ".Mira", "Mira. ", "Mira Junior " * 40, "lobt " * 1500 + "Mira  Weiß"]
     articles = [article(body) for body in bodies + [random_text(chance, 40) for _ in range(250)]]
     news = [",".join(several(CSV_FIELDS * 4 + BROKEN_CSV_FIELDS, 8)) for _ in range(400)]
+    pages = ["".join(several(MARKUP_PIECES, 12)) for _ in range(600)]
     terms = [None, "nordisch", "Nordisch", "–", "Hafenrat", "A", *ENTITIES]
     return {
         "articles": numbered(articles + articles[:15]),
         "feed_lines": numbered([("odd.csv", line) for line in news + news[:20]]),
-        "pages": numbered([("u", None), *[("u", "".join(several(MARKUP_PIECES, 12))) for _ in range(600)]]),
+        "pages": numbered([("u", html) for html in [None, *pages, *[html + " " * 9000 for html in pages]]]),
         "posting_lines": numbered([("\t".join(several(RECORDS, 3)),) for _ in range(200)]),
         "posting_archive": [(pick(ENTITIES), pick([1, 2, -(2**31), 10, 9]), pick(TIMES)) for _ in range(900)],
         "search_requests": numbered([(pick(terms), pick(terms), pick(DAYS), pick(DAYS)) for _ in range(400)]),

@@ -102,8 +102,15 @@ def test_markup_is_removed_and_entities_are_decoded_once(spark):
     assert_maps(spark, strip_markup, expected)
 
 
-def test_a_page_of_unclosed_tags_takes_linear_time(spark):
-    assert apply(spark, lambda html: F.length(strip_markup(html)), ["<a" * 200_000]) == [799_999]
+def test_pages_full_of_unclosed_markup_take_linear_time(spark):
+    pages = [unit * 200_000 for unit in ("<a", "<!--", "<!-- >x", "<script>x", "<style>x")]
+    lengths = apply(spark, lambda html: F.length(strip_markup(html)), pages)
+    assert lengths == [799_999, 1_599_999, 399_999, 399_999, 399_999]
+
+
+def test_offsets_in_a_huge_sentence(spark):
+    tokens = tokenize(frame(spark, "sentence string", [("äb  " * 200_000,)]))
+    assert tokens.where("begin_pos = 4 * tok_idx and end_pos = begin_pos + 2").distinct().count() == 200_000
 
 
 def test_word_lists_become_text_and_concatenate(spark):
