@@ -1,3 +1 @@
 """Presslens: an index of who and what the news mentions, built and queried with Spark."""
-
-__version__ = "0.1.0"

@@ -35,7 +35,7 @@ class SentimentModel:
         """
         usable = rated.where(F.col("rating").between(MOST_NEGATIVE, MOST_POSITIVE))
         # One wordless example lets training succeed, with a neutral model, when nothing is rated.
-        blank = rated.sparkSession.range(1).select(F.array().cast("array<string>"), F.lit(0))
+        blank = rated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<string>"), F.lit(0))
         leaning = (F.col("rating") - NEUTRAL).alias("leaning")
         examples = materialize(usable.select(_stems(F.col("sentence")).alias("stems"), leaning).union(blank))
         total = examples.count()

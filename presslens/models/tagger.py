@@ -4,8 +4,11 @@ It is a logistic regression over hashed clues from a token's spelling and its ne
 depends on nothing but the model and the tokens of the sentence.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString
@@ -19,6 +22,9 @@ from presslens.operators.scaling import materialize
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import in_sentence
 
+# What a token sees in place of a neighbour at the edge of its sentence.
+_EDGE = 0
+
 
 @dataclass(frozen=True)
 class TrainedTagger(Tagger):
@@ -35,7 +41,7 @@ class TrainedTagger(Tagger):
         """
         label = F.when(is_recognized(F.col("label")), F.col("label")).otherwise(OUTSIDE)
         # One clueless example makes "O" the answer of a model that had nothing to learn from.
-        blank = annotated.sparkSession.range(1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
+        blank = annotated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
         examples = materialize(_with_clues(annotated).select("clues", label.alias("label")).union(blank))
         counts = dict(examples.groupBy("label").count().collect())
         labels, total = sorted(counts), sum(counts.values())
@@ -48,8 +54,6 @@ class TrainedTagger(Tagger):
             maxIter=iterations,
             regParam=penalty / total,
             standardization=False,
-            rawPredictionCol="",
-            probabilityCol="",
         )
         namer = IndexToString(inputCol="prediction", outputCol="label", labels=labels)
         return cls(PipelineModel([hasher, regression.fit(hasher.transform(numbered)), namer]))
@@ -64,52 +68,64 @@ class TrainedTagger(Tagger):
         self.model.save(path)
 
     def tag(self, tokens: DataFrame) -> DataFrame:
+        """Label tokens by adding up the weights of their clues.
+
+        The regression's own `transform` is avoided. When most weights are zero it stores them in a
+        form that it has to walk from end to end for every token.
+        """
+        hasher, regression, namer = self.model.stages
+        weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T, dtype=np.float32)
+        shared = tokens.sparkSession.sparkContext.broadcast((weights, regression.interceptVector.toArray()))
+
+        @F.arrow_udf("int")
+        def best_class(features: pa.Array) -> pa.Array:
+            by_feature, intercepts = shared.value
+            rows = features.flatten().to_numpy().reshape(len(features), -1)
+            return pa.array((by_feature[rows].sum(axis=1) + intercepts).argmax(axis=1), pa.int32())
+
         unlabelled = tokens.drop("label")
-        return self.model.transform(_with_clues(unlabelled)).select(*unlabelled.columns, "label")
+        # These are the features under which `HashingTF` filed the clues during training.
+        described = _with_clues(unlabelled, lambda clue: F.pmod(F.hash(clue), F.lit(hasher.getNumFeatures())))
+        return described.select(*unlabelled.columns, F.lit(namer.getLabels())[best_class("clues")].alias("label"))
 
 
-def _with_clues(tokens: DataFrame) -> DataFrame:
-    """Add the array of hashed `clues` to each token."""
+def _with_clues(tokens: DataFrame, encode: Callable[[Column], Column] = lambda clue: clue) -> DataFrame:
+    """Add the array of hashed `clues` to each token. All tokens have equally many."""
     token = F.col("token")
-    # Annotated sentences keep their full stop while news fragments have lost it, so a delimiter has
-    # to look like the edge of the sentence.
-    word = F.when(~token.isin(*SENTENCE_DELIMITERS), token)
-    described = tokens.withColumn("word", word).withColumn("kind", _kind(F.col("word")))
+    stem = F.rtrim(token, F.lit("s"))
+
+    def ending(word: Column, length: int) -> Column:
+        return F.right(word, F.lit(length))
+
+    def as_context(trait: Column) -> Column:
+        # Annotated sentences keep their full stop while news fragments have lost it, so a delimiter
+        # has to look like the edge of the sentence.
+        return F.when(token.isin(*SENTENCE_DELIMITERS), _EDGE).otherwise(F.hash(trait))
+
+    def nearby(trait: str, step: int) -> Column:
+        return F.lead(trait, step, _EDGE).over(in_sentence())
+
+    described = tokens.withColumns(
+        {"word": as_context(token), "kind": as_context(_kind(token)), "ending": as_context(ending(token, 2))}
+    )
     placed = described.withColumns(
         {
-            "word_before": F.lag("word").over(in_sentence()),
-            "word_after": F.lead("word").over(in_sentence()),
-            "kind_two_before": F.lag("kind", 2).over(in_sentence()),
-            "kind_before": F.lag("kind").over(in_sentence()),
-            "kind_after": F.lead("kind").over(in_sentence()),
+            "word_before": nearby("word", -1),
+            "ending_before": nearby("ending", -1),
+            "ending_after": nearby("ending", 1),
+            "kind_two_before": nearby("kind", -2),
+            "kind_before": nearby("kind", -1),
+            "kind_after": nearby("kind", 1),
         }
     )
-
-    def ending(column: Column | str, length: int) -> Column:
-        return F.right(column, F.lit(length))
-
-    stem = F.rtrim(token, F.lit("s"))
-    clues = [
-        (token,),
-        (stem,),
-        ("kind", F.left(token, F.lit(7))),
-        ("kind", ending(stem, 1)),
-        ("kind", ending(stem, 2)),
-        ("kind", ending(stem, 3)),
-        ("kind", ending(stem, 4)),
-        ("kind", ending(token, 6)),
-        ("kind", "word_before"),
-        ("kind", ending("word_before", 2)),
-        ("kind", ending("word_after", 2)),
-        ("kind", "kind_before"),
-        ("kind", "kind_after"),
-        ("kind", "kind_before", "kind_after"),
-        ("kind", "kind_before", F.when(F.col("kind_before").isNotNull(), F.col("kind_two_before"))),
-    ]
-    hashed = [
-        F.hash(F.lit(number), *[F.coalesce(part, F.lit("")) for part in parts]) for number, parts in enumerate(clues)
+    spelling = ["word", stem, F.left(token, F.lit(7)), ending(token, 6), *[ending(stem, n) for n in (1, 2, 3, 4)]]
+    context = [
+        *["word_before", "ending_before", "ending_after", "kind_before", "kind_after"],
+        F.struct("kind_before", "kind_after"),
+        F.when(F.col("kind_before") != _EDGE, F.struct("kind_two_before", "kind_before")),
     ]
-    return placed.select(*tokens.columns, F.array(*hashed).alias("clues"))
+    clues = [F.hash(F.lit(number), "kind", clue) for number, clue in enumerate(spelling + context)]
+    return placed.select(*tokens.columns, F.array(*map(encode, clues)).alias("clues"))
 
 
 def _kind(word: Column) -> Column:

@@ -32,7 +32,9 @@ def shared_articles(
     articles must also make up `min_similarity` of those that hold either node.
     """
 
-    def reaches_similarity(part: Column, whole: Column) -> Column:
+    def is_similar(part: Column, whole: Column) -> Column:
+        if not min_similarity:
+            return F.lit(True)
         return part * min_similarity.denominator >= whole * min_similarity.numerator
 
     members = members.select("article", "node", "articles")
@@ -40,18 +42,19 @@ def shared_articles(
     if any_long:
         taking_part = materialize(_sit_out(members, longest, min_similarity))
         meetings = tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article)
-        unmet = F.first(F.expr("bit_count(held_a & held_b & (sat_out_a | sat_out_b))"))
+        unmet = F.max(F.expr("bit_count(held_a & held_b & (sat_out_a | sat_out_b))"))
     else:
         arranged = spread(members, "article")
         meetings = _as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article")
         unmet = F.lit(0)
 
-    alike_in_size = reaches_similarity(F.least("articles_a", "articles_b"), F.greatest("articles_a", "articles_b"))
+    reaches = ("articles_a", "articles_b")
+    alike_in_size = is_similar(F.least(*reaches), F.greatest(*reaches))
     return (
         meetings.where((F.col("a") < F.col("b")) & alike_in_size)
-        .groupBy("a", "b", "articles_a", "articles_b")
-        .agg((F.count("*") + unmet).alias("shared"))
-        .where((F.col("shared") >= MIN_SHARED) & reaches_similarity(F.col("shared"), articles_of_either()))
+        .groupBy("a", "b")
+        .agg((F.count("*") + unmet).alias("shared"), *[F.max(reach).alias(reach) for reach in reaches])
+        .where((F.col("shared") >= MIN_SHARED) & is_similar(F.col("shared"), articles_of_either()))
     )
 
 

@@ -114,7 +114,7 @@ def _iterate(
     """
     value_bytes = nodes * _NODE_VALUE_BYTES
     if fits_broadcast(edges.sparkSession, value_bytes):
-        edges = spread(edges, "node").persist()
+        edges = spread(edges, "node").sortWithinPartitions("node").persist()
     else:
         edges = materialize(edges)
     try:

@@ -70,7 +70,8 @@ class SnapshotTable:
 
         Any of `partitions` for which there is no row becomes empty.
         """
-        write_id = uuid.uuid4().hex
+        # The letter keeps Spark from reading an id such as 12e34 as a number.
+        write_id = f"w{uuid.uuid4().hex}"
         stamped = rows.select(*self.schema.names).withColumn("write", F.lit(write_id))
         levels = [self.partition_column, "write"]
         stamped.sortWithinPartitions(*levels, *self.sort_by).write.mode("append").partitionBy(levels).parquet(self.path)

@@ -1,5 +1,7 @@
 """Streams that keep tables about entities up to date as postings arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,17 +95,8 @@ def start_episodes(postings: DataFrame, folder: str, every: str | None = None) -
 
 def daily_spans(postings: DataFrame) -> DataFrame:
     """One span per entity and day. No silence within a day is long enough to end an episode."""
-    return (
-        dated(count_copies(postings))
-        .groupBy("entity", "day")
-        .agg(
-            F.min("published").alias("first_published"),
-            F.max("published").alias("last_published"),
-            F.sum("copies").alias("postings"),
-        )
-        .withColumn("bucket", _bucket())
-        .drop("day")
-    )
+    by_day = dated(count_copies(postings)).groupBy("entity", "day")
+    return by_day.agg(*_span("published", "published", "copies")).withColumn("bucket", _bucket()).drop("day")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -115,15 +108,24 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         .withColumn("after_silence", F.col("begin") - reached > EPISODE_GAP_MINUTES)
         .withColumn("episode", F.count_if("after_silence").over(in_order))
         .groupBy("entity", "bucket", "episode")
-        .agg(
-            F.min("first_published").alias("first_published"),
-            F.max("last_published").alias("last_published"),
-            F.sum("postings").alias("postings"),
-        )
+        .agg(*_span("first_published", "last_published", "postings"))
         .drop("episode")
     )
 
 
+def _span(first: str, last: str, postings: str) -> list[Column]:
+    """The aggregates of a span. Real times are compared as numbers, which Spark can do without sorting."""
+
+    def extreme(pick: Callable[[Column], Column], published: str) -> Column:
+        return F.lpad(pick(F.col(published).cast("long")).cast("string"), 12, "0")
+
+    return [
+        extreme(F.min, first).alias("first_published"),
+        extreme(F.max, last).alias("last_published"),
+        F.sum(postings).alias("postings"),
+    ]
+
+
 def _minute(published: str) -> Column:
     return epoch_minute(published_time(F.col(published)))
 
