@@ -41,8 +41,9 @@ def annotate_sentences(articles: DataFrame, tagger: Tagger) -> DataFrame:
 
     plain = materialize(split_bodies(articles.select("article_id", strip_markup(F.col("body")).alias("body"))))
     in_titles = mention_lists(titles(articles), "title_mentions").drop("sent_idx")
+    # Stripping has already put single spaces between the tokens.
     return (
-        plain.select(*SENTENCE, F.array_join(text.tokens(F.col("sentence")), " ").alias("words"))
+        plain.select(*SENTENCE, F.trim("sentence").alias("words"))
         .join(mention_lists(plain, "mentions").hint("merge"), list(SENTENCE), "left")
         .join(in_titles, "article_id", "left")
         .fillna("", ["mentions", "title_mentions"])

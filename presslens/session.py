@@ -15,8 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text is costly per byte, so even a small file is worth reading on several cores.
     "spark.sql.files.openCostInBytes": "256k",
-    # Indexing alone generates more classes than the default cache holds, and would compile them every time.
+    # Let every batch of a stream or pass of a loop find the classes that the one before it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites takes longer than building the expressions themselves.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
