@@ -15,9 +15,9 @@ from presslens.operators.countries import (
     last_claimant,
 )
 from presslens.operators.postings import ORIGINS, Indexer
-from presslens.operators.scaling import materialize
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, sentences
+from presslens.scaling import materialize
 from presslens.sources.news import NEWS_FIELDS
 
 # German endings that indexing doesn't try.

@@ -9,10 +9,10 @@ from presslens.operators.archive import with_month
 from presslens.operators.chunking import chunk_tokens, names, whole_chunks, with_genitive_stems
 from presslens.operators.countries import with_country_hits
 from presslens.operators.postings import Indexer
-from presslens.operators.scaling import materialize, tiled_join, top_k
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, explode_tokens, sentences
 from presslens.operators.words import NEUTRAL, lemmatize, sentiment_of, tag_word_classes, with_polarity
+from presslens.scaling import materialize, tiled_join, top_k
 
 # The word classes that say something about a name.
 DESCRIBING_TAGS = ("VERB", "ADJ")

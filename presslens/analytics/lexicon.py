@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from presslens.functions import text
 from presslens.functions.labels import OUTSIDE, PERSON, is_recognized
 from presslens.operators.chunking import chunk_tokens, names
-from presslens.operators.scaling import counted_lookup_table, lookup_table, materialize
 from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
 from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences
+from presslens.scaling import counted_lookup_table, lookup_table, materialize
 
 MIN_VOTES = 2
 MIN_CANDIDATE_ARTICLES = 2

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.hashing import set_fingerprint
-from presslens.operators.archive import ARTICLE, memberships
+from presslens.functions.records import ARTICLE
+from presslens.operators.archive import memberships
 from presslens.operators.entity_sets import SLICE_ENTITIES, entity_sets, overlaps
-from presslens.operators.scaling import lookup_table, materialize, tiled_join
+from presslens.scaling import lookup_table, materialize, tiled_join
 
 
 def related_articles(

@@ -10,7 +10,7 @@ from presslens.functions.hashing import set_fingerprint
 from presslens.operators import graph
 from presslens.operators.archive import entity_reach, memberships
 from presslens.operators.cooccurrence import MIN_SHARED, articles_of_either, shared_articles
-from presslens.operators.scaling import TILE_ROWS, lookup_table, materialize, top_k
+from presslens.scaling import TILE_ROWS, lookup_table, materialize, top_k
 
 
 @dataclass(frozen=True)

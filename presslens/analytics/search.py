@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from presslens.functions import text
 from presslens.functions.lists import collect_in_order
-from presslens.functions.records import format_article
-from presslens.operators.archive import ARTICLE, count_copies, dated, entity_reach, memberships
+from presslens.functions.records import ARTICLE, format_article
+from presslens.operators.archive import count_copies, dated, entity_reach, memberships
 from presslens.operators.chunking import names
-from presslens.operators.scaling import lookup_table, materialize, tiled_join, top_k
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, sentences
+from presslens.scaling import lookup_table, materialize, tiled_join, top_k
 
 # Day numbers beyond any date, for the open ends of a range.
 _OPEN_START, _OPEN_END = -(2**40), 2**40

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslens.functions.records import ARTICLE
 from presslens.functions.times import PERIOD_DIGITS, UNKNOWN_PERIOD, published_day, published_month
-from presslens.operators.archive import ARTICLE, occurrences
-from presslens.operators.scaling import with_column_once
+from presslens.operators.archive import occurrences
+from presslens.scaling import with_column_once
 
 # 2^14 registers: a standard error of 0.8 percent in 16 KB, and far less room for small counts.
 HLL_LOG_REGISTERS = 14

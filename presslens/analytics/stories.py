@@ -10,11 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslens.functions.records import ARTICLE, POSTING
 from presslens.functions.times import epoch_minute, published_time
-from presslens.operators.archive import ARTICLE, POSTING, dated
+from presslens.operators.archive import dated
 from presslens.operators.entity_sets import SKETCH_WORDS, SLICE_ENTITIES, entity_sets, overlaps
 from presslens.operators.graph import connected_components
-from presslens.operators.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize
+from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize
 
 
 @dataclass(frozen=True)

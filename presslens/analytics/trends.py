@@ -6,8 +6,9 @@ Windows run only over counts by day or month, so the calendar bounds even the ho
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from presslens.operators.archive import ARTICLE, count_copies, dated, entity_reach
-from presslens.operators.scaling import lookup_table, materialize, top_k
+from presslens.functions.records import ARTICLE
+from presslens.operators.archive import count_copies, dated, entity_reach
+from presslens.scaling import lookup_table, materialize, top_k
 
 WEEK = 7
 

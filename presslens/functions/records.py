@@ -1,8 +1,11 @@
-"""The text forms of mentions and postings."""
+"""The fields of a posting, and the text forms of mentions and postings."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ARTICLE = ("title_hash", "published")
+POSTING = ("entity", *ARTICLE)
+
 FIELD_SEPARATOR = "&&"
 
 # Hash and time are found from the right, so an entity may hold or end in ampersands.

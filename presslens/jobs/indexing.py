@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslens.folders import require_absent
 from presslens.operators.postings import Indexer
 from presslens.operators.tagging import Tagger
-from presslens.sources.folders import require_absent
 from presslens.sources.gazetteer import read_gazetteer
 from presslens.sources.lines import quarantine, quarantine_beside, read_lines
 from presslens.sources.news import accepted_articles, parse_news, rejected_lines

@@ -9,9 +9,9 @@ from presslens.analytics.lexicon import new_entries
 from presslens.functions.times import UNKNOWN_PERIOD
 from presslens.operators.archive import changed_counts, with_month
 from presslens.operators.postings import Indexer
-from presslens.operators.scaling import lookup_table
 from presslens.operators.tagging import LexiconTagger
 from presslens.operators.tokens import explode_tokens, titles_and_sentences
+from presslens.scaling import lookup_table
 from presslens.sources.snapshot_table import SnapshotTable
 
 SCHEMA = (
@@ -47,11 +47,13 @@ def add_lexicon_words(
     """Bring postings stored under `lexicon` up to date with the proposed words that it lacks.
 
     Only articles that hold such a word are indexed again, and only their months are rewritten.
+    Months that the backfill hasn't finished are left to it.
     Returns `old_postings` and `new_postings` for each article and entity where they differ.
     """
     table = postings_table(articles.sparkSession, path)
     added = lookup_table(new_entries(proposed, lexicon))
-    words = explode_tokens(titles_and_sentences(with_month(articles)))
+    before = table.snapshot()
+    words = explode_tokens(titles_and_sentences(with_month(articles).where(F.col("month").isin(*before.writes))))
     affected = lookup_table(words.join(added, "token", "left_semi").select("article_id", "month").distinct())
 
     def of_affected(rows: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def add_lexicon_words(
 
     indexer = Indexer.of(LexiconTagger(lexicon.select("token", "label").union(added)), gazetteer)
     fresh = with_month(indexer.postings(of_affected(articles)))
-    before, months = table.snapshot(), table.partitions_of(affected)
+    months = table.partitions_of(affected)
     stored = table.read(months, before)
     updated = stored.join(affected, "article_id", "left_anti").unionByName(fresh)
     table.commit(table.stage(updated, before, months))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.times import published_time
 from presslens.operators.archive import with_month
-from presslens.operators.scaling import lookup_table, materialize, top_k
+from presslens.scaling import lookup_table, materialize, top_k
 from presslens.sources.lines import quarantine, quarantine_beside
 from presslens.sources.news import NEWS_FIELDS, accepted_articles, parse_news, rejected_lines
 from presslens.sources.snapshot_table import SnapshotTable

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.operators.archive import ARTICLE, count_copies, occurrences, with_month
+from presslens.folders import require_absent
+from presslens.functions.records import ARTICLE
+from presslens.operators.archive import count_copies, occurrences, with_month
 from presslens.operators.grouping import posting_list_segments
-from presslens.operators.scaling import lookup_table, materialize
-from presslens.sources.folders import require_absent
+from presslens.scaling import lookup_table, materialize
 from presslens.sources.lines import quarantine, quarantine_beside, read_lines
 from presslens.sources.posting_files import invalid_records, parse_postings, valid_postings
 from presslens.sources.snapshot_table import SnapshotTable

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from presslens.models.vectors import entity_vectors
 from presslens.operators.archive import entity_reach, memberships
-from presslens.operators.scaling import TILE, into_tiles, lookup_table, materialize, top_k
+from presslens.scaling import TILE, into_tiles, lookup_table, materialize, top_k
 
 # Bounds on what is sent to every executor: the cell centres, and the entities that recall is measured on.
 MAX_CELLS = 16_384

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.models.features import hash_space
-from presslens.operators.scaling import materialize
 from presslens.operators.words import MOST_NEGATIVE, MOST_POSITIVE, NEUTRAL, opening_tokens, sentiment_of
+from presslens.scaling import materialize
 
 # German inflectional endings, behind a stem of at least three characters.
 _INFLECTION = r"(?<=...)(?:e[mnrs]?|s)\z"

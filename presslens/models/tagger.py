@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from presslens.functions.labels import OUTSIDE, is_recognized
 from presslens.functions.text import SENTENCE_DELIMITERS, is_capitalised
 from presslens.models.features import hash_space
-from presslens.operators.scaling import materialize
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import in_sentence
+from presslens.scaling import materialize
 
 # What a token sees in place of a neighbour at the edge of its sentence.
 _EDGE = 0

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from presslens.functions.labels import ORGANIZATION, PERSON
 from presslens.models.vectors import article_vectors, entity_vectors
 from presslens.operators.chunking import extract_mentions
-from presslens.operators.scaling import materialize
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import titles_and_sentences
+from presslens.scaling import materialize
 
 
 def article_topics(

@@ -9,7 +9,7 @@ All of it is joins and sums over the memberships: no pairs are formed and no mod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.operators.scaling import lookup_table
+from presslens.scaling import lookup_table
 
 # Components are multiples of 1/GRID. Their sums and dot products are then exact, so a result never
 # depends on the order in which rows were added up.

@@ -10,16 +10,9 @@ from presslens.functions.markup import strip_markup, visible_tokens
 from presslens.functions.records import format_mention
 from presslens.operators.chunking import extract_mentions, names
 from presslens.operators.grouping import SEGMENT_ENTRIES, joined, number_segments
-from presslens.operators.scaling import lookup_table, materialize, with_share
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import (
-    SENTENCE,
-    TITLE_IDX,
-    TOKEN_POSITION,
-    in_sentence,
-    split_bodies,
-    titles,
-)
+from presslens.operators.tokens import SENTENCE, TITLE_IDX, TOKEN_POSITION, in_sentence, split_bodies, titles
+from presslens.scaling import lookup_table, materialize, with_share
 
 MAX_RELATION_TOKENS = 5
 

@@ -10,11 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslens.functions.records import ARTICLE, POSTING
 from presslens.functions.times import published_month, published_time
-from presslens.operators.scaling import lookup_table, materialize, with_column_once
-
-ARTICLE = ("title_hash", "published")
-POSTING = ("entity", *ARTICLE)
+from presslens.scaling import lookup_table, materialize, with_column_once
 
 
 def occurrences(postings: DataFrame) -> Column:

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.operators.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize, spread, tiled_join
+from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize, spread, tiled_join
 
 # One shared article is chance; a link takes two.
 MIN_SHARED = 2

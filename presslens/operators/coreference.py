@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from presslens.functions.labels import LOCATION, PERSON
 from presslens.operators.annotation import keyed_names
-from presslens.operators.scaling import lookup_table, materialize
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, explode_tokens, sentences
 from presslens.operators.words import tag_word_classes
+from presslens.scaling import lookup_table, materialize
 
 # German third-person pronouns by gender. Names of places are neuter.
 PRONOUNS = {"masculine": ("er", "ihn", "ihm"), "feminine": ("sie", "ihr"), "neuter": ("es",)}

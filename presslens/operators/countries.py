@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.operators.chunking import keep_followers, with_genitive_stems
-from presslens.operators.scaling import broadcast_if_small
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import sentences
+from presslens.scaling import broadcast_if_small
 
 # The German endings that a country word may carry.
 COUNTRY_SUFFIXES = ("e", "er", "en", "es", "s", "ern", "nen")

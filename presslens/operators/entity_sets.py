@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.operators.archive import entity_reach
-from presslens.operators.scaling import lookup_table, materialize
+from presslens.scaling import lookup_table, materialize
 
 # An article's entities are kept in slices of about this many at most.
 SLICE_ENTITIES = 4096

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from presslens.functions.lists import collect_in_order
-from presslens.operators.scaling import with_share
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
+from presslens.scaling import with_share
 
 NOMINAL_TAGS = ("NOUN", "PROPN", "PRON")
 VERBAL_TAGS = ("VERB", "AUX")
@@ -22,9 +22,12 @@ PHRASE_RELATIONS = {"ADP": "case", "DET": "det", "NUM": "nummod", "ADJ": "amod",
 CLAUSE_RELATIONS = {"AUX": "aux", "ADV": "advmod", "PUNCT": "punct", "CONJ": "cc", "VERB": "xcomp"}
 
 # German function words that open a clause.
-SUBORDINATORS = ("dass", "weil", "wenn", "falls", "obwohl", "während", "nachdem", "bevor", "ob")
+COMPLEMENTIZERS = ("dass", "ob")
+SUBORDINATORS = (*COMPLEMENTIZERS, "weil", "wenn", "falls", "obwohl", "während", "nachdem", "bevor")
 COORDINATORS = ("und", "oder", "aber")
 
+GENITIVE_ARTICLES = ("der", "des")
+
 # German words that reverse the direction of inference: for the verb and the rest of the clause,
 # for the rest of their phrase, or for the clause that they open.
 NEGATIONS = ("nicht", "nie", "niemals", "niemand", "nichts", "kaum", "selten")
@@ -41,7 +44,9 @@ def analyse(tagged: DataFrame) -> DataFrame:
 
     `head` is a struct of `tok_idx` and `token`. Each sentence forms one tree, whose root has none.
     """
-    return _attach(_segment(tagged))
+    segmented = _segment(tagged)
+    attached = _attach(_find_noun_roles(_find_heads(segmented)))
+    return attached.select(*segmented.columns, "is_head", "head", "relation")
 
 
 def dependency_edges(tagged: DataFrame) -> DataFrame:
@@ -149,72 +154,90 @@ def _segment(tagged: DataFrame) -> DataFrame:
     return marked.withColumns({unit: F.count_if(unit).over(sentence_so_far()) for unit in ("clause", "phrase")})
 
 
-def _attach(segmented: DataFrame) -> DataFrame:
-    """Hang each token on its phrase's head, each phrase on its clause's, and each clause on the first."""
-    tag, word, is_head = F.col("tag"), F.col("word"), F.col("is_head")
-    this = F.struct("tok_idx", "token")
+def _find_heads(segmented: DataFrame) -> DataFrame:
+    """Add the `phrase_head`, which is its first noun, and the `clause_head`, which is its first verb.
+
+    A phrase without a noun and a clause without a verb make do with another word. `opener` is the
+    phrase's first token together with the token `before` it.
+    """
+    tag, is_head, is_noun = F.col("tag"), F.col("is_head"), F.col("is_noun")
+    phrase, clause = _whole(_in("phrase")), _whole(_in("clause"))
 
     def first(wanted: Column, unit: WindowSpec) -> Column:
-        return F.first(F.when(wanted, this), ignorenulls=True).over(_whole(unit))
+        return F.first(F.when(wanted, _this_token()), ignorenulls=True).over(unit)
 
-    phrase, clause = _in("phrase"), _in("clause")
-    in_phrases = (
+    phrase_head = F.coalesce(first(tag.isin(*NOMINAL_TAGS), phrase), F.last(_this_token()).over(phrase))
+    opener = F.first(F.struct("word", "tag", "before")).over(phrase)
+    verb = F.coalesce(first(tag == "VERB", clause), first(tag == "AUX", clause))
+    return (
         segmented.withColumn("before", F.lag(F.struct("word", "tag")).over(in_sentence()))
-        .withColumns(
-            {
-                "phrase_head": F.coalesce(first(tag.isin(*NOMINAL_TAGS), phrase), F.last(this).over(_whole(phrase))),
-                "opener": F.first(F.struct("word", "tag", "before")).over(_whole(phrase)),
-            }
-        )
+        .withColumns({"phrase_head": phrase_head, "opener": opener})
         .withColumn("is_head", F.col("tok_idx") == F.col("phrase_head.tok_idx"))
+        .withColumn("is_noun", is_head & tag.isin(*NOMINAL_TAGS))
+        .withColumns({"verb": verb, "stand_in": F.coalesce(first(is_noun, clause), first(is_head, clause))})
+        .withColumn("clause_head", F.coalesce("verb", "stand_in"))
     )
 
-    is_noun = is_head & tag.isin(*NOMINAL_TAGS)
-    in_clauses = in_phrases.withColumns(
+
+def _find_noun_roles(headed: DataFrame) -> DataFrame:
+    """Add the `noun_role` of each phrase's noun, and the `conjunction` that opens its clause.
+
+    A listed or genitive noun belongs to the `noun_before` it. Of the others, those with a preposition
+    are oblique, and of the bare ones left the first is the subject.
+    """
+    word, is_noun, conjunction, clause = F.col("word"), F.col("is_noun"), F.col("conjunction"), _in("clause")
+    placed = headed.withColumns(
         {
-            "verb": F.coalesce(first(tag == "VERB", clause), first(tag == "AUX", clause)),
-            "stand_in": F.coalesce(first(is_noun, clause), first(is_head, clause)),
-            "noun_before": F.last(F.when(is_noun, this), ignorenulls=True).over(_before(clause)),
+            "noun_before": F.last(F.when(is_noun, _this_token()), ignorenulls=True).over(_before(clause)),
             "conjunction": F.first(F.when(word != ",", word), ignorenulls=True).over(_whole(clause)),
-            "after_verb": F.count_if(tag.isin(*VERBAL_TAGS)).over(_before(clause)) > 0,
+            "after_verb": F.count_if(F.col("tag").isin(*VERBAL_TAGS)).over(_before(clause)) > 0,
         }
-    ).withColumn("clause_head", F.coalesce("verb", "stand_in"))
+    )
+    # Only one phrase fits before the verb of a main clause, so a second one there must be a genitive.
+    before_main_verb = ~F.col("after_verb") & ~conjunction.isin(*SUBORDINATORS)
+    genitive = F.col("opener.word").isin(*GENITIVE_ARTICLES) & (F.col("opener.before.tag") == "NOUN")
+    follows_noun = F.col("noun_before").isNotNull()
+    marked_role = (
+        F.when(follows_noun & F.col("opener.before.word").isin(*COORDINATORS), "conj")
+        .when(follows_noun & ((genitive & before_main_verb) | F.col("verb").isNull()), "nmod")
+        .when(F.col("opener.tag") == "ADP", "obl")
+    )
+    is_first_bare = F.count_if(is_noun & F.col("marked_role").isNull()).over(_before(clause)) == 0
+    bare_role = F.when(is_first_bare & ~conjunction.isin(*COORDINATORS), "nsubj").otherwise("obj")
+    role = F.when(is_noun, F.coalesce("marked_role", bare_role))
+    return placed.withColumn("marked_role", marked_role).withColumn("noun_role", role)
 
-    # A noun phrase may hang on the noun before it. The bare ones left are the subject, then objects.
-    conjunction, has_verb = F.col("conjunction"), F.col("verb").isNotNull()
-    in_front_field = ~F.col("after_verb") & ~conjunction.isin(*SUBORDINATORS)
-    genitive = F.col("opener.word").isin("der", "des") & (F.col("opener.before.tag") == "NOUN") & in_front_field
-    to_noun = F.when(F.col("opener.before.word").isin(*COORDINATORS), "conj").when(genitive | ~has_verb, "nmod")
-    linked = in_clauses.withColumn("to_noun", F.when(is_noun & F.col("noun_before").isNotNull(), to_noun))
-    is_bare = is_noun & F.col("to_noun").isNull() & (F.col("opener.tag") != "ADP")
-    is_subject = is_bare & (F.count_if(is_bare).over(_before(clause)) == 0) & ~conjunction.isin(*COORDINATORS)
 
+def _attach(analysed: DataFrame) -> DataFrame:
+    """Hang each token on its phrase's head, each phrase on its clause's, and each clause on the first."""
+    conjunction, inside_phrase = F.col("conjunction"), ~F.col("is_head")
     heads_clause = F.col("tok_idx") == F.col("clause_head.tok_idx")
-    root = F.min("clause_head").over(Window.partitionBy(*SENTENCE))
     head = (
-        F.when(~is_head, F.col("phrase_head"))
-        .when(heads_clause, F.nullif(F.col("root"), this))
-        .when(F.col("to_noun").isNotNull(), F.col("noun_before"))
+        F.when(inside_phrase, F.col("phrase_head"))
+        .when(heads_clause, F.nullif(F.col("root"), _this_token()))
+        .when(F.col("noun_role").isin("conj", "nmod"), F.col("noun_before"))
         .otherwise(F.col("clause_head"))
     )
-    of_clause = (
-        F.when(F.col("root") == this, "root")
-        .when(conjunction.isin("dass", "ob"), "ccomp")
+    clause_role = (
+        F.when(F.col("root") == _this_token(), "root")
+        .when(conjunction.isin(*COMPLEMENTIZERS), "ccomp")
         .when(conjunction.isin(*SUBORDINATORS), "advcl")
         .when(conjunction.isin(*COORDINATORS), "conj")
         .otherwise("parataxis")
     )
     relation = (
-        F.when(~is_head, _by_tag(PHRASE_RELATIONS))
-        .when(heads_clause, of_clause)
-        .when(F.col("to_noun").isNotNull(), F.col("to_noun"))
-        .when(F.col("is_subject"), "nsubj")
-        .when(is_noun, F.when(is_bare, "obj").otherwise("obl"))
-        .when(word.isin(*SUBORDINATORS), "mark")
+        F.when(inside_phrase, _by_tag(PHRASE_RELATIONS))
+        .when(heads_clause, clause_role)
+        .when(F.col("is_noun"), F.col("noun_role"))
+        .when(F.col("word").isin(*SUBORDINATORS), "mark")
         .otherwise(_by_tag(CLAUSE_RELATIONS))
     )
-    decided = linked.withColumn("is_subject", is_subject).withColumn("root", root)
-    return decided.select(*segmented.columns, "is_head", head.alias("head"), relation.alias("relation"))
+    rooted = analysed.withColumn("root", F.min("clause_head").over(Window.partitionBy(*SENTENCE)))
+    return rooted.withColumns({"head": head, "relation": relation})
+
+
+def _this_token() -> Column:
+    return F.struct("tok_idx", "token")
 
 
 def _by_tag(relations: dict[str, str]) -> Column:

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.operators.scaling import (
+from presslens.scaling import (
     ROW_OVERHEAD_BYTES,
     fits_broadcast,
     join_side,

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions.lists import collect_in_order
-from presslens.functions.records import format_article
+from presslens.functions.records import ARTICLE, format_article
 from presslens.functions.times import published_day
-from presslens.operators.archive import ARTICLE, count_copies
+from presslens.operators.archive import count_copies
 
 SEGMENT_ENTRIES = 50_000
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from presslens.functions.hashing import title_hash
 from presslens.operators.chunking import chunk_prefixes, chunk_tokens, with_genitive_stems
 from presslens.operators.countries import country_mentions, inflected_aliases, with_country_hits
-from presslens.operators.scaling import lookup_table
 from presslens.operators.tagging import Tagger, given_labels
 from presslens.operators.tokens import TITLE_IDX, titles_and_sentences
+from presslens.scaling import lookup_table
 
 TITLE, BODY, COUNTRY = ORIGINS = ("title", "body", "country")
 

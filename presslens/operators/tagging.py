@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from presslens.functions.labels import OUTSIDE, is_recognized
 from presslens.functions.text import is_capitalised
-from presslens.operators.scaling import broadcast_if_small
 from presslens.operators.tokens import by_sentence, tokenize
+from presslens.scaling import broadcast_if_small
 
 
 class Tagger(ABC):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from presslens.functions import text
-from presslens.operators.scaling import spread
+from presslens.scaling import spread
 
 SENTENCE = ("article_id", "sent_idx")
 TOKEN_POSITION = (*SENTENCE, "tok_idx")
@@ -18,6 +18,7 @@ TOKEN_POSITION = (*SENTENCE, "tok_idx")
 # The sentence number under which a title's tokens are filed.
 TITLE_IDX = -1
 
+# The sizes of the nested blocks in which token offsets are measured.
 _BLOCK_TOKENS = (32**3, 32**2, 32)
 
 
@@ -106,6 +107,7 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
         )
 
     token = F.ltrim("piece")
+    # For a plain explode, Spark would add a test that cuts every block out a second time.
     pieces = blocks.drop("place").select("*", F.posexplode_outer("block").alias("place", "piece"))
     return pieces.where(place.isNotNull()).select(
         *[column for column in texts.columns if column != "sentence"],

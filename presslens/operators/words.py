@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions import text
-from presslens.operators.scaling import broadcast_if_small, lookup_table
+from presslens.scaling import broadcast_if_small, lookup_table
 
 ENDING_LENGTH = 3
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.analytics import audits, lexicon
+from presslens.folders import fresh_folder
 from presslens.plans.inputs import Collection
-from presslens.sources.folders import fresh_folder
 from presslens.sources.tables import write_table
 
 

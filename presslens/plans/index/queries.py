@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslens.analytics import sketches
 from presslens.analytics.lexicon import lexicon_from_tags
+from presslens.folders import fresh_folder
 from presslens.jobs import indexing, monthly_postings, stored_articles, stored_index
 from presslens.operators import archive, grouping
 from presslens.plans.inputs import Collection
 from presslens.sources import posting_files
-from presslens.sources.folders import fresh_folder
 from presslens.sources.tables import write_table
 
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.operators.postings import Indexer
-from presslens.operators.scaling import use_all_cores
 from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
+from presslens.scaling import use_all_cores
 from presslens.sources.tables import read_table
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.folders import fresh_folder
 from presslens.jobs.indexing import write_counted_postings
 from presslens.models import neighbours, topics
 from presslens.models.sentiment import SentimentModel
@@ -10,7 +11,6 @@ from presslens.models.tagger import TrainedTagger
 from presslens.operators.postings import Indexer
 from presslens.operators.tokens import TOKEN_POSITION
 from presslens.plans.inputs import Collection, by_text
-from presslens.sources.folders import fresh_folder
 from presslens.sources.tables import write_table
 
 # One text in this many is kept from training, so that a model can be scored on it.

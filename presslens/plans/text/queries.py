@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.folders import fresh_folder
 from presslens.functions import hashing
 from presslens.operators import annotation, tokens, words
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION
 from presslens.plans.inputs import Collection, by_text
-from presslens.sources.folders import fresh_folder
 from presslens.sources.lines import quarantine
 from presslens.sources.news import NEWS_FIELDS, parse_news, rejected_lines
 

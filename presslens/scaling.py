@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from presslens.sources.folders import file_size, fresh_folder, shared_folder
-from presslens.sources.tables import write_table
+from presslens.folders import file_size, fresh_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.presslens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -66,7 +65,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     This is for loops that join a result with itself. A checkpoint inherits its plan's size
     estimate, which such a loop raises to a power on every pass, until planning stalls.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "step"))
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measure(rows: DataFrame) -> Row:
+    """The number of `rows`, and about how much memory they take up as a hash table, as `size_bytes`."""
+    row_bytes = sum((_bytes(F.col(column.name), column.dataType) for column in rows.schema), F.lit(ROW_OVERHEAD_BYTES))
+    return rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("size_bytes")).first()
 
 
 def join_side(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -85,7 +92,7 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 def broadcast_if_small(rows: DataFrame, no_larger_than: DataFrame) -> DataFrame:
     """`join_side` for a word list, judged by measuring the rows that it is condensed from."""
-    return join_side(rows, no_larger_than.agg(_total_bytes(no_larger_than)).first()[0])
+    return join_side(rows, measure(no_larger_than).size_bytes)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """`lookup_table` together with its number of rows."""
     stored = materialize(rows)
-    count, size_bytes = stored.agg(F.count("*"), _total_bytes(stored)).first()
+    count, size_bytes = measure(stored)
     return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size_bytes) else stored, count
 
 
@@ -152,12 +159,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TIL
     return left.join(right.hint("merge"), [key, *TILE]).drop(*TILE)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: about how much memory the rows take up as a hash table."""
-    row_bytes = sum((_bytes(F.col(column.name), column.dataType) for column in rows.schema), ROW_OVERHEAD_BYTES)
-    return F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0))
-
-
 def _bytes(value: Column, kind: DataType) -> Column | int:
     """A value's slot of eight bytes, plus its content if that doesn't fit there."""
     if isinstance(kind, StringType | BinaryType):

@@ -7,7 +7,7 @@ So lines are read as text and held to the format before they are taken apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.operators.scaling import with_column_once
+from presslens.scaling import with_column_once
 
 NEWS_FIELDS = ("title", "section", "url", "published", "body")
 

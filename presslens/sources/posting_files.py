@@ -5,10 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslens.functions.records import FIELD_SEPARATOR, format_posting, posting_tail
+from presslens.functions.records import FIELD_SEPARATOR, POSTING, format_posting, posting_tail
 from presslens.functions.times import published_time
-from presslens.operators.archive import POSTING
-from presslens.operators.scaling import with_column_once
+from presslens.scaling import with_column_once
 from presslens.sources.tables import SCHEMAS
 
 # RFC 4180 with nothing trimmed. A null is an empty field and an empty text a pair of quotes.

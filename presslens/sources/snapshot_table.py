@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presslens.sources import folders
+from presslens import folders
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from presslens.functions.records import POSTING
 from presslens.functions.times import PERIOD_DIGITS, epoch_minute, published_time
-from presslens.operators.archive import POSTING, count_copies, dated
+from presslens.operators.archive import count_copies, dated
 from presslens.sources.snapshot_table import SnapshotTable
 from presslens.streaming.running import first_occurrences, for_each_batch, merge_into, table_path, upsert_on
 

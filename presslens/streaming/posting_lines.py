@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslens.analytics.search import day_number, watch_periods
-from presslens.operators.archive import POSTING, dated
-from presslens.operators.scaling import lookup_table
+from presslens.functions.records import ARTICLE, POSTING
+from presslens.operators.archive import dated
+from presslens.scaling import fits_broadcast, join_side, materialize, measure
 from presslens.sources.posting_files import parse_postings, valid_postings
 from presslens.sources.tables import SCHEMAS
-from presslens.streaming.running import append_to_files, first_occurrences, read_appended
+from presslens.streaming.running import append_to_files, first_occurrences, fold_repeats, read_appended
+
+# Spark splits no hot join key in a stateful stream, so a watch list too large to broadcast is salted.
+_SALT_LANES = 32
 
 
 def start_distinct_postings(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -27,13 +31,19 @@ def start_watchlist_alerts(
 ) -> StreamingQuery:
     """Append one alert, with its number of `watchers`, for each posting that some request covers.
 
-    The watch list is applied first, so only watched postings are remembered.
+    The watch list is applied first, so only watched postings are remembered. It may change between
+    starts: no posting raises a second alert for having more watchers.
     """
-    periods = lookup_table(watch_periods(requests))
-    day = day_number("day")
-    watched = (F.col("entity") == F.col("term")) & (day > F.col("after")) & (day <= F.col("until"))
-    alerts = dated(valid_postings(parse_postings(lines))).join(periods, watched).select(*POSTING, "watchers")
-    return append_to_files(first_occurrences(alerts), folder, every)
+    periods = materialize(watch_periods(requests))
+    size_bytes = measure(periods).size_bytes
+    lanes = 1 if fits_broadcast(lines.sparkSession, size_bytes) else _SALT_LANES
+    in_lanes = periods.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+
+    same_key = (F.col("entity") == F.col("term")) & (F.pmod(F.hash(*ARTICLE), F.lit(lanes)) == F.col("lane"))
+    in_period = (day_number("day") > F.col("after")) & (day_number("day") <= F.col("until"))
+    postings = dated(fold_repeats(valid_postings(parse_postings(lines))))
+    alerts = postings.join(join_side(in_lanes, size_bytes), same_key & in_period).select(*POSTING, "watchers")
+    return append_to_files(alerts.dropDuplicates(list(POSTING)), folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presslens.operators.scaling import materialize, shuffle_partitions
+from presslens.scaling import materialize, shuffle_partitions
 from presslens.sources.snapshot_table import SnapshotTable
 
 # No row is too late for these streams, so their state must be able to outgrow the heap.
@@ -70,19 +70,24 @@ def upsert_on(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """Pass each distinct row of a stream on once, however far apart its repeats arrive.
+    """Pass each distinct row of a stream on once, however far apart its repeats arrive."""
+    return fold_repeats(rows).dropDuplicates()
+
+
+def fold_repeats(rows: DataFrame) -> DataFrame:
+    """Drop most repeats of a stream where they are read, without any state.
 
     Spark's streaming deduplication shuffles every row, which would send all copies of a hot one to
-    one task. So repeats are first folded where they are read.
+    one task.
     """
     columns = rows.columns
 
-    def fold_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return rows.mapInArrow(fold_repeats, rows.schema).dropDuplicates()
+    return rows.mapInArrow(fold, rows.schema)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

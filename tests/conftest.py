@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from presslens.operators.postings import Indexer
-from presslens.operators.scaling import BROADCAST_LIMIT_SETTING
 from presslens.operators.tagging import LexiconTagger
+from presslens.scaling import BROADCAST_LIMIT_SETTING
 from presslens.session import build_session
 from tests import awkward, examples
 

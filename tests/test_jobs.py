@@ -90,6 +90,13 @@ def test_new_lexicon_words_leave_the_index_as_if_built_afresh(spark, backlog, in
     assert table.snapshot().writes["201603"] == before.writes["201603"]
 
 
+def test_new_lexicon_words_finish_no_month_for_the_backfill(spark, backlog, indexer, lexicon, gazetteer, tmp_path):
+    path, proposed = str(tmp_path), examples.table(spark, "entity_lexicon", [("Ada", "PERSON")])
+    monthly_postings.backfill(backlog, indexer, path, max_months=1)
+    monthly_postings.add_lexicon_words(backlog, lexicon, proposed, gazetteer, path)
+    assert list(monthly_postings.postings_table(spark, path).snapshot().writes) == ["201601"]
+
+
 def test_a_delivery_replaces_its_articles_however_often_it_is_merged(spark, tmp_path, monkeypatch):
     path, january, march = str(tmp_path / "index"), "201601010000", "201603010000"
     archive = [("Alt", 1, january), ("Alt", 1, january), ("Alt", 2, january), ("Alt", 1, None)]

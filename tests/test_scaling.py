@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from presslens.operators import grouping, scaling
+from presslens import scaling
+from presslens.operators import grouping
 from presslens.plans.catalog import named_queries
 from presslens.plans.sql import load_sql
 from presslens.sources.tables import read_table

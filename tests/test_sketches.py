@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presslens.analytics import sketches
 from presslens.operators.archive import count_copies
 from presslens.plans.index import queries
-from tests import brute_force
+from tests import brute_force, examples
 from tests.comparison import connect
 
 
@@ -78,3 +78,9 @@ def test_article_size_quantiles(spark, folder, rows):
         assert articles == len(sizes[month])
         assert 100 * sum(size < postings for size in sizes[month]) <= (percent + 0.5) * articles
         assert 100 * sum(size <= postings for size in sizes[month]) >= (percent - 0.5) * articles
+
+
+def test_an_empty_index_has_no_heavy_entities_and_no_vocabulary(spark):
+    nothing = examples.table(spark, "posting_archive", [])
+    assert sketches.heavy_entities(nothing).collect() == []
+    assert sketches.vocabulary_rollup(sketches.daily_vocabulary_sketches(nothing)).collect() == [("all", "all", 0, 0)]

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from presslens.folders import shared_folder
 from presslens.operators.countries import alias_dictionary
 from presslens.sources import posting_files
-from presslens.sources.folders import shared_folder
 from presslens.sources.gazetteer import read_gazetteer
 from presslens.sources.lines import read_lines
 from presslens.sources.snapshot_table import SnapshotTable

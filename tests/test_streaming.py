@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from presslens.scaling import BROADCAST_LIMIT_SETTING
 from presslens.sources.lines import stream_lines
 from presslens.sources.tables import stream_table
 from presslens.streaming import entities, news, posting_lines
@@ -83,7 +84,9 @@ def test_a_posting_is_passed_on_once_across_restarts(spark, feed):
     assert bag(posting_lines.read_distinct_postings(spark, feed.folder)) == Counter(expected)
 
 
-def test_an_alert_is_raised_once_and_counts_the_requests_that_cover_its_day(spark, feed):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_an_alert_is_raised_once_and_counts_the_requests_that_cover_its_day(spark, feed, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     ranges = [(None, None), ("2016-01-02", "2016-01-02"), ("2016-01-02", None), ("2016-01-03", "2016-01-01")]
     requests = examples.frame(spark, "from_day string, to_day string", ranges).selectExpr(
         "'A' as term", "date(from_day) as from_day", "date(to_day) as to_day"
