@@ -3,6 +3,7 @@
 Every article starts with a random direction drawn from its hash, and an entity is the sum of its
 articles (random indexing). Each smoothing pass then makes every article the sum of its entities and
 every entity the sum of its articles again, which draws together entities that keep similar company.
+What all articles have in common is taken out on the way, or everything would end up pointing there.
 All of it is joins and sums over the memberships: no pairs are formed and no model is held in one place.
 """
 
@@ -22,18 +23,31 @@ def entity_vectors(members: DataFrame, dimensions: int, smoothing: int) -> DataF
     signs = ", ".join(f"sum(2 * getbit(bits[{i // 64}], {i % 64}) - 1)" for i in range(dimensions))
     vectors = _directions(members.withColumn("bits", bits), "entity", F.expr(f"array({signs})"))
     for _ in range(smoothing):
-        vectors = _pooled(members, article_vectors(members, vectors, dimensions), "article", "entity", dimensions)
+        articles = lookup_table(article_vectors(members, vectors, dimensions))
+        common = _mean(articles, dimensions)
+        own = F.zip_with(_sum(dimensions), common, lambda total, mean: total - F.count("*") * mean)
+        vectors = _directions(members.join(articles, "article"), "entity", own)
     return vectors
 
 
 def article_vectors(members: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """The `vector` of each `article` that holds an entity with one."""
-    return _pooled(members, vectors, "entity", "article", dimensions)
+    return _directions(members.join(lookup_table(vectors), "entity"), "article", _sum(dimensions))
 
 
-def _pooled(members: DataFrame, vectors: DataFrame, source: str, target: str, dimensions: int) -> DataFrame:
-    sums = ", ".join(f"sum(vector[{i}])" for i in range(dimensions))
-    return _directions(members.join(lookup_table(vectors), source), target, F.expr(f"array({sums})"))
+def _sum(dimensions: int) -> Column:
+    """Aggregate: the sum of the group's vectors."""
+    return F.expr("array({})".format(", ".join(f"sum(vector[{i}])" for i in range(dimensions))))
+
+
+def _mean(vectors: DataFrame, dimensions: int) -> Column:
+    """The mean of all vectors, on the grid, as a literal."""
+    mean = F.transform(_sum(dimensions), lambda total: _on_grid(F.try_divide(total, F.count("*"))))
+    return F.lit(vectors.agg(mean).first()[0]).cast("array<double>")
+
+
+def _on_grid(component: Column) -> Column:
+    return F.rint(component * GRID) / GRID
 
 
 def _directions(rows: DataFrame, key: str, total: Column) -> DataFrame:
@@ -42,7 +56,6 @@ def _directions(rows: DataFrame, key: str, total: Column) -> DataFrame:
     length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, x: squares + x * x))
 
     def scaled(x: Column, axis: Column) -> Column:
-        on_grid = F.rint(F.try_divide(x, "length") * GRID) / GRID
-        return F.when(F.col("length") > 0, on_grid).otherwise((axis == 0).cast("double")).cast("float")
+        return F.coalesce(_on_grid(F.try_divide(x, "length")), (axis == 0).cast("double")).cast("float")
 
     return totals.withColumn("length", length).select(key, F.transform("total", scaled).alias("vector"))

@@ -10,7 +10,7 @@ from presslens.functions.records import POSTING
 from presslens.functions.times import PERIOD_DIGITS, epoch_minute, published_time
 from presslens.operators.archive import count_copies, dated
 from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import first_occurrences, for_each_batch, merge_into, table_path, upsert_on
+from presslens.streaming.running import add_up, first_occurrences, for_each_batch, merge_into, table_path, upsert_on
 
 # The longest silence within one episode.
 EPISODE_GAP_MINUTES = 1440
@@ -34,17 +34,21 @@ def start_hourly_counts(
     A batch rewrites each `period` that it touches: "day" suits live news, and "month" a backlog whose
     batches span many days. A folder has to keep the period that it started with.
     """
-    timed = dated(postings).select(*POSTING)
-    events = timed.withColumn("is_article", F.lit(False)).unionByName(
-        first_occurrences(timed).withColumn("is_article", F.lit(True))
+    arrived = postings.select(*POSTING)
+    events = arrived.withColumn("is_first", F.lit(False)).unionByName(
+        first_occurrences(arrived).withColumn("is_first", F.lit(True))
     )
-    counts = (
-        events.groupBy("entity", F.substring("published", 1, PERIOD_DIGITS["hour"]).alias("hour"))
-        .agg(F.count_if(~F.col("is_article")).alias("postings"), F.count_if("is_article").alias("articles"))
-        .withColumn("period", F.substring("hour", 1, PERIOD_DIGITS[period]))
-    )
-    upsert = merge_into(hourly_table(postings.sparkSession, folder), upsert_on("entity", "hour"))
-    return for_each_batch(counts, upsert, folder, every)
+
+    def count_hours(batch: DataFrame) -> DataFrame:
+        return (
+            dated(batch)
+            .groupBy("entity", F.substring("published", 1, PERIOD_DIGITS["hour"]).alias("hour"))
+            .agg(F.count_if(~F.col("is_first")).alias("postings"), F.count_if("is_first").alias("articles"))
+            .withColumn("period", F.substring("hour", 1, PERIOD_DIGITS[period]))
+        )
+
+    merge = merge_into(hourly_table(postings.sparkSession, folder), add_up("postings", "articles"), count_hours)
+    return for_each_batch(events, merge, folder, every)
 
 
 def register_table(spark: SparkSession, folder: str) -> SnapshotTable:

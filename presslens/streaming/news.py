@@ -10,7 +10,7 @@ from presslens.operators.postings import Indexer
 from presslens.sources.lines import number_lines
 from presslens.sources.news import accepted_articles, parse_news, rejected_lines
 from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import for_each_batch, merge_into, table_path
+from presslens.streaming.running import add_up, for_each_batch, merge_into, table_path
 
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 
@@ -53,7 +53,6 @@ def start_country_windows(
 
     An article arrives once and whole, so the counts of different batches simply add up.
     """
-    keys = ["window_start", "country", "month"]
 
     def count_windows(batch: DataFrame) -> DataFrame:
         mentions = indexer.country_mentions(dated(batch))
@@ -65,9 +64,5 @@ def start_country_windows(
             .withColumn("month", F.substring("window_start", 1, PERIOD_DIGITS["month"]))
         )
 
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.unionByName(arrived)
-        return both.groupBy(keys).agg(F.sum("hits").alias("hits"), F.sum("articles").alias("articles"))
-
-    merge = merge_into(country_windows_table(articles.sparkSession, folder), add_up, count_windows)
-    return for_each_batch(articles, merge, folder, every)
+    table = country_windows_table(articles.sparkSession, folder)
+    return for_each_batch(articles, merge_into(table, add_up("hits", "articles"), count_windows), folder, every)

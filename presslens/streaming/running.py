@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from presslens.scaling import materialize, shuffle_partitions
@@ -69,6 +70,16 @@ def upsert_on(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
 
+def add_up(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The way of combining in which the counts of rows that agree in all other columns are added."""
+
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        keys = [column for column in stored.columns if column not in counts]
+        return stored.unionByName(arrived).groupBy(keys).agg(*[F.sum(count).alias(count) for count in counts])
+
+    return add
+
+
 def first_occurrences(rows: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream on once, however far apart its repeats arrive."""
     return fold_repeats(rows).dropDuplicates()
