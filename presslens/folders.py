@@ -70,13 +70,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. It never replaces another."""
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It never replaces another."""
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -53,6 +53,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def one_per_count(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row `count` times, at least once, numbered from 1. It takes two steps, so that no array gets huge."""
+    step, first = 2**16, F.col(name)
+    blocks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), count, F.lit(step))))
+    return blocks.withColumn(name, F.explode(F.sequence(first, F.least(first + step - 1, count))))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they survive lost executors."""
     shared_folder(rows.sparkSession)

@@ -81,7 +81,7 @@ class SnapshotTable:
     def commit(self, staged: Snapshot, batch_id: int | None = None) -> None:
         """Make a staged state the current one. Fails if the table has moved on since its base."""
         state = asdict(staged) | ({} if batch_id is None else {"batch_id": batch_id})
-        folders.publish_note(self.spark, self._commit_path(staged.version), json.dumps(state))
+        folders.publish_file(self.spark, self._commit_path(staged.version), json.dumps(state).encode())
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Stage and commit in one step. A streaming batch that is already in the table is skipped."""
