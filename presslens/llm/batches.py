@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from presslens.workers import map_batches
+
 # About how much text a task works on at once. Its arrays take a few dozen times as much.
 SLICE_BYTES = 2 * 2**20
 
@@ -99,7 +101,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], dict[str, pa.Array]
             others = {name: batch[name] for name in batch.schema.names if name != "text"}
             yield pa.record_batch(others | compute(batch["text"]))
 
-    return rows.mapInArrow(task, f"{rows.drop('text').schema.toDDL()}, {columns}")
+    return map_batches(rows, task, f"{rows.drop('text').schema.toDDL()}, {columns}")
 
 
 def split_words(texts: pa.Array, translation: bytes) -> tuple[Ragged, np.ndarray]:

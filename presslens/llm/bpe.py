@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from presslens.llm.batches import SLICE_BYTES, Ragged, bounds_of, map_texts, runs
 from presslens.llm.corpus import texts_of
 from presslens.llm.tokenizing import ID_TYPE, Encoder
+from presslens.workers import map_batches, share
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
@@ -129,14 +130,14 @@ class ByteBpe(Encoder):
 
 def encode(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The `doc_id` and token `ids` of every row, repeats included. A null or empty text has no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    shared = share(docs.sparkSession, bpe)
     texts = texts_of(docs, id_col, text_col)
     return map_texts(texts, lambda batch: {"ids": shared.value.encode(batch).to_lists()}, "ids array<int>")
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The `doc_id` and `text` of every row. A null list gives an empty text; null and unknown ids are skipped."""
-    shared = encoded.sparkSession.sparkContext.broadcast(bpe)
+    shared = share(encoded.sparkSession, bpe)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,12 +146,12 @@ def decode(encoded: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", ids_col: st
                 yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "text": texts})
 
     rows = encoded.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(task, "doc_id bigint, text string")
+    return map_batches(rows, task, "doc_id bigint, text string")
 
 
 def round_trip(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`encode`, with the text that the ids decode to as `decoded`, in one pass and without a shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    shared = share(docs.sparkSession, bpe)
 
     def both_ways(texts: pa.Array) -> dict[str, pa.Array]:
         ids = shared.value.encode(texts)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from presslens.llm.batches import Ragged, eight_bytes_at, split_words, text_runs
 from presslens.llm.corpus import let, unused_name
+from presslens.workers import share
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -141,7 +142,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column)
 
     A text that is null or has no letter gets `und` with the score 0, and is rejected.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

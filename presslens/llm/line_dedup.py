@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from presslens.llm.batches import bounds_of, runs, spread_ranges, text_slices
 from presslens.llm.corpus import WORD, document_key, join_decisions, let
 from presslens.scaling import lookup_table, materialize_as_table, spread
+from presslens.workers import map_batches
 
 # Any odd number serves as the base of a polynomial hash modulo 2 ** 64, because it has an inverse.
 _BASE = 0x9E3779B97F4A7C15
@@ -161,7 +162,7 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
                 yield pa.record_batch(found | {"has_edits_left": np.full(len(text), deleted < max_edits)})
 
     schema = "line bigint, variant bigint, gaps bigint, has_edits_left boolean"
-    variants = spread(candidates.select("line", "text")).mapInArrow(task, schema)
+    variants = map_batches(spread(candidates.select("line", "text")), task, schema)
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
     meetings = materialize_as_table(placed)
 

@@ -18,6 +18,7 @@ from presslens.llm.configuration_lp import Configuration, pack_histogram
 from presslens.llm.corpus import texts_of
 from presslens.llm.tokenizing import Encoder
 from presslens.scaling import lookup_table, materialize, materialize_as_table
+from presslens.workers import map_batches, share
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task bigint, rank_in_task bigint"
 
@@ -70,7 +71,7 @@ def pack_documents(
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in counts.groupBy("length").sum("count").collect():
         demand[length] = count
-    slots = docs.sparkSession.sparkContext.broadcast(Slots.of(pack_histogram(demand)))
+    slots = share(docs.sparkSession, Slots.of(pack_histogram(demand)))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
@@ -97,7 +98,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _pieces(texts: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     """The pieces, each with the `task` that cut it and its rank among that task's pieces of its length."""
-    shared = texts.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(texts.sparkSession, encoder)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
@@ -121,4 +122,4 @@ def _pieces(texts: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> D
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(task, _PIECES)
+    return map_batches(texts, task, _PIECES)

@@ -1,13 +1,28 @@
 """The operators with their production settings, each applied to the `documents` table of a folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.folders import fresh_folder
-from presslens.llm import bpe, exact_dedup, language_id, line_dedup, packing, quality, simhash, token_counts, token_files
+from presslens.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+)
 from presslens.llm.corpus import read_documents
 from presslens.llm.tokenizing import LibraryEncoder, tokenizer_file
 
+# Where the DuckDB statements lie that say what some of these queries return.
+SQL_FOLDER = Path(__file__).parent
+
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 

@@ -21,6 +21,7 @@ from presslens.llm.bk_tree import BkTree
 from presslens.llm.corpus import document_key, join_decisions
 from presslens.operators.graph import connected_components
 from presslens.scaling import lookup_table, materialize_as_table, spread
+from presslens.workers import map_batches
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -72,7 +73,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tre
                 if len(a):
                     yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return spread(searches).mapInArrow(task, "a bigint, b bigint").distinct()
+    return map_batches(spread(searches), task, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(
@@ -149,7 +150,7 @@ def _forest(distinct: DataFrame, max_distance: int, tree_size: int) -> DataFrame
             yield batch.drop_columns("members").append_column("keys", keys).append_column("edges", edges)
 
     schema = "shard bigint, part bigint, parts bigint, keys binary, edges binary"
-    return parts.agg(F.collect_list("fingerprint").alias("members")).mapInArrow(task, schema)
+    return map_batches(parts.agg(F.collect_list("fingerprint").alias("members")), task, schema)
 
 
 def _as_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

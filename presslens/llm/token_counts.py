@@ -11,6 +11,7 @@ from presslens.llm.batches import map_texts
 from presslens.llm.corpus import texts_of, with_running_totals
 from presslens.llm.tokenizing import Encoder
 from presslens.scaling import materialize, shuffle_partitions
+from presslens.workers import share
 
 # One task sums 2 ** 14 consecutive limits.
 _BLOCK_BITS = 14
@@ -18,7 +19,7 @@ _BLOCK_BITS = 14
 
 def token_lengths(docs: DataFrame, encoder: Encoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The `doc_id` and `n_tokens` of every row, repeats included. A null or empty text has no tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
     texts = texts_of(docs, id_col, text_col)
     return map_texts(texts, lambda batch: {"n_tokens": pa.array(shared.value.encode(batch).lengths)}, "n_tokens bigint")
 

@@ -28,6 +28,7 @@ from presslens.llm.batches import Ragged, bounds_of, runs, text_slices
 from presslens.llm.corpus import texts_of, with_running_totals
 from presslens.llm.tokenizing import Encoder
 from presslens.scaling import lookup_table, materialize_as_table, shuffle_partitions, spread
+from presslens.workers import map_batches, share
 
 TOKENS_PER_FILE = 2**23
 
@@ -89,7 +90,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     require_absent(spark, folder)
-    shared, uri = spark.sparkContext.broadcast(encoder), _uri(spark, folder)
+    shared, uri = share(spark, encoder), _uri(spark, folder)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
@@ -106,7 +107,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.asc("version")
     texts = texts_of(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    files = materialize_as_table(ordered.mapInArrow(task, _FILES))
+    files = materialize_as_table(map_batches(ordered, task, _FILES))
     manifest = with_running_totals(files, F.col("file_no"), _FILE_BITS, stop=F.col("n_tokens"))
     manifest.withColumn("start", F.col("stop") - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
 
@@ -131,7 +132,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch(found | {"ids": ids.to_binary().cast(pa.binary())})
 
     files = spread(read_manifest(spark, folder))
-    return files.mapInArrow(task, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(files, task, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -154,7 +155,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     places = located.where("position >= start and position < stop").selectExpr(
         "position", "file_name", "position - start as place"
     )
-    return places.orderBy("position").mapInArrow(task, "position bigint, token bigint")
+    return map_batches(places.orderBy("position"), task, "position bigint, token bigint")
 
 
 def _fill_files(encoded: Iterator[pa.RecordBatch], tokens_per_file: int) -> Iterator[pa.RecordBatch]:
