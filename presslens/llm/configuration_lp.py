@@ -13,16 +13,16 @@ import numpy as np
 type Configuration = tuple[tuple[int, int], ...]
 
 # One step covers at most this share of what is left of a length.
-_STEP = 0.3
+_STEP = 0.1
 
 # A configuration is used if it is worth all but this share of the best one.
-_SLACK = 0.15
+_SLACK = 0.05
 
 # A length pauses while its weight is below this share of the greatest.
 _PAUSE = 0.2
 
 # The solver stops when this share of every length is left, or after so many steps. Best fit places the rest.
-_REMAINDER, _MAX_STEPS = 0.02, 150
+_REMAINDER, _MAX_STEPS = 0.02, 300
 
 # How many lengths a configuration tries before it falls back on the knapsack's own choice.
 _TRIES = 6
