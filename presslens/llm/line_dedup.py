@@ -97,6 +97,14 @@ def deletion_variants(texts: list[str], max_edits: int) -> Iterator[tuple[np.nda
     return descend(np.arange(len(texts)), nothing, bounds[:-1], nothing, 0)
 
 
+def within_edits(a: str, b: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Spark's own function takes quadratic time even with a bound."""
+    if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
+        return a == b
+    same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return any(within_edits(a[same + x :], b[same + y :], edits - 1) for x, y in ((1, 1), (1, 0), (0, 1)))
+
+
 def _line_signatures(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The `place`, 128-bit `digest` and hashed `segments` of every line with a word."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -156,11 +164,14 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-            for text, variant, gaps, deleted in deletion_variants(texts, max_edits):
+            for text, variant, gaps, deleted in deletion_variants(_strings(batch["text"]), max_edits):
                 found = {"line": batch["line"].take(text), "variant": variant, "gaps": gaps}
                 yield pa.record_batch(found | {"has_edits_left": np.full(len(text), deleted < max_edits)})
 
+    @F.arrow_udf("boolean")
+    def verified(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([within_edits(*pair, max_edits) for pair in zip(_strings(texts), _strings(others))], pa.bool_())
+
     schema = "line bigint, variant bigint, gaps bigint, has_edits_left boolean"
     variants = map_batches(spread(candidates.select("line", "text")), task, schema)
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
@@ -172,7 +183,11 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     )
     others = candidates.select(F.col("line").alias("other"), F.col("text").alias("other_text"))
     spelled = pairs.selectExpr("line", "other.line as other").distinct().join(candidates, "line").join(others, "other")
-    return spelled.where(F.levenshtein("text", "other_text", max_edits) >= 0).select("digest").distinct()
+    return spelled.where(verified("text", "other_text")).select("digest").distinct()
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

@@ -12,10 +12,17 @@ from tests.llm.texts import documents, prose, words_of
 
 
 def within(a: str, b: str, edits: int) -> bool:
-    if a == b or not edits or abs(len(a) - len(b)) > edits:
-        return a == b
-    same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return any(within(a[same + x :], b[same + y :], edits - 1) for x, y in [(1, 1), (1, 0), (0, 1)])
+    """The textbook table of edit distances, for lines whose lengths don't settle the matter."""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+        if min(row) > edits:
+            return False
+    return row[-1] <= edits
 
 
 def brute_force(texts: list[str | None], max_edits: int, min_chars: int) -> list[tuple]:
