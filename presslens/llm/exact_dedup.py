@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.llm.corpus import SPACES, let, texts_of
-from presslens.scaling import lookup_table, materialize_as_table, with_column_once
+from presslens.scaling import lookup_table, materialize_as_table, one_per_count, with_column_once
 
 # Every run of white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = rf"[{SPACES}]{{2,}}|[\x09-\x0D]"
@@ -93,17 +93,10 @@ def exact_duplicates(
     grouped = recipes.join(lookup_table(groups.where("size > 1")), "recipe", "left")
 
     keep_id = F.coalesce("first_id", "doc_id")
-    return _one_per_row(grouped).select(
+    return one_per_count(grouped, F.col("rows"), "copy").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
         (keep_id.eqNullSafe(F.col("doc_id")) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
     )
-
-
-def _one_per_row(counted: DataFrame, step: int = 2**16) -> DataFrame:
-    """Number the `rows` of each row as `copy`, in two steps so that no array grows with the count."""
-    first = F.col("first_copy")
-    blocks = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "rows", F.lit(step))))
-    return blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + step - 1, "rows"))))
