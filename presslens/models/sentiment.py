@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.models.features import hash_space
 from presslens.operators.words import MOST_NEGATIVE, MOST_POSITIVE, NEUTRAL, opening_tokens, sentiment_of
 from presslens.scaling import materialize
 
@@ -27,11 +26,14 @@ class SentimentModel:
     model: PipelineModel
 
     @classmethod
-    def train(cls, rated: DataFrame, iterations: int = 15, penalty: float = 2.0) -> "SentimentModel":
+    def train(
+        cls, rated: DataFrame, iterations: int = 15, penalty: float = 2.0, hash_bits: int = 16
+    ) -> "SentimentModel":
         """Learn from the rows of `sentence` and `rating` whose rating is one of the classes.
 
         `penalty` pulls weights towards zero with the force of so many examples, which leaves the
-        many words that carry no sentiment with none.
+        many words that carry no sentiment with none. Stems are hashed into 2 ** `hash_bits` features,
+        whatever the size of the corpus.
         """
         usable = rated.where(F.col("rating").between(MOST_NEGATIVE, MOST_POSITIVE))
         # One wordless example lets training succeed, with a neutral model, when nothing is rated.
@@ -48,7 +50,7 @@ class SentimentModel:
             regParam=penalty / total,
             elasticNetParam=0.7,
         )
-        hasher = HashingTF(inputCol="stems", outputCol="features", numFeatures=hash_space(2 * total))
+        hasher = HashingTF(inputCol="stems", outputCol="features", numFeatures=2**hash_bits)
         return cls(Pipeline(stages=[hasher, regression]).fit(examples))
 
     @classmethod

@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 
 from presslens.functions.labels import OUTSIDE, is_recognized
 from presslens.functions.text import SENTENCE_DELIMITERS, is_capitalised
-from presslens.models.features import hash_space
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import in_sentence
+from presslens.operators.tokens import in_sentence, tokenize
 from presslens.scaling import materialize
 
 # What a token sees in place of a neighbour at the edge of its sentence.
 _EDGE = 0
 
+# The neighbours that give clues, by their distance.
+_NEIGHBOURS = {"two_before": -2, "before": -1, "after": 1}
+
+# The weights go to every executor, so the number of labels has a ceiling.
+MAX_LABELS = 100
+
 
 @dataclass(frozen=True)
 class TrainedTagger(Tagger):
@@ -33,20 +38,24 @@ class TrainedTagger(Tagger):
     model: PipelineModel
 
     @classmethod
-    def train(cls, annotated: DataFrame, iterations: int = 15, penalty: float = 0.3) -> "TrainedTagger":
+    def train(
+        cls, annotated: DataFrame, iterations: int = 15, penalty: float = 0.3, hash_bits: int = 15
+    ) -> "TrainedTagger":
         """Learn from labelled tokens, of which null and empty labels count as "O".
 
         `penalty` pulls weights towards zero with the force of so many examples, whatever the size of
-        the corpus.
+        the corpus. Clues are hashed into 2 ** `hash_bits` features; a large corpus gains from more.
         """
         label = F.when(is_recognized(F.col("label")), F.col("label")).otherwise(OUTSIDE)
         # One clueless example makes "O" the answer of a model that had nothing to learn from.
         blank = annotated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
-        examples = materialize(_with_clues(annotated).select("clues", label.alias("label")).union(blank))
-        counts = dict(examples.groupBy("label").count().collect())
+        examples = materialize(_with_clues(_with_neighbours(annotated)).select("clues", label.alias("label")).union(blank))
+        counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
+        if len(counts) > MAX_LABELS:
+            raise ValueError(f"more than {MAX_LABELS} labels: is this the right column?")
         labels, total = sorted(counts), sum(counts.values())
 
-        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=hash_space(total // 16))
+        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**hash_bits)
         numbered = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
         regression = LogisticRegression(
             labelCol="class",
@@ -68,6 +77,15 @@ class TrainedTagger(Tagger):
         self.model.save(path)
 
     def tag(self, tokens: DataFrame) -> DataFrame:
+        return self._label(_with_neighbours(tokens.drop("label"))).drop(*_NEIGHBOURS)
+
+    def tag_for_chunking(self, texts: DataFrame) -> DataFrame:
+        """Label the text where it is read, and pass on only entities, capitalised words and the word before each."""
+        labelled = self._label(tokenize(texts, _NEIGHBOURS))
+        matters = (F.col("label") != OUTSIDE) | is_capitalised(F.col("token")) | is_capitalised(F.col("after"))
+        return labelled.where(matters).drop(*_NEIGHBOURS)
+
+    def _label(self, tokens: DataFrame) -> DataFrame:
         """Label tokens by adding up the weights of their clues.
 
         The regression's own `transform` is avoided. When most weights are zero it stores them in a
@@ -83,49 +101,38 @@ class TrainedTagger(Tagger):
             rows = features.flatten().to_numpy().reshape(len(features), -1)
             return pa.array((by_feature[rows].sum(axis=1) + intercepts).argmax(axis=1), pa.int32())
 
-        unlabelled = tokens.drop("label")
         # These are the features under which `HashingTF` filed the clues during training.
-        described = _with_clues(unlabelled, lambda clue: F.pmod(F.hash(clue), F.lit(hasher.getNumFeatures())))
-        return described.select(*unlabelled.columns, F.lit(namer.getLabels())[best_class("clues")].alias("label"))
+        described = _with_clues(tokens, lambda clue: F.pmod(F.hash(clue), F.lit(hasher.getNumFeatures())))
+        return described.select(*tokens.columns, F.lit(namer.getLabels())[best_class("clues")].alias("label"))
+
+
+def _with_neighbours(tokens: DataFrame) -> DataFrame:
+    return tokens.withColumns({name: F.lead("token", step).over(in_sentence()) for name, step in _NEIGHBOURS.items()})
 
 
 def _with_clues(tokens: DataFrame, encode: Callable[[Column], Column] = lambda clue: clue) -> DataFrame:
-    """Add the array of hashed `clues` to each token. All tokens have equally many."""
+    """Add the array of hashed `clues` to tokens that have their neighbours. All tokens have equally many."""
     token = F.col("token")
     stem = F.rtrim(token, F.lit("s"))
 
-    def ending(word: Column, length: int) -> Column:
+    def ending(word: Column, length: int = 2) -> Column:
         return F.right(word, F.lit(length))
 
-    def as_context(trait: Column) -> Column:
+    def trait(column: str, of: Callable[[Column], Column] = lambda word: word) -> Column:
         # Annotated sentences keep their full stop while news fragments have lost it, so a delimiter
         # has to look like the edge of the sentence.
-        return F.when(token.isin(*SENTENCE_DELIMITERS), _EDGE).otherwise(F.hash(trait))
-
-    def nearby(trait: str, step: int) -> Column:
-        return F.lead(trait, step, _EDGE).over(in_sentence())
+        word = F.col(column)
+        return F.when(~word.isin(*SENTENCE_DELIMITERS), F.hash(of(word))).otherwise(_EDGE)
 
-    described = tokens.withColumns(
-        {"word": as_context(token), "kind": as_context(_kind(token)), "ending": as_context(ending(token, 2))}
-    )
-    placed = described.withColumns(
-        {
-            "word_before": nearby("word", -1),
-            "ending_before": nearby("ending", -1),
-            "ending_after": nearby("ending", 1),
-            "kind_two_before": nearby("kind", -2),
-            "kind_before": nearby("kind", -1),
-            "kind_after": nearby("kind", 1),
-        }
-    )
-    spelling = ["word", stem, F.left(token, F.lit(7)), ending(token, 6), *[ending(stem, n) for n in (1, 2, 3, 4)]]
+    described = tokens.withColumns({f"kind_{column}": trait(column, _kind) for column in ("token", *_NEIGHBOURS)})
+    spelling = [trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *[ending(stem, n) for n in (1, 2, 3, 4)]]
     context = [
-        *["word_before", "ending_before", "ending_after", "kind_before", "kind_after"],
+        *[trait("before"), trait("before", ending), trait("after", ending), "kind_before", "kind_after"],
         F.struct("kind_before", "kind_after"),
         F.when(F.col("kind_before") != _EDGE, F.struct("kind_two_before", "kind_before")),
     ]
-    clues = [F.hash(F.lit(number), "kind", clue) for number, clue in enumerate(spelling + context)]
-    return placed.select(*tokens.columns, F.array(*map(encode, clues)).alias("clues"))
+    clues = [F.hash(F.lit(number), "kind_token", clue) for number, clue in enumerate(spelling + context)]
+    return described.select(*tokens.columns, F.array(*map(encode, clues)).alias("clues"))
 
 
 def _kind(word: Column) -> Column:

@@ -1,257 +1,139 @@
-"""Shallow German grammar from word classes: dependencies, statements and the scope of negation.
+"""What can be read from a sentence's grammar: dependency edges, statements, and the scope of negation."""
 
-Tokens are grouped into phrases and phrases into clauses by windows over each sentence, and roles
-follow from word order. No treebank is needed, at a price: case is ignored, so an object that
-stands first is taken for the subject, and a clause doesn't resume after another one interrupts it.
-
-The input is a table of tokens with a `tag` from `operators.words`.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.functions.lists import collect_in_order
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
-from presslens.scaling import with_share
-
-NOMINAL_TAGS = ("NOUN", "PROPN", "PRON")
-VERBAL_TAGS = ("VERB", "AUX")
-
-# Universal Dependencies relations by word class: within a phrase, and to the head of a clause.
-PHRASE_RELATIONS = {"ADP": "case", "DET": "det", "NUM": "nummod", "ADJ": "amod", "GENITIVE": "nmod", "PROPN": "flat"}
-CLAUSE_RELATIONS = {"AUX": "aux", "ADV": "advmod", "PUNCT": "punct", "CONJ": "cc", "VERB": "xcomp"}
-
-# German function words that open a clause.
-COMPLEMENTIZERS = ("dass", "ob")
-SUBORDINATORS = (*COMPLEMENTIZERS, "weil", "wenn", "falls", "obwohl", "während", "nachdem", "bevor")
-COORDINATORS = ("und", "oder", "aber")
+from presslens.scaling import lookup_table, materialize, with_column_once
 
-GENITIVE_ARTICLES = ("der", "des")
+CLAUSE_MARKS = (",", ";", ":", "–")
 
-# German words that reverse the direction of inference: for the verb and the rest of the clause,
-# for the rest of their phrase, or for the clause that they open.
-NEGATIONS = ("nicht", "nie", "niemals", "niemand", "nichts", "kaum", "selten")
+# German words that reverse the direction of inference in their clause, from its verb on.
+NEGATIONS = ("nicht", "nie", "niemals", "niemand", "nichts", "kaum", "selten", "wenn", "falls")
 NEGATIVE_ARTICLES = ("kein", "keine", "keinem", "keinen", "keiner", "keines")
-RESTRICTORS = ("ohne", "alle", "allen", "aller", "jede", "jedem", "jeden", "jeder", "jedes")
-CONDITIONALS = ("wenn", "falls")
 
-# German words after which no inference holds in the rest of the phrase.
-NON_MONOTONE = ("meisten", "einzige", "einzigen")
+# German words that reverse it in the phrase behind them, and words after which none holds there.
+RESTRICTORS = ("ohne", "alle", "jede", "jedem", "jeden", "jeder", "jedes")
+NON_MONOTONE = ("genau", "meisten")
 
 
-def analyse(tagged: DataFrame) -> DataFrame:
-    """Add each token's `phrase` and `clause` numbers, and the `head` and `relation` by which it hangs.
-
-    `head` is a struct of `tok_idx` and `token`. Each sentence forms one tree, whose root has none.
-    """
-    segmented = _segment(tagged)
-    attached = _attach(_find_noun_roles(_find_heads(segmented)))
-    return attached.select(*segmented.columns, "is_head", "head", "relation")
+def dependency_edges(trees: DataFrame) -> DataFrame:
+    """One row for each token of the parser's trees but the root: the `target`, with its head as the `source`."""
+    words = trees.select(*SENTENCE, "tree", F.posexplode_outer("tree").alias("place", "word"))
+    head = F.col("tree")[F.col("word.head")]
+    return words.where("word.head != place").select(
+        *SENTENCE,
+        head["token"].alias("source"),
+        head["tok_idx"].alias("source_idx"),
+        "word.relation",
+        F.col("word.token").alias("target"),
+        F.col("word.tok_idx").alias("target_idx"),
+        "word.weight",
+    )
 
 
-def dependency_edges(tagged: DataFrame) -> DataFrame:
-    """One edge from a `source` word to each `target` word that depends on it.
+def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
+    """A `subject`, `relation` and `target` for every object and oblique noun, at `tok_idx`, whose verb has a subject.
 
-    `weight` is the share of the target word's edges, in all the text, that have this relation.
+    A relative clause's subject is the noun that it hangs on, and a conjoined verb without one shares that of
+    its head. The relation is the verb with its auxiliaries and adverbs, then the target's prepositions.
+    `confidence` is the product of the two edges' weights, and `support` counts the equal triples in the same `corpus`.
     """
-    edges = analyse(tagged).where("head is not null")
-    named = edges.select(
-        *SENTENCE,
-        F.col("head.token").alias("source"),
-        F.col("head.tok_idx").alias("source_idx"),
-        "relation",
-        F.col("token").alias("target"),
-        F.col("tok_idx").alias("target_idx"),
-    )
-    return with_share(named, "weight", "relation", among=["target"])
+    tree, word, verb_at = F.col("tree"), F.col("word"), F.col("word.head")
+    places = F.sequence(F.lit(0), F.size(tree) - 1)
 
+    def dependents(head: Column, *relations: str) -> Column:
+        return F.filter(places, lambda at: (tree[at]["head"] == head) & tree[at]["relation"].isin(*relations))
 
-def clause_triples(tagged: DataFrame) -> DataFrame:
-    """A `subject`, `relation` and `target` for every object and prepositional phrase of a clause.
+    def spelled(chosen: Column) -> Column:
+        return F.concat_ws(" ", F.transform(chosen, lambda at: tree[at]["token"]))
 
-    The relation is the clause's verbs and negation, followed by the target's preposition. A clause
-    without a subject shares the one before it. `tok_idx` is the target's head, and `confidence` is
-    the relation's share of all triples with that subject and target.
-    """
-    relation, token = F.col("relation"), F.col("token")
-    in_predicate = F.col("tag").isin(*VERBAL_TAGS) | ((relation == "advmod") & F.col("word").isin(*NEGATIONS))
+    def phrase(head: Column) -> Column:
+        def belongs(at: Column) -> Column:
+            return F.exists(F.col("climbs")[at], lambda via: (tree[via]["head"] == head) & (tree[via]["relation"] != "case"))
 
-    def words(wanted: Column) -> Column:
-        return F.nullif(F.array_join(collect_in_order(F.when(wanted, token), "tok_idx"), " "), F.lit(""))
+        return spelled(F.filter(places, lambda at: (at == head) | belongs(at)))
 
-    phrases = (
-        analyse(tagged)
-        .groupBy(*SENTENCE, "clause", "phrase")
-        .agg(
-            F.max(F.when(F.col("is_head"), F.col("tok_idx"))).alias("tok_idx"),
-            F.max(F.when(F.col("is_head"), relation)).alias("role"),
-            words(relation != "case").alias("text"),
-            words(relation == "case").alias("preposition"),
-            F.bool_or(in_predicate).alias("in_predicate"),
+    verb = tree[verb_at]
+    subject = F.when(verb["relation"] == "acl", verb["head"]).otherwise(
+        F.coalesce(
+            F.get(dependents(verb_at, "nsubj"), 0),
+            F.when(verb["relation"] == "conj", F.get(dependents(verb["head"], "nsubj"), 0)),
         )
     )
-    predicate = F.collect_list(F.when(F.col("in_predicate"), F.col("text"))).over(_whole(_in("clause")))
-    subject = F.last(F.when(F.col("role") == "nsubj", F.col("text")), ignorenulls=True)
-    triples = (
-        phrases.withColumn("predicate", predicate)
-        .withColumn("subject", subject.over(Window.partitionBy(*SENTENCE).orderBy("clause")))
-        .where(F.col("role").isin("obj", "obl") & F.col("subject").isNotNull())
-        .select(
-            *TOKEN_POSITION,
-            "subject",
-            F.concat_ws(" ", "predicate", F.lower("preposition")).alias("relation"),
-            F.col("text").alias("target"),
+    words = with_column_once(trees, "climbs", _climbs(tree)).select("*", F.posexplode_outer(tree).alias("place", "word"))
+    targets = with_column_once(words.where(word["relation"].isin("obj", "obl")), "subject_at", subject)
+    predicate = F.sort_array(F.array_append(dependents(verb_at, "aux", "advmod"), verb_at))
+    subject_edge = F.when(verb["relation"] == "acl", verb).otherwise(tree[F.col("subject_at")])
+    triples = materialize(
+        targets.where("subject_at is not null").select(
+            *SENTENCE,
+            "word.tok_idx",
+            phrase(F.col("subject_at")).alias("subject"),
+            spelled(F.concat(predicate, dependents(F.col("place"), "case"))).alias("relation"),
+            phrase(F.col("place")).alias("target"),
+            (word["weight"] * subject_edge["weight"]).alias("confidence"),
+            (F.lit(0) if corpus is None else corpus).alias("corpus"),
         )
     )
-    return with_share(triples, "confidence", "relation", among=["subject", "target"])
+    statement = ["corpus", "subject", "relation", "target"]
+    repeated = triples.groupBy(*statement).agg(F.count("*").alias("support")).where("support > 1")
+    counted = triples.join(lookup_table(repeated), statement, "left").fillna({"support": 1})
+    return counted.select(*TOKEN_POSITION, "subject", "relation", "target", "confidence", "support")
 
 
 def inference_polarity(tagged: DataFrame) -> DataFrame:
-    """Each token's `polarity` in natural logic.
-
-    A true sentence stays true if an "up" word is replaced by a more general one, or a "down" word by
-    a more specific one. Neither holds for a "flat" word. Two reversals cancel.
-    """
-    word = F.col("word")
-    negates = word.isin(*NEGATIONS, *NEGATIVE_ARTICLES)
-    # The German verb stands before its negation as often as behind it.
-    negations = F.when(F.col("tag").isin(*VERBAL_TAGS), F.count_if(negates).over(_whole(_in("clause")))).otherwise(
-        F.count_if(negates).over(_before(_in("clause")))
-    )
-    reversals = (
-        negations
-        + F.count_if(word.isin(*CONDITIONALS)).over(_before(_in("clause")))
-        + F.count_if(word.isin(*RESTRICTORS)).over(_before(_in("phrase")))
-    )
-    is_flat = F.count_if(word.isin(*NON_MONOTONE)).over(_before(_in("phrase"))) > 0
-    polarity = F.when(is_flat, "flat").when(reversals.bitwiseAND(1) == 1, "down").otherwise("up")
-    return _segment(tagged).select(*TOKEN_POSITION, "token", polarity.alias("polarity"))
-
-
-def _segment(tagged: DataFrame) -> DataFrame:
-    """Add the lowercased `word` and the `clause` and `phrase` numbers."""
-    tag, word = F.col("tag"), F.col("word")
-    tag_before, tag_after = F.lag(tag, 1, "").over(in_sentence()), F.lead(tag, 1, "").over(in_sentence())
-    word_before, word_after = F.lag(word, 1, "").over(in_sentence()), F.lead(word, 1, "").over(in_sentence())
-
-    possessor = (tag == "PROPN") & F.col("token").endswith("s") & (tag_after == "NOUN")
-    words = tagged.withColumns(
-        {"word": F.lower("token"), "tag": F.when(possessor, "GENITIVE").otherwise(F.coalesce(tag, F.lit("")))}
-    )
-    opens_clause = (
-        ((word == ",") & (word_after.isin(*SUBORDINATORS) | tag_after.isin("DET", "PRON", *VERBAL_TAGS)))
-        | (word.isin(*SUBORDINATORS) & (word_before != ","))
-        | (word.isin(*COORDINATORS) & tag_after.isin(*VERBAL_TAGS))
-    )
-    modified = tag_before.isin("ADP", "DET", "NUM", "ADJ", "GENITIVE") & tag.isin("NUM", "ADJ", "GENITIVE", "NOUN")
-    continues_phrase = (
-        modified
-        | ((tag_before == "ADP") & tag.isin("DET", "PRON"))
-        | (tag_before.isin("ADP", "DET", "ADJ", "NOUN", "PROPN") & (tag == "PROPN"))
-        | ((tag_before == "PROPN") & (tag == "GENITIVE"))
-    )
-    marked = words.withColumns({"clause": opens_clause, "phrase": opens_clause | ~continues_phrase})
-    return marked.withColumns({unit: F.count_if(unit).over(sentence_so_far()) for unit in ("clause", "phrase")})
-
+    """Each token's `polarity` in natural logic, from its `tag` and the words around it.
 
-def _find_heads(segmented: DataFrame) -> DataFrame:
-    """Add the `phrase_head`, which is its first noun, and the `clause_head`, which is its first verb.
-
-    A phrase without a noun and a clause without a verb make do with another word. `opener` is the
-    phrase's first token together with the token `before` it.
+    A true sentence stays true if an "up" word is replaced by a more general one, or a "down" word by a more
+    specific one. Neither holds for a "flat" word. Two reversals cancel, and no word affects itself.
+    A clause starts at a conjunction or mark. A phrase runs to the end of the next run of nouns.
     """
-    tag, is_head, is_noun = F.col("tag"), F.col("is_head"), F.col("is_noun")
-    phrase, clause = _whole(_in("phrase")), _whole(_in("clause"))
-
-    def first(wanted: Column, unit: WindowSpec) -> Column:
-        return F.first(F.when(wanted, _this_token()), ignorenulls=True).over(unit)
+    word, tag = F.lower("token"), F.coalesce("tag", F.lit(""))
+    opens_clause, is_noun = (tag == "CONJ") | F.col("token").isin(*CLAUSE_MARKS), tag.isin("NOUN", "PROPN")
 
-    phrase_head = F.coalesce(first(tag.isin(*NOMINAL_TAGS), phrase), F.last(_this_token()).over(phrase))
-    opener = F.first(F.struct("word", "tag", "before")).over(phrase)
-    verb = F.coalesce(first(tag == "VERB", clause), first(tag == "AUX", clause))
-    return (
-        segmented.withColumn("before", F.lag(F.struct("word", "tag")).over(in_sentence()))
-        .withColumns({"phrase_head": phrase_head, "opener": opener})
-        .withColumn("is_head", F.col("tok_idx") == F.col("phrase_head.tok_idx"))
-        .withColumn("is_noun", is_head & tag.isin(*NOMINAL_TAGS))
-        .withColumns({"verb": verb, "stand_in": F.coalesce(first(is_noun, clause), first(is_head, clause))})
-        .withColumn("clause_head", F.coalesce("verb", "stand_in"))
-    )
-
-
-def _find_noun_roles(headed: DataFrame) -> DataFrame:
-    """Add the `noun_role` of each phrase's noun, and the `conjunction` that opens its clause.
+    def follows(wanted: Column) -> Column:
+        return F.lag(wanted, 1, False).over(in_sentence()) & ~opens_clause
 
-    A listed or genitive noun belongs to the `noun_before` it. Of the others, those with a preposition
-    are oblique, and of the bare ones left the first is the subject.
-    """
-    word, is_noun, conjunction, clause = F.col("word"), F.col("is_noun"), F.col("conjunction"), _in("clause")
-    placed = headed.withColumns(
+    marked = tagged.withColumns(
         {
-            "noun_before": F.last(F.when(is_noun, _this_token()), ignorenulls=True).over(_before(clause)),
-            "conjunction": F.first(F.when(word != ",", word), ignorenulls=True).over(_whole(clause)),
-            "after_verb": F.count_if(F.col("tag").isin(*VERBAL_TAGS)).over(_before(clause)) > 0,
+            "negates": word.isin(*NEGATIONS, *NEGATIVE_ARTICLES),
+            "restricted": follows(word.isin(*RESTRICTORS)),
+            "flattened": follows(word.isin(*NON_MONOTONE) | (tag == "NUM")),
+            "opens_phrase": opens_clause | (follows(is_noun) & ~is_noun),
         }
     )
-    # Only one phrase fits before the verb of a main clause, so a second one there must be a genitive.
-    before_main_verb = ~F.col("after_verb") & ~conjunction.isin(*SUBORDINATORS)
-    genitive = F.col("opener.word").isin(*GENITIVE_ARTICLES) & (F.col("opener.before.tag") == "NOUN")
-    follows_noun = F.col("noun_before").isNotNull()
-    marked_role = (
-        F.when(follows_noun & F.col("opener.before.word").isin(*COORDINATORS), "conj")
-        .when(follows_noun & ((genitive & before_main_verb) | F.col("verb").isNull()), "nmod")
-        .when(F.col("opener.tag") == "ADP", "obl")
-    )
-    is_first_bare = F.count_if(is_noun & F.col("marked_role").isNull()).over(_before(clause)) == 0
-    bare_role = F.when(is_first_bare & ~conjunction.isin(*COORDINATORS), "nsubj").otherwise("obj")
-    role = F.when(is_noun, F.coalesce("marked_role", bare_role))
-    return placed.withColumn("marked_role", marked_role).withColumn("noun_role", role)
-
-
-def _attach(analysed: DataFrame) -> DataFrame:
-    """Hang each token on its phrase's head, each phrase on its clause's, and each clause on the first."""
-    conjunction, inside_phrase = F.col("conjunction"), ~F.col("is_head")
-    heads_clause = F.col("tok_idx") == F.col("clause_head.tok_idx")
-    head = (
-        F.when(inside_phrase, F.col("phrase_head"))
-        .when(heads_clause, F.nullif(F.col("root"), _this_token()))
-        .when(F.col("noun_role").isin("conj", "nmod"), F.col("noun_before"))
-        .otherwise(F.col("clause_head"))
-    )
-    clause_role = (
-        F.when(F.col("root") == _this_token(), "root")
-        .when(conjunction.isin(*COMPLEMENTIZERS), "ccomp")
-        .when(conjunction.isin(*SUBORDINATORS), "advcl")
-        .when(conjunction.isin(*COORDINATORS), "conj")
-        .otherwise("parataxis")
-    )
-    relation = (
-        F.when(inside_phrase, _by_tag(PHRASE_RELATIONS))
-        .when(heads_clause, clause_role)
-        .when(F.col("is_noun"), F.col("noun_role"))
-        .when(F.col("word").isin(*SUBORDINATORS), "mark")
-        .otherwise(_by_tag(CLAUSE_RELATIONS))
+    divided = marked.withColumns(
+        {
+            "clause": F.count_if(opens_clause).over(sentence_so_far()),
+            "phrase": F.count_if("opens_phrase").over(sentence_so_far()),
+        }
     )
-    rooted = analysed.withColumn("root", F.min("clause_head").over(Window.partitionBy(*SENTENCE)))
-    return rooted.withColumns({"head": head, "relation": relation})
-
-
-def _this_token() -> Column:
-    return F.struct("tok_idx", "token")
+    clause, phrase = (Window.partitionBy(*SENTENCE, unit).orderBy("tok_idx") for unit in ("clause", "phrase"))
+    whole_clause = clause.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    negations = F.when(
+        F.bool_or(tag.isin("VERB", "AUX")).over(clause), F.count_if("negates").over(whole_clause)
+    ).otherwise(F.count_if("negates").over(clause))
+    reversals = negations - F.col("negates").cast("int") + F.count_if("restricted").over(phrase)
+    polarity = F.when(F.bool_or("flattened").over(phrase), "flat").when(reversals % 2 == 1, "down").otherwise("up")
+    return divided.select(*TOKEN_POSITION, "token", polarity.alias("polarity"))
 
 
-def _by_tag(relations: dict[str, str]) -> Column:
-    table = F.map_from_arrays(F.lit(list(relations)), F.lit(list(relations.values())))
-    return F.coalesce(F.try_element_at(table, F.col("tag")), F.lit("dep"))
+def _climbs(tree: Column) -> Column:
+    """For each token, the tokens whose edges lead up from it, as far as the first punctuation or relative clause.
 
+    Each pass doubles the length of the climbs, so a tree of any depth takes few.
+    """
 
-def _in(unit: str) -> WindowSpec:
-    return Window.partitionBy(*SENTENCE, unit).orderBy("tok_idx")
-
+    def first_edge(word: Column, place: Column) -> Column:
+        leads_up = (word["head"] != place) & ~word["relation"].isin("punct", "acl")
+        return F.when(leads_up, F.array(place)).otherwise(F.array().cast("array<int>"))
 
-def _whole(unit: WindowSpec) -> WindowSpec:
-    return unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def double(climbs: Column, _: Column) -> Column:
+        def onward(climb: Column) -> Column:
+            return F.when(F.size(climb) > 0, F.concat(climb, climbs[tree[F.element_at(climb, -1)]["head"]])).otherwise(climb)
 
+        return F.transform(climbs, onward)
 
-def _before(unit: WindowSpec) -> WindowSpec:
-    return unit.rowsBetween(Window.unboundedPreceding, -1)
+    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(tree))).cast("int"))
+    return F.aggregate(passes, F.transform(tree, first_edge), double)

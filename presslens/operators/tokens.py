@@ -109,11 +109,11 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
     token = F.ltrim("piece")
     # For a plain explode, Spark would add a test that cuts every block out a second time.
     pieces = blocks.drop("place").select("*", F.posexplode_outer("block").alias("place", "piece"))
-    return pieces.where(place.isNotNull()).select(
+    return pieces.where(place.isNotNull()).withColumn("end_pos", position(place + 1)).select(
         *[column for column in texts.columns if column != "sentence"],
         (block_idx + place).alias("tok_idx"),
         token.alias("token"),
-        (position(place) + F.length("piece") - F.length(token)).alias("begin_pos"),
-        position(place + 1).alias("end_pos"),
+        (F.col("end_pos") - F.length(token)).alias("begin_pos"),
+        "end_pos",
         *[F.ltrim(F.get("padded", block_idx + place + step)).alias(name) for name, step in (neighbours or {}).items()],
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.functions import text
+from presslens.operators.tokens import in_sentence
 from presslens.scaling import broadcast_if_small, lookup_table
 
 ENDING_LENGTH = 3
@@ -52,6 +53,25 @@ def tag_word_classes(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
     )
 
 
+def tag_in_context(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
+    """Add a `tag` that is never null, with the guesses for unknown words held to German spelling and word order.
+
+    Inside a sentence only nouns are capitalised. An unknown lowercase word is an adjective between a determiner,
+    preposition, number or verb and a noun, and a verb elsewhere.
+    """
+    tag, capital, guessed = F.col("tag"), text.is_capitalised(F.col("token")), F.col("basis") != "word"
+    is_noun, tag_before = tag.isin("NOUN", "PROPN"), F.lag(tag).over(in_sentence())
+    before_noun = F.lead(capital, 1, False).over(in_sentence())
+    modifies = before_noun & (tag_before.isin("DET", "ADP", "NUM", "VERB") | (tag == "ADJ"))
+    corrected = (
+        F.when(~guessed, tag)
+        .when(F.ascii("token").between(ord("0"), ord("9")), "NUM")
+        .when(capital, F.when(is_noun | (tag_before.isNull() & modifies), tag).otherwise("NOUN"))
+        .when(F.lower("token") != F.upper("token"), F.when(modifies, "ADJ").otherwise("VERB"))
+    )
+    return tag_word_classes(tokens, word_classes).withColumn("tag", F.coalesce(corrected, F.lit("PUNCT"))).drop("basis")
+
+
 def lemmatize(tokens: DataFrame, lemma_forms: DataFrame) -> DataFrame:
     """Add each token's `lemma` and whether it is `known`. An unknown word is its own lemma.
 

@@ -1,36 +1,61 @@
-"""Shallow grammar of the article bodies, on word classes learned from the annotated corpus."""
+"""The grammar of titles and bodies, by models learned from the annotated corpora.
+
+Held-out texts of those corpora are analysed along with the news, so that a model can be scored from its result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from presslens.models.coreference import CoreferenceResolver
+from presslens.models.parser import DependencyParser
 from presslens.operators import grammar
-from presslens.operators.coreference import coreference_chains
-from presslens.operators.tokens import by_sentence, explode_tokens, sentences
+from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, by_sentence, explode_tokens, titles_and_sentences
 from presslens.operators.words import learn_word_classes, tag_word_classes
-from presslens.plans.inputs import Collection
+from presslens.plans.inputs import Collection, is_held_out
 
 
 def dependency_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """The dependency tree of every fragment, as weighted edges between its words."""
-    return grammar.dependency_edges(_tagged_tokens(spark, folder))
+    """The dependency tree of every title and fragment, as weighted edges between its words."""
+    return _by_corpus(grammar.dependency_edges(_trees(Collection(spark, folder))))
 
 
 def clause_triples(spark: SparkSession, folder: str) -> DataFrame:
     """What every clause states, as subject, relation and target."""
-    return grammar.clause_triples(_tagged_tokens(spark, folder))
+    return _by_corpus(grammar.clause_triples(_trees(Collection(spark, folder)), F.col("article_id.held_out")))
 
 
 def natural_logic_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """The direction in which inference holds at every token."""
-    return grammar.inference_polarity(_tagged_tokens(spark, folder))
+    tables = Collection(spark, folder)
+    word_classes = learn_word_classes(tables["tagged_tokens"])
+    return grammar.inference_polarity(tag_word_classes(_tokens(tables["articles"]), word_classes))
 
 
 def pronoun_coreference(spark: SparkSession, folder: str) -> DataFrame:
-    """The names, job titles and pronouns of each article, grouped by whom they mean."""
-    tables = Collection(spark, folder)
-    return coreference_chains(tables.news(), tables.tagger(), learn_word_classes(tables["tagged_tokens"]))
+    """The names, descriptions and pronouns of each article, grouped by whom or what they mean."""
+    tables, held_out = Collection(spark, folder), is_held_out("article_id")
+    texts, marks = (tables.texts(name) for name in ("marked_articles", "marked_mentions"))
+    word_classes = learn_word_classes(tables["tagged_tokens"])
+    resolver = CoreferenceResolver.train(texts.where(~held_out), marks.where(~held_out), tables.tagger(), word_classes)
+    news = _in_corpus(tables.news().select(*texts.columns), held_out=False)
+    return _by_corpus(resolver.resolve(news.union(_in_corpus(texts.where(held_out), held_out=True))))
 
 
-def _tagged_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Collection(spark, folder)
-    tokens = explode_tokens(by_sentence(sentences(tables["articles"].select("article_id", "body"))))
-    return tag_word_classes(tokens, learn_word_classes(tables["tagged_tokens"]))
+def _trees(tables: Collection) -> DataFrame:
+    treebank, held_out = tables.texts("parsed_tokens"), is_held_out("article_id")
+    parser = DependencyParser.train(treebank.where(~held_out), learn_word_classes(tables["tagged_tokens"]))
+    unseen = _in_corpus(parser.trees(treebank.where(held_out).select(*TOKEN_POSITION, "token")), held_out=True)
+    return _in_corpus(parser.trees(_tokens(tables["articles"])), held_out=False).union(unseen)
+
+
+def _tokens(articles: DataFrame) -> DataFrame:
+    return explode_tokens(by_sentence(titles_and_sentences(articles).select(*SENTENCE, "sentence")))
+
+
+def _in_corpus(rows: DataFrame, held_out: bool) -> DataFrame:
+    """Keep texts of different tables apart, even where their ids are equal."""
+    return rows.withColumn("article_id", F.struct(F.lit(held_out).alias("held_out"), "article_id"))
+
+
+def _by_corpus(rows: DataFrame) -> DataFrame:
+    return rows.select("article_id.*", *rows.drop("article_id").columns)

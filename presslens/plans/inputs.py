@@ -2,13 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presslens.operators.postings import Indexer
 from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
 from presslens.scaling import use_all_cores
 from presslens.sources.tables import read_table
 
+# One text in this many is kept from training, so that a model can be scored on it.
+HELD_OUT_EVERY = 5
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -36,9 +40,18 @@ class Collection:
         """The indexer made from the collection's lexicon and gazetteer."""
         return Indexer.of(self.tagger(), self["gazetteer"])
 
+    def texts(self, name: str) -> DataFrame:
+        """An annotated table, with each text standing in as an article."""
+        return self[name].withColumnRenamed("text_id", "article_id")
+
     def annotated(self) -> DataFrame:
-        """The hand-labelled tokens, with each text standing in as an article."""
-        return given_labels(self["tagged_tokens"].withColumnRenamed("text_id", "article_id"))
+        """The hand-labelled tokens."""
+        return given_labels(self.texts("tagged_tokens"))
+
+
+def is_held_out(id_column: str) -> Column:
+    """Whether the text with this id is kept from training."""
+    return F.col(id_column) % HELD_OUT_EVERY == 0
 
 
 def by_text(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Training models and applying them. Models and tables go to a new place in the shared folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from presslens.folders import fresh_folder
 from presslens.jobs.indexing import write_counted_postings
@@ -10,16 +9,13 @@ from presslens.models.sentiment import SentimentModel
 from presslens.models.tagger import TrainedTagger
 from presslens.operators.postings import Indexer
 from presslens.operators.tokens import TOKEN_POSITION
-from presslens.plans.inputs import Collection, by_text
+from presslens.plans.inputs import Collection, by_text, is_held_out
 from presslens.sources.tables import write_table
 
-# One text in this many is kept from training, so that a model can be scored on it.
-HELD_OUT_EVERY = 5
-
 
 def tag_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a tagger without the held-out texts, and label every annotated token with it."""
-    tokens = Collection(spark, folder).annotated().withColumn("held_out", _held_out("article_id"))
+    tokens = Collection(spark, folder).annotated().withColumn("held_out", is_held_out("article_id"))
     tagger = TrainedTagger.train(tokens.where("not held_out"))
     tagger.save(fresh_folder(spark, "tagger"))
     labelled = tagger.tag(tokens.select(*TOKEN_POSITION, "token", "held_out"))
@@ -37,7 +33,7 @@ def model_entity_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a sentiment model without the held-out sentences, and rate every sentence with it."""
-    sentences = Collection(spark, folder).dealt_out("rated_sentences").withColumn("held_out", _held_out("sentence_id"))
+    sentences = Collection(spark, folder).dealt_out("rated_sentences").withColumn("held_out", is_held_out("sentence_id"))
     model = SentimentModel.train(sentences.where("not held_out"))
     model.save(fresh_folder(spark, "sentiment"))
     return model.rate(sentences).select("sentence_id", "held_out", "predicted")
@@ -53,7 +49,3 @@ def entity_embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Write a vector for each well-covered entity of the archive, and list its five nearest entities."""
     vectors = neighbours.embed_entities(Collection(spark, folder)["posting_archive"])
     return neighbours.nearest_neighbours(write_table(vectors, fresh_folder(spark, "entity-vectors")))
-
-
-def _held_out(id_column: str) -> Column:
-    return F.col(id_column) % HELD_OUT_EVERY == 0

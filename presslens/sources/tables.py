@@ -1,6 +1,8 @@
 """The Parquet tables of a news collection, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "articles": "article_id bigint, title string, section string, url string, published string, body string",
@@ -8,7 +10,12 @@ SCHEMAS = {
     "feed_lines": "line_id bigint, file_name string, line string",
     "gazetteer": "ordinal bigint, country string, forms string, stray string",
     "lemma_forms": "form string, lemma string",
+    "marked_articles": "text_id bigint, title string, body string",
+    "marked_mentions": (
+        "text_id bigint, sent_idx int, tok_idx int, mention string, kind string, label string, chain int"
+    ),
     "pages": "page_id bigint, url string, html string",
+    "parsed_tokens": "text_id bigint, sent_idx int, tok_idx int, token string, head_idx int, relation string",
     "polarity_words": "token string, polarity int",
     "posting_archive": "entity string, title_hash int, published string",
     "posting_lines": "line_id bigint, line string",
@@ -40,3 +47,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, and return it as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])

@@ -84,6 +84,11 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
         "posting_archive": [(pick(ENTITIES), pick([1, 2, -(2**31), 10, 9]), pick(TIMES)) for _ in range(900)],
         "search_requests": numbered([(pick(terms), pick(terms), pick(DAYS), pick(DAYS)) for _ in range(400)]),
         "tagged_tokens": [row for text_id in range(-2, 40) for row in _annotated_text(chance, text_id)],
+        "parsed_tokens": [
+            (text_id, sent_idx, tok_idx, token, pick([None, -1, 0, 1, 99]), pick([None, "root", "obj", "nsubj", ""]))
+            for text_id in range(-2, 12)
+            for _, sent_idx, tok_idx, token, *_ in _annotated_text(random.Random(text_id), text_id)
+        ],
         "rated_sentences": numbered([(None, 4), ("", 0), (".lobt", 4), ("lobt", 9), ("lobt", None), ("/", -1)]),
         "gazetteer": [
             *[(1000 + ordinal, *fields) for ordinal, *fields in examples.GAZETTEER],
@@ -94,6 +99,12 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
             *[("von", "PERSON"), ("Ost", "MISC"), ("Junior", "O"), ("Über", ""), (None, "MISC"), ("S", None)],
             *[("", "MISC"), (",", "ORGANIZATION"), ('"', "MISC"), ("#", "MISC"), ("\\", "MISC")],
         ],
+        "marked_articles": numbered([(title, body) for title, *_, body in articles[:30]]),
+        "marked_mentions": [
+            (text_id, 0, tok_idx, pick(["Mira Weiß", "", "es"]), kind, pick([None, "PERSON"]), pick([None, 0, 1]))
+            for text_id in range(-3, 30)
+            for tok_idx, kind in enumerate(["name", "name", "pronoun", "description"])
+        ],
         "lemma_forms": [("lobt", "loben"), ("lobt", "Lob"), ("rügt", None), (None, "x"), ("Über", "x"), ("ⅷ", "acht")],
         "polarity_words": [("lobt", 2), ("lobt", 1), ("rügt", -3), ("rügt", None), (None, 3), ("und", 0)],
     }

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,8 +30,7 @@ LEXICON = [
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows as a DataFrame. Going through Arrow spares every use a Python worker."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return spark.createDataFrame(_arrow(schema, rows))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -55,3 +55,14 @@ def write_gazetteer(folder: Path) -> str:
     """Write the example gazetteer as its tab-separated file, and return the path."""
     lines = ["\t".join(filter(None, fields)) for _, *fields in GAZETTEER]
     return write_lines(folder / "countries.tsv", "Country\tPeopleOrAdjective", *lines)
+
+
+def write_collection(folder: Path, **tables: Iterable[tuple]) -> None:
+    """Write the example lexicon and gazetteer and the given tables. A row may end after any column."""
+    for name, rows in ({"entity_lexicon": LEXICON, "gazetteer": GAZETTEER} | tables).items():
+        pq.write_table(_arrow(SCHEMAS[name], rows), folder / f"{name}.parquet")
+
+
+def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

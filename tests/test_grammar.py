@@ -1,123 +1,212 @@
-"""Shallow grammar on hand-parsed sentences, and its invariants on arbitrary text."""
+"""The parser and the resolver by their held-out accuracy and laws, and the rules on top of them by hand and by loops."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from presslens.models.choices import Fit
+from presslens.models.coreference import PRONOUNS, CoreferenceResolver
+from presslens.models.parser import DependencyParser, as_trees
 from presslens.operators import grammar
-from presslens.operators.coreference import coreference_chains
-from presslens.operators.tokens import explode_tokens, sentences
+from presslens.operators.tokens import explode_tokens, sentences, titles_and_sentences
 from presslens.operators.words import learn_word_classes, tag_word_classes
 from presslens.plans.grammar import queries
+from presslens.plans.inputs import Collection
 from presslens.plans.sql import load_sql
 from tests import examples
 from tests.comparison import bag, connect
 
-WORD_CLASSES = {
-    "DET": "Der Die der die den keine Keine alle Alle",
-    "NOUN": "Rat Stadt Plan Werft Ministerin Trainer Bürger",
-    "PROPN": "Mira Weiß Jonas Velmar Nordlands",
-    "VERB": "lobt baut gelobt rügt",
-    "AUX": "hat",
-    "ADJ": "neuen meisten",
-    "ADP": "in ohne",
-    "ADV": "nicht",
-    "CONJ": "und weil wenn",
-    "PRON": "er sie Er Sie Es",
-    "PUNCT": ",",
-}
+TREES = "article_id int, sent_idx int, tree array<struct<tok_idx int, token string, head int, relation string, weight double>>"
 
 
 @pytest.fixture(scope="module")
-def word_classes(spark):
-    rows = [(word, tag) for tag, words in WORD_CLASSES.items() for word in words.split()]
-    return learn_word_classes(examples.frame(spark, "token string, tag string", rows))
+def tables(spark, sample) -> Collection:
+    return Collection(spark, sample)
 
 
-@pytest.fixture
-def tagged(spark, word_classes):
-    def tag(*fragments: str):
-        articles = examples.articles(spark, (None, None, ".".join(fragments)))
-        return tag_word_classes(explode_tokens(sentences(articles)), word_classes)
+@pytest.fixture(scope="module")
+def word_classes(tables):
+    return learn_word_classes(tables["tagged_tokens"])
 
-    return tag
 
+@pytest.fixture(scope="module")
+def parses(spark, sample) -> dict[tuple, dict[int, tuple]]:
+    return as_parses(queries.dependency_edges(spark, sample))
 
-def test_dependencies_of_hand_parsed_sentences(tagged):
-    expected = {
-        "Der Rat der Stadt hat den neuen Plan in Velmar gelobt": (
-            "det:Rat nsubj:gelobt det:Stadt nmod:Rat aux:gelobt det:Plan amod:Plan obj:gelobt case:Velmar obl:gelobt"
-        ),
-        "Mira Weiß und Jonas lobt Nordlands Plan, weil er nicht baut": (
-            "nsubj:lobt flat:Mira cc:lobt conj:Mira nmod:Plan obj:lobt "
-            "punct:baut mark:baut nsubj:baut advmod:baut advcl:lobt"
-        ),
-        "Plan in Velmar": "case:Velmar nmod:Plan",
-    }
-    edges = grammar.dependency_edges(tagged(*expected)).orderBy("target_idx").collect()
-    for number, parse in enumerate(expected.values()):
-        assert " ".join(f"{edge.relation}:{edge.source}" for edge in edges if edge.sent_idx == number) == parse
-    assert {edge.weight for edge in edges if edge.target == "Velmar"} == {0.5}
-
-
-def test_every_fragment_forms_one_tree(spark, odd_sample):
-    heads = defaultdict(dict)
-    for edge in queries.dependency_edges(spark, odd_sample).collect():
-        assert 0 < edge.weight <= 1
-        heads[edge.article_id, edge.sent_idx][edge.target_idx] = edge.source_idx
-
-    lengths = f"SELECT article_id, sent_idx, count(*) FROM ({load_sql('token_table')}) WHERE sent_idx >= 0 GROUP BY ALL"
-    for *sentence, length in connect(odd_sample).sql(lengths).fetchall():
-        head = heads[tuple(sentence)]
-        assert len(head) == length - 1
-        for token in head:
-            passed = set()
-            while token in head:
-                assert token not in passed
-                passed.add(token)
-                token = head[token]
-
-
-def test_triples_take_verbs_negation_and_prepositions_and_share_a_subject(tagged):
-    fragments = ["Mira Weiß lobt den Plan nicht und baut die Werft in Velmar", "Mira Weiß hat den Plan gelobt"]
-    triples = grammar.clause_triples(tagged(*fragments, "Der Plan"))
-    assert bag(triples, "subject", "relation", "target", "confidence") == Counter(
-        [
-            ("Mira Weiß", "lobt nicht", "den Plan", 0.5),
-            ("Mira Weiß", "hat gelobt", "den Plan", 0.5),
-            ("Mira Weiß", "baut", "die Werft", 1.0),
-            ("Mira Weiß", "baut in", "Velmar", 1.0),
-        ]
+
+def as_parses(edges) -> dict[tuple, dict[int, tuple]]:
+    """For each sentence with an edge, the token, head and relation at each position."""
+    parses = defaultdict(dict)
+    for *sentence, source, source_idx, relation, target, target_idx, weight in zip(*edges.toArrow().to_pydict().values()):
+        assert 0 <= weight <= 1
+        parses[tuple(sentence)].setdefault(source_idx, (source, -1, "root"))
+        parses[tuple(sentence)][target_idx] = target, source_idx, relation
+    return parses
+
+
+def held_out_parses(folder: str) -> dict[tuple, dict[int, tuple]]:
+    parses = defaultdict(dict)
+    for text_id, sent_idx, tok_idx, *word in connect(folder).sql("FROM parsed_tokens WHERE text_id % 5 = 0").fetchall():
+        parses[True, text_id, sent_idx][tok_idx] = tuple(word)
+    return parses
+
+
+def is_tree(parse: dict[int, tuple]) -> bool:
+    reached = [at for at, word in parse.items() if word[1] == -1][:1]
+    for head in reached:
+        reached += [at for at, word in parse.items() if word[1] == head and word[2] is not None]
+    return len(reached) == len(parse)
+
+
+def triples_of(parse: dict[int, tuple]) -> list[tuple]:
+    def below(head: int, *relations: str) -> list[int]:
+        return [at for at in sorted(parse) if parse[at][1] == head and (not relations or parse[at][2] in relations)]
+
+    def branch(top: int, *without: str) -> list[int]:
+        kept = [at for at in below(top) if parse[at][2] not in ("punct", "acl", *without)]
+        return sorted([top, *(word for at in kept for word in branch(at))])
+
+    found = []
+    for at, (_, verb, relation) in parse.items():
+        if relation in ("obj", "obl") and verb >= 0:
+            _, above, role = parse[verb]
+            subjects = [above] if role == "acl" else below(verb, "nsubj") or (role == "conj" and below(above, "nsubj"))
+            if subjects:
+                predicate = sorted([verb, *below(verb, "aux", "advmod")]) + below(at, "case")
+                parts = branch(subjects[0], "case"), predicate, branch(at, "case")
+                found.append((at, *(" ".join(parse[word][0] for word in part) for part in parts)))
+    return found
+
+
+def f1(found: set, true: set) -> float:
+    return 2 * len(found & true) / (len(found) + len(true))
+
+
+def test_held_out_tokens_get_their_head_and_relation(sample, parses):
+    right = [
+        parses[sentence].get(at) == word
+        for sentence, parse in held_out_parses(sample).items()
+        for at, word in parse.items()
+        if word[2] and word[1] is not None and word[1] >= 0
+    ]
+    assert sum(right) / len(right) >= 0.93
+
+
+def test_every_title_and_fragment_forms_one_tree_that_depends_on_its_tokens_alone(spark, odd_sample):
+    parses, by_tokens = as_parses(queries.dependency_edges(spark, odd_sample)), {}
+    texts = f"SELECT false, article_id, sent_idx, list(token ORDER BY tok_idx) FROM ({load_sql('token_table')}) GROUP BY ALL"
+    for *sentence, tokens in connect(odd_sample).sql(f"{texts} HAVING count(*) > 1").fetchall():
+        parse = parses[tuple(sentence)]
+        assert [parse[at][0] for at in sorted(parse)] == tokens
+        assert is_tree(parse)
+        assert by_tokens.setdefault(tuple(tokens), parse) == parse
+
+
+def test_asides_and_adjectives_stay_in_their_phrases(spark, tables, word_classes):
+    parser = DependencyParser.train(tables.texts("parsed_tokens"), word_classes)
+    title, body = "Glelbyria Prülmeimić (XQFM) zwompuxt wengündtes Jölkarvheits", "Er zwompuxt einen quaskeskten Schwordaun."
+    trees = parser.trees(explode_tokens(titles_and_sentences(examples.articles(spark, (title, None, body)))))
+    assert bag(grammar.clause_triples(trees), "sent_idx", "subject", "target") == Counter(
+        [(-1, "Glelbyria Prülmeimić XQFM", "wengündtes Jölkarvheits"), (0, "Er", "einen quaskeskten Schwordaun")]
     )
 
 
-def test_negations_and_quantifiers_turn_the_direction_of_inference(tagged):
+def test_triples_follow_from_the_edges_and_match_the_treebanks(spark, sample, parses):
+    def statements(trees: dict) -> set[tuple]:
+        return {(*sentence, *triple) for sentence, parse in trees.items() for triple in triples_of(parse)}
+
+    rows = queries.clause_triples(spark, sample).collect()
+    assert Counter(row[:7] for row in rows) == Counter(statements(parses))
+    support = Counter((row.held_out, *row[4:7]) for row in rows)
+    assert all(row.support == support[row.held_out, *row[4:7]] and 0 <= row.confidence <= 1 for row in rows)
+
+    true = {sentence: parse for sentence, parse in held_out_parses(sample).items() if is_tree(parse)}
+    assert f1({row[:7] for row in rows if row[:3] in true}, statements(true)) >= 0.85
+
+
+def test_any_picks_are_mended_to_a_tree_whose_triples_equal_a_plain_walk(spark):
+    chance, relations = random.Random(0), ["obj", "obl", "nsubj", "nsubj", "acl", "conj", "case", "aux", "punct", "det"]
+    picks = [
+        [(at, f"w{at}", chance.randrange(length), chance.choice(relations), 0.5) for at in range(length)]
+        for length in chance.choices(range(1, 20), k=400)
+    ]
+    trees = as_trees(examples.frame(spark, TREES, [(number, 0, tree) for number, tree in enumerate(picks)]))
+    parses = as_parses(grammar.dependency_edges(trees))
+    assert all(is_tree(parse) and len(parse) == len(picks[number]) for (number, _), parse in parses.items())
+    expected = [(*sentence, *triple) for sentence, parse in parses.items() for triple in triples_of(parse)]
+    assert bag(grammar.clause_triples(trees).drop("confidence", "support")) == Counter(expected)
+
+
+def test_a_parser_with_nothing_to_learn_from_still_builds_trees(spark, tables, word_classes):
+    parser = DependencyParser.train(tables.texts("parsed_tokens"), word_classes, Fit(max_examples=0))
+    trees = parser.trees(explode_tokens(sentences(examples.articles(spark, (None, None, "a b c")))))
+    assert bag(grammar.dependency_edges(trees), "relation") == {("dep",): 2}
+
+
+def test_negations_and_quantifiers_turn_the_direction_of_inference(spark):
+    tags = {"NOUN": "Stadt Plan Werft Bürger", "PROPN": "Mira", "VERB": "lobt baut", "CONJ": "weil wenn", "NUM": "3"}
+    rows = [(word, tag) for tag, words in tags.items() for word in words.split()] + [("-", "X")] * 9
     expected = {
         "Mira lobt den Plan": "up up up up",
         "Mira lobt keine Werft, weil er baut": "up down up down up up up up",
         "Keine Stadt baut ohne Plan": "up down down down up",
-        "Alle Bürger lobt Mira, wenn er baut": "up down up up up up down down",
-        "Die meisten Bürger lobt Mira": "up up flat up up",
+        "Mira baut nie nicht so": "up up down down up",
+        "Alle neuen Bürger Mira lobt Mira wenn er baut": "up down down down up up up down down",
+        "nicht 3 Bürger lobt ohne – Plan": "up down flat down down up up",
     }
-    tokens = grammar.inference_polarity(tagged(*expected)).orderBy("tok_idx").collect()
+    tokens = explode_tokens(sentences(examples.articles(spark, (None, None, ".".join(expected)))))
+    tagged = tag_word_classes(tokens, learn_word_classes(examples.frame(spark, "token string, tag string", rows)))
+    found = grammar.inference_polarity(tagged).orderBy("tok_idx").collect()
     for number, polarities in enumerate(expected.values()):
-        assert " ".join(token.polarity for token in tokens if token.sent_idx == number) == polarities
-
-
-def test_pronouns_and_job_titles_join_the_right_person(spark, indexer, word_classes):
-    story = (
-        "Er baut. Ministerin Mira Weiß lobt Trainer Jonas in Velmar. Sie baut. Er rügt Weiß. Es baut."
-        "Die Ministerin baut. baut. baut. baut. Sie baut"
+        assert " ".join(token.polarity for token in found if token.sent_idx == number) == polarities
+
+
+def links(mentions: list[tuple], wanted: str) -> set[tuple]:
+    """Each mention of the wanted kind with the nearest earlier name of its chain."""
+    found, latest = set(), {}
+    for text, *position, kind, chain in sorted(mentions):
+        if chain is not None and (text, chain) in latest and kind == wanted:
+            found.add((text, *position, *latest[text, chain]))
+        if kind == "name":
+            latest[text, chain] = position
+    return found
+
+
+def test_held_out_links_are_found_and_no_pronoun_is_lost(spark, sample):
+    rows, sql = queries.pronoun_coreference(spark, sample).collect(), connect(sample).sql
+    found = [(*row[1:5], row.chain_key) for row in rows if row.held_out]
+    marked = sql("SELECT text_id, sent_idx, tok_idx, kind, chain FROM marked_mentions WHERE text_id % 5 = 0").fetchall()
+    for kind, least in {"name": 0.88, "description": 0.75, "pronoun": 0.62}.items():
+        assert f1(links(found, kind), links(marked, kind)) >= least
+
+    pronouns = f"SELECT article_id, sent_idx, tok_idx FROM ({load_sql('token_table')}) WHERE lower(token) IN {tuple(PRONOUNS)}"
+    assert Counter(row[1:4] for row in rows if row.kind == "pronoun" and not row.held_out) == Counter(sql(pronouns).fetchall())
+    chains = defaultdict(list)
+    for row in sorted(rows):
+        assert (row.label is None) == (row.chain_key is None) == (row.representative is None)
+        chains[row.held_out, row.article_id, row.chain_key].append(row)
+    for chain in chains.values():
+        longest = max((row.mention for row in chain if row.kind == "name"), key=len, default=None)
+        assert {(row.label, row.representative) for row in chain} == {(chain[0].label, longest)}
+
+
+def test_chains_reach_into_the_title_across_any_distance_and_to_organisations(spark, tables, word_classes):
+    marked = tables.texts("marked_articles"), tables.texts("marked_mentions")
+    resolver = CoreferenceResolver.train(*marked, tables.tagger(), word_classes)
+    filler = "Man zwompuxt den Meldelv. " * 10
+    articles = examples.articles(
+        spark,
+        ("Börluver zwompuxt", None, f"Ministerin Quandaska Börluver zwompuxt. {filler}Zudem zwompuxt sie den Meldelv."),
+        (None, None, "Er zwompuxt. Die Drempilmex Gruppe zwompuxt den Meldelv, weil sie den Meldelv zwompuxt."),
     )
-    articles = examples.articles(spark, (None, None, story), (None, None, "Ministerin Mira rügt Trainer Jonas"))
-    chains = coreference_chains(articles, indexer.tagger, word_classes).where("article_id = 1")
-    assert sorted(bag(chains, "sent_idx", "mention", "representative").elements()) == [
-        (1, "Jonas", "Jonas"),
-        (1, "Mira Weiß", "Mira Weiß"),
-        (1, "Velmar", "Velmar"),
-        (2, "Sie", "Mira Weiß"),
-        (3, "Er", "Jonas"),
-        (3, "Weiß", "Mira Weiß"),
-        (4, "Es", "Velmar"),
-        (5, "Ministerin", "Mira Weiß"),
+    assert sorted(bag(resolver.resolve(articles), "article_id", "sent_idx", "mention", "representative")) == [
+        (1, -1, "Börluver", "Quandaska Börluver"),
+        (1, 0, "Ministerin", "Quandaska Börluver"),
+        (1, 0, "Quandaska Börluver", "Quandaska Börluver"),
+        (1, 11, "sie", "Quandaska Börluver"),
+        (2, 0, "Er", None),
+        (2, 1, "Drempilmex Gruppe", "Drempilmex Gruppe"),
+        (2, 1, "sie", "Drempilmex Gruppe"),
     ]
