@@ -1,32 +1,28 @@
-"""Each entity's nearest entities by the cosine of their vectors.
+"""Each entity's nearest entities by the cosine of their vectors, by neighbour descent (Dong, Charikar and Li, 2011).
 
-The vectors are divided into cells around centres, and an entity is compared only with the residents
-of its nearest few cells. How many cells it takes to find nearly all true neighbours is measured on a
-sample, not guessed.
+Vectors first meet those that sort beside them along random hyperplanes. From then on each vector introduces its
+best neighbours so far, and those that have it as theirs, to one another. Every meeting has a bounded size, so the
+work per vector hardly grows with their number. Entities with the very same vector are searched for once.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslens.models.vectors import entity_vectors
 from presslens.operators.archive import entity_reach, memberships
-from presslens.scaling import TILE, into_tiles, lookup_table, materialize, top_k
+from presslens.scaling import lookup_table, materialize, materialize_as_table, shuffle_partitions, spread, top_k
+from presslens.workers import map_batches
 
-# Bounds on what is sent to every executor: the cell centres, and the entities that recall is measured on.
-MAX_CELLS = 16_384
-SAMPLE_ENTITIES = 400
+# The first meetings: in each of so many random orders, so many consecutive vectors.
+_ORDERS, _BLOCK_VECTORS = 4, 96
 
-# A task compares about this many visitors with this many residents at a time.
-TILE_VECTORS = 2048
-
-_MATCH_SCHEMA = "entity string, neighbour string, similarity double"
+_MEETINGS_PER_BATCH = 1024
+_LINKS = "node bigint, other bigint, similarity double"
 
 
 def embed_entities(postings: DataFrame, dimensions: int = 50, min_articles: int = 5, smoothing: int = 1) -> DataFrame:
@@ -36,95 +32,118 @@ def embed_entities(postings: DataFrame, dimensions: int = 50, min_articles: int
     return entity_vectors(members.join(eligible, "entity", "left_semi"), dimensions, smoothing)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int = 5, recall: float = 0.98, tile_vectors: int = TILE_VECTORS
-) -> DataFrame:
-    """The `k` nearest other entities of each, with `rank` and exact `similarity`, from stored vectors."""
-    centres = _cell_centres(vectors)
+def nearest_neighbours(vectors: DataFrame, k: int = 5, breadth: int = 4, tolerance: float = 0.1) -> DataFrame:
+    """The `k` nearest other entities of each, or all others if they are fewer, with `rank` and exact `similarity`.
+
+    The search keeps `breadth` times as many candidates, and ends with the pass that changes at most `tolerance` of
+    the nearest ones. That decides only how near the neighbours are, never how many rows an entity gets.
+    """
     # Among entities with the very same vector, only the first k + 1 can be anyone's nearest.
-    contenders = top_k(vectors, ["vector"], ["entity"], k + 1).drop("rank")
-    residents = materialize(contenders.withColumn("cell", _nearest_cells(vectors, centres, 1)[0]))
-    probes = _probes_for_recall(vectors, residents, centres, k, recall)
-    visitors = materialize(vectors.withColumn("cells", _nearest_cells(vectors, centres, probes)))
-    visits = visitors.select("entity", "vector", F.explode("cells").alias("cell"))
-
-    # Both sides stem from one table, and Spark can only tell their columns apart under fresh aliases.
-    tiles = into_tiles(visits, residents, "cell", tile_vectors)
-    visiting, resident = (side.toDF(*side.columns).groupBy("cell", *TILE) for side in tiles)
-    matches = visiting.cogroup(resident).applyInPandas(_matcher(k), _MATCH_SCHEMA)
-    return _best(matches, k).select("entity", "rank", "neighbour", "similarity")
-
-
-def _cell_centres(vectors: DataFrame) -> np.ndarray:
-    """Unit vectors for about as many cells as each will have residents."""
-    cells = min(math.isqrt(vectors.count()), MAX_CELLS)
-    if cells < 2:
-        return np.empty((0, 0))
-    points = vectors.select(array_to_vector("vector").alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=3, seed=0).fit(points).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> Column:
-    """The numbers of the `count` cells nearest to each `vector`, nearest first."""
-    if len(centres) < 2:
-        return F.lit([0])
-    shared_centres = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    @F.pandas_udf("array<int>")
-    def nearest(batch: pd.Series) -> pd.Series:
-        cells = []
-        for start in range(0, len(batch), TILE_VECTORS):
-            distances = -np.stack(batch.iloc[start : start + TILE_VECTORS]) @ shared_centres.value.T
-            cells.extend(np.argsort(distances, axis=1, kind="stable")[:, :count].astype(np.int32))
-        return pd.Series(cells, dtype=object)
-
-    return nearest("vector")
-
-
-def _probes_for_recall(vectors: DataFrame, residents: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of its nearest cells hold the given share of a sampled entity's true neighbours."""
-    if len(centres) < 2:
-        return 1
-    rows = vectors.orderBy(F.xxhash64("entity")).limit(SAMPLE_ENTITIES).collect()
-    sample, match = pd.DataFrame(rows, columns=vectors.columns), _matcher(k)
-
-    def match_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (match(sample, batch) for batch in batches)
-
-    true_neighbours = lookup_table(_best(residents.mapInPandas(match_sample, _MATCH_SCHEMA), k))
-    homes = residents.select(F.col("entity").alias("neighbour"), "cell").join(true_neighbours, "neighbour")
-    closeness = dict(zip(sample["entity"], np.stack(sample["vector"]) @ centres.T))
-    needed = [np.sum(closeness[home.entity] >= closeness[home.entity][home.cell]) for home in homes.collect()]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _matcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The function that finds each visitor's `k` nearest among some residents. Ties go by name."""
-
-    def match(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or residents.empty:
-            return pd.DataFrame({"entity": [], "neighbour": [], "similarity": []}).astype(
-                {"entity": object, "neighbour": object}
-            )
-        residents = residents.sort_values("entity")
-        left, right = (np.stack(side["vector"]).astype(float) for side in (visitors, residents))
-        cosines = left @ right.T / np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
-        rows = np.arange(len(visitors))
-        own_column = pd.Index(residents["entity"]).get_indexer(visitors["entity"])
-        cosines[rows[own_column >= 0], own_column[own_column >= 0]] = -np.inf
-
-        found = []
-        for _ in range(k):
-            best = cosines.argmax(axis=1)
-            names = {"entity": visitors["entity"].to_numpy(), "neighbour": residents["entity"].to_numpy()[best]}
-            found.append(pd.DataFrame({**names, "similarity": cosines[rows, best]}))
-            cosines[rows, best] = -np.inf
-        matches = pd.concat(found)
-        return matches[matches["similarity"] > -np.inf]
-
-    return match
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches, ["entity"], [F.desc("similarity"), "neighbour"], k)
+    names = top_k(vectors, ["vector"], ["entity"], k + 1).groupBy("vector").agg(F.collect_list("entity").alias("names"))
+    points = lookup_table(names.withColumn("node", F.monotonically_increasing_id()))
+    links = _descend(points.select("node", "vector"), k, k * breadth, tolerance)
+
+    to_itself = points.select("node", F.col("node").alias("other"), F.lit(1.0).alias("similarity"))
+    others = points.select(F.col("node").alias("other"), "names")
+    offered = links.union(to_itself).join(others, "other").withColumn("neighbour", F.explode("names"))
+    closest_first = [F.desc("similarity"), "neighbour"]
+    offers = top_k(offered, ["node"], closest_first, k + 1).join(points.select("node", "vector"), "node")
+    matches = vectors.join(offers.select("vector", "neighbour", "similarity"), "vector").where("entity != neighbour")
+    return top_k(matches, ["entity"], closest_first, k).select("entity", "rank", "neighbour", "similarity")
+
+
+def _descend(points: DataFrame, k: int, width: int, tolerance: float) -> DataFrame:
+    """The `k` best links of each `node`. A link is `new` for one pass, since two old neighbours have met before."""
+
+    def best(links: DataFrame) -> DataFrame:
+        merged = spread(links, "node").groupBy("node", "other").agg(
+            F.max("similarity").alias("similarity"), F.min("new").alias("new")
+        )
+        return materialize_as_table(top_k(merged, ["node"], [F.desc("similarity"), "other"], width))
+
+    links = best(_first_meetings(points, k, width).withColumn("new", F.lit(True)))
+    while True:
+        found = _hold(_introductions(links, points, width), width).withColumn("new", F.lit(True))
+        links = best(found.unionByName(links.drop("rank").withColumn("new", F.lit(False))))
+        nearest = links.where(F.col("rank") <= k)
+        changed, total = nearest.agg(F.count_if("new"), F.count("*")).first()
+        if changed <= tolerance * total:
+            return nearest.select("node", "other", "similarity")
+
+
+def _first_meetings(points: DataFrame, k: int, width: int) -> DataFrame:
+    """Links within blocks of similar vectors. The same k + 1 guests attend every block, so nobody is left with too few."""
+    guests = points.orderBy("node").limit(k + 1).toArrow()
+    if not len(guests):
+        return points.selectExpr("node", "node as other", "0d as similarity")
+    guest_nodes, guest_vectors = guests["node"].to_numpy(), _matrix(guests["vector"].combine_chunks())
+    planes = np.random.default_rng(0).normal(size=(guest_vectors.shape[1], _ORDERS * 32))
+
+    @F.arrow_udf("array<int>")
+    def sides(vectors: pa.Array) -> pa.Array:
+        signs = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ planes > 0
+        return pa.array(np.packbits(signs, axis=1).view(">i4").tolist(), pa.list_(pa.int32()))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = np.append(batch["node"].to_numpy(), guest_nodes)
+            own, visiting = np.split(np.arange(len(nodes)), [len(batch)])
+            blocks = (np.append(block, visiting) for block in np.array_split(own, -(-len(own) // _BLOCK_VECTORS)))
+            meetings = (block[np.unique(nodes[block], return_index=True)[1]] for block in blocks)
+            vectors = np.vstack([_matrix(batch["vector"]), guest_vectors])
+            yield _compare(nodes, vectors, np.full(len(nodes), -2.0), meetings, width)
+
+    coded = materialize(points.select("*", F.posexplode(sides("vector")).alias("order", "code")))
+    order = "order", "code", "node"
+    in_order = coded.repartitionByRange(shuffle_partitions(points.sparkSession), *order).sortWithinPartitions(*order)
+    return map_batches(in_order, task, _LINKS)
+
+
+def _introductions(links: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """One meeting per host with a new link: its neighbours, and up to as many nodes that have it as a neighbour.
+
+    Each of the `members` comes with the `bar` that a link must pass to be among its best.
+    """
+    outward = links.selectExpr("node as host", "other as node", "new")
+    inward = top_k(links.withColumnRenamed("rank", "place"), ["other"], ["place", "node"], width)
+    members = outward.union(inward.select("other", "node", "new"))
+    bars = links.where(F.col("rank") == width).selectExpr("node", "similarity as bar")
+    described = members.join(lookup_table(points.join(bars, "node", "left").fillna({"bar": -2.0})), "node")
+    meetings = spread(described, "host").groupBy("host")
+    listed = F.collect_list(F.struct("node", "vector", "bar")).alias("members")
+    return meetings.agg(listed, F.max("new").alias("new")).where("new")
+
+
+def _hold(meetings: DataFrame, width: int) -> DataFrame:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _MEETINGS_PER_BATCH):
+                lists = batch["members"][first : first + _MEETINGS_PER_BATCH]
+                nodes, vectors, bars = lists.flatten().flatten()
+                nodes, bounds = nodes.to_numpy(), np.append(0, lists.value_lengths().to_numpy().cumsum())
+                groups = (start + np.unique(nodes[start:stop], return_index=True)[1] for start, stop in pairwise(bounds))
+                yield _compare(nodes, _matrix(vectors), bars.to_numpy(), groups, width)
+
+    return map_batches(meetings, task, _LINKS)
+
+
+def _compare(
+    nodes: np.ndarray, vectors: np.ndarray, bars: np.ndarray, meetings: Iterable[np.ndarray], width: int
+) -> pa.RecordBatch:
+    """Each node's `width` best links that pass its bar, from meetings that list rows of different nodes."""
+    squares, found = (vectors * vectors).sum(axis=1), []
+    for rows in meetings:
+        cosines = vectors[rows] @ vectors[rows].T / np.sqrt(np.outer(squares[rows], squares[rows]))
+        np.fill_diagonal(cosines, -np.inf)
+        left, right = np.nonzero(cosines > bars[rows, None])
+        found.append((nodes[rows[left]], nodes[rows[right]], cosines[left, right]))
+    links = pa.table(list(map(np.concatenate, zip(*found))), ["node", "other", "similarity"])
+    distinct = links.group_by(["node", "other"], use_threads=False).aggregate([("similarity", "max")])
+    node, other, similarity = (distinct[name].to_numpy() for name in ("node", "other", "similarity_max"))
+    order = np.lexsort((-similarity, node))
+    best = order[np.arange(len(order)) - np.searchsorted(node[order], node[order]) < width]
+    return pa.record_batch({"node": node[best], "other": other[best], "similarity": similarity[best]})
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(float)

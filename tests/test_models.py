@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from presslens.models import neighbours
 from presslens.models.sentiment import SentimentModel
 from presslens.models.tagger import TrainedTagger
+from presslens.operators.chunking import chunk_prefixes, chunk_tokens, extract_mentions
 from presslens.operators.tokens import sentences, tokenize
 from presslens.plans.inputs import Collection
 from presslens.plans.models import queries
@@ -38,6 +39,32 @@ def test_the_tagger_labels_held_out_texts_and_unseen_words(spark, sample):
     assert ask(f"{f1} AND token NOT IN (SELECT token FROM result WHERE NOT held_out)")[0] >= 0.7
 
 
+@pytest.mark.parametrize(
+    ("query", "name", "altered"),
+    [
+        (queries.tag_model, "tagged_tokens", "if(text_id % 5 = 0, 'NEW', label) AS label"),
+        (queries.sentiment_model, "rated_sentences", "if(sentence_id % 5 = 0, 4, rating) AS rating"),
+    ],
+)
+def test_held_out_answers_change_no_prediction(spark, odd_sample, tmp_path, query, name, altered):
+    connect(odd_sample).sql(f"SELECT * REPLACE ({altered}) FROM {name}").write_parquet(f"{tmp_path}/{name}.parquet")
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, odd_sample))
+
+
+def test_a_column_of_countless_labels_is_refused(spark, odd_sample):
+    with pytest.raises(ValueError, match="labels"):
+        TrainedTagger.train(Collection(spark, odd_sample).annotated().withColumn("label", F.col("token")))
+
+
+def test_tagging_where_the_text_is_read_takes_one_shuffle_and_loses_no_mention(spark, odd_sample, capsys):
+    tables = Collection(spark, odd_sample)
+    tagger, texts = TrainedTagger.train(tables.annotated()), sentences(tables["articles"].select("article_id", "body"))
+    mentions = extract_mentions(texts, tagger)
+    mentions.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert bag(mentions) == bag(chunk_prefixes(chunk_tokens(tagger.tag(tokenize(texts)))))
+
+
 def test_a_tagger_that_saw_no_entity_finds_none(spark, odd_sample):
     tagger = TrainedTagger.train(Collection(spark, odd_sample).annotated().where("label = ''"))
     tokens = tokenize(sentences(examples.articles(spark, (None, None, "Mira Weiß 😀"))))
@@ -56,6 +83,14 @@ def test_a_saved_tagger_indexes_much_like_the_lexicon(spark, sample):
     )
     assert min(shares) >= 0.75
 
+    fragments = f"(SELECT article_id, count(*) AS n FROM ({load_sql('sentence_split')}) GROUP BY ALL)"
+    assert ask(f"SELECT bool_and(postings % n = 0) FROM result JOIN {fragments} USING (article_id) WHERE origin = 'title'")[0]
+    countries = f"(SELECT country FROM ({load_sql('country_dictionary')}))"
+    assert ask(f"SELECT bool_and(entity IN {countries}) FROM result WHERE origin = 'country'")[0]
+    counts = "(SELECT article_id, list((origin, entity, postings) ORDER BY origin, entity) AS own FROM result GROUP BY ALL)"
+    twins = f"SELECT count(DISTINCT own) AS n FROM articles JOIN {counts} USING (article_id) GROUP BY title, body"
+    assert ask(f"SELECT max(n) FROM ({twins} HAVING count(*) > 1)") == (1,)
+
 
 def test_the_sentiment_model_beats_always_answering_neutral(spark, sample):
     ask = with_result(sample, queries.sentiment_model(spark, sample))
@@ -120,3 +155,13 @@ def test_every_entity_gets_all_the_neighbours_it_can_have(spark, count):
     found = neighbours.nearest_neighbours(examples.frame(spark, "entity string, vector array<float>", rows))
     others = found.where(F.col("entity") != F.col("neighbour"))
     assert bag(others, "entity") == Counter({(name,): min(5, count - 1) for name, _ in rows})
+
+
+@pytest.mark.parametrize("noise", [0, 0.01], ids=["copies", "clusters"])
+def test_an_isolated_entity_among_hundreds_gets_its_five_neighbours(spark, noise):
+    vectors = np.eye(8)[[number % 5 for number in range(400)] + [7]]
+    vectors[:400, :5] += noise * np.random.default_rng(0).normal(size=(400, 5))
+    rows = [(f"E{number:03}", vector) for number, vector in enumerate(vectors.tolist())]
+    found = neighbours.nearest_neighbours(examples.frame(spark, "entity string, vector array<float>", rows)).collect()
+    assert Counter((row.entity, row.rank) for row in found) == Counter((name, n) for name, _ in rows for n in range(1, 6))
+    assert all(row.similarity == 0 if row.entity == "E400" else row.similarity > 0.99 for row in found)
