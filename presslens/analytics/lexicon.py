@@ -4,13 +4,16 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from presslens.folders import fresh_folder
 from presslens.functions import text
 from presslens.functions.labels import OUTSIDE, PERSON, is_recognized
 from presslens.operators.chunking import chunk_tokens, names
 from presslens.operators.tagging import LexiconTagger, Tagger, given_labels
 from presslens.operators.tokens import TOKEN_POSITION, explode_tokens, titles_and_sentences
 from presslens.scaling import counted_lookup_table, lookup_table, materialize
+from presslens.sources.tables import no_rows, write_table
 
 MIN_VOTES = 2
 MIN_CANDIDATE_ARTICLES = 2
@@ -106,27 +109,23 @@ def bootstrap_lexicon(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     A word takes a label once at least half of its `neighbours` hold it; the smaller of two such
     labels wins. `found_in` is the number of the pass. Labels never change once given.
+
+    Only the words that the last pass labelled cast votes, which are added to those that are still open.
     """
-    seeds = LexiconTagger(lexicon).labels
+    spark, seeds = articles.sparkSession, LexiconTagger(lexicon).labels
     links = materialize(listed_together(articles).join(seeds, "token", "left_anti"))
     degrees = lookup_table(links.groupBy("token").agg(F.count("*").alias("neighbours")))
 
-    labelled, known = counted_lookup_table(seeds.withColumn("found_in", F.lit(0)))
+    folder, schema = fresh_folder(spark, "labels"), StructType.fromDDL("token string, label string, neighbours bigint")
+    found, open_votes, voters = no_rows(spark, schema), no_rows(spark, schema).toDF("token", "label", "votes"), seeds
     for number in count(1):
-        voters = labelled.select(F.col("token").alias("neighbour"), "label")
-        elected = (
-            links.join(voters, "neighbour")
-            .groupBy("token", "label")
-            .count()
-            .join(degrees, "token")
-            .where(2 * F.col("count") >= F.col("neighbours"))
-            .select("token", "label", F.lit(number).alias("found_in"))
-        )
-        earliest = F.min(F.struct("found_in", "label")).alias("entry")
-        merged = labelled.unionByName(elected).groupBy("token").agg(earliest).select("token", "entry.*")
-        before = known
-        labelled, known = counted_lookup_table(merged)
-        if known == before:
-            break
-    found = labelled.where("found_in > 0").join(degrees, "token")
-    return found.select("token", "label", "found_in", "neighbours")
+        cast = links.join(voters.toDF("neighbour", "label"), "neighbour").join(found, "token", "left_anti")
+        votes = open_votes.union(cast.select("token", "label", F.lit(1))).groupBy("token", "label")
+        tally = materialize(votes.agg(F.sum("votes").alias("votes")))
+        elected = tally.join(degrees, "token").where("2 * votes >= neighbours").groupBy("token")
+        winners = elected.agg(F.min("label").alias("label"), F.max("neighbours").alias("neighbours"))
+        voters, new = counted_lookup_table(write_table(winners, f"{folder}/found_in={number}").drop("neighbours"))
+        found = spark.read.schema(schema).parquet(folder)
+        if not new:
+            return found.select("token", "label", "found_in", "neighbours")
+        open_votes = tally.join(voters, "token", "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presslens.functions.hashing import set_fingerprint
 from presslens.functions.records import ARTICLE
 from presslens.operators.archive import memberships
-from presslens.operators.entity_sets import SLICE_ENTITIES, entity_sets, overlaps
+from presslens.operators.entity_sets import SLICE_ENTITIES, entity_sets, may_share, overlaps, sketch_words, suffixed
 from presslens.scaling import lookup_table, materialize, tiled_join
 
 
@@ -17,15 +17,16 @@ def related_articles(
     postings: DataFrame,
     threshold: Fraction = Fraction(3, 5),
     min_entities: int = 10,
-    recall: float = 0.99,
-    band_width: int = 3,
+    recall: float = 0.96,
+    band_width: int = 4,
     slice_entities: int = SLICE_ENTITIES,
 ) -> DataFrame:
     """The pairs of articles whose entities have a Jaccard `similarity` of at least the threshold.
 
     MinHash bands propose the pairs: one at the threshold is found with probability `recall`, and a
-    closer one more surely. Each is then checked, so every reported similarity is exact. Wider bands
-    give fewer false candidates for more hashing, which pays on larger archives.
+    closer one more surely. Sizes and parity sketches rule out most false ones inside the join, and the
+    rest are checked, so every reported similarity is exact. Wider bands give fewer false candidates
+    for more hashing, which pays on larger archives.
 
     Articles with the very same entities are searched for through one delegate.
     """
@@ -37,11 +38,14 @@ def related_articles(
     )
     searched = members.join(delegates.select(F.col("delegate").alias("article")), "article", "left_semi")
 
-    buckets = materialize(_minhash_buckets(searched, float(threshold), recall, band_width))
-    candidates = tiled_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket").where("a < b")
+    sets = entity_sets(searched, slice_entities)
+    meetings = _meetings(_minhash_bands(searched, float(threshold), recall, band_width), sets)
+    share = threshold / (1 + threshold)
+    needed = F.ceil((F.col("size_a") + F.col("size_b")) * share.numerator / share.denominator)
+    candidates = meetings.where(may_share(needed)).selectExpr("article_a as a", "article_b as b")
     shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
     similar = (
-        overlaps(candidates, entity_sets(searched, slice_entities))
+        overlaps(candidates, sets)
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("a", "b", (shared / either).alias("similarity"))
     )
@@ -50,8 +54,8 @@ def related_articles(
     return _spell_out(materialize(similar.union(with_own_copies)), copies)
 
 
-def _minhash_buckets(members: DataFrame, threshold: float, recall: float, band_width: int) -> DataFrame:
-    """One `bucket` per article and band, with as many bands as the recall takes."""
+def _minhash_bands(members: DataFrame, threshold: float, recall: float, band_width: int) -> DataFrame:
+    """Each article's `buckets`, one per band, with as many bands as the recall takes."""
     agreement = threshold**band_width
     bands = 1 if agreement >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agreement))
     minima = [F.min(F.xxhash64("code", F.lit(seed))) for seed in range(bands * band_width)]
@@ -60,10 +64,16 @@ def _minhash_buckets(members: DataFrame, threshold: float, recall: float, band_w
         members.select("article", F.xxhash64("entity").alias("code"))
         .groupBy("article")
         .agg(F.array(*keys).alias("buckets"))
-        .select("article", F.explode_outer("buckets").alias("bucket"))
     )
 
 
+def _meetings(bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of articles that share a bucket, with their sizes and sketches."""
+    described = materialize(bands.join(sets.select("article", "size", *sketch_words()).distinct(), "article"))
+    filed = described.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+    return tiled_join(*(suffixed(filed, end, ["bucket"]) for end in "ab"), "bucket").where("article_a < article_b")
+
+
 def _spell_out(related: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of delegates into the pairs of articles that they stand for, the smaller one first."""
     with_first = materialize(tiled_join(related, copies.toDF("a", "first"), "a"))

@@ -4,23 +4,24 @@ An ordinary article has some twenty entities, so the work grows in proportion to
 danger is the huge article, such as all those with one recurring title and no time, which the index
 takes for one. Its pairs would be quadratic, and nearly all in vain.
 
-So entities sit out their longest articles. A link that takes n shared articles survives both ends
-sitting out n - 1: they still meet in another. What they sat out is then added from bit masks, for the
-pairs that did meet. The counts are exact.
+So every entity sits out its own longest articles. A link that takes n shared articles survives both ends
+sitting out n - 1, because all entities rank the articles alike: they still meet in another. What they
+sat out is then looked up for the pairs that did meet. The counts are exact.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize, spread, tiled_join
+from presslens.operators.graph import both_ways
+from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize, spread, tiled_join, top_k
 
 # One shared article is chance; a link takes two.
 MIN_SHARED = 2
 
-# This many of the longest articles can be sat out, one for each bit of a mask.
-_MASK_BITS = 64
+# An entity sits out no more articles than this, so that a frequent one's are trimmed before they are ranked.
+_MOST_SAT_OUT = 1000
 
 
 def shared_articles(
@@ -37,25 +38,24 @@ def shared_articles(
             return F.lit(True)
         return part * min_similarity.denominator >= whole * min_similarity.numerator
 
+    def count_pairs(meetings: DataFrame) -> DataFrame:
+        reaches = ("articles_a", "articles_b")
+        pairs = meetings.where((F.col("a") < F.col("b")) & is_similar(F.least(*reaches), F.greatest(*reaches)))
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.max(name).alias(name) for name in reaches])
+
     members = members.select("article", "node", "articles")
-    longest, any_long = counted_lookup_table(_longest_articles(members, long_article))
+    sizes = members.groupBy("article").agg(F.count("*").alias("size"))
+    long, any_long = counted_lookup_table(sizes.where(F.col("size") > long_article))
     if any_long:
-        taking_part = materialize(_sit_out(members, longest, min_similarity))
-        meetings = tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article)
-        unmet = F.max(F.expr("bit_count(held_a & held_b & (sat_out_a | sat_out_b))"))
+        in_long = materialize(members.join(long, "article"))
+        sat_out = lookup_table(_sit_out(in_long, min_similarity))
+        taking_part = materialize(members.join(sat_out, ["node", "article"], "left_anti"))
+        met = count_pairs(tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article))
+        counted = _add_missed(materialize(met), sat_out, in_long)
     else:
         arranged = spread(members, "article")
-        meetings = _as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article")
-        unmet = F.lit(0)
-
-    reaches = ("articles_a", "articles_b")
-    alike_in_size = is_similar(F.least(*reaches), F.greatest(*reaches))
-    return (
-        meetings.where((F.col("a") < F.col("b")) & alike_in_size)
-        .groupBy("a", "b")
-        .agg((F.count("*") + unmet).alias("shared"), *[F.max(reach).alias(reach) for reach in reaches])
-        .where((F.col("shared") >= MIN_SHARED) & is_similar(F.col("shared"), articles_of_either()))
-    )
+        counted = count_pairs(_as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article"))
+    return counted.where((F.col("shared") >= MIN_SHARED) & is_similar(F.col("shared"), articles_of_either()))
 
 
 def articles_of_either() -> Column:
@@ -63,32 +63,20 @@ def articles_of_either() -> Column:
     return F.col("articles_a") + F.col("articles_b") - F.col("shared")
 
 
-def _longest_articles(members: DataFrame, long_article: int) -> DataFrame:
-    """The longest of the long articles, each with its `place` from 0 and the `bit` that stands for it."""
-    sizes = members.groupBy("article").count().where(F.col("count") > long_article)
-    longest = sizes.orderBy(F.desc("count"), "article").limit(_MASK_BITS)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "article")), asc=False)["article"]
-    placed = longest.agg(in_order.alias("articles")).select(F.posexplode("articles").alias("place", "article"))
-    return placed.withColumn("bit", F.expr("shiftleft(1L, place)"))
+def _sit_out(in_long: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """The `node` and `article` of the memberships in long articles that need no pairing: one less than a link takes."""
+    share = F.ceil(F.col("articles") * min_similarity.numerator / min_similarity.denominator)
+    longest = top_k(in_long, ["node"], [F.desc("size"), "article"], _MOST_SAT_OUT)
+    return longest.where(F.col("rank") < F.greatest(share, F.lit(MIN_SHARED))).select("node", "article")
 
 
-def _sit_out(members: DataFrame, longest: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """The memberships that take part, with masks of the longest articles that their node `held` and `sat_out`."""
-    share = F.ceil(F.col("articles") * min_similarity.numerator / min_similarity.denominator)
-    can_spare = F.row_number().over(Window.partitionBy("node").orderBy("place")) < F.greatest(share, F.lit(MIN_SHARED))
-    masks = (
-        members.join(longest, "article")
-        .withColumn("spared", F.when(can_spare, F.col("bit")))
-        .groupBy("node")
-        .agg(F.bit_or("bit").alias("held"), F.bit_or("spared").alias("sat_out"))
-    )
-    return (
-        members.join(lookup_table(masks), "node", "left")
-        .join(longest, "article", "left")
-        .fillna(0, ["held", "sat_out", "bit"])
-        .where("(bit & sat_out) = 0")
-        .drop("place", "bit")
-    )
+def _add_missed(met: DataFrame, sat_out: DataFrame, in_long: DataFrame) -> DataFrame:
+    """Add to `shared` the articles that both ends hold and at least one sat out."""
+    absences = both_ways(met, "a", "b").join(sat_out.withColumnRenamed("node", "source"), "source")
+    shared = absences.join(lookup_table(in_long.select("node", "article")), ["node", "article"], "left_semi")
+    missed = shared.groupBy("a", "b").agg(F.count_distinct("article").alias("missed"))
+    completed = met.join(missed, ["a", "b"], "left").fillna({"missed": 0})
+    return completed.withColumn("shared", F.col("shared") + F.col("missed")).drop("missed")
 
 
 def _as_end(members: DataFrame, end: str) -> DataFrame:

@@ -38,6 +38,28 @@ def entity_sets(members: DataFrame, slice_entities: int = SLICE_ENTITIES) -> Dat
     )
 
 
+def sketch_words() -> list[Column]:
+    """The words of a row's sketch as columns of their own. They are null for an article that is cut into slices."""
+    return [F.when(F.col("slices") == 1, F.col("sketch")[word]).alias(f"sketch{word}") for word in range(SKETCH_WORDS)]
+
+
+def may_share(needed: Column) -> Column:
+    """Whether the sizes and sketch words of articles `a` and `b` leave room for so many shared entities.
+
+    Every bit in which two sketches differ stands for at least one entity that only one of the articles holds.
+    """
+    differing_bits = sum(
+        F.bit_count(F.col(f"sketch{word}_a").bitwiseXOR(F.col(f"sketch{word}_b"))) for word in range(SKETCH_WORDS)
+    )
+    unshared = F.col("size_a") + F.col("size_b") - 2 * needed
+    return (F.least("size_a", "size_b") >= needed) & (F.coalesce(differing_bits, F.lit(0)) <= unshared)
+
+
+def suffixed(rows: DataFrame, end: str, keys: list[str]) -> DataFrame:
+    """The rows as end `a` or `b` of a pair: all columns but the keys get that suffix."""
+    return rows.toDF(*[name if name in keys else f"{name}_{end}" for name in rows.columns])
+
+
 def overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Each pair of articles `a` and `b` once, with `size_a`, `size_b` and the exact number `shared`."""
 

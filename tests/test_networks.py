@@ -8,8 +8,10 @@ import pytest
 
 from presslens.analytics import lexicon as lexicons
 from presslens.analytics import near_duplicates, network, stories
+from presslens.operators import cooccurrence
 from presslens.operators.graph import connected_components
 from presslens.plans.sql import load_sql
+from presslens.scaling import tiled_join
 from presslens.sources.tables import read_table
 from tests import brute_force, examples
 from tests.comparison import bag, connect
@@ -66,6 +68,22 @@ def test_links_are_exact_when_long_articles_are_sat_out(postings, rows, long_art
     assert bag(pairs, "entity_a", "entity_b", "shared") == Counter(expected)
 
 
+def test_two_hundred_long_articles_are_not_paired_out(spark, monkeypatch):
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    sizes = []
+    monkeypatch.setattr(cooccurrence, "tiled_join", counting_join)
+    casts = [[f"A{number // 2}", f"B{number // 2}", *(f"E{number}-{n}" for n in range(100))] for number in range(200)]
+    casts += [[entity] for cast in casts for entity in cast[2:]]
+    rows = [(entity, number, None) for number, cast in enumerate(casts) for entity in cast]
+    pairs = network.cooccurrence(network.EntityNetwork.of(examples.table(spark, "posting_archive", rows), 50))
+    assert bag(pairs, "entity_a", "entity_b", "shared") == Counter((f"A{n}", f"B{n}", 2) for n in range(100))
+    assert 0 < sum(sizes) < len(rows)
+
+
 def test_pagerank(entity_network, rows):
     found = network.central_entities(entity_network).collect()
     assert {row.entity: row.score for row in found} == pytest.approx(brute_force.pagerank(rows), rel=1e-9)
@@ -85,7 +103,7 @@ def test_name_variant_groups(postings, rows):
     assert bag(network.name_variant_groups(postings, long_article=20)) == brute_force.variant_groups(rows)
 
 
-@pytest.mark.parametrize("limits", [{}, {"crowd": 3, "slice_entities": 16}], ids=["roomy", "crowded"])
+@pytest.mark.parametrize("limits", [{}, {"crowd": 3, "slice_entities": 16}, {"busy": 0}], ids=["roomy", "crowded", "busy"])
 def test_story_threads(postings, rows, limits):
     assert bag(stories.story_threads(postings, **limits)) == brute_force.story_threads(rows)
 
