@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from presslens.jobs import indexing, monthly_postings, stored_articles, stored_index
 from presslens.models.tagger import TrainedTagger
+from presslens.operators.annotation import with_mentions
+from presslens.operators.grouping import daily_hash_segments
 from presslens.operators.postings import Indexer
 from presslens.operators.tagging import LexiconTagger, Tagger
 from presslens.plans.catalog import named_queries
@@ -27,6 +29,7 @@ PATHS = {
     "articles": "Parquet files of articles",
     "postings": "Parquet files of postings",
     "annotated": "Parquet files of annotated tokens",
+    "rows": "Parquet files with any columns",
     "requests": "Parquet files of search requests",
     "lexicon": "Parquet files of tokens and their entity labels",
     "words": "Parquet files of further tokens and their entity labels",
@@ -38,8 +41,14 @@ PATHS = {
 
 
 def index(spark: SparkSession, args: Arguments) -> None:
-    """Turn news files into a folder of posting lines."""
-    indexing.index_news_files(spark, args.news, args.gazetteer, args.output, _tagger(spark, args))
+    """Turn news files, with any mix of Unix and Windows line ends, into a folder of posting lines."""
+    indexing.index_news_files(spark, args.news, args.gazetteer, args.output, _tagger(spark, args), report=args.report)
+
+
+def mentions(spark: SparkSession, args: Arguments) -> None:
+    """Add the list of entity mentions to any table's text column."""
+    rows = spark.read.parquet(args.rows)
+    with_mentions(rows, _tagger(spark, args), args.id_column, args.text_column).write.parquet(args.output)
 
 
 def export_csv(spark: SparkSession, args: Arguments) -> None:
@@ -70,6 +79,22 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     stored_index.merge_delivery(read_lines(spark, args.lines), args.table)
 
 
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Remove the postings before a cutoff from a stored index."""
+    stored_index.expire(spark, args.table, args.before)
+
+
+def dead_folders(spark: SparkSession, args: Arguments) -> None:
+    """Print the replaced, expired and half-written folders of a stored table. Without them it is plain Parquet."""
+    for folder in stored_index.index_table(spark, args.table).superseded_folders():
+        print(folder)
+
+
+def group_by_day(spark: SparkSession, args: Arguments) -> None:
+    """Write each entity's title hashes per day, in segments of bounded size."""
+    daily_hash_segments(read_table_at(spark, args.postings, "posting_archive")).write.parquet(args.output)
+
+
 def invert(spark: SparkSession, args: Arguments) -> None:
     """Turn posting lines into each entity's list of articles."""
     stored_index.invert_posting_files(spark, args.lines, args.output)
@@ -148,12 +173,19 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
         return command
 
-    add(index, "news", "gazetteer", "output", tags=True)
+    indexed = add(index, "news", "gazetteer", "output", tags=True)
+    indexed.add_argument("--report", help="a new folder for the numbers of records, rejects and postings per file")
+    listed = add(mentions, "rows", "output", tags=True)
+    listed.add_argument("--id-column", required=True, help="the column that identifies a row")
+    listed.add_argument("--text-column", required=True, help="the column to find mentions in")
     add(export_csv, "articles", "gazetteer", "output", tags=True)
     add(backfill, "articles", "gazetteer", "table", tags=True)
     add(add_words, "articles", "gazetteer", "lexicon", "words", "table", "output")
     add(compact, "postings", "table")
     add(merge, "lines", "table")
+    add(expire, "table").add_argument("--before", required=True, help="the first minute that stays, as yyyyMMddHHmm")
+    add(dead_folders, "table")
+    add(group_by_day, "postings", "output")
     add(invert, "lines", "output")
     add(upsert_articles, "news", "table")
     add(train_tagger, "annotated", "output")
@@ -169,10 +201,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in the given session or a new one."""
     args = build_parser().parse_args(argv)
-    args.run(build_session(), args)
+    args.run(spark or build_session(), args)
 
 
 def _tagger(spark: SparkSession, args: Arguments) -> Tagger:

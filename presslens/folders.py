@@ -72,14 +72,20 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. It never replaces another."""
-    file_system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"another writer has created {path}")
 
 

@@ -1,13 +1,15 @@
 """Jobs that index articles into a new folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presslens.folders import require_absent
-from presslens.operators.postings import Indexer
+from presslens.operators.postings import Indexer, spell_out
 from presslens.operators.tagging import Tagger
+from presslens.scaling import materialize_as_table
+from presslens.sources import news
 from presslens.sources.gazetteer import read_gazetteer
 from presslens.sources.lines import quarantine, quarantine_beside, read_lines
-from presslens.sources.news import accepted_articles, parse_news, rejected_lines
 from presslens.sources.posting_files import write_posting_lines, write_postings_csv
 
 
@@ -18,17 +20,38 @@ def index_news_files(
     output: str,
     tagger: Tagger,
     rejected: str | None = None,
-    line_separator: str = "\n",
+    report: str | None = None,
 ) -> None:
-    """Turn news CSV files into a new folder of `entity&&title_hash&&published` lines.
+    """Turn news CSV files, with Unix, Windows or mixed line ends, into a new folder of posting lines.
 
     Lines that are no articles go to `rejected`, by default `<output>_rejected`, with the reason.
+    If `report` names a new folder, the `delivery_report` is written there last, as Parquet.
     """
-    require_absent(spark, output)
+    for folder in filter(None, (output, report)):
+        require_absent(spark, folder)
     indexer = Indexer.of(tagger, read_gazetteer(spark, gazetteer_path))
-    parsed = parse_news(read_lines(spark, news_pattern, line_separator))
-    write_posting_lines(indexer.postings(accepted_articles(parsed)), output)
-    quarantine(rejected_lines(parsed), rejected or quarantine_beside(output))
+    lines = read_lines(spark, news_pattern)
+    parsed = news.parse_news(lines)
+    weighted = indexer.weighted_postings(news.accepted_articles(parsed, "file_name"), "file_name")
+    if report:
+        weighted = materialize_as_table(weighted)
+    write_posting_lines(spell_out(weighted), output)
+    quarantine(news.rejected_lines(lines), rejected or quarantine_beside(output))
+    if report:
+        delivery_report(parsed, weighted).write.parquet(report)
+
+
+def delivery_report(parsed: DataFrame, weighted: DataFrame) -> DataFrame:
+    """For each file with a line: its `records`, how many have each status, their `body_chars` and `postings`."""
+    status = F.col("status")
+    records = parsed.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.count_if(status == news.ACCEPTED).alias("articles"),
+        *(F.count_if(status == reason).alias(reason) for reason in (news.BAD_QUOTES, news.TOO_FEW_FIELDS)),
+        F.sum(F.length("body")).alias("body_chars"),
+    )
+    postings = weighted.groupBy("file_name").agg(F.sum("copies").alias("postings"))
+    return records.join(postings, "file_name", "left").fillna(0)
 
 
 def export_postings_csv(articles: DataFrame, indexer: Indexer, output: str) -> None:

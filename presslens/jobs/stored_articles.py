@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from presslens.functions.times import published_time
 from presslens.operators.archive import with_month
 from presslens.scaling import lookup_table, materialize, top_k
-from presslens.sources.lines import quarantine, quarantine_beside
+from presslens.sources.lines import delivery_key, quarantine, quarantine_beside
 from presslens.sources.news import NEWS_FIELDS, accepted_articles, parse_news, rejected_lines
 from presslens.sources.snapshot_table import SnapshotTable
 
@@ -25,15 +25,14 @@ def article_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def store_articles(articles: DataFrame, path: str, rejected: str | None = None) -> SnapshotTable:
     """Put a table of articles into the store, under the origin "stored"."""
-    return _upsert(articles, STORED, path, rejected or quarantine_beside(path))
+    return _upsert(articles, STORED, path, rejected or quarantine_beside(path), delivery_key(articles.drop("body")))
 
 
 def upsert_feed(lines: DataFrame, path: str, rejected: str | None = None) -> SnapshotTable:
     """Merge news lines into the store, under the origin "feed". Doing it twice changes nothing."""
-    rejected = rejected or quarantine_beside(path)
-    parsed = parse_news(lines)
-    quarantine(rejected_lines(parsed), f"{rejected}/lines")
-    return _upsert(accepted_articles(parsed), FEED, path, rejected)
+    rejected, delivery = rejected or quarantine_beside(path), delivery_key(lines)
+    quarantine(rejected_lines(lines), f"{rejected}/lines", delivery)
+    return _upsert(accepted_articles(parse_news(lines)), FEED, path, rejected, delivery)
 
 
 def _precedence() -> Column:
@@ -43,10 +42,10 @@ def _precedence() -> Column:
     )
 
 
-def _upsert(articles: DataFrame, origin: str, path: str, rejected: str) -> SnapshotTable:
+def _upsert(articles: DataFrame, origin: str, path: str, rejected: str, delivery: str) -> SnapshotTable:
     versions = articles.select(*NEWS_FIELDS, F.lit(origin).alias("origin"), F.col("article_id").alias("source_id"))
     has_url = F.col("url").isNotNull() & (F.col("url") != "")
-    quarantine(versions.where(~has_url), f"{rejected}/without_url")
+    quarantine(versions.where(~has_url), f"{rejected}/without_url", delivery)
     offered = with_month(top_k(versions.where(has_url), ["url"], [_precedence().desc()], 1).drop("rank"))
 
     table = article_table(articles.sparkSession, path)

@@ -1,15 +1,18 @@
-"""The standing index: compacted by month, merged with new deliveries, and inverted for lookups."""
+"""The standing index: compacted by month, merged with new deliveries, expired, and inverted for lookups."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.folders import require_absent
 from presslens.functions.records import ARTICLE
+from presslens.functions.times import PERIOD_DIGITS
 from presslens.operators.archive import count_copies, occurrences, with_month
 from presslens.operators.grouping import posting_list_segments
 from presslens.scaling import lookup_table, materialize
-from presslens.sources.lines import quarantine, quarantine_beside, read_lines
-from presslens.sources.posting_files import invalid_records, parse_postings, valid_postings
+from presslens.sources.lines import delivery_key, quarantine, quarantine_beside, read_lines
+from presslens.sources.posting_files import counted_records, invalid_records
 from presslens.sources.snapshot_table import SnapshotTable
 
 SCHEMA = "entity string, title_hash int, published string, month string, copies bigint"
@@ -39,27 +42,44 @@ def merge_delivery(lines: DataFrame, path: str, rejected: str | None = None) ->
     """Merge posting lines into the index, replacing all that it holds of the articles they name.
 
     Only the months of those articles are rewritten. Readers see all of the merge or none of it, so
-    one that was stopped, or that had finished, can simply be run again.
+    one that was stopped, or that had finished, can simply be run again. Its invalid records are quarantined once.
     """
-    parsed = parse_postings(lines)
-    delivery = materialize(with_month(count_copies(valid_postings(parsed))))
+    records = materialize(counted_records(lines))
+    delivery = with_month(records.where("rejected is null").drop("rejected"))
     delivered_articles = lookup_table(delivery.select(*ARTICLE).distinct())
 
     def replace_articles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return stored.join(delivered_articles, list(ARTICLE), "left_anti").unionByName(delivered)
 
-    quarantine(invalid_records(parsed), rejected or quarantine_beside(path))
+    quarantine(invalid_records(records), rejected or quarantine_beside(path), delivery_key(records))
     table = index_table(lines.sparkSession, path)
     table.merge(delivery, replace_articles)
     return table
 
 
+def expire(spark: SparkSession, path: str, cutoff: str) -> SnapshotTable:
+    """Remove the postings from before the minute `cutoff`, given as `yyyyMMddHHmm`. Those without a real time stay.
+
+    Earlier months are dropped unread, and only the cutoff's own is rewritten. All of it takes effect at once,
+    so a run that was stopped can be repeated, and repeating a finished one writes nothing.
+    """
+    if datetime.strptime(cutoff, "%Y%m%d%H%M").strftime("%Y%m%d%H%M") != cutoff:
+        raise ValueError(f"the cutoff must have twelve digits: {cutoff}")
+    table, last_month = index_table(spark, path), cutoff[: PERIOD_DIGITS["month"]]
+    before, is_old = table.snapshot(), F.col("published") < cutoff
+    dropped = [month for month, write in before.writes.items() if write and month < last_month]
+    trimmed = [] if table.read([last_month], before).where(is_old).isEmpty() else [last_month]
+    if dropped or trimmed:
+        table.commit(table.stage(table.read(trimmed, before).where(~is_old), before, dropped + trimmed))
+    return table
+
+
 def invert_posting_files(spark: SparkSession, pattern: str, output: str, rejected: str | None = None) -> None:
     """Read posting text files and write each entity's list of articles, in segments, as a new table."""
     require_absent(spark, output)
-    parsed = parse_postings(read_lines(spark, pattern))
-    posting_list_segments(valid_postings(parsed)).write.parquet(output)
-    quarantine(invalid_records(parsed), rejected or quarantine_beside(output))
+    records = materialize(counted_records(read_lines(spark, pattern)))
+    posting_list_segments(records.where("rejected is null")).write.parquet(output)
+    quarantine(invalid_records(records), rejected or quarantine_beside(output))
 
 
 def _total(postings: DataFrame) -> int:

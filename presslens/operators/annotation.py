@@ -1,6 +1,6 @@
 """Readable views of sentences: their words, entity words, mentions, name chains and relations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.functions import text
@@ -11,8 +11,8 @@ from presslens.functions.records import format_mention
 from presslens.operators.chunking import extract_mentions, names
 from presslens.operators.grouping import SEGMENT_ENTRIES, joined, number_segments
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import SENTENCE, TITLE_IDX, TOKEN_POSITION, in_sentence, split_bodies, titles
-from presslens.scaling import lookup_table, materialize, with_share
+from presslens.operators.tokens import SENTENCE, TITLE_IDX, TOKEN_POSITION, in_sentence
+from presslens.scaling import lookup_table, materialize, unused_name, with_share
 
 MAX_RELATION_TOKENS = 5
 
@@ -25,22 +25,37 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 
 def annotate_sentences(articles: DataFrame, tagger: Tagger) -> DataFrame:
-    """Per fragment of the bodies without markup: its `words`, its `mentions` and the `title_mentions`."""
+    """Per fragment of the bodies without markup: its `words`, its `mentions` and the `title_mentions`.
 
-    def mention_lists(texts: DataFrame, name: str) -> DataFrame:
-        mention = format_mention(F.col("text"), F.col("label"))
-        listed = collect_in_order(mention, "tok_idx", F.col("kind") == "phrase")
-        return extract_mentions(texts, tagger).groupBy(*SENTENCE).agg(F.array_join(listed, "\t").alias(name))
+    Sentences and mention lists are stacked instead of joined, so the text goes through one shuffle only.
+    """
+    stripped = articles.select("article_id", "title", strip_markup(F.col("body")).alias("body"))
+    pieces = F.posexplode_outer(F.concat(F.array("title"), text.fragments(F.col("body")))).alias("place", "sentence")
+    texts = stripped.select("article_id", pieces).withColumn("sent_idx", F.col("place") + TITLE_IDX).drop("place")
+    mentions = extract_mentions(texts, tagger).groupBy(*SENTENCE).agg(_mention_list().alias("mentions"))
 
-    plain = materialize(split_bodies(articles.select("article_id", strip_markup(F.col("body")).alias("body"))))
-    in_titles = mention_lists(titles(articles), "title_mentions").drop("sent_idx")
     # Stripping has already put single spaces between the tokens.
-    return (
-        plain.select(*SENTENCE, F.trim("sentence").alias("words"))
-        .join(mention_lists(plain, "mentions").hint("merge"), list(SENTENCE), "left")
-        .join(in_titles, "article_id", "left")
-        .fillna("", ["mentions", "title_mentions"])
-    )
+    stacked = texts.select(*SENTENCE, F.trim("sentence").alias("words")).unionByName(mentions, allowMissingColumns=True)
+    lists_first = Window.partitionBy("article_id").orderBy("sent_idx", F.col("mentions").isNull())
+    of_title = F.first(F.when(F.col("sent_idx") == TITLE_IDX, F.col("mentions")))
+    lists = {"mentions": F.lag("mentions").over(lists_first), "title_mentions": of_title.over(lists_first)}
+    annotated = stacked.withColumns(lists).where((F.col("sent_idx") != TITLE_IDX) & F.col("words").isNotNull())
+    return annotated.fillna("", list(lists))
+
+
+def with_mentions(rows: DataFrame, tagger: Tagger, id_col: str, text_col: str, name: str = "mentions") -> DataFrame:
+    """Add the mentions in any table's text column, as `text&&label` joined by tabs, to all its rows and columns.
+
+    Each value is read whole, like a title. A text without mentions gives the empty string and a null text null.
+    Ids may be null or repeated, since a text goes by its id together with its hash.
+    """
+    key, found = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")), unused_name(rows, "found")
+    texts = rows.select(key.alias("article_id"), F.lit(TITLE_IDX).alias("sent_idx"), F.col(text_col).alias("sentence"))
+    mentions = extract_mentions(texts.dropDuplicates(["article_id"]), tagger)
+    lists = mentions.groupBy("article_id").agg(_mention_list().alias("listed")).select(F.struct("*").alias(found))
+    joined_back = rows.join(lookup_table(lists), key == F.col(found)["article_id"], "left")
+    listed = F.when(F.col(text_col).isNotNull(), F.coalesce(F.col(found)["listed"], F.lit("")))
+    return joined_back.withColumn(name, listed).drop(found)
 
 
 def sentence_words(tokens: DataFrame) -> DataFrame:
@@ -124,3 +139,9 @@ def relation_triples(tokens: DataFrame, max_tokens: int = MAX_RELATION_TOKENS) -
         *TOKEN_POSITION, F.col("text").alias("subject"), relation.alias("relation"), "target"
     )
     return with_share(triples, "confidence", "relation", among=["subject", "target"])
+
+
+def _mention_list() -> Column:
+    """Aggregate: one text's mentions in order, each token before the phrase that it ends."""
+    mention = format_mention(F.col("text"), F.col("label"))
+    return F.array_join(collect_in_order(mention, "tok_idx", F.col("kind") == "phrase"), "\t")

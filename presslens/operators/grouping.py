@@ -14,8 +14,13 @@ from presslens.functions.lists import collect_in_order
 from presslens.functions.records import ARTICLE, format_article
 from presslens.functions.times import published_day
 from presslens.operators.archive import count_copies
+from presslens.scaling import one_per_count
 
 SEGMENT_ENTRIES = 50_000
+SEGMENT_BYTES = 16 * 2**20
+
+# The longest title hash with its comma, and how many copies of one are kept together at most.
+_HASH_BYTES, _RUN_COPIES = 12, 64
 
 
 def number_segments(
@@ -56,17 +61,30 @@ def whole_posting_lists(segments: DataFrame) -> DataFrame:
     )
 
 
-def daily_title_hashes(postings: DataFrame, segment_entries: int = SEGMENT_ENTRIES) -> DataFrame:
-    """Per entity and day, the ascending title hashes of all its postings, repeats included."""
-    by_day = count_copies(postings).withColumn("day", published_day(F.col("published")))
-    entries = number_segments(by_day, ["entity", "day", "title_hash", "published"], segment_entries)
-    segments = entries.groupBy("entity", "day", "segment").agg(
+def daily_hash_segments(postings: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """Per entity and day, the ascending title hashes of all its postings, repeats included, in numbered segments.
+
+    No segment's `title_hashes` is longer than `segment_bytes`, or than one hash, even if one posting has millions of copies.
+    """
+    hashes = max(segment_bytes // _HASH_BYTES, 1)
+    run_length = min(hashes, _RUN_COPIES)
+    runs = one_per_count(count_copies(postings), F.ceil(F.col("copies") / run_length), "run").withColumns(
+        {
+            "copies": F.least(F.col("copies") - (F.col("run") - 1) * run_length, F.lit(run_length)),
+            "day": published_day(F.col("published")),
+        }
+    )
+    entries = number_segments(runs, ["entity", "day", "title_hash", "published", "run"], hashes // run_length)
+    return entries.groupBy("entity", "day", "segment").agg(
         F.sum("copies").alias("postings"),
         joined(_repeated(F.col("title_hash").cast("string"), ","), ",", "place").alias("title_hashes"),
     )
-    return segments.groupBy("entity", "day").agg(
-        F.sum("postings").alias("postings"), joined("title_hashes", ",", "segment").alias("title_hashes")
-    )
+
+
+def daily_title_hashes(postings: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """One row per entity and day of `daily_hash_segments`."""
+    by_day = daily_hash_segments(postings, segment_bytes).groupBy("entity", "day")
+    return by_day.agg(F.sum("postings").alias("postings"), joined("title_hashes", ",", "segment").alias("title_hashes"))
 
 
 def article_entity_lists(postings: DataFrame, segment_entries: int = SEGMENT_ENTRIES) -> DataFrame:

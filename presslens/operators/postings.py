@@ -39,22 +39,20 @@ class Indexer:
 
     def postings(self, articles: DataFrame) -> DataFrame:
         """One row per posting. Equal rows all stay, and `published` is copied whatever it holds."""
-        weighted = self.weighted_postings(articles)
-        every_fragment = F.sequence(F.lit(0), F.col("copies") - 1)
-        emitters = F.when(F.col("origin") == TITLE, every_fragment).otherwise(F.array("sent_idx"))
-        return weighted.withColumn("sent_idx", F.explode(emitters)).select(*ARTICLE_POSTING)
+        return spell_out(self.weighted_postings(articles))
 
-    def weighted_postings(self, articles: DataFrame) -> DataFrame:
+    def weighted_postings(self, articles: DataFrame, *columns: str) -> DataFrame:
         """The postings with each title mention given once, and `copies` saying how often a row counts.
 
-        Jobs that only count postings start here and never spell the repeats out.
+        Jobs that only count postings start here and never spell the repeats out. Further `columns`
+        of the articles are passed on.
         """
         keyed = articles.select(
-            "article_id", "title", "body", "published", title_hash(F.col("title")).alias("title_hash")
+            "article_id", "title", "body", "published", title_hash(F.col("title")).alias("title_hash"), *columns
         )
         entities = token_entities(self.tagger.tag_for_chunking(titles_and_sentences(keyed)), self.countries)
         copies = F.when(F.col("origin") == TITLE, F.col("fragments")).otherwise(1)
-        return entities.select(*ARTICLE_POSTING, copies.alias("copies")).where("copies > 0")
+        return entities.select(*ARTICLE_POSTING, copies.alias("copies"), *columns).where("copies > 0")
 
     def counted_postings(self, articles: DataFrame, *keys: str) -> DataFrame:
         """The number of `postings` per value of the keys."""
@@ -65,6 +63,13 @@ class Indexer:
         return country_mentions(articles, self.tagger, self.countries)
 
 
+def spell_out(weighted: DataFrame) -> DataFrame:
+    """One row for each posting that weighted postings stand for."""
+    every_fragment = F.sequence(F.lit(0), F.col("copies") - 1)
+    emitters = F.when(F.col("origin") == TITLE, every_fragment).otherwise(F.array("sent_idx"))
+    return weighted.withColumn("sent_idx", F.explode(emitters)).select(*ARTICLE_POSTING)
+
+
 def token_entities(tokens: DataFrame, countries: DataFrame) -> DataFrame:
     """`origin` and `entity` for every mention, genitive stem and country of labelled tokens.
 

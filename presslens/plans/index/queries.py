@@ -1,6 +1,7 @@
 """Reading, storing and reshaping the index. Stored results go to a new place in the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presslens.analytics import sketches
 from presslens.analytics.lexicon import lexicon_from_tags
@@ -61,6 +62,16 @@ def index_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stored_index.merge_delivery(tables["posting_lines"], path).read().drop("month")
 
 
+def index_retention_job(spark: SparkSession, folder: str, cutoff: str = "201511150000") -> DataFrame:
+    """Store and merge the index, expire it at the cutoff, delete its dead files, and count what its folder holds."""
+    tables, path = Collection(spark, folder), fresh_folder(spark, "index")
+    stored_index.compact(tables["posting_archive"], path)
+    stored_index.merge_delivery(tables["posting_lines"], path)
+    stored_index.expire(spark, path, cutoff).clean_up()
+    every_file = spark.read.schema(stored_index.SCHEMA).parquet(path)
+    return every_file.groupBy("month", "entity").agg(F.sum("copies").alias("postings"), F.count("*").alias("articles"))
+
+
 def index_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What the delivered posting lines change in the articles that the archive already has."""
     tables = Collection(spark, folder)

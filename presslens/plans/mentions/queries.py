@@ -67,6 +67,12 @@ def sentence_annotation_job(spark: SparkSession, folder: str) -> DataFrame:
     return annotation.annotate_sentences(tables.news(), tables.tagger())
 
 
+def column_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rated sentences, each with the list of its mentions."""
+    tables = Collection(spark, folder)
+    return annotation.with_mentions(tables["rated_sentences"], tables.tagger(), "sentence_id", "sentence")
+
+
 def chunk_maximal(spark: SparkSession, folder: str) -> DataFrame:
     """The complete chunks of the annotated corpus."""
     chunks = chunking.whole_chunks(chunking.chunk_tokens(Collection(spark, folder).annotated()))

@@ -14,9 +14,9 @@ from presslens.sources.news import NEWS_FIELDS, parse_news, rejected_lines
 
 def news_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line with its status and fields. Rejected lines are also quarantined."""
-    parsed = parse_news(Collection(spark, folder)["feed_lines"])
-    quarantine(rejected_lines(parsed), fresh_folder(spark, "rejected-news"))
-    return parsed.select("line_id", "status", *NEWS_FIELDS)
+    lines = Collection(spark, folder)["feed_lines"]
+    quarantine(rejected_lines(lines), fresh_folder(spark, "rejected-news"))
+    return parse_news(lines).select("line_id", "status", *NEWS_FIELDS)
 
 
 def body_clean(spark: SparkSession, folder: str) -> DataFrame:

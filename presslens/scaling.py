@@ -53,6 +53,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A lowercase column name that the rows don't have yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def one_per_count(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row `count` times, at least once, numbered from 1. It takes two steps, so that no array gets huge."""
     step, first = 2**16, F.col(name)

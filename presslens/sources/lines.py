@@ -1,20 +1,25 @@
 """Text files as tables of lines, and the place for lines that can't be used."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens import folders
+
 
-def read_lines(spark: SparkSession, pattern: str, line_separator: str = "\n") -> DataFrame:
-    """`line_id`, `file_name` and `line` for every line of the files that match a glob pattern."""
-    return number_lines(_with_file_name(spark.read.text(pattern, lineSep=line_separator)))
+def read_lines(spark: SparkSession, pattern: str, crlf: bool = True) -> DataFrame:
+    """`line_id`, `file_name` and `line` for every line of the files that match a glob pattern.
+
+    A line ends at a line feed, and with `crlf` one carriage return before that is no part of it either.
+    Files may mix both endings. All other carriage returns stay.
+    """
+    return number_lines(_as_lines(spark.read.text(pattern, lineSep="\n"), crlf))
 
 
-def stream_lines(
-    spark: SparkSession, pattern: str, files_per_batch: int = 1000, line_separator: str = "\n"
-) -> DataFrame:
-    """`file_name` and `line` of text files as they arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(pattern, lineSep=line_separator))
+def stream_lines(spark: SparkSession, pattern: str, files_per_batch: int = 1000, crlf: bool = True) -> DataFrame:
+    """`file_name` and `line` of text files as they arrive, with line ends as in `read_lines`."""
+    return _as_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(pattern, lineSep="\n"), crlf)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -26,9 +31,23 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def quarantine(rejected: DataFrame, folder: str) -> None:
-    """Add rejected input to a Parquet folder, with the time at which it was turned away."""
-    rejected.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(folder)
+def delivery_key(rows: DataFrame) -> str:
+    """A name for a delivery that depends on its rows alone, not on their order or on how they were read."""
+    content = F.xxhash64(*rows.drop("line_id").columns).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(content)).first()
+    return f"n{count}-{int(total or 0) % 2**64:016x}"
+
+
+def quarantine(rejected: DataFrame, folder: str, delivery: str | None = None) -> None:
+    """Add rejected input to a Parquet folder, with the time at which it was turned away.
+
+    It appears whole or not at all, and a `delivery` that is already there is not added again.
+    """
+    spark, attempt = rejected.sparkSession, f"r{uuid.uuid4().hex}"
+    target, draft = f"{folder}/delivery={delivery or attempt}", f"{folder}/_{attempt}"
+    if not folders.exists(spark, target):
+        rejected.withColumn("rejected_at", F.current_timestamp()).write.parquet(draft)
+        folders.publish(spark, draft, target)
 
 
 def quarantine_beside(output: str) -> str:
@@ -36,5 +55,8 @@ def quarantine_beside(output: str) -> str:
     return f"{output.rstrip('/')}_rejected"
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def _as_lines(text: DataFrame, crlf: bool) -> DataFrame:
+    line = F.col("value")
+    if crlf:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line"))

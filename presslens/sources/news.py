@@ -18,6 +18,7 @@ TOO_FEW_FIELDS = "too_few_fields"
 # A field is wholly quoted, with a backslash before inner quotes and backslashes, or it is bare.
 _FIELD = r'"(?:[^"\\]++|\\["\\]?+)*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_ARTICLE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(NEWS_FIELDS) - 1},}}+\z"
 
 
 def parse_news(lines: DataFrame) -> DataFrame:
@@ -37,16 +38,17 @@ def parse_news(lines: DataFrame) -> DataFrame:
     return split.select(*lines.columns, status.alias("status"), *values)
 
 
-def accepted_articles(parsed: DataFrame) -> DataFrame:
-    """The accepted lines as articles, each under the id of its line."""
+def accepted_articles(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The accepted lines as articles, each under the id of its line and with any further `columns` of it."""
     accepted = parsed.where(F.col("status") == ACCEPTED)
-    return accepted.select(F.col("line_id").alias("article_id"), *NEWS_FIELDS)
+    return accepted.select(F.col("line_id").alias("article_id"), *NEWS_FIELDS, *columns)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """`file_name`, `line` and `reason` of the lines that are no articles."""
-    rejected = parsed.where(F.col("status") != ACCEPTED)
-    return rejected.select("file_name", "line", F.col("status").alias("reason"))
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """`file_name`, `line` and `reason` of the lines that are no articles. No line is taken apart for this."""
+    line = F.col("line")
+    reason = F.when(line.rlike(_WELL_FORMED), TOO_FEW_FIELDS).otherwise(BAD_QUOTES)
+    return lines.where(~line.rlike(_ARTICLE)).select("file_name", "line", reason.alias("reason"))
 
 
 def _unquote(field: Column) -> Column:

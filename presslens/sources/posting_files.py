@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.records import FIELD_SEPARATOR, POSTING, format_posting, posting_tail
 from presslens.functions.times import published_time
-from presslens.scaling import with_column_once
+from presslens.scaling import one_per_count, with_column_once
 from presslens.sources.tables import SCHEMAS
 
 # RFC 4180 with nothing trimmed. A null is an empty field and an empty text a pair of quotes.
@@ -80,6 +80,16 @@ def valid_postings(parsed: DataFrame) -> DataFrame:
     return parsed.where("valid").select(*POSTING)
 
 
-def invalid_records(parsed: DataFrame) -> DataFrame:
-    """The records that are no postings, with whatever says where they came from."""
-    return parsed.where("not valid").drop("valid", "published_at", *POSTING)
+def counted_records(lines: DataFrame) -> DataFrame:
+    """Each distinct record with its `copies`, from one pass over the lines.
+
+    For an invalid one the posting's fields are null, and `rejected` has the record and the file that it came from.
+    """
+    parsed = parse_postings(lines.drop("line_id"))
+    rejected = F.when(~F.col("valid"), F.struct(*lines.drop("line_id", "line").columns, "record"))
+    return parsed.groupBy(*POSTING, rejected.alias("rejected")).agg(F.count("*").alias("copies"))
+
+
+def invalid_records(counted: DataFrame) -> DataFrame:
+    """The rejected ones of `counted_records`, one row per copy."""
+    return one_per_count(counted.where("rejected is not null"), F.col("copies"), "copy").select("rejected.*")

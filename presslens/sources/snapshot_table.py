@@ -6,8 +6,8 @@ of its own, and a small commit file then names the write that is current for eac
     <path>/month=201601/write=<id>/part-*.parquet
     <path>/_commits/0000000001.json
 
-A stopped write is never named and so never read. Nothing is deleted; `superseded_folders` lists
-what housekeeping may remove. A table has one writer at a time.
+A stopped write is never named and so never read. `superseded_folders` lists the dead folders; without them the
+table is a plain Parquet folder. `clean_up` deletes those that the same run wrote. A table has one writer at a time.
 """
 
 import json
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslens import folders
+from presslens.sources.tables import no_rows
+
+# The writes that this process has started. No other folder is ever deleted.
+_own_writes: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,6 @@ class Snapshot:
     version: int = 0
     # The current write of each partition, or None for a partition that was written empty.
     writes: dict[str, str | None] = field(default_factory=dict)
-    # The last streaming batch that the table has taken in.
-    batch_id: int = -1
 
 
 class SnapshotTable:
@@ -51,7 +53,7 @@ class SnapshotTable:
         version = folders.count_matching(self.spark, f"{self.path}/_commits/*.json")
         if version == 0:
             return Snapshot()
-        return Snapshot(**json.loads(folders.read_note(self.spark, self._commit_path(version))))
+        return Snapshot(version, json.loads(folders.read_note(self.spark, self._commit_path(version)))["writes"])
 
     def read(self, partitions: Iterable[str] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of all partitions or of the given ones, as of the latest or a given state."""
@@ -59,9 +61,7 @@ class SnapshotTable:
         wanted = writes if partitions is None else partitions
         paths = [self._folder(partition, writes[partition]) for partition in wanted if writes.get(partition)]
         if not paths:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            )
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self.schema.names)
 
@@ -72,39 +72,29 @@ class SnapshotTable:
         """
         # The letter keeps Spark from reading an id such as 12e34 as a number.
         write_id = f"w{uuid.uuid4().hex}"
+        _own_writes.add(write_id)
         stamped = rows.select(*self.schema.names).withColumn("write", F.lit(write_id))
         levels = [self.partition_column, "write"]
         stamped.sortWithinPartitions(*levels, *self.sort_by).write.mode("append").partitionBy(levels).parquet(self.path)
         written = dict(map(self._parse_folder, self._folders(write_id)))
-        return Snapshot(base.version + 1, base.writes | dict.fromkeys(partitions) | written, base.batch_id)
+        return Snapshot(base.version + 1, base.writes | dict.fromkeys(partitions) | written)
 
-    def commit(self, staged: Snapshot, batch_id: int | None = None) -> None:
+    def commit(self, staged: Snapshot) -> None:
         """Make a staged state the current one. Fails if the table has moved on since its base."""
-        state = asdict(staged) | ({} if batch_id is None else {"batch_id": batch_id})
-        folders.publish_file(self.spark, self._commit_path(staged.version), json.dumps(state).encode())
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), batch_id: int | None = None) -> None:
-        """Stage and commit in one step. A streaming batch that is already in the table is skipped."""
-        base = self.snapshot()
-        if batch_id is None or batch_id > base.batch_id:
-            self.commit(self.stage(rows, base, partitions), batch_id)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+        folders.publish_file(self.spark, self._commit_path(staged.version), json.dumps(asdict(staged)).encode())
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+        """Stage and commit in one step."""
+        self.commit(self.stage(rows, self.snapshot(), partitions))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` touches as `combine(stored rows, changes)`.
 
         Other partitions are neither read nor written. `changes` is evaluated more than once, so it
-        should be materialized. A streaming batch that is already in the table is skipped.
+        should be materialized.
         """
-        base = self.snapshot()
-        if batch_id is None or batch_id > base.batch_id:
-            touched = self.partitions_of(changes)
-            merged = combine(self.read(touched, base), changes)
-            self.commit(self.stage(merged, base, touched), batch_id)
+        base, touched = self.snapshot(), self.partitions_of(changes)
+        self.commit(self.stage(combine(self.read(touched, base), changes), base, touched))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong, sorted."""
@@ -115,6 +105,17 @@ class SnapshotTable:
         current = self.snapshot().writes.items()
         return [folder for folder in self._folders("*") if self._parse_folder(folder) not in current]
 
+    def clean_up(self) -> list[str]:
+        """Delete the superseded folders that this run wrote, and return those of other runs, which are left alone.
+
+        Earlier states of the table can't be read afterwards.
+        """
+        for folder in self.superseded_folders():
+            if self._parse_folder(folder)[1] in _own_writes:
+                file_system, location = folders.locate(self.spark, folder)
+                file_system.delete(location, True)
+        return self.superseded_folders()
+
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 

@@ -9,30 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from presslens.functions.records import POSTING
 from presslens.functions.times import PERIOD_DIGITS, epoch_minute, published_time
 from presslens.operators.archive import count_copies, dated
-from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import add_up, first_occurrences, for_each_batch, merge_into, table_path, upsert_on
+from presslens.streaming.change_log import ChangeLog
+from presslens.streaming.running import add_up, first_occurrences, log_changes, table_path
 
 # The longest silence within one episode.
 EPISODE_GAP_MINUTES = 1440
 
-# Tables keyed by entity are divided into this many folders. It is part of their stored layout.
-ENTITY_BUCKETS = 8
 
-
-def hourly_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def hourly_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The counts that `start_hourly_counts` keeps."""
-    schema = "entity string, hour string, postings bigint, articles bigint, period string"
-    return SnapshotTable(spark, table_path(folder), schema, "period")
+    schema = "entity string, hour string, postings bigint, articles bigint"
+    return ChangeLog(spark, table_path(folder), schema, add_up("postings", "articles"))
 
 
-def start_hourly_counts(
-    postings: DataFrame, folder: str, every: str | None = None, period: str = "day"
-) -> StreamingQuery:
+def start_hourly_counts(postings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count each entity's postings and distinct articles per hour. Late rows correct their hour.
 
     An article counts when its first posting arrives, so no hour has to hold a set of its articles.
-    A batch rewrites each `period` that it touches: "day" suits live news, and "month" a backlog whose
-    batches span many days. A folder has to keep the period that it started with.
     """
     arrived = postings.select(*POSTING)
     events = arrived.withColumn("is_first", F.lit(False)).unionByName(
@@ -44,64 +37,57 @@ def start_hourly_counts(
             dated(batch)
             .groupBy("entity", F.substring("published", 1, PERIOD_DIGITS["hour"]).alias("hour"))
             .agg(F.count_if(~F.col("is_first")).alias("postings"), F.count_if("is_first").alias("articles"))
-            .withColumn("period", F.substring("hour", 1, PERIOD_DIGITS[period]))
         )
 
-    merge = merge_into(hourly_table(postings.sparkSession, folder), add_up("postings", "articles"), count_hours)
-    return for_each_batch(events, merge, folder, every)
+    return log_changes(events, count_hours, hourly_table(postings.sparkSession, folder), folder, every)
 
 
-def register_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def register_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The register that `start_register` keeps."""
-    schema = (
-        "entity string, first_published string, first_title_hash int, last_published string, "
-        "postings bigint, bucket int"
-    )
-    return SnapshotTable(spark, table_path(folder), schema, "bucket")
+    schema = "entity string, first_published string, first_title_hash int, last_published string, postings bigint"
+    return ChangeLog(spark, table_path(folder), schema, merge_entries)
 
 
 def start_register(postings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each entity's first article, last time and number of postings. First means by publication."""
-    first = F.min(F.struct("published", "title_hash"))
-    entries = (
-        dated(postings)
-        .groupBy("entity")
-        .agg(
-            first["published"].alias("first_published"),
-            first["title_hash"].alias("first_title_hash"),
-            F.max("published").alias("last_published"),
-            F.count("*").alias("postings"),
-        )
-        .withColumn("bucket", _bucket())
-    )
-    upsert = merge_into(register_table(postings.sparkSession, folder), upsert_on("entity"))
-    return for_each_batch(entries, upsert, folder, every)
+    """Keep each entity's first article, last time and number of postings. First means by publication.
+
+    A batch upserts one entry for each entity that it holds, and the stream needs no other state.
+    """
+
+    def entries(batch: DataFrame) -> DataFrame:
+        names = {"published": "first_published", "title_hash": "first_title_hash", "copies": "postings"}
+        articles = dated(count_copies(batch)).withColumn("last_published", F.col("published"))
+        return merge_entries(articles.withColumnsRenamed(names))
 
+    return log_changes(postings, entries, register_table(postings.sparkSession, folder), folder, every)
 
-def episodes_table(spark: SparkSession, folder: str) -> SnapshotTable:
+
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One register entry per entity, from any number of them."""
+    first = F.min(F.struct("first_published", "first_title_hash")).alias("first")
+    totals = F.max("last_published").alias("last_published"), F.sum("postings").alias("postings")
+    return entries.groupBy("entity").agg(first, *totals).select("entity", "first.*", "last_published", "postings")
+
+
+def episodes_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The episodes that `start_episodes` keeps."""
-    schema = "entity string, first_published string, last_published string, postings bigint, bucket int"
-    return SnapshotTable(spark, table_path(folder), schema, "bucket")
+    schema = "entity string, first_published string, last_published string, postings bigint"
+    return ChangeLog(spark, table_path(folder), schema, merge_spans)
 
 
 def start_episodes(postings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Cut each entity's coverage into episodes that end after more than a day of silence.
 
-    A late row may extend an old episode or join two, so no episode is ever final. The table itself
-    is the state: each batch's spans are merged with the stored episodes.
+    A late row may extend an old episode or join two, so no episode is ever final. A batch adds only
+    its own spans, which the table merges with the others.
     """
-    merge = merge_into(
-        episodes_table(postings.sparkSession, folder),
-        lambda stored, arrived: merge_spans(stored.unionByName(arrived)),
-        daily_spans,
-    )
-    return for_each_batch(postings, merge, folder, every)
+    return log_changes(postings, daily_spans, episodes_table(postings.sparkSession, folder), folder, every)
 
 
 def daily_spans(postings: DataFrame) -> DataFrame:
     """One span per entity and day. No silence within a day is long enough to end an episode."""
     by_day = dated(count_copies(postings)).groupBy("entity", "day")
-    return by_day.agg(*_span("published", "published", "copies")).withColumn("bucket", _bucket()).drop("day")
+    return by_day.agg(*_span("published", "published", "copies")).drop("day")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -112,7 +98,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         spans.withColumns({"begin": _minute("first_published"), "end": _minute("last_published")})
         .withColumn("after_silence", F.col("begin") - reached > EPISODE_GAP_MINUTES)
         .withColumn("episode", F.count_if("after_silence").over(in_order))
-        .groupBy("entity", "bucket", "episode")
+        .groupBy("entity", "episode")
         .agg(*_span("first_published", "last_published", "postings"))
         .drop("episode")
     )
@@ -133,7 +119,3 @@ def _span(first: str, last: str, postings: str) -> list[Column]:
 
 def _minute(published: str) -> Column:
     return epoch_minute(published_time(F.col(published)))
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("entity"), F.lit(ENTITY_BUCKETS)).cast("int")

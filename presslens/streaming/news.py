@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslens.functions.times import PERIOD_DIGITS, format_published
+from presslens.functions.times import format_published
 from presslens.operators.archive import dated
 from presslens.operators.postings import Indexer
 from presslens.sources.lines import number_lines
 from presslens.sources.news import accepted_articles, parse_news, rejected_lines
-from presslens.sources.snapshot_table import SnapshotTable
-from presslens.streaming.running import add_up, for_each_batch, merge_into, table_path
+from presslens.streaming.change_log import ChangeLog
+from presslens.streaming.running import add_up, for_each_batch, log_changes, table_path
 
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 
 
-def postings_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def postings_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The postings that `start_indexing` has appended, one row each."""
-    schema = "entity string, title_hash int, published string, origin string, batch bigint"
-    return SnapshotTable(spark, table_path(folder), schema, "batch")
+    return ChangeLog(spark, table_path(folder), "entity string, title_hash int, published string, origin string")
 
 
-def rejected_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def rejected_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The lines that `start_indexing` has turned away."""
-    schema = "file_name string, line string, reason string, batch bigint"
-    return SnapshotTable(spark, f"{folder}/rejected", schema, "batch")
+    return ChangeLog(spark, f"{folder}/rejected", "file_name string, line string, reason string")
 
 
 def start_indexing(lines: DataFrame, indexer: Indexer, folder: str, every: str | None = None) -> StreamingQuery:
@@ -32,18 +30,16 @@ def start_indexing(lines: DataFrame, indexer: Indexer, folder: str, every: str |
     postings, rejected = postings_table(lines.sparkSession, folder), rejected_table(lines.sparkSession, folder)
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_news(number_lines(batch))
-        results = [(rejected, rejected_lines(parsed)), (postings, indexer.postings(accepted_articles(parsed)))]
-        for table, rows in results:
-            table.replace(rows.withColumn("batch", F.lit(batch_id)), batch_id=batch_id)
+        rejected.append(rejected_lines(batch), batch_id)
+        postings.append(indexer.postings(accepted_articles(parse_news(number_lines(batch)))), batch_id)
 
     return for_each_batch(lines, index_batch, folder, every)
 
 
-def country_windows_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def country_windows_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The counts that `start_country_windows` keeps."""
-    schema = "window_start string, country string, hits bigint, articles bigint, month string"
-    return SnapshotTable(spark, table_path(folder), schema, "month")
+    schema = "window_start string, country string, hits bigint, articles bigint"
+    return ChangeLog(spark, table_path(folder), schema, add_up("hits", "articles"))
 
 
 def start_country_windows(
@@ -61,8 +57,7 @@ def start_country_windows(
             per_article.groupBy(F.window("published_at", WINDOW_LENGTH, WINDOW_SLIDE), "country")
             .agg(F.sum("count").alias("hits"), F.count("*").alias("articles"))
             .select(format_published(F.col("window.start")).alias("window_start"), "country", "hits", "articles")
-            .withColumn("month", F.substring("window_start", 1, PERIOD_DIGITS["month"]))
         )
 
     table = country_windows_table(articles.sparkSession, folder)
-    return for_each_batch(articles, merge_into(table, add_up("hits", "articles"), count_windows), folder, every)
+    return log_changes(articles, count_windows, table, folder, every)

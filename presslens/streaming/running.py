@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from presslens.scaling import materialize, shuffle_partitions
-from presslens.sources.snapshot_table import SnapshotTable
+from presslens.scaling import shuffle_partitions
+from presslens.streaming.change_log import ChangeLog
 
 # No row is too late for these streams, so their state must be able to outgrow the heap.
 STATE_SETTINGS = {
@@ -46,38 +46,16 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder))
 
 
-def merge_into(
-    table: SnapshotTable,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that summarizes each batch and combines that with the stored rows.
-
-    The table remembers the batch's number, and ignores a batch that is replayed after a crash.
-    """
-
-    def combine_into_few_files(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return combine(stored, changes).hint("rebalance", table.partition_column)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(materialize(summarize(batch)), combine_into_few_files, batch_id)
-
-    return merge_batch
-
-
-def upsert_on(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The way of combining in which a changed row takes the place of the stored one with its keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
-def add_up(*counts: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The way of combining in which the counts of rows that agree in all other columns are added."""
+def log_changes(
+    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: ChangeLog, folder: str, every: str | None
+) -> StreamingQuery:
+    """Append a summary of each batch to a table, exactly once."""
+    return for_each_batch(rows, lambda batch, batch_id: table.append(summarize(batch), batch_id), folder, every)
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        keys = [column for column in stored.columns if column not in counts]
-        return stored.unionByName(arrived).groupBy(keys).agg(*[F.sum(count).alias(count) for count in counts])
 
-    return add
+def add_up(*counts: str) -> Callable[[DataFrame], DataFrame]:
+    """The fold in which the counts of rows that agree in all other columns are added."""
+    return lambda rows: rows.groupBy(rows.drop(*counts).columns).agg(*[F.sum(count).alias(count) for count in counts])
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:

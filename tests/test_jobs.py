@@ -55,6 +55,53 @@ def test_the_index_command_turns_news_files_into_posting_lines(spark, lexicon, t
         cli.main(command)
 
 
+@pytest.mark.parametrize("endings", [["", "", "", ""], ["\r"] * 4, ["\r", "", "\r", ""]], ids=["unix", "windows", "mixed"])
+def test_line_ends_change_neither_the_postings_nor_the_report(spark, tmp_path, endings):
+    records = [',,,,"Mira\r. Ost"', "", ',,,,"offen', ",,,,"]
+    examples.write_lines(tmp_path / "news" / "a.csv", *(record + ending for record, ending in zip(records, endings)))
+    examples.write_lines(tmp_path / "news" / "b.csv", "kurz")
+    examples.write_collection(tmp_path)
+    paths = {"gazetteer": examples.write_gazetteer(tmp_path), "lexicon": "entity_lexicon.parquet"}
+    paths |= {name: name for name in ("news", "output", "report")}
+    cli.main(["index", *[f"--{option}={tmp_path / path}" for option, path in paths.items()]], spark)
+
+    written = bag(spark.read.text(str(tmp_path / "output")))
+    assert written == Counter((f"{entity}&&0&&null",) for entity in ("Mira", "Ost", "OstMarien"))
+    report = bag(spark.read.parquet(str(tmp_path / "report")))
+    assert report == Counter([("a.csv", 4, 2, 1, 1, 10, 3), ("b.csv", 1, 0, 0, 1, 0, 0)])
+
+
+def test_the_mentions_command_takes_any_columns_and_any_ids(spark, tmp_path):
+    rows = [("a", "Mira", 1), ("a", "Mira", 2), ("a", "Ost", 3), (None, "Ost", 4)]
+    examples.frame(spark, "token string, label string, found int", rows).write.parquet(str(tmp_path / "rows"))
+    examples.write_collection(tmp_path)
+    paths = [f"--rows={tmp_path}/rows", f"--output={tmp_path}/out", f"--lexicon={tmp_path}/entity_lexicon.parquet"]
+    cli.main(["mentions", *paths, "--id-column=token", "--text-column=label"], spark)
+    lists = {"Mira": "Mira&&PERSON", "Ost": "Ost&&LOCATION"}
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == Counter((*row, lists[row[1]]) for row in rows)
+
+
+def test_expiry_keeps_the_cutoff_minute_and_undated_postings_and_can_be_repeated(spark, tmp_path, monkeypatch, capsys):
+    path, staying = str(tmp_path), ["201511150000", "201511150000", "201512010000", "201502290000", None]
+    postings = [("A", 1, time) for time in ["201510310000", "201511142359", *staying]]
+    stored_index.compact(examples.table(spark, "posting_archive", postings), path)
+    command = ["expire", f"--table={path}", "--before=201511150000"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_commit(patch)
+        cli.main(command, spark)
+    cli.main(command, spark)
+    cli.main(["dead-folders", f"--table={path}"], spark)
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+    table = stored_index.index_table(spark, path)
+    assert table.clean_up() == []
+    assert dict(spark.read.parquet(path).select("published", "copies").collect()) == Counter(staying)
+    assert spark.read.parquet(path).count() == table.read().count()
+    files = sorted(tmp_path.rglob("*"))
+    stored_index.expire(spark, path, "201511150000").clean_up()
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 def test_the_query_command_writes_a_named_query(spark, sample, tmp_path):
     cli.main(["query", "empty_body_audit", "--tables", sample, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["article_id", "title", "published", "reason"]
@@ -101,7 +148,7 @@ def test_a_delivery_replaces_its_articles_however_often_it_is_merged(spark, tmp_
     path, january, march = str(tmp_path / "index"), "201601010000", "201603010000"
     archive = [("Alt", 1, january), ("Alt", 1, january), ("Alt", 2, january), ("Alt", 1, None)]
     stored_index.compact(examples.table(spark, "posting_archive", archive), path)
-    lines = [f"Neu&&1&&{january}\tNeu&&1&&{january}", f"Neu&&3&&{march}", "Neu&&1&&null"]
+    lines = [f"Neu&&1&&{january}\tNeu&&1&&{january}", f"Neu&&3&&{march}", "Neu&&1&&null", "Neu&&1&&null"]
     delivery = examples.table(spark, "posting_lines", enumerate(lines))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_commit(patch)
@@ -110,7 +157,7 @@ def test_a_delivery_replaces_its_articles_however_often_it_is_merged(spark, tmp_
     expected = Counter([("Neu", 1, january, 2), ("Alt", 2, january, 1), ("Alt", 1, None, 1), ("Neu", 3, march, 1)])
     for _ in range(2):
         assert bag(stored_index.merge_delivery(delivery, path).read().drop("month")) == expected
-    assert set(bag(spark.read.parquet(f"{path}_rejected"), "record")) == {("Neu&&1&&null",)}
+    assert bag(spark.read.parquet(f"{path}_rejected"), "record") == {("Neu&&1&&null",): 2}
 
 
 def test_a_compaction_that_loses_postings_is_not_committed(spark, tmp_path, monkeypatch):
@@ -140,5 +187,5 @@ def test_a_newer_version_moves_an_article_to_its_month(spark, tmp_path):
         table = stored_articles.upsert_feed(feed, path)
         assert bag(table.read(), "title", "month") == Counter([("neu", "201602"), ("bleibt", "201603")])
     assert table.snapshot().writes["201603"] == before.writes["201603"]
-    assert set(bag(spark.read.parquet(f"{path}_rejected/without_url"), "title")) == {("ohne",)}
-    assert set(bag(spark.read.parquet(f"{path}_rejected/lines"), "line")) == {("kurz",)}
+    assert bag(spark.read.parquet(f"{path}_rejected/without_url"), "title") == {("ohne",): 1}
+    assert bag(spark.read.parquet(f"{path}_rejected/lines"), "line") == {("kurz",): 1}

@@ -1,14 +1,16 @@
 """The measures against skew change no result, and the main plans have the shape that they should."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from presslens import scaling
-from presslens.operators import grouping
+from presslens.operators import annotation, grouping
 from presslens.plans.catalog import named_queries
 from presslens.plans.sql import load_sql
+from presslens.sources import news, posting_files
 from presslens.sources.tables import read_table
 from tests import examples
 from tests.comparison import assert_matches_sql, bag
@@ -52,11 +54,20 @@ def test_a_hot_entitys_list_is_stored_in_bounded_segments(spark):
 
 @pytest.mark.parametrize(
     ("build", "name"),
-    [(grouping.daily_title_hashes, "group_postings"), (grouping.article_entity_lists, "article_entity_lists")],
+    [
+        (partial(grouping.daily_title_hashes, segment_bytes=24), "group_postings"),
+        (partial(grouping.article_entity_lists, segment_entries=2), "article_entity_lists"),
+    ],
 )
 def test_lists_are_the_same_from_tiny_segments(spark, odd_sample, build, name):
-    lists = build(read_table(spark, odd_sample, "posting_archive"), segment_entries=2)
-    assert_matches_sql(lists, load_sql(name), odd_sample)
+    assert_matches_sql(build(read_table(spark, odd_sample, "posting_archive")), load_sql(name), odd_sample)
+
+
+def test_a_million_copies_of_one_posting_stay_within_the_segment_bound(spark):
+    postings = spark.range(10**6).selectExpr("'A' as entity", "-2147483648 as title_hash", "'201601010000' as published")
+    segments = grouping.daily_hash_segments(postings, segment_bytes=100_000).collect()
+    assert max(len(row.title_hashes) for row in segments) <= 100_000
+    assert sum(row.postings for row in segments) == sum(row.title_hashes.count("-") for row in segments) == 10**6
 
 
 def test_indexing_scans_and_shuffles_once_and_stays_in_the_jvm(spark, sample, indexer, plan_of):
@@ -67,6 +78,18 @@ def test_indexing_scans_and_shuffles_once_and_stays_in_the_jvm(spark, sample, in
         assert unwanted not in plan
 
 
+def test_annotation_shuffles_its_tokens_once_and_its_sentences_once(spark, sample, indexer, plan_of):
+    plan = plan_of(annotation.annotate_sentences(read_table(spark, sample, "articles"), indexer.tagger))
+    assert plan.count("Exchange hashpartitioning(article_id") == 2
+    assert "SortMergeJoin" not in plan and "ExistingRDD" not in plan.replace("ExistingRDD[token", "")
+
+
+def test_rejects_cost_no_second_parse(spark, sample, plan_of):
+    assert "regexp_extract" not in plan_of(news.rejected_lines(read_table(spark, sample, "feed_lines")))
+    plan = plan_of(posting_files.counted_records(read_table(spark, sample, "posting_lines")))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
 def test_a_prefix_is_pushed_down_to_the_scan(spark, sample, plan_of):
     assert "StringStartsWith(entity,Or)" in plan_of(named_queries()["prefix_filter"](spark, sample))
 

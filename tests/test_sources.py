@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -82,7 +83,12 @@ class TestSnapshotTable:
         with pytest.raises(FileExistsError):
             table.commit(stale)
 
-    def test_a_replayed_batch_is_taken_in_once(self, table):
-        for _ in range(2):
-            table.merge(self.rows(table, ("201602", 7)), lambda stored, new: stored.unionByName(new), batch_id=0)
-        assert bag(table.read(["201602"])) == Counter([("201602", 2), ("201602", 7)])
+    def test_cleaning_up_deletes_only_the_dead_writes_of_this_run(self, table):
+        foreign = Path(table.path, "month=201602", "write=of-another-run")
+        foreign.mkdir()
+        table.stage(self.rows(table, ("201603", 4)), table.snapshot())
+        table.merge(self.rows(table, ("201602", 7)), lambda stored, new: stored.unionByName(new))
+
+        assert [Path(folder).name for folder in table.clean_up()] == [foreign.name]
+        assert foreign.exists()
+        assert bag(table.spark.read.parquet(table.path), "value") == Counter([(1,), (2,), (3,), (7,)])

@@ -9,7 +9,9 @@ import pytest
 from presslens.scaling import BROADCAST_LIMIT_SETTING
 from presslens.sources.lines import stream_lines
 from presslens.sources.tables import stream_table
-from presslens.streaming import entities, news, posting_lines
+from presslens.streaming import change_log, entities, news, posting_lines
+from presslens.streaming.change_log import ChangeLog
+from presslens.streaming.running import add_up
 from tests import examples
 from tests.comparison import bag
 
@@ -108,7 +110,7 @@ def test_an_article_split_over_batches_counts_once_in_its_hour(spark, feed):
         [("A", 1, "201601010005"), ("A", 2, "201601010059"), ("A", 1, "201512312359")],
     )
     expected = [("A", "2016010100", 4, 2), ("A", "2015123123", 1, 1), ("B", "2016010101", 1, 1)]
-    assert bag(entities.hourly_table(spark, feed.folder).read().drop("period")) == Counter(expected)
+    assert bag(entities.hourly_table(spark, feed.folder).read()) == Counter(expected)
 
 
 def test_a_late_row_moves_an_entitys_first_article_back(spark, feed):
@@ -119,7 +121,7 @@ def test_a_late_row_moves_an_entitys_first_article_back(spark, feed):
         [("A", 7, "201601010000"), ("A", -7, "201601010000"), ("A", 0, "000000000000")],
     )
     expected = [("A", "201601010000", -7, "201603010000", 3), ("B", "201602010000", 5, "201602010000", 1)]
-    assert bag(entities.register_table(spark, feed.folder).read().drop("bucket")) == Counter(expected)
+    assert bag(entities.register_table(spark, feed.folder).read()) == Counter(expected)
 
 
 def test_a_late_row_joins_two_episodes_if_no_gap_exceeds_a_day(spark, feed):
@@ -130,4 +132,23 @@ def test_a_late_row_joins_two_episodes_if_no_gap_exceeds_a_day(spark, feed):
         [("A", 1, "201601021200"), ("A", 1, "201601011200")],
     )
     expected = [("A", "201601011200", "201601031200", 4), ("A", "201601041201", "201601041201", 1)]
-    assert bag(entities.episodes_table(spark, feed.folder).read().drop("bucket")) == Counter(expected)
+    assert bag(entities.episodes_table(spark, feed.folder).read()) == Counter(expected)
+
+
+@pytest.mark.parametrize("start", [entities.start_hourly_counts, entities.start_register, entities.start_episodes])
+def test_a_small_batch_after_a_large_one_writes_only_its_own_rows(spark, feed, start):
+    large = [(f"E{number}", 1, "201601010000") for number in range(2000)]
+    feed.run_on_table("posting_archive", start, large, [("E1", 2, "201601010000"), ("E2", 2, "201601010000")])
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{feed.folder}/table").count() == 2002
+
+
+def test_a_change_log_is_read_from_few_folders_and_its_progress_records_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "FAN_IN", 3)
+    log = ChangeLog(spark, str(tmp_path), "key bigint, total bigint", add_up("total"))
+    assert log.read().isEmpty()
+    for batch_id in [0, 1, 2, 2, *range(3, 13), 12]:
+        log.append(examples.frame(spark, "key bigint, total bigint", [(batch_id % 2, batch_id)]), batch_id)
+
+    assert dict(log.read().collect()) == {0: 42, 1: 36}
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+    assert {marker.stat().st_size for marker in tmp_path.glob("*/_done")} == {32}
