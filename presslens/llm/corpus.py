@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslens.scaling import lookup_table, use_all_cores
+from presslens.scaling import lookup_table, unused_name, use_all_cores
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
@@ -45,14 +45,6 @@ def document_key(id_col: str, *content: Column | str) -> Column:
     return F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("doc_id"), version.alias("version"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A column name that the rows don't have yet."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join rows with a `document` key to the documents, as one struct column whose name is also returned.
 
