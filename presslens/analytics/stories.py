@@ -17,10 +17,6 @@ from presslens.operators.entity_sets import SLICE_ENTITIES, entity_sets, may_sha
 from presslens.operators.graph import connected_components
 from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize
 
-# A bucket with more articles than this is divided by a second entity, for articles of up to so many entities.
-BUSY_BUCKET = 4
-_LARGEST_DIVIDED = 160
-
 
 @dataclass(frozen=True)
 class StoryRule:
@@ -47,7 +43,6 @@ def story_threads(
     rule: StoryRule = StoryRule(),
     crowd: int = TILE_ROWS,
     slice_entities: int = SLICE_ENTITIES,
-    busy: int = BUSY_BUCKET,
 ) -> DataFrame:
     """Give every properly dated article the earliest article and the size of its thread.
 
@@ -56,8 +51,7 @@ def story_threads(
     distinct = dated(postings.select(*POSTING).distinct())
     members = materialize(distinct.select("entity", F.struct(*ARTICLE).alias("article")))
     sets = entity_sets(members, slice_entities)
-    filed, visiting = _bucket_entries(sets, rule, busy, slice_entities)
-    threads = connected_components(_story_links(filed, visiting, sets, rule, crowd)).toDF("article", "thread")
+    threads = connected_components(_story_links(sets, rule, crowd)).toDF("article", "thread")
 
     earliest = F.min(F.struct("article.published", "article.title_hash"))
     summaries = threads.groupBy("thread").agg(earliest.alias("earliest"), F.count("*").alias("size"))
@@ -75,13 +69,14 @@ def story_threads(
     )
 
 
-def _story_links(filed: DataFrame, visiting: DataFrame, sets: DataFrame, rule: StoryRule, crowd: int) -> DataFrame:
+def _story_links(sets: DataFrame, rule: StoryRule, crowd: int) -> DataFrame:
     """Enough links between articles `a` and `b` to connect every thread.
 
     Two articles that must share n entities share one that is among the n - 1 most frequent of neither.
     So only an article's rarer entities file it in buckets, one per entity and period of time. Each
     article then visits those buckets, and their neighbours in time, to meet the smaller articles there.
     """
+    filed, visiting = _bucket_entries(sets, rule)
     sizes = filed.groupBy("bucket").count()
     crowded, any_crowded = counted_lookup_table(sizes.where(F.col("count") > crowd).select("bucket"))
     if not any_crowded:
@@ -99,42 +94,31 @@ def _story_links(filed: DataFrame, visiting: DataFrame, sets: DataFrame, rule: S
     return _checked_links(strangers, sets, rule).union(camps)
 
 
-def _bucket_entries(sets: DataFrame, rule: StoryRule, busy: int, slice_entities: int) -> tuple[DataFrame, DataFrame]:
+def _bucket_entries(sets: DataFrame, rule: StoryRule) -> tuple[DataFrame, DataFrame]:
     """The buckets in which each article is filed, and those that it visits.
 
-    `reach` bounds how many entities the article can share with one that shares none rarer than the bucket's.
-    More news means more articles per bucket, so a `busy` one is divided by a second entity: two linked articles
-    also share their second rarest. Only articles of moderate size are filed that way, since each takes many entries.
+    `reach` bounds how many entities the article can share with one that shares none rarer than this.
     """
-    size, reach = F.col("size"), F.col("reach")
+    size, is_whole = F.col("size"), F.col("slices") == 1
     entries = (
         sets.withColumn("minute", epoch_minute(published_time(F.col("article.published"))))
         .select("*", F.posexplode("entities").alias("place", "entity"))
-        .withColumn("reach", F.when(F.col("slices") == 1, F.col("place") + 1).otherwise(size))
-        .select("article", "size", "minute", "reach", *sketch_words(), "entity", "entities")
+        .select(
+            "article",
+            "size",
+            "minute",
+            "entity",
+            F.when(is_whole, F.col("place") + 1).otherwise(size).alias("reach"),
+            *sketch_words(),
+        )
     )
     period = F.floor(F.col("minute") / max(rule.max_minutes, 1))
     own_bucket, *nearby_buckets = (F.xxhash64("entity", period + shift) for shift in (0, -1, 1))
-    to_be_filed, to_visit = rule.needed_overlap(size, size), rule.needed_with_any(size)
-    filed = entries.where(reach >= to_be_filed).withColumn("bucket", own_bucket)
-    visiting = entries.where(reach >= to_visit).withColumn("bucket", F.explode(F.array(own_bucket, *nearby_buckets)))
-    busy_buckets = lookup_table(filed.groupBy("bucket").count().where(F.col("count") > busy))
-
-    def divided(rows: DataFrame, needed: Column, largest: int, stays_whole: Column) -> DataFrame:
-        is_divided = F.col("count").isNotNull() & (size <= largest) & F.lit(rule.min_shared > 1)
-        seconds = F.when(is_divided, F.sequence(needed - 2, reach - 2)).otherwise(F.array())
-        whole = F.when(~is_divided | stays_whole, F.array(F.lit(None))).otherwise(F.array())
-        second = F.col("second").cast("int")
-        parts = rows.join(busy_buckets, "bucket", "left").withColumn("second", F.explode(F.concat(whole, seconds)))
-        sharper = {"bucket": F.xxhash64("bucket", F.get("entities", second)), "reach": F.coalesce(second + 2, reach)}
-        return parts.withColumns(sharper).drop("entity", "entities", "count", "second")
-
-    largest_visitor = min(_LARGEST_DIVIDED, slice_entities)
-    largest_filed = int(largest_visitor * rule.similarity)
-    return (
-        divided(filed, to_be_filed, largest_filed, stays_whole=F.lit(False)),
-        divided(visiting, to_visit, largest_visitor, stays_whole=size > largest_filed),
+    filed = entries.where(F.col("reach") >= rule.needed_overlap(size, size)).withColumn("bucket", own_bucket)
+    visiting = entries.where(F.col("reach") >= rule.needed_with_any(size)).withColumn(
+        "bucket", F.explode(F.array(own_bucket, *nearby_buckets))
     )
+    return filed.drop("entity"), visiting.drop("entity")
 
 
 def _meet(visiting: DataFrame, filed: DataFrame, keys: list[str]) -> DataFrame:
