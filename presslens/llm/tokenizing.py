@@ -1,25 +1,27 @@
-"""Encoding texts to token ids, with every distinct word encoded only once per worker."""
+"""Encoding texts to token ids, with each worker remembering the words that it has encoded."""
 
 import json
 import os
 import string
 from abc import ABC, abstractmethod
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain, compress
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from presslens.llm.batches import SPACE, Ragged, bounds_of
 
 ID_TYPE = "<u4"
 
-# How much memory a worker may spend on known words, and what an entry takes besides its content.
-_MEMORY_BYTES = 160 * 2**20
-_ENTRY_BYTES = 130
+# How much memory a worker may spend on known words. That is room for about a million.
+_MEMORY_BYTES = 48 * 2**20
+
+_WORDS_PER_CALL = 512
 
 # The characters before which a text may be cut into pieces.
 _BREAKS, _MARKS = " \n", ".,;:!?"
@@ -52,8 +54,7 @@ class Encoder(ABC):
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch(dict.fromkeys(("piece", "ids"), pa.array([], pa.large_binary())))
 
     def __reduce__(self):
         return type(self), (self.definition,)
@@ -75,23 +76,27 @@ class Encoder(ABC):
         piece_bounds = np.flatnonzero(is_bound)
 
         pieces = Ragged(data, piece_bounds).to_binary().dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
         ids = Ragged.from_binary(encoded, ID_TYPE).merged(np.searchsorted(piece_bounds, text_bounds))
         if end_id is None:
             return ids
         return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), ids.bounds + np.arange(len(ids.bounds)))
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        """The ids of distinct pieces as binary values. A full memory is emptied and starts again."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        if missing := [index for index, ids in enumerate(found) if ids is None]:
-            fresh = self.encode_pieces([pieces[index].decode(errors="replace") for index in missing])
-            for index, ids in zip(missing, fresh.to_binary().to_numpy(zero_copy_only=False)):
-                found[index] = self._known[pieces[index]] = ids
-                self._known_bytes += _ENTRY_BYTES + len(pieces[index]) + len(ids)
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces as binary values.
+
+        A full memory keeps only its oldest quarter, since frequent words are the first to turn up.
+        """
+        known = self._known if self._known.nbytes <= _MEMORY_BYTES else self._known[: len(self._known) // 4]
+        places = pc.index_in(known["piece"], pieces)
+        rows = np.full(len(pieces), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(missing := np.flatnonzero(rows < 0)):
+            rows[missing], unknown = len(known) + np.arange(len(missing)), pieces.take(missing)
+            texts = [piece.decode(errors="replace") for piece in unknown.to_numpy(zero_copy_only=False)]
+            fresh = pa.record_batch([unknown, self.encode_pieces(texts).to_binary()], known.schema)
+            known = self._known = pa.concat_batches([known, fresh])
+        return known["ids"].take(rows)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Where a token starts whatever the context.
@@ -110,12 +115,7 @@ class Encoder(ABC):
     def _word_openers(self) -> np.ndarray | None:
         """The bytes that begin neither white space nor an added token, or None if texts must stay whole."""
         config = json.loads(self.definition)
-        normalizers = _steps(config["normalizer"], "normalizers")
-        splitter = next(iter(_steps(config["pre_tokenizer"], "pretokenizers")), {})
-        known = any(
-            normalizers == steps and first.items() <= splitter.items()
-            for steps, first in (_BYTE_LEVEL, _LOWER_CASE_WORDS)
-        )
+        known = _is_of_kind(config, *_BYTE_LEVEL) or _is_of_kind(config, *_LOWER_CASE_WORDS)
         openers = _NEVER_BEGINS_SPACE.copy()
         for token in config["added_tokens"]:
             reads_context = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
@@ -128,9 +128,39 @@ class LibraryEncoder(Encoder):
     """Encodes as the `tokenizers` library does without added special tokens, truncation and padding."""
 
     def encode_pieces(self, pieces: list[str]) -> Ragged:
+        if self._ends_word is None:
+            return self._encode_each(pieces)
+        is_word = np.array([piece.lstrip(_BREAKS).isalpha() for piece in pieces], bool)
+        parts = [self._encode_words(words) for words in batched(compress(pieces, is_word), _WORDS_PER_CALL)]
+        parts.append(self._encode_each(list(compress(pieces, ~is_word))))
+        places = np.where(is_word, is_word.cumsum(), is_word.sum() + (~is_word).cumsum()) - 1
+        return Ragged.from_binary(pa.concat_arrays([part.to_binary() for part in parts]).take(places), ID_TYPE)
+
+    def _encode_words(self, words: tuple[str, ...]) -> Ragged:
+        """Encode words as one text, which costs half as much, and part the ids again behind the tokens that end a word.
+
+        Each word gives at least one such token, so their number shows whether any gave more.
+        """
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(list(words))
+
+    def _encode_each(self, pieces: list[str]) -> Ragged:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """Whether each id ends a word, or None unless the tokenizer marks that and drops the spaces between words."""
+        config = json.loads(self.definition)
+        suffix = config["model"].get("end_of_word_suffix")
+        if not suffix or self._word_openers is None or not _is_of_kind(config, *_LOWER_CASE_WORDS):
+            return None
+        added, ids = {token["content"] for token in config["added_tokens"]}, self._tokenizer.get_vocab()
+        closing = [index for token, index in ids.items() if token.endswith(suffix) or token in added]
+        return np.isin(np.arange(max(ids.values()) + 1), closing)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core, so the library's own threads would only compete with other tasks.
@@ -141,6 +171,11 @@ class LibraryEncoder(Encoder):
         return tokenizer
 
 
+def _is_of_kind(config: dict, normalizers: list[dict], first_splitter: dict) -> bool:
+    splitter = next(iter(_steps(config["pre_tokenizer"], "pretokenizers")), {})
+    return _steps(config["normalizer"], "normalizers") == normalizers and first_splitter.items() <= splitter.items()
+
+
 def _steps(stage: dict | None, key: str) -> list[dict]:
     return stage.get(key, [stage]) if stage else []
 
