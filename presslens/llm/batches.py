@@ -91,6 +91,8 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in text_runs(batch["text"]):
             yield batch.slice(start, stop - start)
+            # Arrow's allocator would otherwise hold on to several times the memory that is in use.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], dict[str, pa.Array]], columns: str) -> DataFrame:
