@@ -10,7 +10,7 @@ from presslens.functions.hashing import set_fingerprint
 from presslens.operators import graph
 from presslens.operators.archive import entity_reach, memberships
 from presslens.operators.cooccurrence import MIN_SHARED, articles_of_either, shared_articles
-from presslens.scaling import TILE_ROWS, lookup_table, materialize, top_k
+from presslens.scaling import TILE_ROWS, Lookup, lookup_table, materialize, top_k
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class EntityNetwork:
         """The network of all entities in the postings. None is left out for being frequent."""
         members = materialize(memberships(postings))
         nodes = _numbered(entity_reach(members))
-        return cls(members, nodes, shared_articles(members.join(nodes, "entity"), long_article=long_article))
+        return cls(members, nodes.rows, shared_articles(nodes.onto(members, "entity"), long_article=long_article))
 
     def article_count(self) -> int:
         """The number of all articles, with or without links."""
@@ -88,8 +88,8 @@ def name_variant_groups(
     delegates = entities.groupBy("coverage").agg(F.min("entity").alias("entity"))
     nodes = _numbered(delegates.withColumn("articles", F.col("coverage.size")))
 
-    links = shared_articles(members.join(nodes, "entity"), threshold, long_article)
-    placed = nodes.join(graph.connected_components(links), "node", "left")
+    links = shared_articles(nodes.onto(members, "entity"), threshold, long_article)
+    placed = nodes.rows.join(graph.connected_components(links), "node", "left")
     groups = placed.select("coverage", F.coalesce("component", "node").alias("group"))
 
     can_link = F.col("coverage.size") >= MIN_SHARED
@@ -102,10 +102,10 @@ def name_variant_groups(
     return grouped.join(lookup_table(summaries), "group").select("entity", "representative", "group_size").union(alone)
 
 
-def _numbered(entities: DataFrame) -> DataFrame:
+def _numbered(entities: DataFrame) -> Lookup:
     """The entities with enough `articles` for a link, numbered in text order and stored for good."""
     linkable = entities.where(F.col("articles") >= MIN_SHARED).orderBy("entity")
-    return lookup_table(linkable.withColumn("node", F.monotonically_increasing_id()))
+    return Lookup(linkable.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _weighted(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.records import ARTICLE
 from presslens.operators.archive import count_copies, dated, entity_reach
-from presslens.scaling import lookup_table, materialize, top_k
+from presslens.scaling import Lookup, lookup_table, materialize, top_k
 
 WEEK = 7
 
@@ -18,7 +18,7 @@ def article_keywords(postings: DataFrame, k: int = 5) -> DataFrame:
     counted = materialize(count_copies(postings))
     all_articles = counted.select(*ARTICLE).distinct().count()
     score = F.col("copies") * F.ln(all_articles / F.col("articles"))
-    scored = counted.join(lookup_table(entity_reach(counted)), "entity").withColumn("score", score)
+    scored = Lookup(entity_reach(counted)).onto(counted, "entity").withColumn("score", score)
     # Scores that differ only by floating-point noise tie, and the entity decides.
     ranked = top_k(scored, ARTICLE, [F.round("score", 9).desc(), "entity"], k)
     return ranked.select(*ARTICLE, "rank", "entity", F.col("copies").alias("postings"), "score")

@@ -90,7 +90,7 @@ class CoreferenceResolver:
     def train(
         cls, articles: DataFrame, marks: DataFrame, tagger: Tagger, word_classes: DataFrame, fit: Fit = Fit()
     ) -> Self:
-        """Learn from articles and their marked mentions, which have a position, `mention`, `kind`, `label` and `chain`."""
+        """Learn from articles and their marks, which have a position, `mention`, `kind`, `label` and `chain`."""
         kind, word = F.col("kind"), F.lower("mention")
         words = marks.select("*", F.posexplode(F.split("mention", " ")).alias("offset", "part"))
         role = F.when(kind == PRONOUN, OUTSIDE).when(kind != NAME, DESCRIPTION).when(F.col("offset") > 0, _INSIDE)
@@ -133,7 +133,7 @@ class CoreferenceResolver:
 
 def _described_tokens(articles: DataFrame, tagger: Tagger, word_classes: DataFrame) -> DataFrame:
     """The tokens that may be part of a mention, with their `traits` and whether they stand where a subject does."""
-    texts = by_sentence(titles_and_sentences(articles.select("article_id", "title", "body")).select(*SENTENCE, "sentence"))
+    texts = by_sentence(titles_and_sentences(articles).select(*SENTENCE, "sentence"))
     token, tag, word = F.col("token"), F.col("tag"), F.lower("token")
 
     def nearby(value: Column | str, step: int) -> Column:
@@ -170,7 +170,7 @@ def _described_tokens(articles: DataFrame, tagger: Tagger, word_classes: DataFra
 
 
 def _mentions(tokens: DataFrame, *aggregates: Column) -> DataFrame:
-    """Tokens with a `role`, put together to mentions. A name has its `referent`, its `title` and the `traits` of both."""
+    """Tokens with a `role`, joined to mentions. A name gets its `referent`, its `title` and the `traits` of both."""
     role = F.when(F.lower("token").isin(*PRONOUNS), PRONOUN).otherwise(F.col("role"))
     kept = tokens.withColumn("role", role).where(F.col("role") != OUTSIDE).repartition("article_id")
     role, kind, words = F.col("role"), F.col("kind"), F.col("words")
@@ -213,9 +213,9 @@ def _with_chain_keys(mentions: DataFrame) -> DataFrame:
     )
     full_name = F.when((F.size(words) > 1) & (F.col("role") == PERSON), F.col("chain_key"))
     namesakes = Window.partitionBy("article_id", "surname").orderBy("sent_idx", "tok_idx")
+    all_namesakes = namesakes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bearer = F.coalesce(
-        F.last(full_name, ignorenulls=True).over(namesakes),
-        F.first(full_name, ignorenulls=True).over(namesakes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        F.last(full_name, ignorenulls=True).over(namesakes), F.first(full_name, ignorenulls=True).over(all_namesakes)
     )
     key = F.coalesce(F.when(is_name & (F.size(words) == 1), bearer), "chain_key")
     return keyed.withColumn("chain_key", key).drop("surname")
@@ -228,30 +228,30 @@ def _with_antecedents(mentions: DataFrame, genders: ChoiceModel, meaning: Column
     numbered = as_single_option(mentions).withColumn("gender", gender)
     numbered = numbered.withColumn("names", F.count_if(is_name).over(_in_article()))
 
-    described = traits(
-        its_gender="gender",
-        its_label="referent.label",
-        its_title="title",
-        its_ending="traits.ending",
-        its_subject="is_subject",
-        in_title=F.col("sent_idx") == TITLE_IDX,
-    )
-    name = F.struct(meaning.alias("value"), "sent_idx", "tok_idx", "names", "title", described.alias("traits"))
+    of_name = {
+        "its_gender": "gender",
+        "its_label": "referent.label",
+        "its_title": "title",
+        "its_ending": "traits.ending",
+        "its_subject": "is_subject",
+        "in_title": F.col("sent_idx") == TITLE_IDX,
+    }
+    name = F.struct(meaning.alias("value"), "sent_idx", "tok_idx", "names", "title", traits(**of_name).alias("traits"))
     named = numbered.withColumn("name", F.when(is_name, name))
 
     def latest(wanted: Column, *within: Column) -> Column:
         return F.last(F.when(wanted, F.col("name")), ignorenulls=True).over(_in_article(*within))
 
-    groups = [F.col("gender") == value for value in sorted(set(PRONOUNS.values()))]
-    groups += [F.col("referent.label") == label for label in (PERSON, LOCATION, ORGANIZATION)]
+    by_gender = [F.col("gender") == value for value in sorted(set(PRONOUNS.values()))]
+    by_label = [F.col("referent.label") == label for label in (PERSON, LOCATION, ORGANIZATION)]
     following = F.lead("name").over(_in_article())
     adjacent = (following["sent_idx"] == F.col("sent_idx")) & (following["tok_idx"] == F.col("tok_idx") + 1)
     offers = [
         F.when(adjacent, following),
         latest(is_name, F.when(is_name, F.col("title")).otherwise(F.col("mention"))),
-        *(latest(group) for group in groups),
-        *(latest(group & F.col("is_subject")) for group in groups),
-        *(latest(gender & label) for gender in groups[:3] for label in groups[3:]),
+        *(latest(group) for group in by_gender + by_label),
+        *(latest(group & F.col("is_subject")) for group in by_gender + by_label),
+        *(latest(gender & label) for gender in by_gender for label in by_label),
     ]
 
     def option(offer: Column) -> Column:
@@ -262,8 +262,7 @@ def _with_antecedents(mentions: DataFrame, genders: ChoiceModel, meaning: Column
             "names_between": F.least(F.col("names") - other["names"], F.lit(6)),
             "same_title": other["title"] == F.col("mention"),
         }
-        fields = {field: other["traits"][field] for field in named.schema["name"].dataType["traits"].dataType.names}
-        return traits(**fields, **relative)
+        return traits(**{field: other["traits"][field] for field in of_name}, **relative)
 
     listed = named.withColumn("offers", F.array(F.lit(None), *offers))
     steps = F.transform("offers", lambda other, step: F.struct(step.alias("step"), other.alias("name")))
@@ -274,7 +273,8 @@ def _with_antecedents(mentions: DataFrame, genders: ChoiceModel, meaning: Column
         }
     )
     own = traits(kind=kind, word=word, opens=F.col("tok_idx") == 0, is_subject="is_subject", introduces="introduces")
-    return present.withColumns({"traits": own, "options": F.transform("offers", option), "meanings": F.col("offers.name")})
+    options = F.transform("offers", option)
+    return present.withColumns({"traits": own, "options": options, "meanings": F.col("offers.name")})
 
 
 def _stem(name: Column) -> Column:

@@ -6,7 +6,7 @@ work per vector hardly grows with their number. Entities with the very same vect
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from presslens.models.vectors import entity_vectors
 from presslens.operators.archive import entity_reach, memberships
-from presslens.scaling import lookup_table, materialize, materialize_as_table, shuffle_partitions, spread, top_k
+from presslens.scaling import Lookup, materialize, materialize_as_table, shuffle_partitions, spread, top_k
 from presslens.workers import map_batches
 
 # The first meetings: in each of so many random orders, so many consecutive vectors.
 _ORDERS, _BLOCK_VECTORS = 4, 96
 
+# Less than any cosine.
+_NO_BAR = -2.0
+
 _MEETINGS_PER_BATCH = 1024
 _LINKS = "node bigint, other bigint, similarity double"
 
@@ -28,8 +31,8 @@ _LINKS = "node bigint, other bigint, similarity double"
 def embed_entities(postings: DataFrame, dimensions: int = 50, min_articles: int = 5, smoothing: int = 1) -> DataFrame:
     """A `vector` for each `entity` that occurs in enough articles to have a recognisable company."""
     members = materialize(memberships(postings))
-    eligible = lookup_table(entity_reach(members).where(F.col("articles") >= min_articles))
-    return entity_vectors(members.join(eligible, "entity", "left_semi"), dimensions, smoothing)
+    eligible = Lookup(entity_reach(members).where(F.col("articles") >= min_articles))
+    return entity_vectors(eligible.onto(members, "entity", how="semi"), dimensions, smoothing)
 
 
 def nearest_neighbours(vectors: DataFrame, k: int = 5, breadth: int = 4, tolerance: float = 0.1) -> DataFrame:
@@ -40,7 +43,7 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, breadth: int = 4, toleran
     """
     # Among entities with the very same vector, only the first k + 1 can be anyone's nearest.
     names = top_k(vectors, ["vector"], ["entity"], k + 1).groupBy("vector").agg(F.collect_list("entity").alias("names"))
-    points = lookup_table(names.withColumn("node", F.monotonically_increasing_id()))
+    points = materialize_as_table(names.withColumn("node", F.monotonically_increasing_id()))
     links = _descend(points.select("node", "vector"), k, k * breadth, tolerance)
 
     to_itself = points.select("node", F.col("node").alias("other"), F.lit(1.0).alias("similarity"))
@@ -72,7 +75,7 @@ def _descend(points: DataFrame, k: int, width: int, tolerance: float) -> DataFra
 
 
 def _first_meetings(points: DataFrame, k: int, width: int) -> DataFrame:
-    """Links within blocks of similar vectors. The same k + 1 guests attend every block, so nobody is left with too few."""
+    """Links within blocks of similar vectors. The same k + 1 guests attend all blocks, so nobody gets too few."""
     guests = points.orderBy("node").limit(k + 1).toArrow()
     if not len(guests):
         return points.selectExpr("node", "node as other", "0d as similarity")
@@ -89,9 +92,8 @@ def _first_meetings(points: DataFrame, k: int, width: int) -> DataFrame:
             nodes = np.append(batch["node"].to_numpy(), guest_nodes)
             own, visiting = np.split(np.arange(len(nodes)), [len(batch)])
             blocks = (np.append(block, visiting) for block in np.array_split(own, -(-len(own) // _BLOCK_VECTORS)))
-            meetings = (block[np.unique(nodes[block], return_index=True)[1]] for block in blocks)
             vectors = np.vstack([_matrix(batch["vector"]), guest_vectors])
-            yield _compare(nodes, vectors, np.full(len(nodes), -2.0), meetings, width)
+            yield _compare(nodes, vectors, np.full(len(nodes), _NO_BAR), blocks, width)
 
     coded = materialize(points.select("*", F.posexplode(sides("vector")).alias("order", "code")))
     order = "order", "code", "node"
@@ -108,7 +110,7 @@ def _introductions(links: DataFrame, points: DataFrame, width: int) -> DataFrame
     inward = top_k(links.withColumnRenamed("rank", "place"), ["other"], ["place", "node"], width)
     members = outward.union(inward.select("other", "node", "new"))
     bars = links.where(F.col("rank") == width).selectExpr("node", "similarity as bar")
-    described = members.join(lookup_table(points.join(bars, "node", "left").fillna({"bar": -2.0})), "node")
+    described = Lookup(points.join(bars, "node", "left").fillna({"bar": _NO_BAR})).onto(members, "node")
     meetings = spread(described, "host").groupBy("host")
     listed = F.collect_list(F.struct("node", "vector", "bar")).alias("members")
     return meetings.agg(listed, F.max("new").alias("new")).where("new")
@@ -121,7 +123,7 @@ def _hold(meetings: DataFrame, width: int) -> DataFrame:
                 lists = batch["members"][first : first + _MEETINGS_PER_BATCH]
                 nodes, vectors, bars = lists.flatten().flatten()
                 nodes, bounds = nodes.to_numpy(), np.append(0, lists.value_lengths().to_numpy().cumsum())
-                groups = (start + np.unique(nodes[start:stop], return_index=True)[1] for start, stop in pairwise(bounds))
+                groups = starmap(np.arange, pairwise(bounds))
                 yield _compare(nodes, _matrix(vectors), bars.to_numpy(), groups, width)
 
     return map_batches(meetings, task, _LINKS)
@@ -130,9 +132,10 @@ def _hold(meetings: DataFrame, width: int) -> DataFrame:
 def _compare(
     nodes: np.ndarray, vectors: np.ndarray, bars: np.ndarray, meetings: Iterable[np.ndarray], width: int
 ) -> pa.RecordBatch:
-    """Each node's `width` best links that pass its bar, from meetings that list rows of different nodes."""
+    """Each node's `width` best links that pass its bar, from meetings that are lists of row numbers."""
     squares, found = (vectors * vectors).sum(axis=1), []
-    for rows in meetings:
+    for invited in meetings:
+        rows = invited[np.unique(nodes[invited], return_index=True)[1]]
         cosines = vectors[rows] @ vectors[rows].T / np.sqrt(np.outer(squares[rows], squares[rows]))
         np.fill_diagonal(cosines, -np.inf)
         left, right = np.nonzero(cosines > bars[rows, None])

@@ -67,7 +67,7 @@ class DependencyParser:
 
     @classmethod
     def train(cls, parsed: DataFrame, word_classes: DataFrame, fit: Fit = Fit()) -> Self:
-        """Learn from tokens with a `head_idx` (-1 for the root) and a `relation`. Those that lack either are context."""
+        """Learn from tokens with a `head_idx` (-1 for the root) and a `relation`. Either may be null."""
         head = F.when(F.col("head_idx") == -1, F.col("tok_idx")).otherwise(F.col("head_idx"))
         examples = _with_options(parsed, word_classes).withColumns(
             {
@@ -128,7 +128,7 @@ def as_trees(sentences: DataFrame) -> DataFrame:
 
 
 def _with_options(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
-    """Add each token's `traits`, its possible `heads`, of which the first is itself as the root, and their `options`."""
+    """Add each token's `traits`, possible `heads` and their `options`. The first head is itself, as the root."""
     tag, this = F.col("tag"), F.col("this")
     is_noun, is_verb = tag.isin("NOUN", "PROPN", "NUM"), tag == "VERB"
     as_head = traits(
@@ -194,7 +194,7 @@ def _option(step: int, head: Column) -> Column:
 
 
 def _in_phrases(tagged: DataFrame) -> DataFrame:
-    """Add what a rough division into phrases and clauses says about each token. The model learns how far to trust it."""
+    """Add what a rough division into phrases and clauses says about each token."""
     tag, word, before = F.col("tag"), F.col("word"), F.col("tag_before")
 
     def nearby(value: Column | str, step: int) -> Column:

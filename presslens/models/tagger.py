@@ -49,7 +49,8 @@ class TrainedTagger(Tagger):
         label = F.when(is_recognized(F.col("label")), F.col("label")).otherwise(OUTSIDE)
         # One clueless example makes "O" the answer of a model that had nothing to learn from.
         blank = annotated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
-        examples = materialize(_with_clues(_with_neighbours(annotated)).select("clues", label.alias("label")).union(blank))
+        described = _with_clues(_with_neighbours(annotated))
+        examples = materialize(described.select("clues", label.alias("label")).union(blank))
         counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
         if len(counts) > MAX_LABELS:
             raise ValueError(f"more than {MAX_LABELS} labels: is this the right column?")
@@ -125,7 +126,8 @@ def _with_clues(tokens: DataFrame, encode: Callable[[Column], Column] = lambda c
         return F.when(~word.isin(*SENTENCE_DELIMITERS), F.hash(of(word))).otherwise(_EDGE)
 
     described = tokens.withColumns({f"kind_{column}": trait(column, _kind) for column in ("token", *_NEIGHBOURS)})
-    spelling = [trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *[ending(stem, n) for n in (1, 2, 3, 4)]]
+    endings = [ending(stem, length) for length in (1, 2, 3, 4)]
+    spelling = [trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *endings]
     context = [
         *[trait("before"), trait("before", ending), trait("after", ending), "kind_before", "kind_after"],
         F.struct("kind_before", "kind_after"),

@@ -10,7 +10,7 @@ All of it is joins and sums over the memberships: no pairs are formed and no mod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.scaling import lookup_table
+from presslens.scaling import Lookup
 
 # Components are multiples of 1/GRID. Their sums and dot products are then exact, so a result never
 # depends on the order in which rows were added up.
@@ -23,16 +23,16 @@ def entity_vectors(members: DataFrame, dimensions: int, smoothing: int) -> DataF
     signs = ", ".join(f"sum(2 * getbit(bits[{i // 64}], {i % 64}) - 1)" for i in range(dimensions))
     vectors = _directions(members.withColumn("bits", bits), "entity", F.expr(f"array({signs})"))
     for _ in range(smoothing):
-        articles = lookup_table(article_vectors(members, vectors, dimensions))
-        common = _mean(articles, dimensions)
+        articles = Lookup(article_vectors(members, vectors, dimensions))
+        common = _mean(articles.rows, dimensions)
         own = F.zip_with(_sum(dimensions), common, lambda total, mean: total - F.count("*") * mean)
-        vectors = _directions(members.join(articles, "article"), "entity", own)
+        vectors = _directions(articles.onto(members, "article"), "entity", own)
     return vectors
 
 
 def article_vectors(members: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """The `vector` of each `article` that holds an entity with one."""
-    return _directions(members.join(lookup_table(vectors), "entity"), "article", _sum(dimensions))
+    return _directions(Lookup(vectors).onto(members, "entity"), "article", _sum(dimensions))
 
 
 def _sum(dimensions: int) -> Column:

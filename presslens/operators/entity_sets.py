@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.operators.archive import entity_reach
-from presslens.scaling import lookup_table, materialize
+from presslens.scaling import Lookup, lookup_table, materialize
 
 # An article's entities are kept in slices of about this many at most.
 SLICE_ENTITIES = 4096
@@ -26,7 +26,8 @@ def entity_sets(members: DataFrame, slice_entities: int = SLICE_ENTITIES) -> Dat
     huge = sizes.where(F.col("full_size") > slice_entities).withColumn("slices", slices)
     shareable = F.when(F.col("articles") > 1, F.struct("articles", "entity"))
     return materialize(
-        members.join(lookup_table(entity_reach(members)), "entity")
+        Lookup(entity_reach(members))
+        .onto(members, "entity")
         .join(lookup_table(huge), "article", "left")
         .fillna(1, ["slices"])
         .groupBy("article", "slices", F.pmod(F.xxhash64("entity"), "slices").alias("slice"))

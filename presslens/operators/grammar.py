@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
-from presslens.scaling import lookup_table, materialize, with_column_once
+from presslens.scaling import Lookup, materialize, with_column_once
 
 CLAUSE_MARKS = (",", ";", ":", "–")
 
@@ -49,10 +49,10 @@ def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
         return F.concat_ws(" ", F.transform(chosen, lambda at: tree[at]["token"]))
 
     def phrase(head: Column) -> Column:
-        def belongs(at: Column) -> Column:
-            return F.exists(F.col("climbs")[at], lambda via: (tree[via]["head"] == head) & (tree[via]["relation"] != "case"))
+        def arrives(via: Column) -> Column:
+            return (tree[via]["head"] == head) & (tree[via]["relation"] != "case")
 
-        return spelled(F.filter(places, lambda at: (at == head) | belongs(at)))
+        return spelled(F.filter(places, lambda at: (at == head) | F.exists(F.col("climbs")[at], arrives)))
 
     verb = tree[verb_at]
     subject = F.when(verb["relation"] == "acl", verb["head"]).otherwise(
@@ -61,7 +61,8 @@ def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
             F.when(verb["relation"] == "conj", F.get(dependents(verb["head"], "nsubj"), 0)),
         )
     )
-    words = with_column_once(trees, "climbs", _climbs(tree)).select("*", F.posexplode_outer(tree).alias("place", "word"))
+    climbed = with_column_once(trees, "climbs", _climbs(tree))
+    words = climbed.select("*", F.posexplode_outer(tree).alias("place", "word"))
     targets = with_column_once(words.where(word["relation"].isin("obj", "obl")), "subject_at", subject)
     predicate = F.sort_array(F.array_append(dependents(verb_at, "aux", "advmod"), verb_at))
     subject_edge = F.when(verb["relation"] == "acl", verb).otherwise(tree[F.col("subject_at")])
@@ -78,7 +79,7 @@ def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
     )
     statement = ["corpus", "subject", "relation", "target"]
     repeated = triples.groupBy(*statement).agg(F.count("*").alias("support")).where("support > 1")
-    counted = triples.join(lookup_table(repeated), statement, "left").fillna({"support": 1})
+    counted = Lookup(repeated).onto(triples, *statement, how="left").fillna({"support": 1})
     return counted.select(*TOKEN_POSITION, "subject", "relation", "target", "confidence", "support")
 
 
@@ -131,7 +132,8 @@ def _climbs(tree: Column) -> Column:
 
     def double(climbs: Column, _: Column) -> Column:
         def onward(climb: Column) -> Column:
-            return F.when(F.size(climb) > 0, F.concat(climb, climbs[tree[F.element_at(climb, -1)]["head"]])).otherwise(climb)
+            reached = tree[F.element_at(climb, -1)]["head"]
+            return F.when(F.size(climb) > 0, F.concat(climb, climbs[reached])).otherwise(climb)
 
         return F.transform(climbs, onward)
 

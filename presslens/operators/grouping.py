@@ -64,7 +64,7 @@ def whole_posting_lists(segments: DataFrame) -> DataFrame:
 def daily_hash_segments(postings: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Per entity and day, the ascending title hashes of all its postings, repeats included, in numbered segments.
 
-    No segment's `title_hashes` is longer than `segment_bytes`, or than one hash, even if one posting has millions of copies.
+    No segment is longer than `segment_bytes`, or than one hash, even if a posting has millions of copies.
     """
     hashes = max(segment_bytes // _HASH_BYTES, 1)
     run_length = min(hashes, _RUN_COPIES)

@@ -33,7 +33,8 @@ def model_entity_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a sentiment model without the held-out sentences, and rate every sentence with it."""
-    sentences = Collection(spark, folder).dealt_out("rated_sentences").withColumn("held_out", is_held_out("sentence_id"))
+    sentences = Collection(spark, folder).dealt_out("rated_sentences")
+    sentences = sentences.withColumn("held_out", is_held_out("sentence_id"))
     model = SentimentModel.train(sentences.where("not held_out"))
     model.save(fresh_folder(spark, "sentiment"))
     return model.rate(sentences).select("sentence_id", "held_out", "predicted")

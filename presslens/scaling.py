@@ -18,6 +18,9 @@ ROW_OVERHEAD_BYTES = 32
 TILE_ROWS = 512
 TILE = ("left_band", "right_band")
 
+# One row in this many is counted in the search for hot keys.
+_HOT_KEY_SAMPLE = 64
+
 # The least that Spark, by default, gives one task of a file.
 _SPLIT_BYTES = 4 * 2**20
 
@@ -117,9 +120,40 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """`lookup_table` together with its number of rows."""
-    stored = materialize(rows)
-    count, size_bytes = measure(stored)
-    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size_bytes) else stored, count
+    lookup = Lookup(rows)
+    return lookup.rows, lookup.count
+
+
+class Lookup:
+    """A summary of large data, materialized to be joined to rows among which any one key may be hot."""
+
+    def __init__(self, summary: DataFrame):
+        stored = materialize(summary)
+        self.count, size_bytes = measure(stored)
+        self.is_small = fits_broadcast(summary.sparkSession, size_bytes)
+        self.rows = F.broadcast(stored) if self.is_small else stored
+
+    def onto(self, rows: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join: by broadcast if the summary is small, else by `salted_join`."""
+        return rows.join(self.rows, list(keys), how) if self.is_small else salted_join(rows, self.rows, keys, how)
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which the rows of a hot key are dealt into lanes, each with a copy of that key's summary.
+
+    A key is hot if it would fill more than a partition. So there are fewer of them than partitions, which
+    bounds their broadcast. A sample finds them, for which the rows are evaluated once more.
+    """
+    lot, lanes = F.xxhash64(*rows.columns), F.coalesce("lanes", F.lit(1))
+    counts = materialize(rows.where(F.hash(lot) % _HOT_KEY_SAMPLE == 0).groupBy(*keys).count())
+    fair_share = (counts.agg(F.sum("count")).first()[0] or 1) / shuffle_partitions(rows.sparkSession)
+    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("lanes")).where("lanes > 1"))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
+
+    dealt, copied = in_lanes(rows, F.pmod(lot, lanes)), in_lanes(summary, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, "lane"], how).drop("lane")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -137,9 +171,9 @@ def with_share(rows: DataFrame, name: str, value: str, among: Sequence[str]) ->
     The counts are joined back, because a window would send a hot group to one task.
     """
     rows = materialize(rows)
-    alike = lookup_table(rows.groupBy(*among, value).agg(F.count("*").alias("alike")))
-    totals = lookup_table(alike.groupBy(*among).agg(F.sum("alike").alias("in_group")))
-    counted = rows.join(alike, [*among, value]).join(totals, list(among))
+    alike = Lookup(rows.groupBy(*among, value).agg(F.count("*").alias("alike")))
+    totals = Lookup(alike.rows.groupBy(*among).agg(F.sum("alike").alias("in_group")))
+    counted = totals.onto(alike.onto(rows, *among, value), *among)
     return counted.select(*rows.columns, (F.col("alike") / F.col("in_group")).alias(name))
 
 

@@ -1,10 +1,9 @@
-"""The parser and the resolver by their held-out accuracy and laws, and the rules on top of them by hand and by loops."""
+"""The parser and the resolver by held-out accuracy and laws, and the rules on top of them by hand and by loops."""
 
 import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from presslens.models.choices import Fit
 from presslens.models.coreference import PRONOUNS, CoreferenceResolver
@@ -18,7 +17,8 @@ from presslens.plans.sql import load_sql
 from tests import examples
 from tests.comparison import bag, connect
 
-TREES = "article_id int, sent_idx int, tree array<struct<tok_idx int, token string, head int, relation string, weight double>>"
+WORD = "struct<tok_idx int, token string, head int, relation string, weight double>"
+TREES = f"article_id int, sent_idx int, tree array<{WORD}>"
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def parses(spark, sample) -> dict[tuple, dict[int, tuple]]:
 def as_parses(edges) -> dict[tuple, dict[int, tuple]]:
     """For each sentence with an edge, the token, head and relation at each position."""
     parses = defaultdict(dict)
-    for *sentence, source, source_idx, relation, target, target_idx, weight in zip(*edges.toArrow().to_pydict().values()):
+    rows = zip(*edges.toArrow().to_pydict().values())
+    for *sentence, source, source_idx, relation, target, target_idx, weight in rows:
         assert 0 <= weight <= 1
         parses[tuple(sentence)].setdefault(source_idx, (source, -1, "root"))
         parses[tuple(sentence)][target_idx] = target, source_idx, relation
@@ -96,8 +97,8 @@ def test_held_out_tokens_get_their_head_and_relation(sample, parses):
 
 def test_every_title_and_fragment_forms_one_tree_that_depends_on_its_tokens_alone(spark, odd_sample):
     parses, by_tokens = as_parses(queries.dependency_edges(spark, odd_sample)), {}
-    texts = f"SELECT false, article_id, sent_idx, list(token ORDER BY tok_idx) FROM ({load_sql('token_table')}) GROUP BY ALL"
-    for *sentence, tokens in connect(odd_sample).sql(f"{texts} HAVING count(*) > 1").fetchall():
+    texts = f"SELECT false, article_id, sent_idx, list(token ORDER BY tok_idx) FROM ({load_sql('token_table')})"
+    for *sentence, tokens in connect(odd_sample).sql(f"{texts} GROUP BY ALL HAVING count(*) > 1").fetchall():
         parse = parses[tuple(sentence)]
         assert [parse[at][0] for at in sorted(parse)] == tokens
         assert is_tree(parse)
@@ -106,7 +107,8 @@ def test_every_title_and_fragment_forms_one_tree_that_depends_on_its_tokens_alon
 
 def test_asides_and_adjectives_stay_in_their_phrases(spark, tables, word_classes):
     parser = DependencyParser.train(tables.texts("parsed_tokens"), word_classes)
-    title, body = "Glelbyria Prülmeimić (XQFM) zwompuxt wengündtes Jölkarvheits", "Er zwompuxt einen quaskeskten Schwordaun."
+    title = "Glelbyria Prülmeimić (XQFM) zwompuxt wengündtes Jölkarvheits"
+    body = "Er zwompuxt einen quaskeskten Schwordaun."
     trees = parser.trees(explode_tokens(titles_and_sentences(examples.articles(spark, (title, None, body)))))
     assert bag(grammar.clause_triples(trees), "sent_idx", "subject", "target") == Counter(
         [(-1, "Glelbyria Prülmeimić XQFM", "wengündtes Jölkarvheits"), (0, "Er", "einen quaskeskten Schwordaun")]
@@ -181,8 +183,9 @@ def test_held_out_links_are_found_and_no_pronoun_is_lost(spark, sample):
     for kind, least in {"name": 0.88, "description": 0.75, "pronoun": 0.62}.items():
         assert f1(links(found, kind), links(marked, kind)) >= least
 
-    pronouns = f"SELECT article_id, sent_idx, tok_idx FROM ({load_sql('token_table')}) WHERE lower(token) IN {tuple(PRONOUNS)}"
-    assert Counter(row[1:4] for row in rows if row.kind == "pronoun" and not row.held_out) == Counter(sql(pronouns).fetchall())
+    positions = f"SELECT article_id, sent_idx, tok_idx FROM ({load_sql('token_table')})"
+    pronouns = sql(f"{positions} WHERE lower(token) IN {tuple(PRONOUNS)}").fetchall()
+    assert Counter(row[1:4] for row in rows if row.kind == "pronoun" and not row.held_out) == Counter(pronouns)
     chains = defaultdict(list)
     for row in sorted(rows):
         assert (row.label is None) == (row.chain_key is None) == (row.representative is None)

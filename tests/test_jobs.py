@@ -55,7 +55,7 @@ def test_the_index_command_turns_news_files_into_posting_lines(spark, lexicon, t
         cli.main(command)
 
 
-@pytest.mark.parametrize("endings", [["", "", "", ""], ["\r"] * 4, ["\r", "", "\r", ""]], ids=["unix", "windows", "mixed"])
+@pytest.mark.parametrize("endings", [[""] * 4, ["\r"] * 4, ["\r", ""] * 2], ids=["unix", "windows", "mixed"])
 def test_line_ends_change_neither_the_postings_nor_the_report(spark, tmp_path, endings):
     records = [',,,,"Mira\r. Ost"', "", ',,,,"offen', ",,,,"]
     examples.write_lines(tmp_path / "news" / "a.csv", *(record + ending for record, ending in zip(records, endings)))

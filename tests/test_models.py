@@ -84,10 +84,12 @@ def test_a_saved_tagger_indexes_much_like_the_lexicon(spark, sample):
     assert min(shares) >= 0.75
 
     fragments = f"(SELECT article_id, count(*) AS n FROM ({load_sql('sentence_split')}) GROUP BY ALL)"
-    assert ask(f"SELECT bool_and(postings % n = 0) FROM result JOIN {fragments} USING (article_id) WHERE origin = 'title'")[0]
+    titles = f"result JOIN {fragments} USING (article_id) WHERE origin = 'title'"
+    assert ask(f"SELECT bool_and(postings % n = 0) FROM {titles}")[0]
     countries = f"(SELECT country FROM ({load_sql('country_dictionary')}))"
     assert ask(f"SELECT bool_and(entity IN {countries}) FROM result WHERE origin = 'country'")[0]
-    counts = "(SELECT article_id, list((origin, entity, postings) ORDER BY origin, entity) AS own FROM result GROUP BY ALL)"
+    own = "list((origin, entity, postings) ORDER BY origin, entity)"
+    counts = f"(SELECT article_id, {own} AS own FROM result GROUP BY ALL)"
     twins = f"SELECT count(DISTINCT own) AS n FROM articles JOIN {counts} USING (article_id) GROUP BY title, body"
     assert ask(f"SELECT max(n) FROM ({twins} HAVING count(*) > 1)") == (1,)
 
@@ -163,5 +165,5 @@ def test_an_isolated_entity_among_hundreds_gets_its_five_neighbours(spark, noise
     vectors[:400, :5] += noise * np.random.default_rng(0).normal(size=(400, 5))
     rows = [(f"E{number:03}", vector) for number, vector in enumerate(vectors.tolist())]
     found = neighbours.nearest_neighbours(examples.frame(spark, "entity string, vector array<float>", rows)).collect()
-    assert Counter((row.entity, row.rank) for row in found) == Counter((name, n) for name, _ in rows for n in range(1, 6))
+    assert Counter(row[:2] for row in found) == Counter((name, n) for name, _ in rows for n in range(1, 6))
     assert all(row.similarity == 0 if row.entity == "E400" else row.similarity > 0.99 for row in found)

@@ -44,6 +44,16 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, settings, plan
     assert "Broadcast" not in join_plan(1000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings, without_broadcasts, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("if(id % 5 > 0, 0, nullif(id, 5)) as key", "id")
+    summary = spark.range(0, 20_000, 10).selectExpr("id as key", "-id as value")
+    joined = scaling.Lookup(summary).onto(rows, "key", how=how)
+    assert bag(joined) == bag(rows.join(summary, "key", how))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
+
+
 def test_a_hot_entitys_list_is_stored_in_bounded_segments(spark):
     postings = examples.table(spark, "posting_archive", [("A", number, "201601010000") for number in range(-50, 50)])
     segments = scaling.materialize(grouping.posting_list_segments(postings, segment_entries=7))
@@ -64,7 +74,7 @@ def test_lists_are_the_same_from_tiny_segments(spark, odd_sample, build, name):
 
 
 def test_a_million_copies_of_one_posting_stay_within_the_segment_bound(spark):
-    postings = spark.range(10**6).selectExpr("'A' as entity", "-2147483648 as title_hash", "'201601010000' as published")
+    postings = spark.range(10**6).selectExpr("'A' as entity", "-2147483648 as title_hash", "'' as published")
     segments = grouping.daily_hash_segments(postings, segment_bytes=100_000).collect()
     assert max(len(row.title_hashes) for row in segments) <= 100_000
     assert sum(row.postings for row in segments) == sum(row.title_hashes.count("-") for row in segments) == 10**6

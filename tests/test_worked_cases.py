@@ -48,7 +48,9 @@ def archive(*articles: tuple[str | None, str]) -> list[tuple]:
 def test_a_word_class_comes_from_the_word_then_its_ending_then_all_words(ask):
     training = annotated("Bauen/VERB Bauen/NOUN Bauen Bauen grauen/ADJ blauen/ADJ x/X x/X")
     found = ask("pos_tags", "token tag basis", articles=bodies("Bauen bauen en", title="x"), tagged_tokens=training)
-    assert found == Counter([("x", "X", "word"), ("Bauen", "NOUN", "word"), ("bauen", "ADJ", "ending"), ("en", "ADJ", "default")])
+    assert found == Counter(
+        [("x", "X", "word"), ("Bauen", "NOUN", "word"), ("bauen", "ADJ", "ending"), ("en", "ADJ", "default")]
+    )
 
 
 def test_a_lemma_is_the_smallest_for_the_lowercased_word(ask):
@@ -82,7 +84,9 @@ def test_a_relation_has_one_to_five_tokens_and_a_direction(ask):
 
 
 def test_a_country_is_looked_up_exactly_and_the_last_claim_wins(ask):
-    expected = {"nordisch": "Nordland", "Nordisch": None, "nordisches": None, "tavisch": "UntereTavia", "": "", None: None}
+    expected = {
+        "nordisch": "Nordland", "Nordisch": None, "nordisches": None, "tavisch": "UntereTavia", "": "", None: None
+    }
     assert ask("country_lookup", "term country", search_requests=list(enumerate(expected))) == Counter(expected.items())
 
 
@@ -104,7 +108,9 @@ def test_any_text_column_is_read_whole(ask):
 def test_only_articles_on_both_sides_are_compared(ask):
     lines = [f"{entity}&&1&&{JAN_1}" for entity in "ABBD"] + [f"A&&9&&{JAN_1}", "A&&2&&null"]
     old = archive((JAN_1, "A B C"), (None, "B"), (JAN_2, "C"))
-    found = ask("index_diff", "entity old_copies new_copies change", posting_archive=old, posting_lines=list(enumerate(lines)))
+    found = ask(
+        "index_diff", "entity old_copies new_copies change", posting_archive=old, posting_lines=list(enumerate(lines))
+    )
     assert found == Counter([("B", 1, 2, "recounted"), ("C", 1, 0, "removed"), ("D", 0, 1, "added")])
 
 
@@ -135,12 +141,15 @@ def test_a_pair_search_splits_the_first_terms_articles(ask):
 
 def test_suggestions_know_no_wildcards_and_break_ties_by_name(ask):
     postings = archive((None, "Oz Or " + " ".join(f"O{n}" for n in range(9))), (JAN_1, "Oz Oz"))
-    found = ask("prefix_suggestions", posting_archive=postings, search_requests=list(enumerate(["O", "O", "Or", "O_", ""])))
+    found = ask(
+        "prefix_suggestions", posting_archive=postings, search_requests=list(enumerate(["O", "O", "Or", "O_", ""]))
+    )
     assert found == Counter([("O", 1, "Oz", 2), *(("O", n + 2, f"O{n}", 1) for n in range(9)), ("Or", 1, "Or", 1)])
 
 
 def test_a_snippet_has_five_tokens_a_side_within_its_fragment(ask):
-    texts, terms = bodies("a b c d e , Mira Weiß f. Ost", title="Ost"), [(1, "Mira Weiß"), (2, "Mira"), (3, "Ost"), (4, "Ost")]
+    texts = bodies("a b c d e , Mira Weiß f. Ost", title="Ost")
+    terms = [(1, "Mira Weiß"), (2, "Mira"), (3, "Ost"), (4, "Ost")]
     found = ask("entity_snippets", "tok_idx entity left_words right_words", articles=texts, search_requests=terms)
     assert found == Counter([(6, "Mira Weiß", "b c d e ,", "f"), (0, "Ost", "", "")])
 
@@ -161,15 +170,20 @@ def test_the_weekly_total_reaches_six_days_back(ask):
 
 def test_the_previous_rank_comes_from_the_calendar_month_before_even_beyond_twenty(ask):
     december = " ".join(f"E{number:02}" for number in range(1, 23))
-    found = ask("top_entities_monthly", posting_archive=archive(("201512010000", december), (JAN_1, "E22"), ("201603010000", "E22")))
+    postings = archive(("201512010000", december), (JAN_1, "E22"), ("201603010000", "E22"))
+    found = ask("top_entities_monthly", posting_archive=postings)
     first_twenty = [("201512", number, f"E{number:02}", 1, None) for number in range(1, 21)]
     assert found == Counter([*first_twenty, ("201601", 1, "E22", 1, 22), ("201603", 1, "E22", 1, None)])
 
 
 def test_a_burst_needs_three_articles_five_times_the_mean_and_a_week_of_history(ask):
-    days = {"01": ["Even Under"] * 7 + ["Under"], "07": ["Early"] * 3, "08": ["Even Under New"] * 3 + ["Even Under Few"] * 2}
+    days = {
+        "01": ["Even Under"] * 7 + ["Under"], "07": ["Early"] * 3, "08": ["Even Under New"] * 3 + ["Even Under Few"] * 2
+    }
     postings = archive(*((f"201601{day}0000", text) for day, texts in days.items() for text in texts))
-    assert ask("entity_bursts", "entity articles prior_articles", posting_archive=postings) == Counter([("Even", 5, 7), ("New", 3, 0)])
+    assert ask("entity_bursts", "entity articles prior_articles", posting_archive=postings) == Counter(
+        [("Even", 5, 7), ("New", 3, 0)]
+    )
 
 
 def test_faults_are_counted_per_section(ask):
@@ -193,13 +207,16 @@ def test_inflation_compares_with_each_title_taken_once(ask):
 
 
 def test_a_stem_that_never_stands_alone_is_an_artefact(ask):
-    found = ask("false_genitive_audit", posting_archive=archive((None, "Paris Pari Miras Mira das da Jonas"), (JAN_1, "Mira")))
+    found = ask(
+        "false_genitive_audit", posting_archive=archive((None, "Paris Pari Miras Mira das da Jonas"), (JAN_1, "Mira"))
+    )
     assert found == Counter([("Paris", "Pari", 1, 1, 0, "artefact"), ("Miras", "Mira", 1, 2, 1, "genitive")])
 
 
 def test_aliases_are_listed_with_their_claimants_and_hits(ask):
     found = ask("alias_usage_audit", articles=bodies("tavischen und Velmar", "tavischen", title="Velmar"))
-    assert {("tavisch", "UntereTavia", 2, 0, 2, 2), ("velmar", "Velmar", 1, 1, 0, 1), ("velme", "Velmar", 1, 0, 0, 0)} <= set(found)
+    assert {("tavisch", "UntereTavia", 2, 0, 2, 2), ("velmar", "Velmar", 1, 1, 0, 1)} <= set(found)
+    assert ("velme", "Velmar", 1, 0, 0, 0) in found
 
 
 def test_missed_demonyms_take_the_first_ending_that_fits(ask):
@@ -230,13 +247,16 @@ def test_coverage_counts_a_word_once_and_articles_without_a_body(ask):
 
 
 def test_a_persons_countries_count_each_fragment_once_and_tie_by_name(ask):
-    found = ask("person_country_links", articles=bodies("Mira in Velmar , Velmar , Mira. Mira in Nordland. Velmar", title="Jonas"))
+    texts = bodies("Mira in Velmar , Velmar , Mira. Mira in Nordland. Velmar", title="Jonas")
+    found = ask("person_country_links", articles=texts)
     assert found == Counter([("Mira", "Nordland", 1, 1, 1), ("Mira", "Velmar", 1, 1, 2)])
 
 
 def test_a_names_tone_is_the_mean_class_of_its_fragments(ask):
     texts, words = bodies("Mira gut , Mira. Mira übel. Mira. Mira", title="Mira gut"), [("gut", 1), ("übel", -3)]
-    assert ask("entity_sentiment", articles=texts, polarity_words=words) == Counter([("Mira", "PERSON", "201601", 4, 1, 1, 1.75)])
+    assert ask("entity_sentiment", articles=texts, polarity_words=words) == Counter(
+        [("Mira", "PERSON", "201601", 4, 1, 1, 1.75)]
+    )
 
 
 def test_context_words_are_verbs_and_adjectives_that_are_no_entities(ask):
