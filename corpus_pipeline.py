@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from presslens.folders import fresh_folder
 from presslens.llm import language_id, line_dedup, quality, queries, simhash
-from presslens.llm.corpus import read_documents
 from presslens.scaling import use_all_cores
 from presslens.sources.tables import write_table
 
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's `documents`. Each result is stored in the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = use_all_cores(write_table(stage(spark, docs, sf_dir), fresh_folder(spark, name)))
+        docs = write_table(stage(spark, use_all_cores(docs), sf_dir), fresh_folder(spark, name))
     return docs
