@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.llm.corpus import SPACES, let, texts_of
-from presslens.scaling import lookup_table, materialize_as_table, one_per_count, with_column_once
+from presslens.scaling import Lookup, materialize_as_table, one_per_count, with_column_once
 
 # Every run of white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = rf"[{SPACES}]{{2,}}|[\x09-\x0D]"
@@ -66,12 +66,12 @@ def chunk_recipes(
     """
     texts = with_column_once(texts_of(docs, id_col, text_col), "text", F.regexp_replace("text", _UNEVEN_SPACE, " "))
     signed = texts.withColumn("text_sha256", F.sha2("text", 256))
-    chunks = signed.select("doc_id", "text_sha256", F.posexplode(chunking.chunks(F.col("text"))).alias("place", "chunk"))
-    chunks = chunks.withColumn("digest", chunking.digest("chunk"))
+    pieces = F.posexplode(chunking.chunks(F.col("text"))).alias("place", "chunk")
+    chunks = signed.select("doc_id", "text_sha256", pieces).withColumn("digest", chunking.digest("chunk"))
 
     contents = chunks.groupBy("digest").agg(F.collect_set("chunk").alias("chunks")).where(F.size("chunks") > 1)
-    collisions = lookup_table(contents.select("digest", F.posexplode(F.sort_array("chunks")).alias("variant", "chunk")))
-    identified = chunks.join(collisions, ["digest", "chunk"], "left").fillna({"variant": 0})
+    collisions = Lookup(contents.select("digest", F.posexplode(F.sort_array("chunks")).alias("variant", "chunk")))
+    identified = collisions.onto(chunks, "digest", "chunk", how="left").fillna({"variant": 0})
 
     steps = F.sort_array(F.collect_set(F.struct("place", F.struct("digest", "variant").alias("identifier"))))
     return identified.groupBy("doc_id", "text_sha256").agg(
@@ -90,7 +90,7 @@ def exact_duplicates(
     """
     recipes = materialize_as_table(chunk_recipes(docs, chunking, id_col, text_col))
     groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("first_id"), F.sum("rows").alias("size"))
-    grouped = recipes.join(lookup_table(groups.where("size > 1")), "recipe", "left")
+    grouped = Lookup(groups.where("size > 1")).onto(recipes, "recipe", how="left")
 
     keep_id = F.coalesce("first_id", "doc_id")
     return one_per_count(grouped, F.col("rows"), "copy").select(

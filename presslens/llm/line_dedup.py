@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from presslens.llm.batches import bounds_of, runs, spread_ranges, text_slices
 from presslens.llm.corpus import WORD, document_key, join_decisions, let
-from presslens.scaling import lookup_table, materialize_as_table, spread
+from presslens.scaling import Lookup, materialize_as_table, spread
 from presslens.workers import map_batches
 
 # Any odd number serves as the base of a polynomial hash modulo 2 ** 64, because it has an inverse.
@@ -50,10 +50,10 @@ def deduplicate_lines(
     lines = materialize_as_table(_line_signatures(texts, max_edits, min_chars))
 
     firsts = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = lookup_table(firsts.where("copies > 1").drop("copies"))
-    near = lookup_table(_near_repeats(_candidates(texts, lines), max_edits).withColumn("is_near", F.lit(True)))
+    near = _near_repeats(_candidates(texts, lines), max_edits).withColumn("is_near", F.lit(True))
+    repeats = Lookup(firsts.where("copies > 1").drop("copies").join(near, "digest", "full"))
     is_copy = F.col("place") != F.col("first")
-    doomed = lines.join(repeated, "digest", "left").join(near, "digest", "left").where(is_copy | F.col("is_near"))
+    doomed = repeats.onto(lines, "digest").where(is_copy | F.col("is_near"))
     removals = doomed.groupBy(F.col("place.document").alias("document")).agg(
         F.collect_set("place.line_no").alias("line_nos"),
         F.size(F.collect_set(F.when(is_copy, F.col("place.line_no")))).alias("exact"),
@@ -136,7 +136,7 @@ def _segments(line: Column, length: Column, max_edits: int) -> Column:
 def _in_company(rows: DataFrame, key: str, line: Column) -> DataFrame:
     """The rows whose key a different line has too. A frequent key is aggregated and never gathered."""
     spans = rows.groupBy(key).agg((F.min(line) != F.max(line)).alias("is_shared"))
-    return rows.join(lookup_table(spans.where("is_shared").select(key)), key, "semi")
+    return Lookup(spans.where("is_shared").select(key)).onto(rows, key, how="semi")
 
 
 def _candidates(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -177,8 +177,9 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
     meetings = materialize_as_table(placed)
 
-    earliest = meetings.groupBy("variant", "gaps").agg(F.min(F.struct("place", "line", "has_edits_left")).alias("other"))
-    pairs = meetings.join(lookup_table(earliest.withColumnRenamed("gaps", "other_gaps")), "variant").where(
+    earliest = F.min(F.struct("place", "line", "has_edits_left")).alias("other")
+    partners = Lookup(meetings.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(earliest))
+    pairs = partners.onto(meetings, "variant").where(
         "other.place < place and (gaps = other_gaps or has_edits_left or other.has_edits_left)"
     )
     others = candidates.select(F.col("line").alias("other"), F.col("text").alias("other_text"))

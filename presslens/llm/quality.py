@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslens.llm.corpus import WORD, document_key, join_decisions, let, or_empty
-from presslens.scaling import lookup_table, materialize, materialize_as_table
+from presslens.scaling import Lookup, materialize, materialize_as_table
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -140,13 +140,13 @@ def _judged(docs: DataFrame, rules: QualityRules, id_col: str, text_col: str, ho
 
     failures = rules.failures()
     base_failed = failures["short"] | failures["repetitive"]
-    verdicts = lookup_table(host_verdicts(statistics, rules))
-    return statistics.join(verdicts, "domain", "left").select(
+    verdicts = Lookup(host_verdicts(statistics, rules))
+    return verdicts.onto(statistics, "domain", how="left").select(
         "document.doc_id",
         *statistics.drop("domain").columns,
         base_failed.alias("base_failed"),
         (~base_failed & F.coalesce("host_ok", F.lit(True))).alias("kept"),
-        *verdicts.columns,
+        *verdicts.rows.columns,
     )
 
 

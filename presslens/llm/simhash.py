@@ -20,7 +20,7 @@ from presslens.llm.batches import Ragged, map_texts, split_words, spread_ranges
 from presslens.llm.bk_tree import BkTree
 from presslens.llm.corpus import document_key, join_decisions
 from presslens.operators.graph import connected_components
-from presslens.scaling import lookup_table, materialize_as_table, spread
+from presslens.scaling import Lookup, lookup_table, materialize_as_table, spread
 from presslens.workers import map_batches
 
 SHINGLE_WORDS = 3
@@ -118,11 +118,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
         map_texts(texts, lambda batch: {"fingerprint": fingerprints_of(batch, shingle_words)}, "fingerprint bigint")
     )
     components = connected_components(link_fingerprints(signed.select("fingerprint").distinct(), max_distance))
-    labelled = signed.join(lookup_table(components.toDF("fingerprint", "component")), "fingerprint", "left")
+    labelled = Lookup(components.toDF("fingerprint", "component")).onto(signed, "fingerprint", how="left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
     groups = labelled.groupBy("component").agg(F.min("document").alias("first"), F.count("*").alias("rows"))
-    grouped = labelled.join(lookup_table(groups.where("rows > 1")), "component", "left")
+    grouped = Lookup(groups.where("rows > 1")).onto(labelled, "component", how="left")
     return grouped.select("document", "fingerprint", F.coalesce("first", "document").alias("first"))
 
 

@@ -42,7 +42,8 @@ def test_scores_of_single_words_are_calibrated_and_rejection_raises_precision(do
     rows = language_id.identify_languages(words, model).where("lang_pred != 'und'").collect()
     right = np.array([row.lang_pred == row.lang for row in rows])
     assert np.mean([row.score for row in rows]) == pytest.approx(right.mean(), abs=0.05)
-    assert right[[not row.rejected for row in rows]].mean() > right.mean() > right[[row.rejected for row in rows]].mean()
+    rejected = np.array([row.rejected for row in rows])
+    assert right[~rejected].mean() > right.mean() > right[rejected].mean()
 
 
 def test_the_whole_text_decides_and_foreign_scripts_are_rejected(spark, docs, model):

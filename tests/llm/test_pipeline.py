@@ -14,7 +14,10 @@ from tests.comparison import bag
 from tests.llm.texts import documents, prose
 
 # Names that the operators use for columns of their own.
-CLASHING = "document decision Prediction row place line digest score rejected kept domain ids length count first a.b".split()
+CLASHING = [
+    *["document", "decision", "Prediction", "row", "place", "line", "digest", "score", "rejected", "kept"],
+    *["domain", "ids", "length", "count", "first", "lane", "a.b"],
+]
 
 QUERIES = [
     queries.deduplicated_lines,

@@ -29,7 +29,8 @@ def test_statistics_equal_plain_loops(spark, odd_corpus, texts):
 @pytest.mark.parametrize("corpus", ["odd_corpus", "sample"])
 def test_verdicts_match_their_sql(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
-    assert_matches_sql(queries.quality_verdicts(spark, folder), load_sql("quality_verdicts", queries.SQL_FOLDER), folder)
+    sql = load_sql("quality_verdicts", queries.SQL_FOLDER)
+    assert_matches_sql(queries.quality_verdicts(spark, folder), sql, folder)
 
 
 def test_the_thresholds_themselves_pass(spark):

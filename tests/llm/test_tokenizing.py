@@ -17,6 +17,7 @@ from tests.comparison import bag
 from tests.examples import frame
 from tests.llm.texts import GAPS, PIECES, documents, library_ids
 
+ANY_TEXT = st.lists(st.sampled_from(PIECES + GAPS) | st.text(max_size=3), max_size=20).map("".join)
 ENCODERS = [(LibraryEncoder, WORD_TOKENIZER), (LibraryEncoder, BYTE_TOKENIZER), (bpe.ByteBpe, BYTE_TOKENIZER)]
 
 
@@ -35,7 +36,7 @@ def test_any_text_gets_the_librarys_ids(kind, name, texts):
     assert encode(encoder, texts) == library_ids(name, texts)
 
     @settings(max_examples=300, deadline=None, database=None)
-    @given(st.lists(st.lists(st.sampled_from(PIECES + GAPS) | st.text(max_size=3), max_size=20).map("".join), max_size=4))
+    @given(st.lists(ANY_TEXT, max_size=4))
     def check(batch):
         assert encode(encoder, batch) == [library.encode(text, add_special_tokens=False).ids for text in batch]
 
