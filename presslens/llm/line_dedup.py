@@ -24,6 +24,9 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 _VARIANTS_PER_BATCH = 2**18
 
+# Join keys that stand in for a hash of gaps.
+_ANY_PARTNER, _PARTNER_WITH_EDITS_LEFT = 0, 1
+
 
 def deduplicate_lines(
     docs: DataFrame,
@@ -156,11 +159,7 @@ def _candidates(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The `digest` of each candidate that is within `max_edits` of an earlier one.
-
-    Lines that reach a variant through the same gaps are interchangeable as partners, so only the earliest
-    of them is joined. A line therefore meets one partner per choice of gaps, however many lines share the variant.
-    """
+    """The `digest` of each candidate that is within `max_edits` of an earlier one."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -175,18 +174,30 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     schema = "line bigint, variant bigint, gaps bigint, has_edits_left boolean"
     variants = map_batches(spread(candidates.select("line", "text")), task, schema)
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
-    meetings = materialize_as_table(placed)
-
-    earliest = F.min(F.struct("place", "line", "has_edits_left")).alias("other")
-    partners = Lookup(meetings.groupBy("variant", F.col("gaps").alias("other_gaps")).agg(earliest))
-    pairs = partners.onto(meetings, "variant").where(
-        "other.place < place and (gaps = other_gaps or has_edits_left or other.has_edits_left)"
-    )
+    pairs = _pairs(materialize_as_table(placed))
     others = candidates.select(F.col("line").alias("other"), F.col("text").alias("other_text"))
-    spelled = pairs.selectExpr("line", "other.line as other").distinct().join(candidates, "line").join(others, "other")
+    spelled = pairs.join(candidates, "line").join(others, "other")
     return spelled.where(verified("text", "other_text")).select("digest").distinct()
 
 
+def _pairs(variants: DataFrame) -> DataFrame:
+    """Each `line` with earlier `other` lines that share a variant with it, one of which is near if any is.
+
+    Lines that reach a variant through the same gaps are interchangeable as partners, so only the earliest of them
+    is joined, however many there are. Two variants that have used up their edits must also have the same gaps,
+    which keeps a long run of one character from meeting itself at every place.
+    """
+    earliest = F.min(F.struct("place", "line")).alias("other")
+    gaps, has_edits_left = F.col("gaps"), F.col("has_edits_left")
+    offered = F.array(F.lit(_ANY_PARTNER), F.when(has_edits_left, _PARTNER_WITH_EDITS_LEFT).otherwise(gaps))
+    sought = F.when(has_edits_left, F.lit([_ANY_PARTNER])).otherwise(F.array(F.lit(_PARTNER_WITH_EDITS_LEFT), gaps))
+
+    partners = variants.groupBy("variant", "gaps", "has_edits_left").agg(earliest)
+    filed = Lookup(partners.select("variant", "other", F.explode(offered).alias("kind")))
+    met = filed.onto(variants.withColumn("kind", F.explode(sought)), "variant", "kind")
+    return met.where("other.place < place").selectExpr("line", "other.line as other").distinct()
+
+
 def _strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 

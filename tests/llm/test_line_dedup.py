@@ -66,3 +66,9 @@ def test_a_very_long_line_a_crowd_of_variants_and_odd_ids(spark):
     rows = [(1, long), (1, long), (2, f"own\n{long[:70_000]}{long[70_001:]}"), (None, "own\nlast"), (3, f"##{long}")]
     expected = [(1, long), (1, long), (2, "own"), (None, "last"), rows[-1], crowd[0], *((n, "") for n, _ in crowd[1:])]
     assert bag(deduplicate_lines(documents(spark, rows + crowd)), "doc_id", "text") == Counter(expected)
+
+
+def test_long_runs_of_one_character(spark):
+    rules = ["-" * 100_000, "-" * 100_001, "-" * 100_003, f"{'-' * 50_000}+{'-' * 49_999}"]
+    kept = deduplicate_lines(documents(spark, enumerate(rules))).where("text != ''")
+    assert bag(kept, "doc_id") == Counter([(0,), (2,)])
