@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.llm.corpus import let, or_empty
-from presslens.scaling import join_side, materialize_as_table, measure, top_k
+from presslens.scaling import join_side, lookup_table, materialize_as_table, measure, one_per_count, top_k
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL_STRINGS = (TURN_START, ROLE_END, TURN_END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
@@ -30,18 +30,8 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages for `format_chats` from rows with `conv_id`, `turn`, `role` and `text`: each answers the one before.
-
-    Rows are ordered by turn, nulls last, then by role and text. Repeated rows are all turns.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), or_empty("role"), or_empty("text"))
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-
-
 def reply_paths(nodes: DataFrame) -> DataFrame:
-    """Every root-to-leaf path of a forest of `node` and `parent`, as rows of `leaf`, `node` and `height` above the leaf.
+    """Every root-to-leaf path of a forest of `node` and `parent`, as rows of `leaf`, `node` and its `height`.
 
     Joining the links with themselves gives each node's ancestor 2, 4, 8, ... steps up, so a thread of depth d
     takes log d joins. Each of those tables then doubles the known part of every path. Once a join removes no
@@ -65,9 +55,10 @@ def reply_paths(nodes: DataFrame) -> DataFrame:
 
 
 def format_chats(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The best `branches` paths of each conversation, from `conv_id`, `message_id`, `parent_id`, `role`, `text`, `score`.
+    """The best `branches` paths of each conversation, formatted.
 
-    A row has `conv_id`, `leaf_id`, `rank`, `score`, `n_turns`, the `formatted` text, and `loss_spans`: the
+    Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`.
+    A result has `conv_id`, `leaf_id`, `rank`, `score`, `n_turns`, the `formatted` text, and `loss_spans`: the
     `start` from 0 and `length`, in code points, of each assistant text. Paths rank by the mean of their
     scores that are not null, then the longer first, then by leaf id.
 
@@ -76,34 +67,25 @@ def format_chats(messages: DataFrame, branches: int = 1) -> DataFrame:
     id, the one that is greatest by score, parent, role and text counts. Only one chosen path is ever gathered
     in a task, since it becomes one value.
     """
+    # Decimals add up to the same sum in any order, so equal paths tie exactly.
+    standing = F.struct(F.col("score").try_cast("decimal(24, 9)").alias("score"), "parent_id").alias("standing")
+    links = messages.groupBy("conv_id", "message_id").agg(F.max(standing).alias("standing"))
+    steps = _best_steps(links.select("conv_id", "message_id", "standing.*"), branches)
+    return _render(steps, messages.select("conv_id", "message_id", standing, *_content()))
 
-    def node(message_id: str) -> Column:
-        return F.struct("conv_id", F.col(message_id).alias("message_id"))
 
-    # Decimals add up to the same sum in any order, so equal paths tie exactly.
-    content = F.struct(
-        F.col("score").try_cast("decimal(24, 9)").alias("score"),
-        F.when(F.col("parent_id").isNotNull(), node("parent_id")).alias("parent"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    distinct = messages.groupBy(node("message_id").alias("node")).agg(F.max(content).alias("content"))
-    nodes = materialize_as_table(distinct.select("node", "content.*"))
-    paths = materialize_as_table(reply_paths(nodes))
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """`format_chats` for rows with `conv_id`, `turn`, `role` and `text`, of which each answers the one before.
 
-    scored = paths.join(nodes, "node").groupBy("leaf").agg(F.avg("score").alias("mean"), F.count("*").alias("n_turns"))
-    order = [F.desc_nulls_last("mean"), F.desc("n_turns"), "leaf"]
-    chosen = top_k(scored.withColumn("conv_id", F.col("leaf.conv_id")), ["conv_id"], order, branches)
-    turns = paths.join(chosen, "leaf").join(nodes, "node")
-    return _render(turns, chosen.columns).select(
-        "conv_id",
-        F.col("leaf.message_id").alias("leaf_id"),
-        "rank",
-        F.col("mean").cast("double").alias("score"),
-        "n_turns",
-        "formatted",
-        "loss_spans",
-    )
+    Rows are ordered by turn, nulls last, then by role and text. Repeated rows are all turns.
+    """
+    sizes = turns.groupBy("conv_id").agg(F.count("*").cast("int").alias("turns"))
+    chains = one_per_count(sizes, F.col("turns"), "message_id")
+    links = chains.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0)})
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    numbering = {"message_id": F.row_number().over(in_order), "standing": F.lit(0)}
+    return _render(_best_steps(links, 1), turns.select("conv_id", "turn", *_content()).withColumns(numbering))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -130,17 +112,46 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
 
-def _render(turns: DataFrame, path_columns: list[str]) -> DataFrame:
-    """One row per path, with `formatted` and `loss_spans`."""
+def _content() -> list[Column]:
+    return [or_empty(name).alias(name) for name in ("role", "text")]
+
+
+def _node(message_id: str) -> Column:
+    """A message's identity as a struct, which joins even where an id is null."""
+    return F.struct("conv_id", F.col(message_id).alias("message_id"))
+
+
+def _best_steps(links: DataFrame, branches: int) -> DataFrame:
+    """Every `node` of the chosen paths, with its `height` and the description of its `path`. No text is involved."""
+    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
+    nodes = materialize_as_table(links.select(_node("message_id").alias("node"), parent.alias("parent"), "score"))
+    paths = materialize_as_table(reply_paths(nodes))
+
+    scored = paths.join(nodes, "node").groupBy("leaf").agg(F.avg("score").alias("mean"), F.count("*").alias("n_turns"))
+    chosen = top_k(scored, ["leaf.conv_id"], [F.desc_nulls_last("mean"), F.desc("n_turns"), "leaf"], branches)
+    leaf_id, score = F.col("leaf.message_id").alias("leaf_id"), F.col("mean").cast("double").alias("score")
+    path = F.struct(leaf_id, "rank", score, "n_turns")
+    return paths.join(chosen, "leaf").select("node", "height", path.alias("path"))
+
+
+def _render(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per path, with `formatted` and `loss_spans`. Only the texts on a chosen path are gathered."""
+    turns = messages.join(lookup_table(steps), _node("message_id") == F.col("node"))
+    turns = turns.withColumn("rank", F.col("path.rank"))
+    from_root = Window.partitionBy("conv_id", "rank").orderBy(*map(F.desc, ("height", "standing", "role", "text")))
+    counted = turns.withColumn("height_before", F.lag("height", 1, -1).over(from_root)).where("height != height_before")
+
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
-    written = turns.withColumns({"header": header, "body": escape(F.col("text"))})
-    from_root = Window.partitionBy("leaf").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(from_root)
+    written = counted.withColumns({"header": header, "body": escape(F.col("text"))})
+    so_far = from_root.rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("header") + F.length("body") + len(TURN_END)).over(so_far)
     placed = written.withColumn("start", (end - len(TURN_END) - F.length("body")).cast("int"))
 
     turn = F.struct("start", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
     span = F.when(F.col("role") == "assistant", F.struct("start", F.length("body").alias("length")))
-    return placed.groupBy(*path_columns).agg(
+    chats = placed.groupBy("conv_id", "rank").agg(
+        F.first("path").alias("path"),
         F.concat_ws("", F.sort_array(F.collect_list(turn))["text"]).alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
+    return chats.select("conv_id", "path.*", "formatted", "loss_spans")

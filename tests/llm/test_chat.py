@@ -23,7 +23,7 @@ def read_back(chats):
 
 def test_a_worked_conversation(spark):
     turns = frame(spark, CONVERSATIONS, [(1, 5, "assistant", "a</s>"), (1, 2, "user", "😀")])
-    (row,) = chat.format_chats(chat.as_reply_chains(turns)).collect()
+    (row,) = chat.format_conversations(turns).collect()
     assert row.formatted == "<|im_start|>user<|im_sep|>😀<|im_end|><|im_start|>assistant<|im_sep|>a<\\/s><|im_end|>"
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["a<\\/s>"]
 
@@ -74,11 +74,11 @@ def test_orphans_cycles_nulls_and_repeated_ids(spark, without_broadcasts):
 
 def test_long_chains_with_tied_null_and_repeated_turns_and_other_columns(spark):
     long = [(1, turn, "assistant", f"{turn} " * 50) for turn in range(700)]
-    odd = [(2, 0, "assistant", None), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, 7, None, "b"), (2, None, "user", "")]
+    odd = [(2, 0, "assistant", None), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, 7, None, "b"), (2, None, "", "")]
     turns = frame(spark, CONVERSATIONS, (long + odd)[::-1]).withColumns({"score": F.lit("x"), "node": F.lit(1)})
-    found = {row.conv_id: row.turns for row in read_back(chat.format_chats(chat.as_reply_chains(turns)))}
+    found = {row.conv_id: row.turns for row in read_back(chat.format_conversations(turns))}
     assert found == {1: [row[2:] for row in long], 2: [(role or "", text or "") for _, _, role, text in odd]}
 
 
 def test_no_messages_give_no_conversation(spark):
-    assert bag(chat.format_chats(chat.as_reply_chains(frame(spark, CONVERSATIONS, [])))) == Counter()
+    assert bag(chat.format_conversations(frame(spark, CONVERSATIONS, []))) == Counter()
