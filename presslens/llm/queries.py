@@ -88,6 +88,19 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
+QUERIES = (
+    deduplicated_lines,
+    quality_verdicts,
+    context_limit_totals,
+    stored_token_ids,
+    exact_duplicates,
+    near_duplicates,
+    packed_pieces,
+    bpe_round_trip,
+    predicted_languages,
+)
+
+
 def learn_languages(docs: DataFrame) -> language_id.LanguageModel:
     """A model of the documents' languages. A fifth of them is held out, so that its accuracy can be measured."""
     return language_id.train_language_model(docs.where(~_is_held_out()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from presslens.llm import queries
+from presslens.llm.__main__ import main
 from presslens.llm.corpus import read_documents
 from presslens.scaling import materialize_as_table
 from tests.comparison import bag
@@ -19,18 +20,6 @@ CLASHING = [
     *["domain", "ids", "length", "count", "first", "lane", "a.b"],
 ]
 
-QUERIES = [
-    queries.deduplicated_lines,
-    queries.quality_verdicts,
-    queries.context_limit_totals,
-    queries.stored_token_ids,
-    queries.exact_duplicates,
-    queries.near_duplicates,
-    queries.packed_pieces,
-    queries.bpe_round_trip,
-    queries.predicted_languages,
-]
-
 TEXT, OTHER = (prose(random.Random(seed), 40, "aeinrst") for seed in (1, 2))
 AWKWARD = [(1, TEXT, "en", "a"), (1, TEXT, "en", "a"), (None, OTHER, "en"), (2, None), (3, "", "en", "a"), (None,)]
 
@@ -79,7 +68,7 @@ def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, stage, ids):
         assert {value for row in rows for value in row[-len(CLASHING) :]} == {"mine"}
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_a_query_answers_for_every_awkward_row(spark, tmp_path, query):
     documents(spark, AWKWARD).write.parquet(str(tmp_path / "documents.parquet"))
     result = query(spark, str(tmp_path))
@@ -89,7 +78,21 @@ def test_a_query_answers_for_every_awkward_row(spark, tmp_path, query):
         assert result.first().total_docs == len(AWKWARD)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_no_documents_give_no_rows(spark, tmp_path, query):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_querys_result(spark, odd_corpus, tmp_path):
+    main(["exact-duplicates", f"--tables={odd_corpus}", f"--output={tmp_path}/out"])
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(queries.exact_duplicates(spark, odd_corpus))
+
+
+def test_the_pipeline_keeps_the_same_pieces_when_nothing_fits_a_broadcast(spark, odd_corpus, request):
+    def pieces() -> Counter:
+        return bag(corpus_pipeline.run(spark, odd_corpus), "doc_id", "piece", "ids_crc32")
+
+    with_broadcasts = pieces()
+    request.getfixturevalue("without_broadcasts")
+    assert pieces() == with_broadcasts != Counter()
