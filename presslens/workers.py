@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslens.folders import fresh_folder, publish_file
 
+# A batch is held several times over, outside the JVM's heap and in Python, so Spark's 64 MB add up.
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 _PACKAGE = Path(__file__).parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library without installing it. One that came as an archive is there already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the size of batches unless the session does, and let executors import the library without installing it.
+
+    A library that came as an archive is there already.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -33,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast one of the library's objects. Its size must not depend on the amount of data."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
@@ -41,5 +49,5 @@ def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a task that calls the library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
