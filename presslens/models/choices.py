@@ -2,6 +2,7 @@
 
 Spark describes a row by a struct of traits and each option by another. A clue such as "tag head_tag" combines
 some of them, and has one learned weight per value and answer. A softmax runs over all options and answers.
+Null options are skipped, and every row must have at least one other.
 """
 
 from collections.abc import Sequence
@@ -41,14 +42,18 @@ def traits(**values: Column | str) -> Column:
 
 
 class _Options(NamedTuple):
-    """The buckets of each clue for the options of many rows, and where each row's options start."""
+    """The options of many rows: their buckets for each clue, where each row's start, and their places in their rows."""
 
     buckets: np.ndarray
     bounds: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, own: pa.Array, options: pa.Array, clues: Sequence[str], size: int) -> Self:
-        counts, flat = options.value_lengths().to_numpy(), options.flatten()
+        listed, flat = np.append(0, options.value_lengths().to_numpy().cumsum()), options.flatten()
+        present = np.flatnonzero(flat.is_valid().to_numpy(zero_copy_only=False))
+        bounds, flat = np.searchsorted(present, listed), flat.drop_null()
+        counts = np.diff(bounds)
         values = {field.name: np.repeat(own.field(field.name).to_numpy(), counts) for field in own.type}
         values |= {field.name: flat.field(field.name).to_numpy() for field in flat.type}
         mixed = np.empty((len(clues), len(flat)), np.uint32)
@@ -57,7 +62,7 @@ class _Options(NamedTuple):
             for name in clue.split():
                 row ^= values[name].view(np.uint32)
                 row *= 0x9E3779B1
-        return cls(mixed >> 33 - size.bit_length(), np.append(0, counts.cumsum()))
+        return cls(mixed >> 33 - size.bit_length(), bounds, present - np.repeat(listed[:-1], counts))
 
     def chances(self, weights: np.ndarray, first: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
         """For a run of rows: the probability of each option and answer, and the bounds of the rows."""
@@ -85,7 +90,9 @@ class ChoiceModel:
         The sample is drawn by the hash `lot`. With nothing to learn from, the model takes the first option
         and answers `default`.
         """
-        usable = examples.select("lot", "traits", "options", "right", "answer")
+        # Arrow refuses a null struct unless its fields may be null too.
+        nullable = F.col("options").cast(dict(examples.dtypes)["options"])
+        usable = examples.select("lot", "traits", nullable, "right", "answer")
         usable = usable.where(F.col("answer").isNotNull() & F.array_contains("right", True))
         sample = usable.orderBy("lot").limit(fit.max_examples).toArrow()
         answers = sorted(sample["answer"].unique().to_pylist()) or [default]
@@ -95,8 +102,10 @@ class ChoiceModel:
         if len(sample):
             own, options, right = (sample[name].combine_chunks() for name in ("traits", "options", "right"))
             described = _Options.of(own, options, clues, len(weights))
-            answer = np.repeat(np.searchsorted(answers, sample["answer"].to_pylist()), np.diff(described.bounds))
-            _descend(weights, described, right.flatten().fill_null(False).to_numpy(zero_copy_only=False), answer, fit)
+            row = np.repeat(np.arange(len(sample)), np.diff(described.bounds))
+            is_right = right.values.fill_null(False).take(right.offsets.to_numpy()[row] + described.places)
+            answer = np.searchsorted(answers, sample["answer"].to_pylist())[row]
+            _descend(weights, described, is_right.to_numpy(zero_copy_only=False), answer, fit)
         return cls(tuple(clues), tuple(answers), weights)
 
     def choose(self, spark: SparkSession, own: Column | str, options: Column | str) -> Column:
@@ -116,7 +125,7 @@ class ChoiceModel:
             top, starts = chances.max(axis=1), bounds[:-1] - bounds[0]
             leading = np.flatnonzero(top == np.repeat(np.maximum.reduceat(top, starts), np.diff(bounds)))
             chosen = leading[np.searchsorted(leading, starts)]
-            picks.append((chosen - starts, chances[chosen].argmax(axis=1), top[chosen]))
+            picks.append((described.places[bounds[0] + chosen], chances[chosen].argmax(axis=1), top[chosen]))
         option, answer, confidence = map(np.concatenate, zip(*picks))
         fields = option.astype(np.int32), pa.array(self.answers).take(answer), confidence.astype(float).round(4)
         return pa.StructArray.from_arrays(fields, ["option", "answer", "confidence"])

@@ -27,7 +27,7 @@ from presslens.operators.tokens import (
     titles_and_sentences,
 )
 from presslens.operators.words import tag_in_context
-from presslens.scaling import materialize
+from presslens.scaling import materialize, with_column_once
 
 NAME, DESCRIPTION, PRONOUN = "name", "description", "pronoun"
 
@@ -125,7 +125,7 @@ class CoreferenceResolver:
         """
         tokens = as_single_option(_described_tokens(articles, self.tagger, self.word_classes))
         role = self.roles.choose(articles.sparkSession, "traits", "options")["answer"]
-        offers = _with_antecedents(_mentions(tokens.withColumn("role", role)), self.genders, F.col("referent"))
+        offers = _with_antecedents(_mentions(with_column_once(tokens, "role", role)), self.genders, F.col("referent"))
         choice = self.antecedents.choose(articles.sparkSession, "traits", "options")["option"]
         referent = F.when(F.col("kind") == NAME, F.col("referent")).otherwise(F.col("meanings")[choice]["value"])
         return offers.withColumn("referent", referent).select(*TOKEN_POSITION, "kind", "mention", "referent.*")

@@ -25,6 +25,18 @@ UNSPECIFIED = "dep"
 # Which of the nouns and verbs before (negative) and behind a token may be its head.
 _NOUN_STEPS, _VERB_STEPS = (-1, -2, -3, -4, 1, 2, 3), (-1, -2, -3, 1, 2)
 
+# What is known about a token as a head, and the column that says it.
+_HEAD_TRAITS = {
+    "head_tag": "tag",
+    "head_word": "word",
+    "head_last_letter": "last_letter",
+    "head_before": "tag_before",
+    "head_after": "tag_after",
+    "head_opener": "opener",
+    "head_opens_phrase": "opens_phrase",
+    "head_conjunction": "conjunction",
+}
+
 _CLUES = (
     "step tag",
     "step word",
@@ -131,18 +143,8 @@ def _with_options(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
     """Add each token's `traits`, possible `heads` and their `options`. The first head is itself, as the root."""
     tag, this = F.col("tag"), F.col("this")
     is_noun, is_verb = tag.isin("NOUN", "PROPN", "NUM"), tag == "VERB"
-    as_head = traits(
-        head_tag=tag,
-        head_word="word",
-        head_last_letter="last_letter",
-        head_before="tag_before",
-        head_after="tag_after",
-        head_opener="opener",
-        head_opens_phrase="opens_phrase",
-        head_conjunction="conjunction",
-    )
     placed = _in_phrases(tag_in_context(tokens, word_classes)).withColumn(
-        "this", F.struct("tok_idx", "place", "clause", "phrase", as_head.alias("traits"))
+        "this", F.struct("tok_idx", "place", "clause", "phrase", traits(**_HEAD_TRAITS).alias("traits"))
     )
 
     def nth(name: str, step: int) -> Column:
@@ -164,7 +166,7 @@ def _with_options(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
     def per_head(describe: Callable[[int, Column], Column]) -> Column:
         offers = ((number, F.col(f"head{number}")) for number in range(1, len(heads)))
         others = (F.when(head["place"] != F.col("place"), describe(number, head)) for number, head in offers)
-        return F.array_compact(F.array(describe(0, this), *others))
+        return F.array(describe(0, this), *others)
 
     own = ("tag", "word", "ending", "last_letter", "opener", "before_opener", "opens_phrase", "conjunction")
     around = ("tag_before", "tag_after", "tag_two_before", "tag_two_after", "word_before", "ending_after")
@@ -187,10 +189,8 @@ def _option(step: int, head: Column) -> Column:
         "clauses": apart("clause", 2),
         "phrases": apart("phrase", 3),
     }
-    option = head["traits"]
-    for name, value in relative.items():
-        option = option.withField(name, value)
-    return option
+    fields = {name: head["traits"][name] for name in _HEAD_TRAITS} | relative
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _in_phrases(tagged: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from presslens.functions.labels import OUTSIDE, is_recognized
 from presslens.functions.text import SENTENCE_DELIMITERS, is_capitalised
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import in_sentence, tokenize
-from presslens.scaling import materialize
+from presslens.scaling import materialize, with_column_once
 
 # What a token sees in place of a neighbour at the edge of its sentence.
 _EDGE = 0
@@ -49,8 +49,8 @@ class TrainedTagger(Tagger):
         label = F.when(is_recognized(F.col("label")), F.col("label")).otherwise(OUTSIDE)
         # One clueless example makes "O" the answer of a model that had nothing to learn from.
         blank = annotated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
-        described = _with_clues(_with_neighbours(annotated))
-        examples = materialize(described.select("clues", label.alias("label")).union(blank))
+        described = _with_kinds(_with_neighbours(annotated))
+        examples = materialize(described.select(F.array(*_clues()).alias("clues"), label.alias("label")).union(blank))
         counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
         if len(counts) > MAX_LABELS:
             raise ValueError(f"more than {MAX_LABELS} labels: is this the right column?")
@@ -92,56 +92,58 @@ class TrainedTagger(Tagger):
         The regression's own `transform` is avoided. When most weights are zero it stores them in a
         form that it has to walk from end to end for every token.
         """
-        hasher, regression, namer = self.model.stages
+        _, regression, namer = self.model.stages
         weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T, dtype=np.float32)
         shared = tokens.sparkSession.sparkContext.broadcast((weights, regression.interceptVector.toArray()))
 
         @F.arrow_udf("int")
         def best_class(features: pa.Array) -> pa.Array:
             by_feature, intercepts = shared.value
-            rows = features.flatten().to_numpy().reshape(len(features), -1)
+            rows = features.flatten().to_numpy().reshape(len(features), -1) % len(by_feature)
             return pa.array((by_feature[rows].sum(axis=1) + intercepts).argmax(axis=1), pa.int32())
 
-        # These are the features under which `HashingTF` filed the clues during training.
-        described = _with_clues(tokens, lambda clue: F.pmod(F.hash(clue), F.lit(hasher.getNumFeatures())))
-        return described.select(*tokens.columns, F.lit(namer.getLabels())[best_class("clues")].alias("label"))
+        # `HashingTF` filed each clue under the remainder of this hash during training.
+        label = F.lit(namer.getLabels())[best_class(F.array(*map(F.hash, _clues())))]
+        return with_column_once(_with_kinds(tokens), "label", label).select(*tokens.columns, "label")
 
 
 def _with_neighbours(tokens: DataFrame) -> DataFrame:
     return tokens.withColumns({name: F.lead("token", step).over(in_sentence()) for name, step in _NEIGHBOURS.items()})
 
 
-def _with_clues(tokens: DataFrame, encode: Callable[[Column], Column] = lambda clue: clue) -> DataFrame:
-    """Add the array of hashed `clues` to tokens that have their neighbours. All tokens have equally many."""
+def _with_kinds(tokens: DataFrame) -> DataFrame:
+    return tokens.withColumns({f"kind_{column}": _trait(column, _kind) for column in ("token", *_NEIGHBOURS)})
+
+
+def _clues() -> list[Column]:
+    """The hashed clues of a token that has its neighbours and their kinds. All tokens have equally many."""
     token = F.col("token")
     stem = F.rtrim(token, F.lit("s"))
 
     def ending(word: Column, length: int = 2) -> Column:
         return F.right(word, F.lit(length))
 
-    def trait(column: str, of: Callable[[Column], Column] = lambda word: word) -> Column:
-        # Annotated sentences keep their full stop while news fragments have lost it, so a delimiter
-        # has to look like the edge of the sentence.
-        word = F.col(column)
-        return F.when(~word.isin(*SENTENCE_DELIMITERS), F.hash(of(word))).otherwise(_EDGE)
-
-    described = tokens.withColumns({f"kind_{column}": trait(column, _kind) for column in ("token", *_NEIGHBOURS)})
     endings = [ending(stem, length) for length in (1, 2, 3, 4)]
-    spelling = [trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *endings]
+    spelling = [_trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *endings]
     context = [
-        *[trait("before"), trait("before", ending), trait("after", ending), "kind_before", "kind_after"],
+        *[_trait("before"), _trait("before", ending), _trait("after", ending), "kind_before", "kind_after"],
         F.struct("kind_before", "kind_after"),
         F.when(F.col("kind_before") != _EDGE, F.struct("kind_two_before", "kind_before")),
     ]
-    clues = [F.hash(F.lit(number), "kind_token", clue) for number, clue in enumerate(spelling + context)]
-    return described.select(*tokens.columns, F.array(*map(encode, clues)).alias("clues"))
+    return [F.hash(F.lit(number), "kind_token", clue) for number, clue in enumerate(spelling + context)]
+
+
+def _trait(column: str, of: Callable[[Column], Column] = lambda word: word) -> Column:
+    """Annotated sentences keep their full stop while news fragments have lost it, so it has to look like the edge."""
+    word = F.col(column)
+    return F.when(~word.isin(*SENTENCE_DELIMITERS), F.hash(of(word))).otherwise(_EDGE)
 
 
 def _kind(word: Column) -> Column:
     """A coarse class of the word. Short lowercase words and punctuation each form their own."""
+    name = F.when(is_capitalised(F.substring(word, 2, 1)), "<acronym>").when(F.length(word) <= 5, "<Short>")
     return (
-        F.when(is_capitalised(word) & is_capitalised(F.substring(word, 2, 1)), "<acronym>")
-        .when(is_capitalised(word), F.when(F.length(word) <= 5, "<Short>").otherwise("<Long>"))
+        F.when(is_capitalised(word), name.otherwise("<Long>"))
         .when(F.ascii(word).between(ord("0"), ord("9")), "<number>")
         .when(F.length(word) > 5, "<long>")
         .otherwise(word)

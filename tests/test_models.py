@@ -61,7 +61,8 @@ def test_tagging_where_the_text_is_read_takes_one_shuffle_and_loses_no_mention(s
     tagger, texts = TrainedTagger.train(tables.annotated()), sentences(tables["articles"].select("article_id", "body"))
     mentions = extract_mentions(texts, tagger)
     mentions.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
     assert bag(mentions) == bag(chunk_prefixes(chunk_tokens(tagger.tag(tokenize(texts)))))
 
 

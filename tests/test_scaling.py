@@ -88,10 +88,11 @@ def test_indexing_scans_and_shuffles_once_and_stays_in_the_jvm(spark, sample, in
         assert unwanted not in plan
 
 
-def test_annotation_shuffles_its_tokens_once_and_its_sentences_once(spark, sample, indexer, plan_of):
+def test_annotation_scans_and_shuffles_its_text_once(spark, sample, indexer, settings, plan_of):
+    settings({"spark.sql.adaptive.enabled": "false"})
     plan = plan_of(annotation.annotate_sentences(read_table(spark, sample, "articles"), indexer.tagger))
-    assert plan.count("Exchange hashpartitioning(article_id") == 2
-    assert "SortMergeJoin" not in plan and "ExistingRDD" not in plan.replace("ExistingRDD[token", "")
+    assert plan.count("FileScan") == plan.count("- Exchange hashpartitioning(article_id") == 1
+    assert "SortMergeJoin" not in plan
 
 
 def test_rejects_cost_no_second_parse(spark, sample, plan_of):
