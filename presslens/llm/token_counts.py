@@ -13,8 +13,8 @@ from presslens.llm.tokenizing import Encoder
 from presslens.scaling import materialize, shuffle_partitions
 from presslens.workers import share
 
-# One task sums 2 ** 14 consecutive limits.
-_BLOCK_BITS = 14
+# One task sums 2 ** 8 consecutive limits.
+_BLOCK_BITS = 8
 
 
 def token_lengths(docs: DataFrame, encoder: Encoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
