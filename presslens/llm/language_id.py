@@ -172,7 +172,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
 def _sample(rows: DataFrame, training: Training) -> pa.Table:
     """The `lang` and `words` of the sampled texts. A hash of the text draws them, so their order doesn't matter."""
-    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    draw = F.xxhash64(F.lit(training.seed), "text")
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages: is this the right column?")
     if not sizes:
@@ -184,7 +185,7 @@ def _sample(rows: DataFrame, training: Training) -> pa.Table:
 
     # Scaled by its language's size, a lot is the text's expected rank among that language's texts.
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    lots = rows.withColumn("lot", (F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5) * size)
+    lots = rows.withColumn("lot", (draw / 2.0**64 + 0.5) * size)
     drawn = lots.where(F.col("lot") <= training.sample_rows / len(sizes)).select(
         "lot", "lang", let(F.regexp_extract_all("text", F.lit(_WORD), 0), spaced_out).alias("words")
     )

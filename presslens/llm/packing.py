@@ -24,7 +24,10 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ta
 
 
 class Slots(NamedTuple):
-    """The places of a plan, ordered by length. A slot is the run of equal pieces in one configuration."""
+    """The places of a plan, ordered by length. A slot is the run of equal pieces in one configuration.
+
+    The solver makes at most one configuration per length and step, so the capacity alone bounds their number.
+    """
 
     length: np.ndarray
     first_rank: np.ndarray

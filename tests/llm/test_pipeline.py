@@ -2,14 +2,27 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from presslens.llm import queries
+from presslens.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    queries,
+    simhash,
+    token_counts,
+    token_files,
+)
 from presslens.llm.__main__ import main
 from presslens.llm.corpus import read_documents
+from presslens.llm.tokenizing import tokenizer_file
 from presslens.scaling import materialize_as_table
 from tests.comparison import bag
 from tests.llm.texts import documents, prose
@@ -68,6 +81,32 @@ def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, stage, ids):
         assert {value for row in rows for value in row[-len(CLASHING) :]} == {"mine"}
 
 
+def test_operators_read_the_named_columns_whatever_the_others_are_called(spark, encoder, tmp_path):
+    def stored(docs, **names):
+        folder = str(tmp_path / f"tokens-{len(names)}")
+        token_files.write_token_files(docs, folder, encoder, end_id=1, **names)
+        return token_files.read_token_files(spark, folder)
+
+    def cleaned(docs, **names):
+        return line_dedup.deduplicate_lines(docs, **names).select(names.get("text_col", "text"))
+
+    def identified(docs, text_col="text", **_):
+        return language_id.identify_languages(docs, model, text_col).select("lang_pred", "score", "rejected")
+
+    plain = documents(spark, [*AWKWARD, (4, TEXT)])
+    renamed = plain.withColumnsRenamed({"doc_id": "key", "text": "body"})
+    crowded = renamed.withColumns({name: F.lit("mine") for name in [*CLASHING, "doc_id", "text"]})
+    model, codec = queries.learn_languages(plain), bpe.ByteBpe.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    for operator in [
+        *[stored, cleaned, identified, quality.judge_quality, exact_dedup.exact_duplicates, simhash.near_duplicates],
+        partial(token_counts.token_lengths, encoder=encoder),
+        partial(packing.pack_documents, encoder=encoder, capacity=1, end_id=0),
+        partial(bpe.round_trip, bpe=codec),
+    ]:
+        found = operator(crowded, id_col="key", text_col="body")
+        assert bag(found.drop("sequence_id", "ids")) == bag(operator(plain).drop("sequence_id", "ids"))
+
+
 @pytest.mark.parametrize("query", queries.QUERIES)
 def test_a_query_answers_for_every_awkward_row(spark, tmp_path, query):
     documents(spark, AWKWARD).write.parquet(str(tmp_path / "documents.parquet"))
