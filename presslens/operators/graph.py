@@ -1,7 +1,6 @@
 """Iterative algorithms on undirected graphs, given as `links` between nodes `a` and `b`."""
 
 from collections.abc import Callable
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 
 from presslens.scaling import (
     ROW_OVERHEAD_BYTES,
+    Lookup,
     fits_broadcast,
     join_side,
-    lookup_table,
     materialize,
     materialize_as_table,
     spread,
@@ -44,14 +43,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     for draw in count():
         nearby = both_ways(remaining).select("node", F.explode(F.array("node", "source")).alias("candidate"))
         lowest = F.min_by("candidate", F.xxhash64(F.lit(draw), "candidate"))
-        pointers = lookup_table(nearby.groupBy("node").agg(lowest.alias("component")))
-        merge = lookup_table(reduce(_follow, [pointers] * _POINTER_STEPS))
+        pointers = Lookup(nearby.groupBy("node").agg(lowest.alias("component")))
+        merge = Lookup(_follow([pointers] * _POINTER_STEPS))
         merges.append(merge)
 
-        ends = remaining.join(merge.toDF("a", "x"), "a").join(merge.toDF("b", "y"), "b").where("x != y")
+        ends = merge.renamed("b", "y").onto(merge.renamed("a", "x").onto(remaining, "a"), "b").where("x != y")
         between = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         if between.isEmpty():
-            return reduce(_follow, merges)
+            return _follow(merges)
         remaining = materialize_as_table(between.distinct())
 
 
@@ -92,10 +91,13 @@ def label_propagation(links: DataFrame, iterations: int = 10) -> DataFrame:
     return _iterate(votes, start, size, update, iterations).withColumnRenamed("value", "community")
 
 
-def _follow(nodes: DataFrame, onward: DataFrame) -> DataFrame:
-    """Replace each node's `component` by the one that `onward` has for it, if any."""
-    joined = nodes.join(onward.toDF("component", "next"), "component", "left")
-    return joined.select("node", F.coalesce("next", "component").alias("component"))
+def _follow(steps: list[Lookup]) -> DataFrame:
+    """The nodes of the first step, with each `component` replaced by the one that the next step has for it, if any."""
+    nodes = steps[0].rows
+    for onward in steps[1:]:
+        joined = onward.renamed("component", "next").onto(nodes, "component", how="left")
+        nodes = joined.select("node", F.coalesce("next", "component").alias("component"))
+    return nodes
 
 
 def _nodes(edges: DataFrame, *aggregates: Column) -> tuple[DataFrame, int]:

@@ -1,6 +1,7 @@
 """Building blocks that keep plans sound on large and skewed data."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -133,6 +134,12 @@ class Lookup:
         self.is_small = fits_broadcast(summary.sparkSession, size_bytes)
         self.rows = F.broadcast(stored) if self.is_small else stored
 
+    def renamed(self, *names: str) -> "Lookup":
+        """The same summary under other column names."""
+        view = copy(self)
+        view.rows = self.rows.toDF(*names)
+        return view
+
     def onto(self, rows: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join: by broadcast if the summary is small, else by `salted_join`."""
         return rows.join(self.rows, list(keys), how) if self.is_small else salted_join(rows, self.rows, keys, how)
