@@ -45,6 +45,11 @@ def group_postings(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.daily_title_hashes(Collection(spark, folder)["posting_archive"])
 
 
+def group_posting_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of `group_postings` in ascending segments of at most 16 MB, which any entity fits."""
+    return grouping.daily_hash_segments(Collection(spark, folder)["posting_archive"])
+
+
 def article_entity_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived article's entities, with and without repeats."""
     return grouping.article_entity_lists(Collection(spark, folder)["posting_archive"])

@@ -20,6 +20,9 @@ from presslens.sources.tables import no_rows
 # How many runs of batches are folded into one. It is part of the stored layout.
 FAN_IN = 8
 
+# Enough levels of runs for a billion batches.
+_LEVELS = 10
+
 
 class ChangeLog:
     """The table at `path`. `fold` condenses changes to rows of the same schema, and may be given its own results."""
@@ -43,17 +46,24 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        length = 1
-        while self._is_done(range(length * FAN_IN)):
-            length *= FAN_IN
-        runs, start = [], 0
+        return self._folded(self._live_runs())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of runs that longer ones have replaced. Ask only while the stream is not running."""
+        live = {self._folder(run).rpartition("/")[2] for run in self._live_runs()}
+        everything = folders.matching_paths(self.spark, f"{self.path}/*-*")
+        return [folder for folder in everything if folder.rpartition("/")[2] not in live]
+
+    def _live_runs(self) -> list[range]:
+        """The fewest runs that cover all finished batches, longest first."""
+        runs, start, length = [], 0, FAN_IN**_LEVELS
         while length:
             if self._is_done(run := range(start, start + length)):
                 runs.append(run)
                 start = run.stop
             else:
                 length //= FAN_IN
-        return self._folded(runs)
+        return runs
 
     def _compact(self, batches: range) -> None:
         part = len(batches) // FAN_IN

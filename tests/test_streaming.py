@@ -151,4 +151,5 @@ def test_a_change_log_is_read_from_few_folders_and_its_progress_records_stay_sma
 
     assert dict(log.read().collect()) == {0: 42, 1: 36}
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+    assert len(log.superseded_folders()) == 15
     assert {marker.stat().st_size for marker in tmp_path.glob("*/_done")} == {32}
