@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from presslens.workers import map_batches
 
 # About how much text a task works on at once. Its arrays take a few dozen times as much.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 SPACE = ord(" ")
 

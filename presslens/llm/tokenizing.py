@@ -18,8 +18,8 @@ from presslens.llm.batches import SPACE, Ragged, bounds_of
 
 ID_TYPE = "<u4"
 
-# How much memory a worker may spend on known words. That is room for about a million.
-_MEMORY_BYTES = 48 * 2**20
+# How much memory a worker may spend on known words. That is room for about half a million.
+_MEMORY_BYTES = 24 * 2**20
 
 _WORDS_PER_CALL = 512
 
