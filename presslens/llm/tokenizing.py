@@ -72,7 +72,7 @@ class Encoder(ABC):
         """The ids of each whole text, followed by `end_id` if one is given. A null text is empty."""
         data, text_bounds = Ragged.from_binary(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[text_bounds] = is_bound[self._cuts(data)] = True
+        is_bound[text_bounds] = is_bound[self._cuts(data, text_bounds)] = True
         piece_bounds = np.flatnonzero(is_bound)
 
         pieces = Ragged(data, piece_bounds).to_binary().dictionary_encode()
@@ -98,15 +98,17 @@ class Encoder(ABC):
             known = self._known = pa.concat_batches([known, fresh])
         return known["ids"].take(rows)
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where a token starts whatever the context.
 
         That is at a mark behind a letter, at a break behind a visible character, and at the space that
-        opens a word.
+        opens a word. A text's last character opens none, whatever the next text begins with.
         """
         if self._word_openers is None:
             return np.empty(0, np.int64)
-        at = np.flatnonzero(_IS_BREAK_OR_MARK.take(data[1:-1])) + 1
+        possible = _IS_BREAK_OR_MARK.take(data)
+        possible[text_bounds[text_bounds > 0] - 1] = False
+        at = np.flatnonzero(possible)
         before, here = data[at - 1], data[at]
         ends_word = np.where(here > SPACE, _IS_LETTER.take(before), _IS_VISIBLE.take(before))
         return at[ends_word | ((here == SPACE) & self._word_openers.take(data[at + 1]))]

@@ -59,6 +59,16 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts(texts):
         encode(bpe.ByteBpe(definition), ["a"])
 
 
+@pytest.mark.parametrize("kind", [LibraryEncoder, bpe.ByteBpe])
+def test_a_token_of_two_spaces_is_never_cut(kind, texts):
+    config = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
+    config["model"]["vocab"]["ĠĠ"], config["added_tokens"][0]["id"] = 50_256, 50_257
+    config["model"]["merges"].append(["Ġ", "Ġ"])
+    definition, spaced = json.dumps(config), ["a  ", "b", "a   b", "a  <|endoftext|>", *texts]
+    library = Tokenizer.from_str(definition)
+    assert encode(kind(definition), spaced) == [library.encode(text or "").ids for text in spaced]
+
+
 def test_the_round_trip_digests_the_ids_and_the_original_text(spark, odd_corpus, texts):
     def digest(text: str) -> str:
         return sha256(text.encode()).hexdigest()
