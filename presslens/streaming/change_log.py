@@ -37,6 +37,8 @@ class ChangeLog:
         if self._is_done(batch := range(batch_id, batch_id + 1)):
             # A stateful stream saves its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
+        elif sum(map(len, self._live_runs())) < batch_id:
+            raise RuntimeError(f"{self.path} lacks batches before number {batch_id}: is it this stream's table?")
         else:
             self._write(batch, changes)
         stop, length = batch_id + 1, FAN_IN

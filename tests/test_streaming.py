@@ -153,3 +153,5 @@ def test_a_change_log_is_read_from_few_folders_and_its_progress_records_stay_sma
     assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
     assert len(log.superseded_folders()) == 15
     assert {marker.stat().st_size for marker in tmp_path.glob("*/_done")} == {32}
+    with pytest.raises(RuntimeError, match="lacks batches"):
+        log.append(log.read(), 14)
