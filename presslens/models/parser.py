@@ -81,7 +81,9 @@ class DependencyParser:
     def train(cls, parsed: DataFrame, word_classes: DataFrame, fit: Fit = Fit()) -> Self:
         """Learn from tokens with a `head_idx` (-1 for the root) and a `relation`. Either may be null."""
         head = F.when(F.col("head_idx") == -1, F.col("tok_idx")).otherwise(F.col("head_idx"))
-        examples = _with_options(parsed, word_classes).withColumns(
+        # Drawing whole sentences first spares describing tokens that the fit has no room for.
+        drawn = parsed.where((F.xxhash64(*SENTENCE) / 2.0**64 + 0.5) * parsed.count() <= fit.max_examples)
+        examples = _with_options(drawn, word_classes).withColumns(
             {
                 "lot": F.xxhash64(*TOKEN_POSITION),
                 "right": F.transform("heads", lambda offered: offered["tok_idx"] == head),

@@ -136,7 +136,7 @@ def _clues() -> list[Column]:
 def _trait(column: str, of: Callable[[Column], Column] = lambda word: word) -> Column:
     """Annotated sentences keep their full stop while news fragments have lost it, so it has to look like the edge."""
     word = F.col(column)
-    return F.when(~word.isin(*SENTENCE_DELIMITERS), F.hash(of(word))).otherwise(_EDGE)
+    return F.when(~F.lit(SENTENCE_DELIMITERS).contains(word), F.hash(of(word))).otherwise(_EDGE)
 
 
 def _kind(word: Column) -> Column:
