@@ -19,8 +19,8 @@ ROW_OVERHEAD_BYTES = 32
 TILE_ROWS = 512
 TILE = ("left_band", "right_band")
 
-# One row in this many is counted in the search for hot keys.
-_HOT_KEY_SAMPLE = 64
+# The share of rows that is counted in the search for hot keys.
+_HOT_KEY_SAMPLE = 1 / 64
 
 # The least that Spark, by default, gives one task of a file.
 _SPLIT_BYTES = 4 * 2**20
@@ -126,10 +126,13 @@ def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 class Lookup:
-    """A summary of large data, materialized to be joined to rows among which any one key may be hot."""
+    """A summary of large data, materialized to be joined to rows among which any one key may be hot.
 
-    def __init__(self, summary: DataFrame):
-        stored = materialize(summary)
+    One that `is_stored` already, as by `materialize_as_table`, is only measured.
+    """
+
+    def __init__(self, summary: DataFrame, is_stored: bool = False):
+        stored = summary if is_stored else materialize(summary)
         self.count, size_bytes = measure(stored)
         self.is_small = fits_broadcast(summary.sparkSession, size_bytes)
         self.rows = F.broadcast(stored) if self.is_small else stored
@@ -149,15 +152,19 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     """A join in which the rows of a hot key are dealt into lanes, each with a copy of that key's summary.
 
     A key is hot if it would fill more than a partition. So there are fewer of them than partitions, which
-    bounds their broadcast. A sample finds them, for which the rows are evaluated once more.
+    bounds their broadcast. A sample finds them, for which the keys are evaluated once more. A null key matches
+    nothing, but can be hot too. A row's lane follows from its values and its partition, so identical rows
+    are parted as well, and a task that is run again deals its rows the same way.
     """
-    lot, lanes = F.xxhash64(*rows.columns), F.coalesce("lanes", F.lit(1))
-    counts = materialize(rows.where(F.hash(lot) % _HOT_KEY_SAMPLE == 0).groupBy(*keys).count())
+    lot, lanes = F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("lanes", F.lit(1))
+    sample = rows.select(F.struct(*keys).alias("hot_key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy("hot_key").count())
     fair_share = (counts.agg(F.sum("count")).first()[0] or 1) / shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("lanes")).where("lanes > 1"))
+    hot = F.broadcast(counts.select("hot_key", F.ceil(F.col("count") / fair_share).alias("lanes")).where("lanes > 1"))
+    is_hot = [F.col(key).eqNullSafe(F.col("hot_key")[key]) for key in keys]
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("lane", lane).drop("lanes")
+        return side.join(hot, is_hot, "left").withColumn("lane", lane).drop("hot_key", "lanes")
 
     dealt, copied = in_lanes(rows, F.pmod(lot, lanes)), in_lanes(summary, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "lane"], how).drop("lane")

@@ -54,6 +54,16 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings, wit
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
 
 
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_a_salted_join_parts_identical_rows_and_null_keys(spark, settings, without_broadcasts, hot_key):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(20_000, numPartitions=32).selectExpr(f"if(id % 5 > 0, {hot_key}, id) as key")
+    summary = spark.range(0, 20_000, 10).selectExpr("nullif(id, 10) as key", "-id as value")
+    joined = scaling.Lookup(summary).onto(rows, "key", how="left")
+    assert bag(joined) == bag(rows.join(summary, "key", "left"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 10_000
+
+
 def test_a_hot_entitys_list_is_stored_in_bounded_segments(spark):
     postings = examples.table(spark, "posting_archive", [("A", number, "201601010000") for number in range(-50, 50)])
     segments = scaling.materialize(grouping.posting_list_segments(postings, segment_entries=7))
