@@ -3,6 +3,10 @@
 A turn is written as `<|im_start|>role<|im_sep|>text<|im_end|>`. Where a role or text holds one of these
 markers, or one of other common templates, a backslash goes in after its first character. One that already
 has backslashes there gets one more, so that escaping can always be undone.
+
+Paths are put together from stretches. A stretch is a row for the messages from a `node` towards the root, with
+their sums and the node `above` them. Every root-to-leaf path is found and ranked as one such row, and only the
+chosen ones are spelled out. So a long thread with an alternative at every turn costs no more than its messages.
 """
 
 import re
@@ -11,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslens.llm.corpus import let, or_empty
-from presslens.scaling import join_side, lookup_table, materialize_as_table, measure, one_per_count, top_k
+from presslens.scaling import Lookup, lookup_table, materialize_as_table, one_per_count, top_k
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL_STRINGS = (TURN_START, ROLE_END, TURN_END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
@@ -19,6 +23,9 @@ CONTROL_STRINGS = (TURN_START, ROLE_END, TURN_END, "<|endoftext|>", "<s>", "</s>
 # The first character of a control string, or of one that has backslashes behind that character.
 _CONTROL_START = "|".join(rf"{re.escape(text[0])}(?=\\*+{re.escape(text[1:])})" for text in CONTROL_STRINGS)
 
+# What adds up along a stretch of a thread: its scores, how many of them are not null, and its messages.
+_SUMS = {"total": "decimal(34, 9)", "scored": "bigint", "n_turns": "bigint"}
+
 
 def escape(text: Column) -> Column:
     """A text in which no control string is left."""
@@ -30,30 +37,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
 
 
-def reply_paths(nodes: DataFrame) -> DataFrame:
-    """Every root-to-leaf path of a forest of `node` and `parent`, as rows of `leaf`, `node` and its `height`.
-
-    Joining the links with themselves gives each node's ancestor 2, 4, 8, ... steps up, so a thread of depth d
-    takes log d joins. Each of those tables then doubles the known part of every path. Once a join removes no
-    more nodes, those that are left lead into a cycle, and they have no path.
-    """
-    links = nodes.where("parent is not null").select("node", F.col("parent").alias("ancestor"))
-    leaves = nodes.select("node").join(links.select(F.col("ancestor").alias("node")).distinct(), "node", "anti")
-
-    jumps, rows_before = [], None
-    while (size := measure(links)).rows not in (0, rows_before):
-        jumps.append(join_side(links, size.size_bytes))
-        doubled = links.toDF("origin", "node").join(jumps[-1], "node").select("origin", "ancestor")
-        links, rows_before = materialize_as_table(doubled.toDF("node", "ancestor")), size.rows
-
-    paths = leaves.join(links, "node", "anti").select(F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
-    for level, jump in reversed(list(enumerate(jumps))):
-        here_and_above = F.stack(F.lit(2), "node", "height", "ancestor", F.col("height") + 2**level)
-        paths = paths.join(jump, "node", "left").select("leaf", here_and_above.alias("node", "height"))
-        paths = paths.where("node is not null")
-    return paths
-
-
 def format_chats(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best `branches` paths of each conversation, formatted.
 
@@ -123,15 +106,62 @@ def _node(message_id: str) -> Column:
 
 def _best_steps(links: DataFrame, branches: int) -> DataFrame:
     """Every `node` of the chosen paths, with its `height` and the description of its `path`. No text is involved."""
-    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
-    nodes = materialize_as_table(links.select(_node("message_id").alias("node"), parent.alias("parent"), "score"))
-    paths = materialize_as_table(reply_paths(nodes))
-
-    scored = paths.join(nodes, "node").groupBy("leaf").agg(F.avg("score").alias("mean"), F.count("*").alias("n_turns"))
-    chosen = top_k(scored, ["leaf.conv_id"], [F.desc_nulls_last("mean"), F.desc("n_turns"), "leaf"], branches)
-    leaf_id, score = F.col("leaf.message_id").alias("leaf_id"), F.col("mean").cast("double").alias("score")
-    path = F.struct(leaf_id, "rank", score, "n_turns")
-    return paths.join(chosen, "leaf").select("node", "height", path.alias("path"))
+    singles = materialize_as_table(
+        links.select(
+            _node("message_id").alias("node"),
+            F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
+            *_as_sums(F.coalesce("score", F.lit(0)), F.col("score").isNotNull(), F.lit(1)),
+        )
+    )
+    jumps = _doubled_stretches(singles)
+    paths = _whole_paths(singles, jumps).withColumn("mean", F.try_divide("total", "scored"))
+    chosen = top_k(paths, ["node.conv_id"], [F.desc_nulls_last("mean"), F.desc("n_turns"), "node"], branches)
+
+    leaf_id, score = F.col("node.message_id").alias("leaf_id"), F.col("mean").cast("double").alias("score")
+    path = F.struct(leaf_id, "rank", score, "n_turns").alias("path")
+    return _spelled_out(materialize_as_table(chosen.select("node", path)), jumps)
+
+
+def _doubled_stretches(stretches: DataFrame) -> list[Lookup]:
+    """All stretches of 1, 2, 4, ... messages. Each table is the one before it joined with itself.
+
+    Once a join removes no more nodes, those that are left lead into a cycle.
+    """
+    jumps, rows_before = [], None
+    while (jump := Lookup(stretches, is_stored=True)).count not in (0, rows_before):
+        jumps.append(jump)
+        stretches, rows_before = materialize_as_table(_extended(stretches, jump, "inner")), jump.count
+    return jumps
+
+
+def _whole_paths(singles: DataFrame, jumps: list[Lookup]) -> DataFrame:
+    """The stretch from each leaf to its root. Only a leaf below a cycle can take every jump, and it has no path."""
+    paths = singles.join(singles.select(F.col("above").alias("node")).distinct(), "node", "anti")
+    for jump in reversed(jumps):
+        # A salted join reads its rows twice, which would repeat all the joins before it.
+        paths = _extended(paths if jump.is_small else materialize_as_table(paths), jump, "left")
+    return paths.where(F.col("n_turns") < 2 ** len(jumps))
+
+
+def _extended(stretches: DataFrame, jump: Lookup, how: str) -> DataFrame:
+    """Each stretch together with the one in `jump` that continues it. Any number of them may end below one node."""
+    joined = jump.renamed("above", "onward", *(f"more_{name}" for name in _SUMS)).onto(stretches, "above", how=how)
+    sums = _as_sums(*(F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in _SUMS))
+    return joined.select("node", F.nvl2("more_n_turns", "onward", "above").alias("above"), *sums)
+
+
+def _as_sums(*values: Column) -> list[Column]:
+    return [value.cast(kind).alias(name) for value, (name, kind) in zip(values, _SUMS.items(), strict=True)]
+
+
+def _spelled_out(leaves: DataFrame, jumps: list[Lookup]) -> DataFrame:
+    """The nodes from each leaf upwards. Every jump doubles the known part of a path."""
+    steps = leaves.withColumn("height", F.lit(0))
+    for level, jump in reversed(list(enumerate(jumps))):
+        here_and_above = F.stack(F.lit(2), "node", "height", "above", F.col("height") + 2**level)
+        steps = steps.join(jump.rows, "node", "left").select("path", here_and_above.alias("node", "height"))
+        steps = steps.where("node is not null")
+    return steps
 
 
 def _render(steps: DataFrame, messages: DataFrame) -> DataFrame:

@@ -80,5 +80,28 @@ def test_long_chains_with_tied_null_and_repeated_turns_and_other_columns(spark):
     assert found == {1: [row[2:] for row in long], 2: [(role or "", text or "") for _, _, role, text in odd]}
 
 
+def test_a_long_thread_with_an_alternative_at_every_turn(spark):
+    """Its paths have 200 million steps in all, so only the chosen ones can be spelled out."""
+    depth = 20_000
+    messages = spark.range(2 * depth).selectExpr(
+        "1L as conv_id",
+        "id as message_id",
+        "nullif(id - id % 2 - 2, -2) as parent_id",
+        "'assistant' as role",
+        "string(id) as text",
+        "1.0 - id % 2 as score",
+    )
+    main = [str(2 * turn) for turn in range(depth)]
+    found = {row.rank: (row.score, row.loss) for row in read_back(chat.format_chats(messages, branches=2))}
+    assert found == {1: (1.0, main), 2: ((depth - 1) / depth, [*main[:-1], str(2 * depth - 1)])}
+
+
+def test_one_prompt_with_a_crowd_of_replies(spark, without_broadcasts):
+    replies = [(1, n, 0, "assistant", f"reply {n}", float(n % 1000)) for n in range(1, 5000)]
+    messages = frame(spark, MESSAGES, [(1, 0, None, "user", "hi", None), *replies])
+    found = bag(chat.format_chats(messages, branches=2), "rank", "leaf_id", "score", "n_turns")
+    assert found == Counter([(1, 999, 999.0, 2), (2, 1999, 999.0, 2)])
+
+
 def test_no_messages_give_no_conversation(spark):
     assert bag(chat.format_conversations(frame(spark, CONVERSATIONS, []))) == Counter()
