@@ -174,9 +174,11 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     schema = "line bigint, variant bigint, gaps bigint, has_edits_left boolean"
     variants = map_batches(spread(candidates.select("line", "text")), task, schema)
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
-    pairs = _pairs(materialize_as_table(placed))
-    others = candidates.select(F.col("line").alias("other"), F.col("text").alias("other_text"))
-    spelled = pairs.join(candidates, "line").join(others, "other")
+    pairs = materialize_as_table(_pairs(materialize_as_table(placed)))
+    # The earliest of a crowd of near copies is the partner of them all.
+    others = candidates.selectExpr("line as other", "text as other_text")
+    partners = Lookup(others.join(pairs.select("other").distinct(), "other", "semi"))
+    spelled = partners.onto(pairs.join(candidates.drop("place"), "line"), "other")
     return spelled.where(verified("text", "other_text")).select("digest").distinct()
 
 
