@@ -104,8 +104,10 @@ def write_token_files(
             entry = {"file_no": file_no, "file_name": name, "n_docs": len(rows), "n_tokens": len(ids.values)}
             yield pa.RecordBatch.from_pylist([entry])
 
-    order = F.asc_nulls_last("doc_id"), F.asc("version")
-    texts = texts_of(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
+    # Copies of one row may be written in any order, so the partition that they come from parts a crowd of them.
+    tie_breakers = {"version": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = F.asc_nulls_last("doc_id"), *tie_breakers
+    texts = texts_of(docs, id_col, text_col).withColumns(tie_breakers)
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     files = materialize_as_table(map_batches(ordered, task, _FILES))
     manifest = with_running_totals(files, F.col("file_no"), _FILE_BITS, stop=F.col("n_tokens"))

@@ -67,3 +67,11 @@ def test_any_token_is_found_among_many_files_and_strays_are_ignored(spark, encod
     assert bag(token_files.tokens_at(positions, folder)) == Counter(enumerate(chain(*ids)))
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents(spark, []), folder, encoder, end_id=1)
+
+
+def test_a_crowd_of_identical_rows_is_written_by_several_tasks(spark, encoder, tmp_path):
+    docs = spark.range(800, numPartitions=8).selectExpr("bigint(null) as doc_id", "'again' as text")
+    folder = str(tmp_path / "tokens")
+    token_files.write_token_files(docs, folder, encoder, end_id=1)
+    assert max(file.n_docs for file in token_files.read_manifest(spark, folder).collect()) <= 200
+    assert bag(token_files.read_token_files(spark, folder), "start") == Counter((2 * n,) for n in range(800))
