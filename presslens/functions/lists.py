@@ -1,5 +1,7 @@
 """Aggregates that build lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,30 @@ def collect_in_order(value: Column, *order: Column | str) -> Column:
     """
     entry = F.when(value.isNotNull(), F.struct(*order, value.alias("listed")))
     return F.sort_array(F.collect_list(entry))["listed"]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for `body`. Spark would evaluate it for every element of a lambda that uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def inverted(lists: Column) -> Column:
+    """For each place of an array whose elements list places of it: the places that list this one, ascending.
+
+    One sort does it. A number has the listed place in its upper half and the listing place, plus one, in
+    its lower half. One with a lower half of 0 opens each place's run.
+    """
+    half = 2**32
+
+    def numbers(listed: Column, place: Column) -> Column:
+        return F.array_append(F.transform(listed, lambda other: other * half + place + 1), place * half)
+
+    def cut(ordered: Column) -> Column:
+        def run(start: Column, stop: Column) -> Column:
+            members = F.slice(ordered, start + 2, F.coalesce(stop, F.size(ordered)) - start - 1)
+            return F.transform(members, lambda number: (number % half - 1).cast("int"))
+
+        openers = F.array_compact(F.transform(ordered, lambda number, at: F.when(number % half == 0, at)))
+        return let(openers, lambda starts: F.transform(starts, lambda start, at: run(start, F.get(starts, at + 1))))
+
+    return let(F.sort_array(F.flatten(F.transform(lists, numbers))), cut)

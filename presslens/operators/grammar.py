@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presslens.functions.lists import inverted
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
 from presslens.scaling import Lookup, materialize, with_column_once
 
@@ -39,44 +40,30 @@ def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
     its head. The relation is the verb with its auxiliaries and adverbs, then the target's prepositions.
     `confidence` is the product of the two edges' weights, and `support` counts the equal triples in the same `corpus`.
     """
-    tree, word, verb_at = F.col("tree"), F.col("word"), F.col("word.head")
-    places = F.sequence(F.lit(0), F.size(tree) - 1)
-
-    def dependents(head: Column, *relations: str) -> Column:
-        return F.filter(places, lambda at: (tree[at]["head"] == head) & tree[at]["relation"].isin(*relations))
+    tree, subjects = F.col("tree"), F.col("subjects")
 
     def spelled(chosen: Column) -> Column:
-        return F.concat_ws(" ", F.transform(chosen, lambda at: tree[at]["token"]))
-
-    def phrase(head: Column) -> Column:
-        def arrives(via: Column) -> Column:
-            return (tree[via]["head"] == head) & (tree[via]["relation"] != "case")
-
-        return spelled(F.filter(places, lambda at: (at == head) | F.exists(F.col("climbs")[at], arrives)))
-
-    verb = tree[verb_at]
-    subject = F.when(verb["relation"] == "acl", verb["head"]).otherwise(
-        F.coalesce(
-            F.get(dependents(verb_at, "nsubj"), 0),
-            F.when(verb["relation"] == "conj", F.get(dependents(verb["head"], "nsubj"), 0)),
-        )
-    )
-    climbed = with_column_once(trees, "climbs", _climbs(tree))
-    words = climbed.select("*", F.posexplode_outer(tree).alias("place", "word"))
-    targets = with_column_once(words.where(word["relation"].isin("obj", "obl")), "subject_at", subject)
-    predicate = F.sort_array(F.array_append(dependents(verb_at, "aux", "advmod"), verb_at))
-    subject_edge = F.when(verb["relation"] == "acl", verb).otherwise(tree[F.col("subject_at")])
-    triples = materialize(
-        targets.where("subject_at is not null").select(
-            *SENTENCE,
-            "word.tok_idx",
-            phrase(F.col("subject_at")).alias("subject"),
-            spelled(F.concat(predicate, dependents(F.col("place"), "case"))).alias("relation"),
-            phrase(F.col("place")).alias("target"),
+        return F.array_join(F.transform(chosen, lambda at: tree[at]["token"]), " ")
+
+    def triple(place: Column) -> Column:
+        word, verb_at = tree[place], tree[place]["head"]
+        verb, is_relative = tree[verb_at], tree[verb_at]["relation"] == "acl"
+        shared = F.when(verb["relation"] == "conj", subjects[verb["head"]])
+        subject_at = F.when(is_relative, verb["head"]).otherwise(F.coalesce(subjects[verb_at], shared))
+        subject_edge = tree[F.when(is_relative, verb_at).otherwise(subject_at)]
+        return F.struct(
+            word["tok_idx"].alias("tok_idx"),
+            spelled(F.col("phrases")[subject_at]).alias("subject"),
+            spelled(F.concat(F.col("predicates")[verb_at], _dependents(place, "case"))).alias("relation"),
+            spelled(F.col("phrases")[place]).alias("target"),
             (word["weight"] * subject_edge["weight"]).alias("confidence"),
-            (F.lit(0) if corpus is None else corpus).alias("corpus"),
         )
+
+    targets = F.filter(F.sequence(F.lit(0), F.size(tree) - 1), lambda at: _is_target(tree[at]))
+    found = _with_constituents(with_column_once(trees, "tree", tree).where(F.exists(tree, _is_target))).select(
+        *SENTENCE, F.inline(F.transform(targets, triple)), (F.lit(0) if corpus is None else corpus).alias("corpus")
     )
+    triples = materialize(found.where("subject is not null"))
     statement = ["corpus", "subject", "relation", "target"]
     repeated = triples.groupBy(*statement).agg(F.count("*").alias("support")).where("support > 1")
     counted = Lookup(repeated).onto(triples, *statement, how="left").fillna({"support": 1})
@@ -120,6 +107,39 @@ def inference_polarity(tagged: DataFrame) -> DataFrame:
     return divided.select(*TOKEN_POSITION, "token", polarity.alias("polarity"))
 
 
+def _is_target(word: Column) -> Column:
+    return word["relation"].isin("obj", "obl")
+
+
+def _dependents(head: Column, *relations: str) -> Column:
+    return F.filter(F.col("dependents")[head], lambda at: F.col("tree")[at]["relation"].isin(*relations))
+
+
+def _with_constituents(trees: DataFrame) -> DataFrame:
+    """Add arrays with the places of each token's `dependents`, `phrases`, `subjects` and `predicates`.
+
+    They are worked out once per sentence, so that no triple has to search it.
+    """
+    tree = F.col("tree")
+
+    def phrase_heads(climb: Column, place: Column) -> Column:
+        edges = F.filter(climb, lambda via: tree[via]["relation"] != "case")
+        return F.array_append(F.transform(edges, lambda via: tree[via]["head"]), place)
+
+    def predicate(_: Column, place: Column) -> Column:
+        return F.sort_array(F.array_append(_dependents(place, "aux", "advmod"), place))
+
+    constituents = {
+        "dependents": inverted(F.transform(tree, lambda word: F.array(word["head"]))),
+        "phrases": inverted(F.transform(_climbs(tree), phrase_heads)),
+        "subjects": F.transform(tree, lambda _, place: F.get(_dependents(place, "nsubj"), 0)),
+        "predicates": F.transform(tree, predicate),
+    }
+    for name, value in constituents.items():
+        trees = with_column_once(trees, name, value)
+    return trees
+
+
 def _climbs(tree: Column) -> Column:
     """For each token, the tokens whose edges lead up from it, as far as the first punctuation or relative clause.
 

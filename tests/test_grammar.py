@@ -141,6 +141,14 @@ def test_any_picks_are_mended_to_a_tree_whose_triples_equal_a_plain_walk(spark):
     assert bag(grammar.clause_triples(trees).drop("confidence", "support")) == Counter(expected)
 
 
+def test_a_verb_with_thousands_of_objects(spark):
+    objects = [(at, f"w{at}", 1, "obj", 0.5) for at in range(2, 30_000)]
+    tree = [(0, "Mira", 1, "nsubj", 0.5), (1, "lobt", 1, "root", 1.0), *objects]
+    triples = grammar.clause_triples(examples.frame(spark, TREES, [(1, 0, tree), (2, 0, []), (3, 0, None)]))
+    expected = [("Mira", "lobt", word[1], 0.25) for word in objects]
+    assert bag(triples, "subject", "relation", "target", "confidence") == Counter(expected)
+
+
 def test_a_parser_with_nothing_to_learn_from_still_builds_trees(spark, tables, word_classes):
     parser = DependencyParser.train(tables.texts("parsed_tokens"), word_classes, Fit(max_examples=0))
     trees = parser.trees(explode_tokens(sentences(examples.articles(spark, (None, None, "a b c")))))
