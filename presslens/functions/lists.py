@@ -1,4 +1,4 @@
-"""Aggregates that build lists."""
+"""Building lists from groups, and working on lists within a row."""
 
 from collections.abc import Callable
 
