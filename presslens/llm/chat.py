@@ -14,7 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslens.llm.corpus import let, or_empty
+from presslens.functions.lists import let
+from presslens.llm.corpus import or_empty
 from presslens.scaling import Lookup, lookup_table, materialize_as_table, one_per_count, top_k
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"

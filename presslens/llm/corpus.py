@@ -1,7 +1,5 @@
 """Reading documents, telling them apart, and joining decisions back to them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +53,6 @@ def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str)
     return docs.join(side, key == F.col(name)["document"], how), name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Spark would evaluate it for every element of a lambda that uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_running_totals(rows: DataFrame, order: Column, block_bits: int, **values: Column) -> DataFrame:
     """Add each value's total over the rows up to and including this one, by a unique integer `order`.
 

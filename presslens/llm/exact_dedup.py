@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.llm.corpus import SPACES, let, texts_of
+from presslens.functions.lists import let
+from presslens.llm.corpus import SPACES, texts_of
 from presslens.scaling import Lookup, materialize_as_table, one_per_count, with_column_once
 
 # Every run of white space but a lone space, which needs no replacing.

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslens.functions.lists import let
 from presslens.llm.batches import Ragged, eight_bytes_at, split_words, text_runs
-from presslens.llm.corpus import let
 from presslens.scaling import unused_name
 from presslens.workers import share
 

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslens.functions.lists import let
 from presslens.llm.batches import bounds_of, runs, spread_ranges, text_slices
-from presslens.llm.corpus import WORD, document_key, join_decisions, let
+from presslens.llm.corpus import WORD, document_key, join_decisions
 from presslens.scaling import Lookup, materialize_as_table, spread
 from presslens.workers import map_batches
 

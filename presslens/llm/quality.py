@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.llm.corpus import WORD, document_key, join_decisions, let, or_empty
+from presslens.functions.lists import let
+from presslens.llm.corpus import WORD, document_key, join_decisions, or_empty
 from presslens.scaling import Lookup, materialize, materialize_as_table
 
 SYMBOLS = "[#*$%&|<>]"
