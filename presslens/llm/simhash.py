@@ -101,12 +101,16 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The first document of each group of `near_duplicates`, with all its columns.
 
-    Of several rows with that document's id and text, any one stays.
+    Of several rows with that document's id and text, any one stays. Only such rows cost a further pass over the texts.
     """
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     counted = grouped.groupBy("document", "first").agg(F.count("*").alias("rows"))
     surplus = counted.selectExpr("document", "document = first as stays", "rows").where("rows > 1 or not stays")
-    joined, name = join_decisions(docs, document_key(id_col, text_col), surplus, "left")
+    surplus, key = materialize_as_table(surplus), document_key(id_col, text_col)
+    if surplus.where("stays").isEmpty():
+        return join_decisions(docs, key, surplus.select("document"), "anti")[0]
+
+    joined, name = join_decisions(docs, key, surplus, "left")
     repeated_firsts = joined.where(F.col(name)["stays"]).dropDuplicates([name])
     return joined.where(F.col(name).isNull()).union(repeated_firsts).drop(name)
 

@@ -64,3 +64,11 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(4, text), (4, text), (7, f"{text.upper()} more"), (None, text), (4, other), (None, unnumbered)]
     kept = simhash.keep_one_per_group(documents(spark, [*rows, (8, " "), (9, None)]))
     assert bag(kept, "doc_id", "text") == Counter([(4, text), (4, other), (None, unnumbered), (8, " ")])
+
+
+def test_copies_are_dropped_in_one_pass_where_no_row_is_repeated(spark, odd_corpus, capsys):
+    kept = simhash.keep_one_per_group(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
+    kept.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    firsts = queries.near_duplicates(spark, odd_corpus).where("doc_id = component_id")
+    assert bag(kept, "doc_id") == bag(firsts, "doc_id")
