@@ -59,16 +59,20 @@ class Slots(NamedTuple):
 def pack_documents(
     docs: DataFrame, encoder: Encoder, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids`, and its `sequence_id` and `offset` there.
+    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset` there, and `ids`.
 
     A document is its tokens and `end_id`, so a null or empty text is one token. One beyond the capacity is cut
-    into full pieces and a rest. `ids` are little-endian 32-bit integers. Repeated rows are all packed, and
-    pieces of equal length take their places in the order in which they are read. Sequences have no gaps and
-    are numbered from 0. The time to plan grows with the square of the capacity: seconds at 2048.
+    into full pieces and a rest. Repeated rows are all packed, and pieces of equal length take their places in
+    the order in which they are read. Sequences have no gaps and are numbered from 0. The time to plan grows
+    with the square of the capacity: seconds at 2048.
+
+    `ids` are little-endian 32-bit integers. Their checksum is taken where they are cut, so a caller that
+    drops them gets the layout without reading or moving any.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    pieces = materialize_as_table(_pieces(texts_of(docs, id_col, text_col), encoder, capacity, end_id))
+    cut = _pieces(texts_of(docs, id_col, text_col), encoder, capacity, end_id)
+    pieces = materialize_as_table(cut.withColumn("ids_crc32", F.crc32("ids")))
     counts = materialize(pieces.groupBy("length", "task").count())
 
     demand = np.zeros(capacity + 1, np.int64)
@@ -85,7 +89,7 @@ def pack_documents(
     first_ranks = lookup_table(counts.select("length", "task", in_earlier_tasks.alias("first_rank")))
     ranked = pieces.join(first_ranks, ["length", "task"])
     placed = ranked.withColumn("place", place("length", F.col("first_rank") + F.col("rank_in_task")))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.*")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

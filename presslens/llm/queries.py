@@ -108,9 +108,7 @@ def learn_languages(docs: DataFrame) -> language_id.LanguageModel:
 
 def pack(docs: DataFrame) -> DataFrame:
     """The documents' pieces in sequences of `SEQUENCE_TOKENS`, with their ids and a checksum of those."""
-    pieces = packing.pack_documents(docs, _encoder(WORD_TOKENIZER), SEQUENCE_TOKENS, SEQUENCE_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return packing.pack_documents(docs, _encoder(WORD_TOKENIZER), SEQUENCE_TOKENS, SEQUENCE_END_ID)
 
 
 def _is_held_out() -> Column:

@@ -76,3 +76,10 @@ def test_sequences_hold_their_pieces_ids(spark, encoder):
         expected[piece.sequence_id] += piece.ids
     assert {row.sequence_id: row.ids for row in packing.assemble_sequences(pieces).collect()} == expected
     assert sorted(expected) == list(range(6))
+
+
+def test_the_layout_alone_reads_no_ids(spark, encoder, without_broadcasts, capsys):
+    pieces = packing.pack_documents(documents(spark, [(1, "a b c"), (2, "a")]), encoder, capacity=8, end_id=0)
+    pieces.drop("ids").explain("formatted")
+    assert "ids:binary" not in capsys.readouterr().out
+    assert [piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces.collect()] == [True, True]
