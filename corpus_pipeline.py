@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are within one edit of an earlier line, and count `n_chars` again.
+    """Remove the lines that are within one character or one word of an earlier line, and count `n_chars` again.
 
     Every row stays, even if its text becomes empty. A null text stays null, and so does its length.
     """

@@ -1,15 +1,19 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Near repeats are found by a deletion-neighbourhood join (Bocek, Hunt and Stiller, 2007): lines within k
-edits have a common variant, reached by deleting at most k characters from each. Two exact steps keep
-the join small. Equal lines are folded into one first. And a line goes in only if it shares one of k + 1
-segments with a different line, since k edits can't touch them all.
+edits have a common variant, reached by deleting at most k units from each. The units are characters, and in the
+same join words. Two exact steps keep it small. Equal lines are folded into one first. And a line goes in only
+if it shares one of k + 1 segments with a different line, since k edits can't touch them all.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,43 @@ _VARIANTS_PER_BATCH = 2**18
 _ANY_PARTNER, _PARTNER_WITH_EDITS_LEFT = 0, 1
 
 
+@dataclass(frozen=True)
+class _Nearness:
+    """Two lines are near if both have `min_length` units, words or else characters, and are within `max_edits`."""
+
+    max_edits: int
+    min_length: int
+    in_words: bool = False
+
+    def segments(self, line: Column) -> Column:
+        """Hashes of which any two near lines share one, or null for a line that is too short."""
+
+        def hashed(units: Column, length: Column) -> Column:
+            part = F.slice if self.in_words else F.substring
+            return F.when(length >= self.min_length, _segments(partial(part, units), length, self.max_edits))
+
+        if self.in_words:
+            return let(F.regexp_extract_all(line, F.lit(WORD), 0), lambda words: hashed(words, F.size(words)))
+        return let(F.length(line), lambda length: hashed(line, length))
+
+    def codes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A number for every unit of the lines, and how many units each line has."""
+        units = [self._units(line) for line in lines]
+        if self.in_words:
+            codes = np.fromiter((xxhash.xxh64_intdigest(word.encode()) for words in units for word in words), np.uint64)
+        else:
+            codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
+        return codes, np.array([len(own) for own in units])
+
+    def holds(self, line: str, other: str) -> bool:
+        """Whether the two lines are near."""
+        a, b = self._units(line), self._units(other)
+        return min(len(a), len(b)) >= self.min_length and within_edits(a, b, self.max_edits)
+
+    def _units(self, line: str) -> Sequence[str]:
+        return re.findall(WORD, line) if self.in_words else line
+
+
 def deduplicate_lines(
     docs: DataFrame,
     max_edits: int = 1,
@@ -36,25 +77,30 @@ def deduplicate_lines(
     with_counts: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_word_edits: int = 1,
+    min_words: int = 10,
 ) -> DataFrame:
     """Every row without its repeated lines. `with_counts` adds `exact_lines_removed` and `near_lines_removed`.
 
     Lines end at line feeds and are ordered by document, then by position. A line goes if an earlier one,
     whether that stays or not, is equal to it. It also goes if both have at least `min_chars` characters
     and are within `max_edits` insertions, deletions and substitutions: in shorter lines, a different
-    character is a different statement. A line of n characters has about n ** `max_edits` variants.
+    character is a different statement. Likewise, it goes if both have at least `min_words` words and are
+    within `max_word_edits` such edits of whole words, however those are spaced. A bound of 0 switches its
+    comparison off. Under a bound of k, a line of n characters or words has about n ** k variants.
 
     Lines without a word always stay. A text may become empty, and a null text stays null. Rows equal in id and
     text are one document and get the same result. All other columns are passed on.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    measures = [_Nearness(max_edits, min_chars), _Nearness(max_word_edits, min_words, in_words=True)]
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("document"), F.col(text_col).alias("text"))
-    lines = materialize_as_table(_line_signatures(texts, max_edits, min_chars))
+    lines = materialize_as_table(_line_signatures(texts, measures))
 
     firsts = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    near = _near_repeats(_candidates(texts, lines), max_edits).withColumn("is_near", F.lit(True))
+    near = _near_repeats(_candidates(texts, lines), measures).withColumn("is_near", F.lit(True))
     repeats = Lookup(firsts.where("copies > 1").drop("copies").join(near, "digest", "full"))
     is_copy = F.col("place") != F.col("first")
     doomed = repeats.onto(lines, "digest").where(is_copy | F.col("is_near"))
@@ -73,17 +119,17 @@ def deduplicate_lines(
     return joined.withColumns(cleaned | counts if with_counts else cleaned).drop(name)
 
 
-def deletion_variants(texts: list[str], max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """All ways to delete up to `max_edits` characters from the texts, in batches of bounded size.
+def deletion_variants(
+    codes: np.ndarray, lengths: np.ndarray, max_edits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """All ways to delete up to `max_edits` units from texts whose `codes` lie end to end, in batches of bounded size.
 
-    A batch has each variant's text number, its hash, a hash of the gaps, and how many characters were deleted.
+    A batch has each variant's text number, its hash, a hash of the gaps, and how many units were deleted.
     No variant is spelled out: its hash follows in constant time from running sums over its text.
     """
-    characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
-    lengths = np.array([len(text) for text in texts])
     bounds, (_, offsets) = bounds_of(lengths), spread_ranges(np.zeros_like(lengths), lengths)
     powers = np.cumprod(np.full(lengths.max(), _BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(characters * powers[offsets])])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[offsets])])
 
     def descend(text: np.ndarray, head: np.ndarray, rest: np.ndarray, gaps: np.ndarray, deleted: int):
         """`head` is the hash of what is left before position `rest`, from which more may be deleted."""
@@ -97,11 +143,11 @@ def deletion_variants(texts: list[str], max_edits: int) -> Iterator[tuple[np.nda
             longer_head = head[parent] + (sums[at] - sums[rest[parent]]) * shift
             yield from descend(text[parent], longer_head, at + 1, gaps[parent] + powers[offsets[at]], deleted + 1)
 
-    nothing = np.zeros(len(texts), np.uint64)
-    return descend(np.arange(len(texts)), nothing, bounds[:-1], nothing, 0)
+    nothing = np.zeros(len(lengths), np.uint64)
+    return descend(np.arange(len(lengths)), nothing, bounds[:-1], nothing, 0)
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
+def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether the edit distance is at most `edits`. Spark's own function takes quadratic time even with a bound."""
     if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
         return a == b
@@ -109,31 +155,31 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return any(within_edits(a[same + x :], b[same + y :], edits - 1) for x, y in ((1, 1), (1, 0), (0, 1)))
 
 
-def _line_signatures(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The `place`, 128-bit `digest` and hashed `segments` of every line with a word."""
+def _line_signatures(texts: DataFrame, measures: list[_Nearness]) -> DataFrame:
+    """The `place`, 128-bit `digest` and, for each measure, hashed `segments` of every line with a word."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line, length = F.col("line"), F.col("length")
-    may_be_near = F.lit(max_edits > 0) & (length >= min_chars)
-    return lines.where(line.rlike(WORD)).withColumn("length", F.length(line)).select(
+    line = F.col("line")
+    segments = [F.when(F.lit(measure.max_edits > 0), measure.segments(line)) for measure in measures]
+    return lines.where(line.rlike(WORD)).select(
         F.struct("document", "line_no").alias("place"),
         F.unhex(F.substring(F.sha2(line, 256), 1, 32)).alias("digest"),
-        F.when(may_be_near, _segments(line, length, max_edits)).alias("segments"),
+        F.array(*segments).alias("segments"),
     )
 
 
-def _segments(line: Column, length: Column, max_edits: int) -> Column:
-    """Hashes of which any two lines within `max_edits` share one.
+def _segments(part: Callable[[Column, Column], Column], length: Column, max_edits: int) -> Column:
+    """Hashes of which any two lines within `max_edits` share one. `part` cuts the line by a start and a width.
 
     The shorter line's length sets the segments' width, so a line tries each length that one could have.
     Either some segment i is whole with at most i edits before it, or the end of the line is untouched.
     """
     hashes = []
     for shorter in (length - missing for missing in range(max_edits + 1)):
-        width = F.floor(shorter / (max_edits + 1)).cast("int")
-        hashes.append(F.xxhash64(shorter, F.lit(max_edits), F.right(line, width)))
+        width = F.floor(F.greatest(shorter, F.lit(0)) / (max_edits + 1)).cast("int")
+        hashes.append(F.xxhash64(shorter, F.lit(max_edits), part(length - width + 1, width)))
         for index in range(max_edits):
-            starts = (index * width + shift + 1 for shift in range(-index, index + 1))
-            hashes += [F.xxhash64(shorter, F.lit(index), F.substring(line, start, width)) for start in starts]
+            starts = (F.greatest(index * width + shift + 1, F.lit(1)) for shift in range(-index, index + 1))
+            hashes += [F.xxhash64(shorter, F.lit(index), part(start, width)) for start in starts]
     return F.array(*hashes)
 
 
@@ -144,11 +190,17 @@ def _in_company(rows: DataFrame, key: str, line: Column) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """A number `line`, `digest`, first `place` and `text` for the distinct lines that share a segment."""
-    segments = lines.select("digest", "place", F.explode("segments").alias("segment"))
-    wanted = _in_company(segments, "segment", F.xxhash64("digest")).groupBy("digest").agg(F.min("place").alias("place"))
+    """A number `line`, `digest`, first `place` and `text` for the distinct lines that share a segment.
+
+    Bit i of `measures` says whether a line shares one under measure i.
+    """
+    measured = lines.select("digest", "place", F.posexplode("segments").alias("measure", "segments"))
+    segments = measured.select("digest", "place", "measure", F.explode("segments").alias("segment"))
+    wanted = _in_company(segments, "segment", F.xxhash64("digest")).groupBy("digest").agg(
+        F.min("place").alias("place"), F.expr("bit_or(shiftleft(1, measure))").alias("measures")
+    )
     by_document = wanted.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_list(F.struct("digest", "place")).alias("lines")
+        F.collect_list(F.struct("digest", "place", "measures")).alias("lines")
     )
     joined, name = join_decisions(texts, F.col("document"), by_document, "inner")
 
@@ -159,21 +211,29 @@ def _candidates(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize_as_table(found.withColumn("line", F.monotonically_increasing_id()))
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The `digest` of each candidate that is within `max_edits` of an earlier one."""
+def _near_repeats(candidates: DataFrame, measures: list[_Nearness]) -> DataFrame:
+    """The `digest` of each candidate that is near an earlier one by any of the measures."""
+
+    def variants_of(batch: pa.RecordBatch, measure: _Nearness) -> Iterator[pa.RecordBatch]:
+        codes, lengths = measure.codes(_strings(batch["text"]))
+        for text, variant, gaps, deleted in deletion_variants(codes, lengths, measure.max_edits):
+            found = {"line": batch["line"].take(text), "variant": variant, "gaps": gaps}
+            yield pa.record_batch(found | {"has_edits_left": np.full(len(text), deleted < measure.max_edits)})
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for text, variant, gaps, deleted in deletion_variants(_strings(batch["text"]), max_edits):
-                found = {"line": batch["line"].take(text), "variant": variant, "gaps": gaps}
-                yield pa.record_batch(found | {"has_edits_left": np.full(len(text), deleted < max_edits)})
+            for bit, measure in enumerate(measures):
+                sharing = batch.filter(pa.array(batch["measures"].to_numpy() & (1 << bit) != 0))
+                if sharing.num_rows:
+                    yield from variants_of(sharing, measure)
 
     @F.arrow_udf("boolean")
     def verified(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_edits(*pair, max_edits) for pair in zip(_strings(texts), _strings(others))], pa.bool_())
+        both = zip(_strings(texts), _strings(others))
+        return pa.array([any(measure.holds(*pair) for measure in measures) for pair in both], pa.bool_())
 
     schema = "line bigint, variant bigint, gaps bigint, has_edits_left boolean"
-    variants = map_batches(spread(candidates.select("line", "text")), task, schema)
+    variants = map_batches(spread(candidates.select("line", "text", "measures")), task, schema)
     placed = _in_company(variants, "variant", F.col("line")).join(candidates.select("line", "place"), "line")
     pairs = materialize_as_table(_pairs(materialize_as_table(placed)))
     # The earliest of a crowd of near copies is the partner of them all.

@@ -31,7 +31,7 @@ FILE_END_ID, SEQUENCE_END_ID = 1, 0
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that are within one edit of an earlier line."""
+    """Every document without the lines that are within one character or one word of an earlier line."""
     return line_dedup.deduplicate_lines(read_documents(spark, sf_dir).select("doc_id", "text"), with_counts=True)
 
 

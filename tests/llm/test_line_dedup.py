@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from collections.abc import Sequence
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.comparison import bag
 from tests.llm.texts import documents, prose, words_of
 
 
-def within(a: str, b: str, edits: int) -> bool:
+def within(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """The textbook table of edit distances, for lines whose lengths don't settle the matter."""
     if abs(len(a) - len(b)) > edits:
         return False
@@ -25,7 +26,13 @@ def within(a: str, b: str, edits: int) -> bool:
     return row[-1] <= edits
 
 
-def brute_force(texts: list[str | None], max_edits: int, min_chars: int) -> list[tuple]:
+def brute_force(
+    texts: list[str | None], max_edits: int, min_chars: int, max_word_edits: int = 1, min_words: int = 10
+) -> list[tuple]:
+    def is_near(line: str, other: str) -> bool:
+        ways = (line, other, max_edits, min_chars), (words_of(line), words_of(other), max_word_edits, min_words)
+        return any(min(len(a), len(b)) >= least and within(a, b, edits) for a, b, edits, least in ways)
+
     earlier, result = set(), []
     for number, text in enumerate(texts):
         kept, exact, near = [], 0, 0
@@ -35,7 +42,7 @@ def brute_force(texts: list[str | None], max_edits: int, min_chars: int) -> list
                 continue
             if line in earlier:
                 exact += 1
-            elif any(min(len(line), len(other)) >= min_chars and within(line, other, max_edits) for other in earlier):
+            elif any(is_near(line, other) for other in earlier):
                 near += 1
             else:
                 kept.append(line)
@@ -56,6 +63,29 @@ def test_lines_over_a_tiny_alphabet(spark, max_edits, min_chars):
     assert sorted(found.collect()) == brute_force(texts, max_edits, min_chars)
 
 
+@pytest.mark.parametrize(("max_word_edits", "min_words"), [(1, 1), (1, 10), (2, 1)])
+def test_lines_over_a_tiny_vocabulary(spark, max_word_edits, min_words):
+    chance, bounds = random.Random(min_words), {"max_word_edits": max_word_edits, "min_words": min_words}
+
+    def line() -> str:
+        words = chance.choices(["harbour", "sea", "é\xa0😀"], [8, 4, 1], k=chance.randrange(15))
+        return "".join(word + chance.choice([" ", " ", " ", "  ", "\t"]) for word in words)
+
+    texts = ["\n".join(line() for _ in range(8)) for _ in range(50)]
+    found = deduplicate_lines(documents(spark, enumerate(texts)).select("doc_id", "text"), with_counts=True, **bounds)
+    assert sorted(found.collect()) == brute_force(texts, 1, 20, **bounds)
+
+
+def test_a_line_one_word_from_an_earlier_one_goes(spark, tmp_path):
+    line, short = "the ferry left the old harbour before the storm reached that coast", "the ferry leaves at noon"
+    edits = [("that", "the"), ("old ", ""), ("storm", "winter storm"), ("the ferry", "one ferry"), (" ", " \t")]
+    near = [line.replace(*edit) for edit in edits]
+    apart = [line.replace("left", "entered").replace("before", "after"), short, short.replace("noon", "dusk")]
+    documents(spark, enumerate([line, *near, *apart])).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in found] == [(line, 0, 0), *[("", 0, 1)] * len(near), *((text, 0, 0) for text in apart)]
+
+
 def test_odd_documents_when_nothing_fits_a_broadcast(spark, odd_corpus, texts, without_broadcasts):
     assert sorted(queries.deduplicated_lines(spark, odd_corpus).collect()) == brute_force(texts, 1, 20)
 
@@ -64,7 +94,9 @@ def test_a_very_long_line_a_crowd_of_variants_and_odd_ids(spark):
     long = prose(random.Random(0), 15_000)
     crowd = [(100 + n, f"this is page {chr(0x4E00 + n)} of the same site") for n in range(500)]
     rows = [(1, long), (1, long), (2, f"own\n{long[:70_000]}{long[70_001:]}"), (None, "own\nlast"), (3, f"##{long}")]
-    expected = [(1, long), (1, long), (2, "own"), (None, "last"), rows[-1], crowd[0], *((n, "") for n, _ in crowd[1:])]
+    rows.append((4, f"#{long}#"))
+    expected = [(1, long), (1, long), (2, "own"), (None, "last"), (3, ""), rows[-1], crowd[0]]
+    expected += [(n, "") for n, _ in crowd[1:]]
     assert bag(deduplicate_lines(documents(spark, rows + crowd)), "doc_id", "text") == Counter(expected)
 
 

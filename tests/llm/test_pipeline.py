@@ -47,6 +47,7 @@ def test_each_stage_takes_effect(spark, sample, tmp_path):
         -6: story,
         -5: f"{story}!\n{aside}",
         -4: story.replace(" ", "  "),
+        -3: f"{' '.join(words[::-1])}\n{' '.join(words[::2] + words[::3])}",
     }
     docs = materialize_as_table(read_documents(spark, sample).union(documents(spark, planted.items())))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -55,8 +56,9 @@ def test_each_stage_takes_effect(spark, sample, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize_as_table(stage(spark, docs, str(tmp_path)))
         survivors.append(dict(docs.where("doc_id < 0").select("doc_id", "text").collect()))
-    assert [sorted(kept) for kept in survivors] == [[-6, -5, -4, -2], [-6, -5, -4], [-6, -5, -4], [-6, -5]]
-    assert survivors[-1] == {-6: story, -5: aside}
+    assert [sorted(kept) for kept in survivors[:2]] == [[-6, -5, -4, -3, -2], [-6, -5, -4, -3]]
+    assert survivors[2] == {-6: story, -5: aside, -4: "", -3: planted[-3]}
+    assert survivors[3] == {-6: story, -5: aside, -4: ""}
     assert docs.where("n_chars != length(text)").isEmpty()
     assert bag(corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
