@@ -22,7 +22,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all from sources that mostly break a rule.
+    """Drop null, short and repetitive texts, and all from sources whose texts mostly break one rule or another.
 
     A row without a `source` is judged by its text alone. Repeated rows stay or go together.
     """

@@ -4,6 +4,8 @@ Everything here is built from Spark's own functions. A text is measured where it
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ class QualityRules:
     A document fails by itself if it has fewer than `min_words` words, or more than `max_repeat_percent`
     of them in repeated passages. Too many symbols or repeated lines count only against its host.
     A host fails a rule if it breaks it in over `host_tolerance` of the documents in which a typical
-    host would keep it.
+    host would keep it. The same goes for breaking any rule at all, so failures of different rules add up.
     """
 
     min_words: int = 10
@@ -77,8 +79,11 @@ def host_verdicts(statistics: DataFrame, rules: QualityRules = QualityRules()) -
     The rate is the posterior mean under a beta prior, so a host with few documents stays near the typical
     rate. Each rule's prior is fitted to all hosts by the method of moments. Every host counts once in
     that fit, and so a huge one can't set the standard by which it is judged.
+
+    The rule "any" is broken by each document that breaks at least one of the others, and is judged like them.
     """
     failures = rules.failures()
+    failures["any"] = reduce(or_, failures.values())
     counts = statistics.where("domain is not null").groupBy("domain").agg(
         F.count("*").alias("docs"), *(F.count_if(failed).alias(rule) for rule, failed in failures.items())
     )

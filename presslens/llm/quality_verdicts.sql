@@ -25,9 +25,10 @@ WITH split AS (
 ), rates AS (
     SELECT domain, rule, count(*) AS docs, count(*) FILTER (broken) AS failed
     FROM (
-        SELECT domain, unnest(['short', 'repetitive', 'symbols', 'dup_lines']) AS rule, unnest([
+        SELECT domain, unnest(['short', 'repetitive', 'symbols', 'dup_lines', 'any']) AS rule, unnest([
             n_words < 10, 100 * n_repeat_words > 20 * n_words, 100 * n_symbols > 10 * n_words,
-            100 * n_dup_lines > 30 * n_lines
+            100 * n_dup_lines > 30 * n_lines,
+            base_failed OR 100 * n_symbols > 10 * n_words OR 100 * n_dup_lines > 30 * n_lines
         ]) AS broken
         FROM counts WHERE domain IS NOT NULL
     )

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from presslens.llm import quality, queries
@@ -51,3 +52,20 @@ def test_a_host_needs_evidence_to_be_rejected(spark):
     assert sound["spam.example"].host_rule == "short"
     assert 0.1 < sound["unlucky.example"].host_rate < 0.5 < 0.9 < sound["spam.example"].host_rate < 0.95
     assert quality.keep_good_documents(docs).count() == 60 * 20 + 2
+
+
+def test_a_hosts_failures_of_different_rules_add_up(spark, tmp_path):
+    # The hosts and their junk are made up for the test.
+    chance = random.Random(0)
+    good, symbols = prose(chance, 30), f"{prose(chance, 30)} #$%&*"
+    junk = ["buy", "a b c d e " * 4, symbols, f"{good}\nmenu\nmenu\nmenu"]
+    hosts = {f"host{n}.example": [good] * 20 + junk[: n % 4] for n in range(20)}
+    hosts |= {"mixed.example": junk * 25, "overlap.example": [good] * 70 + ["#\n#"] * 30, "tiny.example": [symbols]}
+    texts = [(text, host) for host, own in hosts.items() for text in own]
+    docs = documents(spark, [(number, text, None, host) for number, (text, host) in enumerate(texts)])
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    assert bag(verdicts.where("not host_ok"), "domain", "host_rule", "kept") == {("mixed.example", "any", False): 100}
+    assert quality.keep_good_documents(docs).where("source = 'mixed.example'").isEmpty()
+    assert_matches_sql(verdicts, load_sql("quality_verdicts", queries.SQL_FOLDER), str(tmp_path))
