@@ -114,11 +114,12 @@ class ChoiceModel:
 
         @F.arrow_udf("option int, answer string, confidence double")
         def best(own: pa.Array, options: pa.Array) -> pa.Array:
-            return shared.value._best(own, options)
+            return shared.value.best(own, options)
 
         return best(own, options)
 
-    def _best(self, own: pa.Array, options: pa.Array) -> pa.Array:
+    def best(self, own: pa.Array, options: pa.Array) -> pa.Array:
+        """`choose` for one batch of rows, inside a task."""
         described, picks = _Options.of(own, options, self.clues, len(self.weights)), []
         for first in range(0, len(own), _ROWS_PER_PASS):
             chances, bounds = described.chances(self.weights, first, _ROWS_PER_PASS)

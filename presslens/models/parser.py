@@ -1,23 +1,27 @@
 """A dependency parser learned from a treebank.
 
-Windows over each sentence offer every token a few heads: the nearest nouns and verbs on either side, however
-far away, its direct neighbours, and the start of the list that it stands in. A model picks a head and a
-relation, and the picks are then made into one tree. The edges depend only on the model and the sentence's tokens.
+Windows over each sentence describe its tokens. Every token is offered a few heads: the nearest nouns and verbs on
+either side, however far away, its direct neighbours, and the start of the list that it stands in. A model picks a head
+and a relation, and the picks are then made into one tree. The edges depend only on the model and the sentence's tokens.
+
+The offers are many times the size of the text, so they exist for one batch at a time and are never sorted or shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslens.functions.lists import collect_in_order
 from presslens.functions.text import SENTENCE_DELIMITERS, is_capitalised
 from presslens.models.choices import ChoiceModel, Fit, traits
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
 from presslens.operators.words import tag_in_context
 from presslens.scaling import with_column_once
+from presslens.workers import map_batches, share
 
 # The relation of an edge that only serves to complete a tree.
 UNSPECIFIED = "dep"
@@ -25,7 +29,7 @@ UNSPECIFIED = "dep"
 # Which of the nouns and verbs before (negative) and behind a token may be its head.
 _NOUN_STEPS, _VERB_STEPS = (-1, -2, -3, -4, 1, 2, 3), (-1, -2, -3, 1, 2)
 
-# What is known about a token as a head, and the column that says it.
+# What is known about a token as a head, and which of its own traits says it.
 _HEAD_TRAITS = {
     "head_tag": "tag",
     "head_word": "word",
@@ -37,6 +41,11 @@ _HEAD_TRAITS = {
     "head_conjunction": "conjunction",
 }
 
+# Where a head stands, seen from the token.
+_RELATIVE_TRAITS = ("step", "side", "distance", "clauses", "phrases")
+
+_WORD_FIELDS = {"tok_idx": "int", "token": "string", "head": "int", "relation": "string", "weight": "double"}
+
 _CLUES = (
     "step tag",
     "step word",
@@ -83,13 +92,9 @@ class DependencyParser:
         head = F.when(F.col("head_idx") == -1, F.col("tok_idx")).otherwise(F.col("head_idx"))
         # Drawing whole sentences first spares describing tokens that the fit has no room for.
         drawn = parsed.where((F.xxhash64(*SENTENCE) / 2.0**64 + 0.5) * parsed.count() <= fit.max_examples)
-        examples = _with_options(drawn, word_classes).withColumns(
-            {
-                "lot": F.xxhash64(*TOKEN_POSITION),
-                "right": F.transform("heads", lambda offered: offered["tok_idx"] == head),
-                "answer": F.col("relation"),
-            }
-        )
+        known = F.xxhash64(*TOKEN_POSITION).alias("lot"), head.alias("head"), F.col("relation").alias("answer")
+        offered = _with_options(_described(drawn, word_classes, *known))
+        examples = offered.withColumn("right", F.transform("heads", lambda offer: offer == F.col("head")))
         return cls(word_classes, ChoiceModel.train(examples, _CLUES, UNSPECIFIED, fit))
 
     def trees(self, tokens: DataFrame) -> DataFrame:
@@ -97,16 +102,15 @@ class DependencyParser:
 
         `head` is a place in that array, and the root's own. `weight` is the model's confidence in the edge.
         """
-        choice = self.model.choose(tokens.sparkSession, "traits", "options")
-        word = F.struct(
-            "tok_idx",
-            "token",
-            F.col("heads")[F.col("choice.option")]["place"].alias("head"),
-            F.col("choice.answer").alias("relation"),
-            F.col("choice.confidence").alias("weight"),
-        )
-        picks = _with_options(tokens, self.word_classes).withColumn("choice", choice)
-        return as_trees(picks.groupBy(*SENTENCE).agg(collect_in_order(word, "tok_idx").alias("tree")))
+        described, model = _described(tokens, self.word_classes), share(tokens.sparkSession, self.model)
+        types = dict(described.dtypes)
+        word = ", ".join(f"{name} {types.get(name, kind)}" for name, kind in _WORD_FIELDS.items())
+        schema = ", ".join([*(f"{name} {types[name]}" for name in SENTENCE), f"tree array<struct<{word}>>"])
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_picks(batch, model.value) for batch in _whole_sentences(batches))
+
+        return as_trees(map_batches(described, task, schema))
 
 
 def as_trees(sentences: DataFrame) -> DataFrame:
@@ -141,58 +145,88 @@ def as_trees(sentences: DataFrame) -> DataFrame:
     return rooted.withColumn("tree", F.transform(tree, mended)).drop("tops", "root")
 
 
-def _with_options(tokens: DataFrame, word_classes: DataFrame) -> DataFrame:
-    """Add each token's `traits`, possible `heads` and their `options`. The first head is itself, as the root."""
-    tag, this = F.col("tag"), F.col("this")
-    is_noun, is_verb = tag.isin("NOUN", "PROPN", "NUM"), tag == "VERB"
-    placed = _in_phrases(tag_in_context(tokens, word_classes)).withColumn(
-        "this", F.struct("tok_idx", "place", "clause", "phrase", traits(**_HEAD_TRAITS).alias("traits"))
-    )
-
-    def nth(name: str, step: int) -> Column:
-        order = f"partition by {', '.join(SENTENCE)} order by tok_idx"
-        return F.expr(f"{'lead' if step > 0 else 'lag'}({name}, {abs(step)}) ignore nulls over ({order})")
+def _described(tokens: DataFrame, word_classes: DataFrame, *columns: Column) -> DataFrame:
+    """Each token's `traits`, its place and the kinds of head that it can be, with any further `columns`.
 
+    The windows leave each sentence in one partition, so its tokens follow one another in order.
+    """
+    tag = F.col("tag")
+    is_noun, is_verb = tag.isin("NOUN", "PROPN", "NUM"), tag == "VERB"
     listed = F.col("tag_before").isin("NOUN", "PROPN", "CONJ", ",")
-    heads = [
-        this,
-        *(nth("noun", step) for step in _NOUN_STEPS),
-        *(nth("verb", step) for step in _VERB_STEPS),
-        *(F.lead(F.when(~is_noun & ~is_verb, this), step).over(in_sentence()) for step in (-1, 1)),
-        F.last(F.when(is_noun & ~listed, this), ignorenulls=True).over(sentence_so_far()),
-    ]
-    offered = placed.withColumns({"noun": F.when(is_noun, this), "verb": F.when(is_verb, this)}).withColumns(
-        {f"head{number}": head for number, head in enumerate(heads)}
-    )
-
-    def per_head(describe: Callable[[int, Column], Column]) -> Column:
-        offers = ((number, F.col(f"head{number}")) for number in range(1, len(heads)))
-        others = (F.when(head["place"] != F.col("place"), describe(number, head)) for number, head in offers)
-        return F.array(describe(0, this), *others)
-
+    kinds = {"noun": is_noun, "verb": is_verb, "other": ~is_noun & ~is_verb, "opens_list": is_noun & ~listed}
     own = ("tag", "word", "ending", "last_letter", "opener", "before_opener", "opens_phrase", "conjunction")
     around = ("tag_before", "tag_after", "tag_two_before", "tag_two_after", "word_before", "ending_after")
-    return offered.select(
-        *tokens.columns,
+    described = _in_phrases(tag_in_context(tokens, word_classes)).select(
+        *(*TOKEN_POSITION, "token", "place", "clause", "phrase"),
+        *(kind.eqNullSafe(True).alias(name) for name, kind in kinds.items()),
         traits(**{name: name for name in (*own, *around, "bare_nouns", "after_verb")}).alias("traits"),
-        per_head(lambda _, head: F.struct(head["tok_idx"], head["place"])).alias("heads"),
-        per_head(_option).alias("options"),
+        *columns,
     )
-
-
-def _option(step: int, head: Column) -> Column:
-    def apart(unit: str, most: int) -> Column:
-        return F.least(F.abs(head[unit] - F.col(unit)), F.lit(most)).cast("int")
-
-    relative = {
-        "step": F.lit(step),
-        "side": F.signum(head["place"] - F.col("place")).cast("int"),
-        "distance": apart("place", 6),
-        "clauses": apart("clause", 2),
-        "phrases": apart("phrase", 3),
-    }
-    fields = {name: head["traits"][name] for name in _HEAD_TRAITS} | relative
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return described.sortWithinPartitions(*TOKEN_POSITION)
+
+
+def _whole_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of described tokens anew, so that none ends inside a sentence."""
+    held = []
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(batch["place"].to_numpy() == 0)
+        if len(starts) and (held or starts[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _with_options(described: DataFrame) -> DataFrame:
+    """Add the `tok_idx` of each token's possible `heads`, and the `options` that describe them."""
+    types, option = dict(described.dtypes), ", ".join(f"{name} int" for name in (*_HEAD_TRAITS, *_RELATIVE_TRAITS))
+    types |= {"heads": f"array<{types['tok_idx']}>", "options": f"array<struct<{option}>>"}
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_sentences(batches):
+            heads, options = _offers(batch)
+            positions = pa.ListArray.from_arrays(options.offsets, batch["tok_idx"].take(heads))
+            yield batch.append_column("heads", positions).append_column("options", options)
+
+    return map_batches(described, task, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def _picks(tokens: pa.RecordBatch, model: ChoiceModel) -> pa.RecordBatch:
+    """One row per sentence, whose `tree` has the head and relation that the model picks for each token."""
+    place, (heads, options) = tokens["place"].to_numpy(), _offers(tokens)
+    option, relation, weight = model.best(tokens["traits"], options).flatten()
+    head = place[heads[options.offsets.to_numpy()[:-1] + option.to_numpy()]]
+    words = pa.StructArray.from_arrays([tokens["tok_idx"], tokens["token"], head, relation, weight], list(_WORD_FIELDS))
+    starts = np.flatnonzero(place == 0)
+    trees = pa.ListArray.from_arrays(np.append(starts, len(place)), words)
+    return tokens.select(SENTENCE).take(starts).append_column("tree", trees)
+
+
+def _offers(tokens: pa.RecordBatch) -> tuple[np.ndarray, pa.ListArray]:
+    """The rows of all tokens' possible heads, and each token's options. Its first head is itself, as the root."""
+    names = ("place", "clause", "phrase", "noun", "verb", "other", "opens_list")
+    place, clause, phrase, noun, verb, other, opens_list = (np.asarray(tokens[name]) for name in names)
+    row, sentence = np.arange(len(place)), np.cumsum(place == 0)
+
+    def nth(wanted: np.ndarray, steps: tuple[int, ...]) -> list[np.ndarray]:
+        found, so_far = np.concatenate([[-1], np.flatnonzero(wanted), [-1]]), np.cumsum(wanted)
+        return [found.take(so_far + step + (~wanted if step < 0 else 0), mode="clip") for step in steps]
+
+    neighbours = (np.where(np.roll(other, -step) & (row + step < len(row)), row + step, -1) for step in (-1, 1))
+    heads = np.stack([row, *nth(noun, _NOUN_STEPS), *nth(verb, _VERB_STEPS), *neighbours, *nth(opens_list, (0,))], 1)
+    offered = (heads >= 0) & (heads != row[:, None]) & (sentence[heads] == sentence[:, None])
+    offered[:, 0] = True
+    (token, step), head = np.nonzero(offered), heads[offered]
+
+    def apart(unit: np.ndarray, most: int) -> np.ndarray:
+        return np.minimum(np.abs(unit[head] - unit[token]), most)
+
+    relative = step, np.sign(head - token), apart(place, 6), apart(clause, 2), apart(phrase, 3)
+    of_head = (tokens["traits"].field(name).take(head) for name in _HEAD_TRAITS.values())
+    fields = [*of_head, *(values.astype(np.int32) for values in relative)]
+    options = pa.StructArray.from_arrays(fields, [*_HEAD_TRAITS, *_RELATIVE_TRAITS])
+    return head, pa.ListArray.from_arrays(np.append(0, offered.sum(axis=1).cumsum()), options)
 
 
 def _in_phrases(tagged: DataFrame) -> DataFrame:
