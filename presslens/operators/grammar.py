@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslens.functions.lists import inverted
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, in_sentence, sentence_so_far
-from presslens.scaling import Lookup, materialize, with_column_once
+from presslens.scaling import Lookup, materialize_as_table, with_column_once
 
 CLAUSE_MARKS = (",", ";", ":", "–")
 
@@ -63,7 +63,8 @@ def clause_triples(trees: DataFrame, corpus: Column | None = None) -> DataFrame:
     found = _with_constituents(with_column_once(trees, "tree", tree).where(F.exists(tree, _is_target))).select(
         *SENTENCE, F.inline(F.transform(targets, triple)), (F.lit(0) if corpus is None else corpus).alias("corpus")
     )
-    triples = materialize(found.where("subject is not null"))
+    # As Parquet, these texts take a fraction of the disk that a checkpoint would.
+    triples = materialize_as_table(found.where("subject is not null"))
     statement = ["corpus", "subject", "relation", "target"]
     repeated = triples.groupBy(*statement).agg(F.count("*").alias("support")).where("support > 1")
     counted = Lookup(repeated).onto(triples, *statement, how="left").fillna({"support": 1})
