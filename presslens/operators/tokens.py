@@ -21,6 +21,9 @@ TITLE_IDX = -1
 # The sizes of the nested blocks in which token offsets are measured.
 _BLOCK_TOKENS = (32**3, 32**2, 32)
 
+# About how much memory a byte of text takes once its token rows go through a few sorts.
+_TOKEN_ROW_GROWTH = 32
+
 
 def in_sentence() -> WindowSpec:
     """A sentence's tokens in order. All steps share this window, and therefore one sort."""
@@ -65,12 +68,18 @@ def titles_and_sentences(articles: DataFrame) -> DataFrame:
     )
 
 
+def token_bytes(texts: DataFrame, *columns: str) -> int:
+    """About how much memory windows over the tokens of these text columns need. It costs a scan of them."""
+    lengths = texts.agg(*(F.sum(F.octet_length(column)) for column in columns)).first()
+    return sum(filter(None, lengths)) * _TOKEN_ROW_GROWTH
+
+
 def by_sentence(texts: DataFrame) -> DataFrame:
-    """Lay texts out for steps that need a window over all their tokens.
+    """Lay texts out for steps that need a window over all their tokens, in as many tasks as their length calls for.
 
     Shuffling sentences moves a tenth of the bytes that shuffling their token rows would.
     """
-    return spread(texts, *SENTENCE)
+    return spread(texts, *SENTENCE, size_bytes=token_bytes(texts, "sentence"))
 
 
 def explode_tokens(texts: DataFrame) -> DataFrame:

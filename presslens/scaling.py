@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from copy import copy
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from presslens.folders import file_size, fresh_folder, shared_folder
 BROADCAST_LIMIT_SETTING = "spark.presslens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# How much one task of a step whose size is known should have to sort or group.
+TASK_BYTES_SETTING = "spark.presslens.taskBytes"
+DEFAULT_TASK_BYTES = 128 * 2**20
+
 # What a row costs in a broadcast hash table besides its columns.
 ROW_OVERHEAD_BYTES = 32
 
@@ -32,12 +37,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by the keys ahead of a step that multiplies rows.
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of rows one task should hold."""
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
+def partitions_for(spark: SparkSession, size_bytes: int) -> int:
+    """The session's number of shuffle partitions, or more if so many bytes of rows would overfill their tasks."""
+    return max(shuffle_partitions(spark), ceil(size_bytes / task_bytes(spark)))
+
+
+def spread(rows: DataFrame, *keys: Column | str, size_bytes: int = 0) -> DataFrame:
+    """Partition by the keys ahead of a step that multiplies rows, to about `size_bytes` in memory.
 
-    The count is fixed because Spark would otherwise merge partitions by their size before that step.
+    The count is fixed because Spark would otherwise merge partitions by their size before that step. It rises
+    above the session's with `size_bytes`, so that more data means more tasks, not tasks that spill.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(partitions_for(rows.sparkSession, size_bytes), *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
