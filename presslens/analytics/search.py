@@ -16,11 +16,26 @@ from presslens.operators.archive import count_copies, dated, entity_reach, membe
 from presslens.operators.chunking import names
 from presslens.operators.tagging import Tagger
 from presslens.operators.tokens import SENTENCE, TOKEN_POSITION, sentences
-from presslens.scaling import lookup_table, materialize, tiled_join, top_k
+from presslens.scaling import (
+    TILE_ROWS,
+    Lookup,
+    counted_lookup_table,
+    lookup_table,
+    materialize,
+    partitions_for,
+    tiled_join,
+    top_k,
+)
 
 # Day numbers beyond any date, for the open ends of a range.
 _OPEN_START, _OPEN_END = -(2**40), 2**40
 
+# About how much memory a pair of terms in an article takes while it is sorted.
+_TERM_PAIR_BYTES = 96
+
+# The size, in 64-bit words, of the bit table by which pairs that nobody asked for are sifted out.
+_SIEVE_WORDS = 2**19
+
 
 def day_number(day: Column | str) -> Column:
     """Days since 1970."""
@@ -165,6 +180,44 @@ def _dated_hits(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _articles_with_both(hits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per pair of terms and article that holds both, with its `day` and `published`.
+
+    An ordinary article lists its own pairs, which are looked up among those asked for. That work grows with the
+    archive alone, whereas probing a term's articles for every pair grows with archive times requests.
+    Only long articles, whose own pairs would be too many, are probed.
+    """
+    columns, is_long = [*pairs.columns, "day", "published"], F.col("size") > TILE_ROWS
+    sizes = materialize(hits.groupBy(*ARTICLE).agg(F.count("*").alias("size")))
+    long, any_long = counted_lookup_table(sizes.where(is_long))
+    own_pairs = sizes.where(~is_long).agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
+    ordinary = hits.join(long, list(ARTICLE), "left_anti") if any_long else hits
+    tasks = partitions_for(hits.sparkSession, own_pairs * _TERM_PAIR_BYTES)
+    # In order of time, so that a task can add up a pair's articles of one day before they are shuffled.
+    listed = (
+        ordinary.repartitionByRange(tasks, "published", "title_hash")
+        .groupBy(*ARTICLE, "day")
+        .agg(F.collect_list("term").alias("terms"))
+        .withColumn("term", F.explode("terms"))
+        .withColumn("second_term", F.explode("terms"))
+        .select(*columns)
+    )
+    asked = Lookup(pairs)
+    found = asked.onto(listed if asked.is_small else _sifted(listed, asked.rows), *pairs.columns, how="semi")
+    if not any_long:
+        return found
+    return found.unionByName(_probed(hits.join(long, list(ARTICLE), "left_semi"), pairs).select(*columns))
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that equal none of the keys, and no others, by a broadcast of bounded size."""
+    digest = F.xxhash64(*keys.columns)
+    word, place = F.pmod(digest, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(digest, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return rows.join(sieve, (word == F.col("word")) & (F.getbit("bits", place) == 1), "left_semi")
+
+
+def _probed(hits: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair of terms and article that holds both. The rarer term's articles are probed."""
     reach = lookup_table(hits.groupBy("term").count())
     first_is_rarer = F.col("first_reach") <= F.col("second_reach")
