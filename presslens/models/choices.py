@@ -94,7 +94,7 @@ class ChoiceModel:
         nullable = F.col("options").cast(dict(examples.dtypes)["options"])
         usable = examples.select("lot", "traits", nullable, "right", "answer")
         usable = usable.where(F.col("answer").isNotNull() & F.array_contains("right", True))
-        sample = usable.orderBy("lot").limit(fit.max_examples).toArrow()
+        sample = _lowest_lots(usable, fit.max_examples)
         answers = sorted(sample["answer"].unique().to_pylist()) or [default]
         if len(answers) > MAX_ANSWERS:
             raise ValueError(f"more than {MAX_ANSWERS} different answers: is this the right column?")
@@ -137,6 +137,19 @@ def as_single_option(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"options": F.array(traits(always=F.lit(0))), "right": F.lit([True])})
 
 
+def _lowest_lots(rows: DataFrame, count: int) -> pa.Table:
+    """The `count` rows with the lowest `lot`, in its order.
+
+    Every partition sends its lowest to one task. Lots are even, so those far beyond the expected limit stay behind.
+    """
+    part = 2 * count / max(rows.count(), 1)
+    if part < 1:
+        sample = rows.where(F.col("lot") / 2.0**64 + 0.5 <= part).orderBy("lot").limit(count).toArrow()
+        if len(sample) == count:
+            return sample
+    return rows.orderBy("lot").limit(count).toArrow()
+
+
 def _descend(weights: np.ndarray, described: _Options, right: np.ndarray, answer: np.ndarray, fit: Fit) -> None:
     """Raise the probability that the right options have together with the right answer."""
     squares = np.full_like(weights, 1e-3)

@@ -3,6 +3,9 @@
 One model finds the names and descriptions among the tokens, and names that agree form a chain. A second
 guesses which pronoun a name takes. A third lets every description and pronoun choose among the latest names
 of each gender and label, however far back they stand, or choose none. Titles count like any other sentence.
+
+Spark forgets how rows are partitioned once a model has run over them. So they are laid out by article again after
+each model, always into the number of tasks that the length of the text calls for, given as `size_bytes`.
 """
 
 from dataclasses import dataclass
@@ -20,14 +23,14 @@ from presslens.operators.tokens import (
     SENTENCE,
     TITLE_IDX,
     TOKEN_POSITION,
-    by_sentence,
     explode_tokens,
     in_sentence,
     sentence_so_far,
     titles_and_sentences,
+    token_bytes,
 )
 from presslens.operators.words import tag_in_context
-from presslens.scaling import materialize, with_column_once
+from presslens.scaling import materialize, spread, with_column_once
 
 NAME, DESCRIPTION, PRONOUN = "name", "description", "pronoun"
 
@@ -92,12 +95,19 @@ class CoreferenceResolver:
     ) -> Self:
         """Learn from articles and their marks, which have a position, `mention`, `kind`, `label` and `chain`."""
         kind, word = F.col("kind"), F.lower("mention")
+        size_bytes = token_bytes(articles, "title", "body")
+
+        def by_token(rows: DataFrame) -> DataFrame:
+            return spread(rows, *TOKEN_POSITION, size_bytes=size_bytes)
+
         words = marks.select("*", F.posexplode(F.split("mention", " ")).alias("offset", "part"))
+        words = by_token(words.withColumn("tok_idx", F.col("tok_idx") + F.col("offset")))
         role = F.when(kind == PRONOUN, OUTSIDE).when(kind != NAME, DESCRIPTION).when(F.col("offset") > 0, _INSIDE)
-        marked_tokens = words.groupBy(*SENTENCE, (F.col("tok_idx") + F.col("offset")).alias("tok_idx")).agg(
+        marked_tokens = words.groupBy(*TOKEN_POSITION).agg(
             F.max(F.struct(role.otherwise(F.col("label")).alias("role"), "chain")).alias("mark")
         )
-        tokens = _described_tokens(articles, tagger, word_classes).join(marked_tokens, list(TOKEN_POSITION), "left")
+        described = by_token(_described_tokens(articles, tagger, word_classes, size_bytes))
+        tokens = described.join(marked_tokens, list(TOKEN_POSITION), "left")
         role = F.when(F.col("mark").isNull(), OUTSIDE).otherwise(F.col("mark.role"))
         tokens = materialize(tokens.withColumn("role", role))
 
@@ -106,13 +116,14 @@ class CoreferenceResolver:
             return ChoiceModel.train(drawn, clues, default, fit)
 
         roles = train(as_single_option(tokens), F.col("role"), _ROLE_CLUES, OUTSIDE)
-        mentions = materialize(_mentions(tokens, F.max("mark.chain").alias("chain")))
+        mentions = materialize(_mentions(tokens, size_bytes, F.max("mark.chain").alias("chain")))
         gender = F.map_from_arrays(F.lit(list(PRONOUNS)), F.lit(list(PRONOUNS.values())))[word]
         usual = F.mode(gender, deterministic=True).over(Window.partitionBy("article_id", "chain"))
-        names = mentions.where("chain is not null").withColumn("usual", usual).where(kind == NAME)
+        chained = spread(mentions.where("chain is not null"), "article_id", size_bytes=size_bytes)
+        names = chained.withColumn("usual", usual).where(kind == NAME)
         genders = train(as_single_option(names), F.col("usual"), _GENDER_CLUES, "es")
 
-        offers = _with_antecedents(mentions, genders, F.col("chain")).where(kind != NAME)
+        offers = _with_antecedents(mentions, genders, F.col("chain"), size_bytes).where(kind != NAME)
         meant = F.transform("meanings", lambda meaning: meaning["value"].eqNullSafe(F.col("chain")))
         antecedents = train(offers.withColumn("right", meant), F.lit(""), _ANTECEDENT_CLUES, "")
         return cls(tagger, word_classes, roles, genders, antecedents)
@@ -123,17 +134,19 @@ class CoreferenceResolver:
         Mentions of one referent share the article's `chain_key`, and have the chain's longest name, the earliest if
         tied, as their `representative` and its `label` as theirs. These three are null for a mention in no chain.
         """
-        tokens = as_single_option(_described_tokens(articles, self.tagger, self.word_classes))
+        size_bytes = token_bytes(articles, "title", "body")
+        tokens = as_single_option(_described_tokens(articles, self.tagger, self.word_classes, size_bytes))
         role = self.roles.choose(articles.sparkSession, "traits", "options")["answer"]
-        offers = _with_antecedents(_mentions(with_column_once(tokens, "role", role)), self.genders, F.col("referent"))
+        mentions = _mentions(with_column_once(tokens, "role", role), size_bytes)
+        offers = _with_antecedents(mentions, self.genders, F.col("referent"), size_bytes)
         choice = self.antecedents.choose(articles.sparkSession, "traits", "options")["option"]
         referent = F.when(F.col("kind") == NAME, F.col("referent")).otherwise(F.col("meanings")[choice]["value"])
         return offers.withColumn("referent", referent).select(*TOKEN_POSITION, "kind", "mention", "referent.*")
 
 
-def _described_tokens(articles: DataFrame, tagger: Tagger, word_classes: DataFrame) -> DataFrame:
+def _described_tokens(articles: DataFrame, tagger: Tagger, word_classes: DataFrame, size_bytes: int) -> DataFrame:
     """The tokens that may be part of a mention, with their `traits` and whether they stand where a subject does."""
-    texts = by_sentence(titles_and_sentences(articles).select(*SENTENCE, "sentence"))
+    texts = spread(titles_and_sentences(articles).select(*SENTENCE, "sentence"), "article_id", size_bytes=size_bytes)
     token, tag, word = F.col("token"), F.col("tag"), F.lower("token")
 
     def nearby(value: Column | str, step: int) -> Column:
@@ -169,10 +182,10 @@ def _described_tokens(articles: DataFrame, tagger: Tagger, word_classes: DataFra
     return possible.select(*TOKEN_POSITION, "token", "traits", "is_subject")
 
 
-def _mentions(tokens: DataFrame, *aggregates: Column) -> DataFrame:
+def _mentions(tokens: DataFrame, size_bytes: int, *aggregates: Column) -> DataFrame:
     """Tokens with a `role`, joined to mentions. A name gets its `referent`, its `title` and the `traits` of both."""
     role = F.when(F.lower("token").isin(*PRONOUNS), PRONOUN).otherwise(F.col("role"))
-    kept = tokens.withColumn("role", role).where(F.col("role") != OUTSIDE).repartition("article_id")
+    kept = spread(tokens.withColumn("role", role).where(F.col("role") != OUTSIDE), "article_id", size_bytes=size_bytes)
     role, kind, words = F.col("role"), F.col("kind"), F.col("words")
     before = F.lag(F.struct("tok_idx", "role")).over(in_sentence())
     attached = (before["tok_idx"] == F.col("tok_idx") - 1) & ~before["role"].isin(DESCRIPTION, PRONOUN)
@@ -221,11 +234,11 @@ def _with_chain_keys(mentions: DataFrame) -> DataFrame:
     return keyed.withColumn("chain_key", key).drop("surname")
 
 
-def _with_antecedents(mentions: DataFrame, genders: ChoiceModel, meaning: Column) -> DataFrame:
+def _with_antecedents(mentions: DataFrame, genders: ChoiceModel, meaning: Column, size_bytes: int) -> DataFrame:
     """Add each mention's `traits`, its `options`, and their `meanings`. The first option is to mean nothing."""
     kind, word, is_name = F.col("kind"), F.lower("mention"), F.col("kind") == NAME
     gender = genders.choose(mentions.sparkSession, "traits", "options")["answer"]
-    numbered = as_single_option(mentions).withColumn("gender", gender)
+    numbered = spread(as_single_option(mentions).withColumn("gender", gender), "article_id", size_bytes=size_bytes)
     numbered = numbered.withColumn("names", F.count_if(is_name).over(_in_article()))
 
     of_name = {

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from presslens.models import choices
+from presslens.models.coreference import CoreferenceResolver
 from presslens.operators.grammar import inference_polarity
 from presslens.operators.tokens import by_sentence, explode_tokens, sentences
 from presslens.scaling import TASK_BYTES_SETTING
@@ -30,3 +33,17 @@ def test_polarity_sorts_its_tokens_in_tasks_of_bounded_size(spark, count):
     marked = inference_polarity(tokens.withColumn("tag", F.lit("VERB")))
     assert shuffle_tasks(marked, "article_id") == [count]
     assert bag(marked, "polarity") == Counter({("down",): 15 * count, ("up",): 5 * count})
+
+
+@pytest.mark.parametrize("count", [10, 30])
+def test_every_step_of_coreference_has_tasks_of_bounded_size(spark, indexer, count):
+    model = choices.ChoiceModel((), ("O",), np.zeros((2, 1), np.float32))
+    word_classes = F.broadcast(examples.frame(spark, "basis string, clue string, tag string", [("default", "", "X")]))
+    resolver = CoreferenceResolver(indexer.tagger, word_classes, model, model, model)
+    assert shuffle_tasks(resolver.resolve(news(spark, count)), "article_id") == [count] * 3
+
+
+@pytest.mark.parametrize("lot", ["xxhash64(id)", "id"])
+def test_a_training_sample_is_the_lowest_lots_however_they_fall(spark, lot):
+    rows = spark.range(1000).selectExpr(f"{lot} as lot")
+    assert choices._lowest_lots(rows, 50)["lot"].to_pylist() == sorted(row.lot for row in rows.collect())[:50]
