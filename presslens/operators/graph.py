@@ -25,6 +25,9 @@ _POINTER_STEPS = 4
 # A numbered node with one number attached.
 _NODE_VALUE_BYTES = ROW_OVERHEAD_BYTES + 16
 
+# About how much memory an edge takes while it is sorted and its messages are added up.
+_EDGE_BYTES = 128
+
 
 def both_ways(links: DataFrame, *columns: str) -> DataFrame:
     """Each link as two edges from `source` to `node`."""
@@ -116,7 +119,7 @@ def _iterate(
     """
     value_bytes = nodes * _NODE_VALUE_BYTES
     if fits_broadcast(edges.sparkSession, value_bytes):
-        edges = spread(edges, "node").sortWithinPartitions("node").persist()
+        edges = spread(edges, "node", size_bytes=edges.count() * _EDGE_BYTES).sortWithinPartitions("node").persist()
     else:
         edges = materialize(edges)
     try:

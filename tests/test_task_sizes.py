@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from presslens.models import choices
 from presslens.models.coreference import CoreferenceResolver
+from presslens.operators import graph
 from presslens.operators.grammar import inference_polarity
 from presslens.operators.tokens import by_sentence, explode_tokens, sentences
 from presslens.scaling import TASK_BYTES_SETTING
@@ -47,3 +48,12 @@ def test_every_step_of_coreference_has_tasks_of_bounded_size(spark, indexer, cou
 def test_a_training_sample_is_the_lowest_lots_however_they_fall(spark, lot):
     rows = spark.range(1000).selectExpr(f"{lot} as lot")
     assert choices._lowest_lots(rows, 50)["lot"].to_pylist() == sorted(row.lot for row in rows.collect())[:50]
+
+
+def test_a_graph_is_iterated_in_tasks_of_bounded_size(spark):
+    edges = spark.range(500).selectExpr("id as source", "id as node")
+
+    def update(messages):
+        return messages.select("node", F.spark_partition_id().alias("value"))
+
+    assert len(bag(graph._iterate(edges, edges.toDF("node", "value"), 500, update, 1), "value")) == 20
