@@ -11,7 +11,7 @@ from presslens.functions.records import format_mention
 from presslens.operators.chunking import extract_mentions, names
 from presslens.operators.grouping import SEGMENT_ENTRIES, joined, number_segments
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import SENTENCE, TITLE_IDX, TOKEN_POSITION, in_sentence
+from presslens.operators.tokens import SENTENCE, TITLE_IDX, TOKEN_POSITION, in_sentence, token_bytes
 from presslens.scaling import lookup_table, materialize, spread, unused_name, with_share
 
 MAX_RELATION_TOKENS = 5
@@ -27,9 +27,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
 def annotate_sentences(articles: DataFrame, tagger: Tagger) -> DataFrame:
     """Per fragment of the bodies without markup: its `words`, its `mentions` and the `title_mentions`.
 
-    The stripped text is shuffled once, by article. Its sentences and mention lists are then stacked, not joined.
+    The stripped text is shuffled once, by article, into as many tasks as the length of the text calls for.
+    Its sentences and mention lists are then stacked, not joined.
     """
-    stripped = spread(articles.select("article_id", "title", strip_markup(F.col("body")).alias("body")), "article_id")
+    plain = articles.select("article_id", "title", strip_markup(F.col("body")).alias("body"))
+    stripped = spread(plain, "article_id", size_bytes=token_bytes(articles, "title", "body"))
     pieces = F.posexplode_outer(F.concat(F.array("title"), text.fragments(F.col("body")))).alias("place", "sentence")
     texts = stripped.select("article_id", pieces).withColumn("sent_idx", F.col("place") + TITLE_IDX).drop("place")
     mentions = extract_mentions(texts, tagger).groupBy(*SENTENCE).agg(_mention_list().alias("mentions"))

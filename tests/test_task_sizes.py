@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from presslens.models import choices
 from presslens.models.coreference import CoreferenceResolver
 from presslens.operators import graph
+from presslens.operators.annotation import annotate_sentences
 from presslens.operators.grammar import inference_polarity
 from presslens.operators.tokens import by_sentence, explode_tokens, sentences
 from presslens.scaling import TASK_BYTES_SETTING
@@ -57,3 +58,10 @@ def test_a_graph_is_iterated_in_tasks_of_bounded_size(spark):
         return messages.select("node", F.spark_partition_id().alias("value"))
 
     assert len(bag(graph._iterate(edges, edges.toDF("node", "value"), 500, update, 1), "value")) == 20
+
+
+@pytest.mark.parametrize("count", [10, 30])
+def test_annotation_has_tasks_of_bounded_size(spark, indexer, count):
+    annotated = annotate_sentences(news(spark, count), indexer.tagger)
+    assert set(shuffle_tasks(annotated, "article_id")) == {count}
+    assert bag(annotated, "words") == Counter({(("Sie baut nicht mehr " * 5).strip(),): count})
