@@ -10,7 +10,10 @@ from presslens.functions.hashing import set_fingerprint
 from presslens.operators import graph
 from presslens.operators.archive import entity_reach, memberships
 from presslens.operators.cooccurrence import MIN_SHARED, articles_of_either, shared_articles
-from presslens.scaling import TILE_ROWS, Lookup, lookup_table, materialize, top_k
+from presslens.scaling import TILE_ROWS, Lookup, lookup_table, materialize, materialize_as_table, spread, top_k
+
+# About how much memory an edge takes while it is sorted with the texts of both ends.
+_NAMED_EDGE_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -47,9 +50,11 @@ def cooccurrence(network: EntityNetwork) -> DataFrame:
 
 def related_entities(network: EntityNetwork, k: int = 10) -> DataFrame:
     """Each entity's `k` closest companions by Jaccard similarity, other than pieces of its own name."""
-    scored = network.links.withColumn("similarity", F.col("shared") / articles_of_either())
-    edges = graph.both_ways(scored, "shared", "similarity")
-    named = network.named(network.named(edges, "source", "entity"), "node", "related")
+    links = materialize_as_table(network.links.select("a", "b", "shared", articles_of_either().alias("either")))
+    size_bytes = 2 * links.count() * _NAMED_EDGE_BYTES
+    edges = spread(graph.both_ways(links, "shared", "either"), "source", size_bytes=size_bytes)
+    scored = edges.withColumn("similarity", F.col("shared") / F.col("either"))
+    named = network.named(network.named(scored, "source", "entity"), "node", "related")
     entity, related = F.col("entity"), F.col("related")
     companions = named.where(~entity.contains(related) & ~related.contains(entity))
     ranked = top_k(companions, ["source"], [F.desc("similarity"), "node"], k)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from presslens.analytics import network
 from presslens.models import choices
 from presslens.models.coreference import CoreferenceResolver
 from presslens.operators import graph
@@ -65,3 +66,10 @@ def test_annotation_has_tasks_of_bounded_size(spark, indexer, count):
     annotated = annotate_sentences(news(spark, count), indexer.tagger)
     assert set(shuffle_tasks(annotated, "article_id")) == {count}
     assert bag(annotated, "words") == Counter({(("Sie baut nicht mehr " * 5).strip(),): count})
+
+
+def test_companions_are_ranked_in_tasks_of_bounded_size(spark):
+    rows = [(f"E{number:02}", article, None) for number in range(25) for article in range(2)]
+    related = network.related_entities(network.EntityNetwork.of(examples.table(spark, "posting_archive", rows)), k=1)
+    assert shuffle_tasks(related, "source") == [24]
+    assert bag(related, "related", "similarity") == Counter({("E00", 1.0): 24, ("E01", 1.0): 1})
