@@ -11,11 +11,20 @@ sat out is then looked up for the pairs that did meet. The counts are exact.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from presslens.operators.graph import both_ways
-from presslens.scaling import TILE_ROWS, counted_lookup_table, lookup_table, materialize, spread, tiled_join, top_k
+from presslens.scaling import (
+    TILE_ROWS,
+    counted_lookup_table,
+    lookup_table,
+    materialize,
+    spread,
+    task_bytes,
+    tiled_join,
+    top_k,
+)
 
 # One shared article is chance; a link takes two.
 MIN_SHARED = 2
@@ -23,6 +32,9 @@ MIN_SHARED = 2
 # An entity sits out no more articles than this, so that a frequent one's are trimmed before they are ranked.
 _MOST_SAT_OUT = 1000
 
+# About how much memory a pair takes while it is counted, and a membership on both sides of the join.
+_PAIR_BYTES, _MEMBER_BYTES = 64, 256
+
 
 def shared_articles(
     members: DataFrame, min_similarity: Fraction = Fraction(0), long_article: int = TILE_ROWS
@@ -38,23 +50,26 @@ def shared_articles(
             return F.lit(True)
         return part * min_similarity.denominator >= whole * min_similarity.numerator
 
-    def count_pairs(meetings: DataFrame) -> DataFrame:
+    def pairs(meetings: DataFrame) -> DataFrame:
         reaches = ("articles_a", "articles_b")
-        pairs = meetings.where((F.col("a") < F.col("b")) & is_similar(F.least(*reaches), F.greatest(*reaches)))
-        return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.max(name).alias(name) for name in reaches])
+        wanted = (F.col("a") < F.col("b")) & is_similar(F.least(*reaches), F.greatest(*reaches))
+        return meetings.where(wanted).select("a", "b", *reaches)
 
     members = members.select("article", "node", "articles")
-    sizes = members.groupBy("article").agg(F.count("*").alias("size"))
-    long, any_long = counted_lookup_table(sizes.where(F.col("size") > long_article))
+    sizes = materialize(_sizes(members))
+    long, any_long = counted_lookup_table(sizes.select("article", "size").where(F.col("size") > long_article))
     if any_long:
         in_long = materialize(members.join(long, "article"))
         sat_out = lookup_table(_sit_out(in_long, min_similarity))
         taking_part = materialize(members.join(sat_out, ["node", "article"], "left_anti"))
-        met = count_pairs(tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article))
+        meetings = tiled_join(_as_end(taking_part, "a"), _as_end(taking_part, "b"), "article", long_article)
+        met = _count_pairs(pairs(meetings), _load(_sizes(taking_part)))
         counted = _add_missed(materialize(met), sat_out, in_long)
     else:
-        arranged = spread(members, "article")
-        counted = count_pairs(_as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article"))
+        load = _load(sizes)
+        arranged = spread(members, "article", size_bytes=load.members * _MEMBER_BYTES)
+        meetings = _as_end(arranged, "a").join(_as_end(arranged, "b").hint("merge"), "article")
+        counted = _count_pairs(pairs(meetings), load)
     return counted.where((F.col("shared") >= MIN_SHARED) & is_similar(F.col("shared"), articles_of_either()))
 
 
@@ -63,6 +78,33 @@ def articles_of_either() -> Column:
     return F.col("articles_a") + F.col("articles_b") - F.col("shared")
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    """The `size` of each `article`, and the number of articles of its commonest node, as `reach`."""
+    return members.groupBy("article").agg(F.count("*").alias("size"), F.max("articles").alias("reach"))
+
+
+def _load(sizes: DataFrame) -> Row:
+    """How many `members` and `pairs` the articles hold, and the greatest `reach`."""
+    totals = sizes.selectExpr("sum(size) as members", "sum(size * (size - 1) div 2) as pairs", "max(reach) as reach")
+    return totals.fillna(0).first()
+
+
+def _count_pairs(pairs: DataFrame, load: Row) -> DataFrame:
+    """Fold the rows of each pair into one, with their number as `shared`.
+
+    Most pairs are rare, so counting them ahead of the shuffle would fill memory and save little. They are dealt
+    out to as many tasks as they need. Only pairs of two nodes that could each fill a task are counted ahead.
+    """
+    reaches, most = ("articles_a", "articles_b"), task_bytes(pairs.sparkSession) // _PAIR_BYTES
+    may_be_hot = (F.col("articles_a") > most) & (F.col("articles_b") > most)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.max(name).alias(name) for name in reaches])
+
+    counted = count(spread(pairs.where(~may_be_hot), "a", "b", size_bytes=load.pairs * _PAIR_BYTES))
+    return counted.union(count(pairs.where(may_be_hot))) if load.reach > most else counted
+
+
 def _sit_out(in_long: DataFrame, min_similarity: Fraction) -> DataFrame:
     """The `node` and `article` of the memberships in long articles that need no pairing: one less than a link takes."""
     share = F.ceil(F.col("articles") * min_similarity.numerator / min_similarity.denominator)

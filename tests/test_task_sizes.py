@@ -1,6 +1,7 @@
 """More data makes more tasks instead of larger ones, and changes no row."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from presslens.models import choices
 from presslens.models.coreference import CoreferenceResolver
 from presslens.operators import graph
 from presslens.operators.annotation import annotate_sentences
+from presslens.operators.cooccurrence import shared_articles
 from presslens.operators.grammar import inference_polarity
 from presslens.operators.tokens import by_sentence, explode_tokens, sentences
 from presslens.scaling import TASK_BYTES_SETTING
@@ -73,3 +75,13 @@ def test_companions_are_ranked_in_tasks_of_bounded_size(spark):
     related = network.related_entities(network.EntityNetwork.of(examples.table(spark, "posting_archive", rows)), k=1)
     assert shuffle_tasks(related, "source") == [24]
     assert bag(related, "related", "similarity") == Counter({("E00", 1.0): 24, ("E01", 1.0): 1})
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size_and_hot_ones_ahead_of_the_shuffle(spark):
+    articles = [range(30)] * 2 + [range(2)] * 130
+    reach = Counter(node for nodes in articles for node in nodes)
+    rows = [(number, node, reach[node]) for number, nodes in enumerate(articles) for node in nodes]
+    links = shared_articles(examples.frame(spark, "article int, node long, articles long", rows))
+    assert max(shuffle_tasks(links, "a")) == 20
+    expected = Counter(pair for nodes in articles for pair in combinations(nodes, 2))
+    assert bag(links, "a", "b", "shared") == Counter((*pair, shared) for pair, shared in expected.items())
