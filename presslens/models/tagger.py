@@ -4,28 +4,28 @@ It is a logistic regression over hashed clues from a token's spelling and its ne
 depends on nothing but the model and the tokens of the sentence.
 """
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslens.functions.labels import OUTSIDE, is_recognized
-from presslens.functions.text import SENTENCE_DELIMITERS, is_capitalised
+from presslens.models.clues import CONTEXT, Clues
+from presslens.models.regression import Block, fit
 from presslens.operators.tagging import Tagger
-from presslens.operators.tokens import in_sentence, tokenize
-from presslens.scaling import materialize, with_column_once
-
-# What a token sees in place of a neighbour at the edge of its sentence.
-_EDGE = 0
-
-# The neighbours that give clues, by their distance.
-_NEIGHBOURS = {"two_before": -2, "before": -1, "after": 1}
+from presslens.operators.tokens import in_sentence, token_lists, token_rows
+from presslens.scaling import with_column_once
+from presslens.workers import map_batches, share
 
 # The weights go to every executor, so the number of labels has a ceiling.
 MAX_LABELS = 100
@@ -47,26 +47,24 @@ class TrainedTagger(Tagger):
         the corpus. Clues are hashed into 2 ** `hash_bits` features; a large corpus gains from more.
         """
         label = F.when(is_recognized(F.col("label")), F.col("label")).otherwise(OUTSIDE)
-        # One clueless example makes "O" the answer of a model that had nothing to learn from.
-        blank = annotated.sparkSession.range(1, numPartitions=1).select(F.array().cast("array<int>"), F.lit(OUTSIDE))
-        described = _with_kinds(_with_neighbours(annotated))
-        examples = materialize(described.select(F.array(*_clues()).alias("clues"), label.alias("label")).union(blank))
-        counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
-        if len(counts) > MAX_LABELS:
+        found = [row.label for row in annotated.select(label.alias("label")).distinct().take(MAX_LABELS + 1)]
+        labels, size = sorted({OUTSIDE, *found}), 2**hash_bits
+        if len(labels) > MAX_LABELS:
             raise ValueError(f"more than {MAX_LABELS} labels: is this the right column?")
-        labels, total = sorted(counts), sum(counts.values())
-
-        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**hash_bits)
-        numbered = examples.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        regression = LogisticRegression(
-            labelCol="class",
-            family="multinomial",
-            maxIter=iterations,
-            regParam=penalty / total,
-            standardization=False,
-        )
+
+        numbered = annotated.select(*_context(), (F.array_position(F.lit(labels), label) - 1).cast("byte"))
+        # One clueless example makes "O" the answer of a model that had nothing to learn from.
+        blank = Block(np.zeros((0, 1), np.uint8), np.array([labels.index(OUTSIDE)]))
+        blocks = _blocks(numbered, size).union(annotated.sparkSession.sparkContext.parallelize([blank], 1))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            weights, intercepts = fit(blocks, len(labels), size, iterations, penalty)
+        finally:
+            blocks.unpersist()
+
+        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=size)
         namer = IndexToString(inputCol="prediction", outputCol="label", labels=labels)
-        return cls(PipelineModel([hasher, regression.fit(hasher.transform(numbered)), namer]))
+        return cls(PipelineModel([hasher, _regression_model(weights, intercepts), namer]))
 
     @classmethod
     def load(cls, path: str) -> "TrainedTagger":
@@ -78,73 +76,78 @@ class TrainedTagger(Tagger):
         self.model.save(path)
 
     def tag(self, tokens: DataFrame) -> DataFrame:
-        return self._label(_with_neighbours(tokens.drop("label"))).drop(*_NEIGHBOURS)
+        shared, unlabelled = self._share_weights(tokens.sparkSession), tokens.drop("label")
+
+        @F.arrow_udf("int")
+        def best_class(*context: pa.Array) -> pa.Array:
+            return pa.array(Clues.of_tokens(*context).best_classes(*shared.value), pa.int32())
+
+        in_context = unlabelled.withColumn("label", F.struct(*_context()))
+        label = F.lit(self._labels())[best_class(*(F.col("label")[name] for name in CONTEXT))]
+        return with_column_once(in_context, "label", label)
 
     def tag_for_chunking(self, texts: DataFrame) -> DataFrame:
-        """Label the text where it is read, and pass on only entities, capitalised words and the word before each."""
-        labelled = self._label(tokenize(texts, _NEIGHBOURS))
-        matters = (F.col("label") != OUTSIDE) | is_capitalised(F.col("token")) | is_capitalised(F.col("after"))
-        return labelled.where(matters).drop(*_NEIGHBOURS)
+        """Label whole sentences where they are read, and pass on only entities and the words that may join them."""
+        shared, outside = self._share_weights(texts.sparkSession), self._labels().index(OUTSIDE)
 
-    def _label(self, tokens: DataFrame) -> DataFrame:
-        """Label tokens by adding up the weights of their clues.
+        @F.arrow_udf("array<int>")
+        def classes_that_matter(padded: pa.Array) -> pa.Array:
+            sizes = pc.list_value_length(padded).fill_null(0).to_numpy()
+            tokens, sentence = pc.ascii_ltrim(padded.flatten(), " "), np.arange(len(sizes)).repeat(sizes)
+            classes = Clues.of_sentences(tokens, sentence).best_classes(*shared.value)
+            kept = pa.array(classes, pa.int32(), mask=~_may_be_mentioned(tokens, sentence, classes != outside))
+            return pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), kept)
+
+        tokens = token_rows(with_column_once(token_lists(texts), "label", classes_that_matter("padded")))
+        own_class = F.get("label", F.col("tok_idx"))
+        label = F.lit(self._labels())[own_class].alias("label")
+        return tokens.where(own_class.isNotNull()).select(*tokens.drop("label").columns, label)
+
+    def _labels(self) -> list[str]:
+        return self.model.stages[-1].getLabels()
+
+    def _share_weights(self, spark: SparkSession) -> Broadcast:
+        """The weights by feature and the intercepts, for tasks to add up.
 
         The regression's own `transform` is avoided. When most weights are zero it stores them in a
         form that it has to walk from end to end for every token.
         """
-        _, regression, namer = self.model.stages
+        _, regression, _ = self.model.stages
         weights = np.ascontiguousarray(regression.coefficientMatrix.toArray().T, dtype=np.float32)
-        shared = tokens.sparkSession.sparkContext.broadcast((weights, regression.interceptVector.toArray()))
-
-        @F.arrow_udf("int")
-        def best_class(features: pa.Array) -> pa.Array:
-            by_feature, intercepts = shared.value
-            rows = features.flatten().to_numpy().reshape(len(features), -1) % len(by_feature)
-            return pa.array((by_feature[rows].sum(axis=1) + intercepts).argmax(axis=1), pa.int32())
-
-        # `HashingTF` filed each clue under the remainder of this hash during training.
-        label = F.lit(namer.getLabels())[best_class(F.array(*map(F.hash, _clues())))]
-        return with_column_once(_with_kinds(tokens), "label", label).select(*tokens.columns, "label")
-
+        return share(spark, (weights, regression.interceptVector.toArray()))
 
-def _with_neighbours(tokens: DataFrame) -> DataFrame:
-    return tokens.withColumns({name: F.lead("token", step).over(in_sentence()) for name, step in _NEIGHBOURS.items()})
 
+def _context() -> list[Column]:
+    """The columns of `CONTEXT` for token rows. Arrow refuses broken UTF-8, so that is repaired."""
+    token = F.make_valid_utf8("token")
+    return [(F.lead(token, step).over(in_sentence()) if step else token).alias(name) for name, step in CONTEXT.items()]
 
-def _with_kinds(tokens: DataFrame) -> DataFrame:
-    return tokens.withColumns({f"kind_{column}": _trait(column, _kind) for column in ("token", *_NEIGHBOURS)})
 
+def _blocks(examples: DataFrame, size: int) -> RDD:
+    """A `Block` for each batch of rows that have the columns of `CONTEXT` and then their class."""
 
-def _clues() -> list[Column]:
-    """The hashed clues of a token that has its neighbours and their kinds. All tokens have equally many."""
-    token = F.col("token")
-    stem = F.rtrim(token, F.lit("s"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *context, classes = batch.columns
+            block = Block(Clues.of_tokens(*context).features(size), classes.to_numpy())
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    def ending(word: Column, length: int = 2) -> Column:
-        return F.right(word, F.lit(length))
+    return map_batches(examples, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
-    endings = [ending(stem, length) for length in (1, 2, 3, 4)]
-    spelling = [_trait("token"), stem, F.left(token, F.lit(7)), ending(token, 6), *endings]
-    context = [
-        *[_trait("before"), _trait("before", ending), _trait("after", ending), "kind_before", "kind_after"],
-        F.struct("kind_before", "kind_after"),
-        F.when(F.col("kind_before") != _EDGE, F.struct("kind_two_before", "kind_before")),
-    ]
-    return [F.hash(F.lit(number), "kind_token", clue) for number, clue in enumerate(spelling + context)]
 
+def _regression_model(weights: np.ndarray, intercepts: np.ndarray) -> LogisticRegressionModel:
+    """The stage of a pipeline that holds these weights, so that Spark saves and loads them."""
+    coefficients = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+    arguments = ("tagger_regression", coefficients, DenseVector(intercepts), len(intercepts), True)
+    java_class = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    return LogisticRegressionModel(LogisticRegressionModel._new_java_obj(java_class, *arguments))
 
-def _trait(column: str, of: Callable[[Column], Column] = lambda word: word) -> Column:
-    """Annotated sentences keep their full stop while news fragments have lost it, so it has to look like the edge."""
-    word = F.col(column)
-    return F.when(~F.lit(SENTENCE_DELIMITERS).contains(word), F.hash(of(word))).otherwise(_EDGE)
 
+def _may_be_mentioned(tokens: pa.Array, sentence: np.ndarray, is_entity: np.ndarray) -> np.ndarray:
+    """Whether each token is an entity, or in a run of possibly capitalised words right behind one.
 
-def _kind(word: Column) -> Column:
-    """A coarse class of the word. Short lowercase words and punctuation each form their own."""
-    name = F.when(is_capitalised(F.substring(word, 2, 1)), "<acronym>").when(F.length(word) <= 5, "<Short>")
-    return (
-        F.when(is_capitalised(word), name.otherwise("<Long>"))
-        .when(F.ascii(word).between(ord("0"), ord("9")), "<number>")
-        .when(F.length(word) > 5, "<long>")
-        .otherwise(word)
-    )
+    Any initial beyond ASCII passes, so that chunking alone decides which of those are capitals.
+    """
+    before_a, up_to_z, is_ascii = (np.asarray(pc.less(tokens, bound)) for bound in ("A", "[", "\x80"))
+    decides = is_entity | before_a | (is_ascii & ~up_to_z) | (np.diff(sentence, prepend=-1) != 0)
+    return is_entity[decides][decides.cumsum() - 1]

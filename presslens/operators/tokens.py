@@ -92,6 +92,17 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
     """`explode_tokens` with the offsets `begin_pos` and `end_pos`, likewise without a shuffle.
 
     `neighbours` names further columns, each for the token that stands so many places away.
+    """
+    return token_rows(token_lists(texts), neighbours)
+
+
+def token_lists(texts: DataFrame) -> DataFrame:
+    """The first half of `tokenize`: replace `sentence` by `padded`, the array of its `text.padded_tokens`."""
+    return texts.withColumn("padded", text.padded_tokens(F.col("sentence"))).drop("sentence")
+
+
+def token_rows(lists: DataFrame, neighbours: Mapping[str, int] | None = None) -> DataFrame:
+    """The second half of `tokenize`: replace `padded` by one row per token.
 
     An offset is the length of all that precedes it. Measuring that afresh for each token would be
     quadratic in a very long sentence, so it is measured from the start of ever smaller blocks.
@@ -101,9 +112,7 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
     def position(tokens_before: Column) -> Column:
         return block_pos + F.length(F.concat_ws("", F.slice("block", 1, tokens_before)))
 
-    blocks = texts.withColumn("padded", text.padded_tokens(F.col("sentence"))).withColumns(
-        {"block": F.col("padded"), "block_idx": F.lit(0), "block_pos": F.lit(0)}
-    )
+    blocks = lists.withColumns({"block": F.col("padded"), "block_idx": F.lit(0), "block_pos": F.lit(0)})
     for size in _BLOCK_TOKENS:
         count = F.size("block")
         starts = F.when(count > size, F.sequence(F.lit(0), count - 1, F.lit(size))).otherwise(F.lit([0]))
@@ -119,7 +128,7 @@ def tokenize(texts: DataFrame, neighbours: Mapping[str, int] | None = None) -> D
     # For a plain explode, Spark would add a test that cuts every block out a second time.
     pieces = blocks.drop("place").select("*", F.posexplode_outer("block").alias("place", "piece"))
     return pieces.where(place.isNotNull()).withColumn("end_pos", position(place + 1)).select(
-        *[column for column in texts.columns if column != "sentence"],
+        *[column for column in lists.columns if column != "padded"],
         (block_idx + place).alias("tok_idx"),
         token.alias("token"),
         (F.col("end_pos") - F.length(token)).alias("begin_pos"),
